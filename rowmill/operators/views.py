@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowmill.functions.cells import pair_by_position
-from rowmill.functions.names import told_apart, view_name
+from rowmill.functions.names import quoted, told_apart, view_name
 from rowmill.operators.definitions import field_names, refusal, view_owners, with_schemas
 from rowmill.schema import Schema
 
 
-def publish(rows: DataFrame, step_name: str) -> str:
-    """Register rows as the session's view for a step, and return the view's name."""
-    name = view_name(step_name)
-    rows.createOrReplaceTempView(f"`{name}`")
-    return name
+def publish(rows: DataFrame, step_name: str) -> DataFrame:
+    """Register rows as the session's view for a step, and return that view."""
+    name = quoted(view_name(step_name))
+    rows.createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
 
 
 def describe_views(steps: DataFrame) -> DataFrame:
-    """Each step's view: its name, columns and types, or the `refusal` that rules it out.
+    """Each step's view: its name, columns and types, and the `refusal` that rules it out, if any.
 
     A step whose view name is empty, or taken within its flow, gets its id appended.
     """
-    numbered = F.concat_ws("_", "view_name", F.abs("step_id").cast("string"))
+    numbered = F.concat_ws("_", "view_name", F.translate(F.col("step_id").cast("string"), "-", "_"))
     unusable = F.col("clashes") | (F.col("view_name") == "")
     names = view_owners(steps).select(
         "step_id", F.when(unusable, numbered).otherwise(F.col("view_name")).alias("view_name")
@@ -35,29 +37,38 @@ def describe_views(steps: DataFrame) -> DataFrame:
             "step_id",
             "flow_id",
             "view_name",
-            F.map_keys("declared").alias("view_columns"),
-            F.map_values("declared").alias("view_types"),
+            F.map_keys("declared").alias("column_names"),
+            F.map_values("declared").alias("data_types"),
+            field_names().alias("field_names"),
             refusal().alias("refusal"),
         )
     )
 
 
-def typed_step_rows(rows: DataFrame, steps: DataFrame, step_id: int) -> DataFrame:
-    """One step's rows in its declared columns. `rows` holds texts in `cells` or in `row_values`.
+def open_views(rows: DataFrame, steps: DataFrame, step_ids: Collection[int]) -> dict[int, str]:
+    """Publish the rows of the given steps as typed views, and return the view name of each.
 
-    Raises KeyError for a step without a definition and ValueError for a refused one. Columns whose
-    names are equal but for case are numbered, since SQL could not tell them apart.
+    `rows` is any table of many steps with their texts in `cells` or in `row_values`. Nothing is
+    copied: a view is a filter on `step_id`, which reaches the files, and a projection. Raises
+    ValueError for an unknown or refused step, and for steps of different flows that share a name.
     """
-    is_step = F.col("step_id") == step_id
-    declared = F.map_keys("declared"), F.map_values("declared")
-    definition = with_schemas(steps.where(is_step)).select(*declared, field_names(), refusal())
-    if (found := definition.first()) is None:
-        raise KeyError(f"step {step_id} has no definition")
-    names, data_types, names_by_position, reason = found
-    if reason:
-        raise ValueError(f"step {step_id} is refused: {reason}")
+    views = describe_views(steps).where(F.col("step_id").isin(list(step_ids))).collect()
+    names = {view.step_id: view.view_name for view in views}
+    if unknown := set(step_ids) - names.keys():
+        raise ValueError(f"steps without a definition: {sorted(unknown)}")
+    if refusals := {view.step_id: view.refusal for view in views if view.refusal}:
+        raise ValueError(f"refused steps: {refusals}")
+    if len({name.lower() for name in names.values()}) < len(names):
+        raise ValueError(f"one session cannot hold all of these views: {names}")
+    for view in views:
+        publish(_typed_rows(rows, view), view.view_name)
+    return names
+
+
+def _typed_rows(rows: DataFrame, view: Row) -> DataFrame:
+    own_rows = rows.where(F.col("step_id") == view.step_id)
     if "cells" not in rows.columns:
-        listed = F.lit(names_by_position).cast("array<string>")
-        rows = rows.withColumn("cells", pair_by_position(listed, F.col("row_values")))
-    schema = Schema(told_apart(names), data_types)
-    return rows.where(is_step).select(*schema.convert([F.col("cells")[name] for name in names]))
+        names = F.lit(view.field_names).cast("array<string>")
+        own_rows = own_rows.withColumn("cells", pair_by_position(names, F.col("row_values")))
+    schema = Schema(told_apart(view.column_names), view.data_types)
+    return own_rows.select(*schema.convert([F.col("cells")[name] for name in view.column_names]))

@@ -44,7 +44,7 @@ def typed_projection_stream(
     stream.drain()
     schema = Schema.of({"label": "String", "qty": "Int", "amount": "Double"})
     typed = stream.snapshot().select("raw_id", "step_id", *schema.by_name(F.col("cells")))
-    return spark.table(publish(typed, name))
+    return publish(typed, name)
 
 
 def latest_row_upsert_stream(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowmill.operators.definitions import accepted
 from rowmill.operators.extremes import greatest_row
-from rowmill.operators.views import describe_views, publish, typed_step_rows
+from rowmill.operators.views import describe_views, open_views, publish
 from rowmill.schema import Schema
 from rowmill.sources.inputs import read_input, read_inputs
 
@@ -29,14 +30,38 @@ def step_view_sql(
     schema: Schema = STOCK_SCHEMA,
 ) -> DataFrame:
     """Publish all raw rows as a typed view named after a step, and answer SQL against that name."""
-    publish(read_input(spark, data_dir, "raw_rows").select(*schema.by_name(F.col("cells"))), step_name)
+    raw_rows = read_input(spark, data_dir, "raw_rows")
+    publish(raw_rows.select(*schema.by_name(F.col("cells"))), step_name)
     return spark.sql(sql)
 
 
 def step_typed_views(
-    spark: SparkSession, data_dir: str, step_ids: Sequence[int] | None = None
+    spark: SparkSession, data_dir: str, step_ids: Collection[int] | None = None
 ) -> DataFrame:
-    """Open steps' raw rows as typed views, and list the view of every step with its row count."""
+    """Open steps' raw rows as views in their own columns and types, and list every step's view.
+
+    The views of `step_ids`, by default that of the step with the most rows, are then ready for
+    `spark.sql`. The result tells for all steps what their view is called, what it holds and whether
+    it is open; a session could not hold a view for each of millions of steps.
+    """
     raw_rows, steps = read_inputs(spark, data_dir, "raw_rows", "step_defs")
     counts = raw_rows.groupBy("step_id").agg(F.count("*").alias("n_rows"))
-    return describe_views(steps).join(counts, "step_id", "left")
+    if step_ids is None:
+        usable = counts.join(accepted(steps), "step_id", "left_semi")
+        step_ids = [step.step_id for step in greatest_row(usable, by=["n_rows", "step_id"]).take(1)]
+    opened = open_views(raw_rows, steps, step_ids)
+    return (
+        describe_views(steps)
+        .drop("field_names")
+        .join(counts, "step_id", "left")
+        .fillna(0, ["n_rows"])
+        .withColumn("is_open", F.col("step_id").isin(list(opened)))
+    )
+
+
+def step_sql(
+    spark: SparkSession, data_dir: str, step_id: int, sql: str | None = None
+) -> DataFrame:
+    """Open one step's view and answer SQL against it; without SQL, return its typed rows."""
+    names = open_views(*read_inputs(spark, data_dir, "raw_rows", "step_defs"), [step_id])
+    return spark.sql(sql or f"SELECT * FROM `{names[step_id]}`")

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowmill.functions.times import add_millis, from_epoch_micros
 from rowmill.operators.clock import DEFAULT_RUN_SECONDS, ticks_within, unroll_spans
@@ -30,7 +31,7 @@ POLL_SECONDS = 1.0
 
 _LAST_TICK = "step_id bigint, tick_no bigint, ticked_at timestamp_ntz"
 _ROWS = f"{_LAST_TICK}, delay_ms bigint, cur_time string, prev_time string, row_values array<string>"
-_SCHEDULE = f"{_LAST_TICK}, delay_ms bigint, column_values array<string>"
+_PACE = "delay_ms bigint, column_values array<string>"
 
 _log = logging.getLogger(__name__)
 
@@ -64,12 +65,13 @@ class LiveTicker:
 
     def __init__(self, steps: DataFrame, name: str, folder: Folder, zone: str = "UTC") -> None:
         self.table = AppendTable(folder / "rows", _ROWS)
-        self._schedule = SnapshotTable(folder / "schedule", _SCHEDULE)
-        self._steps = steps.select("step_id", "delay_ms", "column_values")
+        self._schedule = SnapshotTable(folder / "schedule", f"{_LAST_TICK}, {_PACE}")
+        self._steps = steps.to(StructType.fromDDL(f"step_id bigint, {_PACE}"))
         self._zone = zone
         self._run: _Run | None = None
         beats = folder.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         self._stream = CallbackStream(beats, self._beat, name, folder)
+        self.name = self._stream.name
 
     @property
     def is_running(self) -> bool:
