@@ -20,7 +20,7 @@ VALUE_COLUMNS = ("text_value", "long_value", "double_value", "boolean_value", "t
 # The accepted spellings, as Java regular expressions.
 _INTEGER = r"[+-]?\d++(?:\.\d*+)?"
 _FRACTION_ONLY = r"[+-]?\.\d*+"
-_NUMBER = r"([+-]?(?:\d++\.?\d*+|\.\d++))(?:[eE]([+-]?\d++))?"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _FLOATING = rf"(?i:{_NUMBER}[df]?|nan|[+-]?inf(?:inity)?)"
 _TRUE = "(?i:t|true|y|yes|1)"
 _FALSE = "(?i:f|false|n|no|0)"
@@ -32,12 +32,8 @@ _TIME = rf"(?:{_FULL_TIME}|\d\d?(?::\d\d?)?)"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 
-def _whole_text(pattern: str) -> str:
-    return rf"\A[\x00-\x20]*+(?:{pattern})[\x00-\x20]*+\z"
-
-
 def _spelled(text: Column, pattern: str) -> Column:
-    return text.rlike(_whole_text(pattern))
+    return text.rlike(rf"\A[\x00-\x20]*+(?:{pattern})[\x00-\x20]*+\z")
 
 
 def _whole_part(text: Column) -> Column:
@@ -45,17 +41,14 @@ def _whole_part(text: Column) -> Column:
     return F.when(_spelled(text, _INTEGER), before_point).when(_spelled(text, _FRACTION_ONLY), 0)
 
 
-def _if_it_fits(whole: Column, greatest: Column) -> Column:
-    return F.when(whole.between(-greatest - 1, greatest), whole)
-
-
-def _greatest_integer(data_type: str) -> Column:
-    return F.lit(2 ** (INTEGER_BITS[data_type] - 1) - 1)
+def _if_it_fits(whole: Column, bits: Column) -> Column:
+    """The number, if all that lies above its lowest `bits - 1` bits is its sign."""
+    return F.when(F.call_function("shiftright", whole, bits - 1).isin(0, -1), whole)
 
 
 def to_integer(text: Column, data_type: str = "int") -> Column:
     """An integer of the given width. A fraction is cut off; an exponent is not accepted."""
-    return _if_it_fits(_whole_part(text), _greatest_integer(data_type)).cast(data_type)
+    return _if_it_fits(_whole_part(text), F.lit(INTEGER_BITS[data_type])).cast(data_type)
 
 
 def to_floating(text: Column, data_type: str = "double") -> Column:
@@ -63,14 +56,15 @@ def to_floating(text: Column, data_type: str = "double") -> Column:
     return F.when(_spelled(text, _FLOATING), text.try_cast(data_type))
 
 
-def _decimal_text(text: Column) -> Column:
-    """The text if it is a number, with any zero spelled `0` however wild its exponent is."""
-    return F.when(_spelled(text, _NUMBER), F.when(text.try_cast("double") == 0, "0").otherwise(text))
+def _exact_number(text: Column, nonzero: Column, zero: Column) -> Column:
+    """Pick a number's result. Zero is told by its double, as a wild exponent defeats decimals."""
+    is_zero = text.try_cast("double") == 0
+    return F.when(_spelled(text, _NUMBER), F.when(is_zero, zero).otherwise(nonzero))
 
 
 def to_decimal(text: Column, data_type: str) -> Column:
     """The exact number rounded half away from zero to a `decimal(p,s)` type."""
-    return _decimal_text(text).try_cast(data_type)
+    return _exact_number(text, text.try_cast(data_type), F.lit(0).cast(data_type))
 
 
 def to_boolean(text: Column) -> Column:
@@ -85,7 +79,7 @@ def to_date(text: Column) -> Column:
 
 def to_timestamp(text: Column) -> Column:
     """A date with an optional time and zone offset. Without an offset the time is UTC."""
-    without_zone = _spelled(text, f"{_DATE}|{_DATE_BEFORE_TIME}{_TIME}")
+    without_zone = _spelled(text, f"{_DATE_BEFORE_TIME}{_TIME}|{_DATE}")
     with_zone = _spelled(text, f"{_DATE_BEFORE_TIME}{_FULL_TIME}{_ZONE}")
     in_utc = to_instant(text.try_cast("timestamp_ntz"))
     return F.when(without_zone, in_utc).when(with_zone, text.try_cast("timestamp"))
@@ -111,24 +105,27 @@ def _rounded_decimal(text: Column, data_type: Column) -> Column:
     rounded to a whole decimal, and the exponent is taken off again; all of that is exact.
     """
     precision, scale = precision_and_scale(data_type)
-    number, pattern = _decimal_text(text), _whole_text(_NUMBER)
-    digits = F.regexp_extract(number, pattern, 1)
-    written_exponent = F.regexp_extract(number, pattern, 2).try_cast("bigint")
-    exponent = F.when(number.rlike("[eE]"), written_exponent).otherwise(0)
-    shifted = F.concat(digits, F.lit("e"), F.try_add(exponent, scale).cast("string"))
-    units = shifted.try_cast(f"decimal({MAX_PRECISION},0)").cast("string")
-    value = F.concat(units, F.lit("e-"), scale.cast("string")).cast("double")
-    return F.when(F.length(F.ltrim(units, F.lit("-"))) <= precision, value)
+    e = F.lit("e")
+    with_exponent = F.concat(F.replace(text, F.lit("E"), e), F.lit("e0"))
+    exponent = F.split_part(with_exponent, e, F.lit(2)).try_cast("int").cast("bigint")
+    digits = F.regexp_extract(text, r"[+\-.\d]+", 0)
+    shifted = F.concat(digits, e, (exponent + scale).cast("string"))
+    units = shifted.try_cast(f"decimal({MAX_PRECISION},0)")
+    value = F.concat(units.cast("string"), e, (-scale).cast("string")).cast("double")
+    fits = F.length(F.abs(units).cast("string")) <= precision
+    return _exact_number(text, F.when(fits, value), F.lit(0.0))
 
 
 def typed_values(text: Column, data_type: Column) -> dict[str, Column]:
-    """Convert text to a type that is itself a column; the result fills one of `VALUE_COLUMNS`."""
-    greatest = F.coalesce(
-        *(F.when(data_type == name, _greatest_integer(name)) for name in INTEGER_BITS)
-    )
+    """Convert text to a type that is itself a column; the result fills one of `VALUE_COLUMNS`.
+
+    The five expressions end up in one generated method. Keep them lean: beyond 8000 bytes the JVM
+    stops compiling that method, and it runs several times slower.
+    """
+    bits = F.create_map(*(F.lit(item) for entry in INTEGER_BITS.items() for item in entry))[data_type]
     return {
         "text_value": F.when(data_type.isin(*TEXT_TYPES), text),
-        "long_value": F.when(greatest.isNotNull(), _if_it_fits(_whole_part(text), greatest)),
+        "long_value": F.when(data_type.endswith("int"), _if_it_fits(_whole_part(text), bits)),
         "double_value": F.when(data_type == "double", to_floating(text))
         .when(data_type == "float", to_floating(text, "float").cast("double"))
         .when(data_type.startswith("decimal"), _rounded_decimal(text, data_type)),

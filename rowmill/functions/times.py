@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowmill.functions.numbers import div
+
 # The previous time that a step's very first row shows.
 NO_PREVIOUS_TIME = "null"
 
@@ -22,10 +24,14 @@ def reading(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def micros_between(earlier: Column, later: Column) -> Column:
+    """Microseconds from one reading to another."""
+    return div(later - earlier, F.expr("INTERVAL 1 MICROSECOND"))
+
+
 def epoch_micros(moment: Column) -> Column:
     """Microseconds from the start of 1970 to a reading."""
-    seconds = (moment - reading("1970-01-01")).cast("decimal(19,6)")
-    return (seconds * 1_000_000).cast("bigint")
+    return micros_between(reading("1970-01-01"), moment)
 
 
 def from_epoch_micros(micros: Column) -> Column:
@@ -33,11 +39,6 @@ def from_epoch_micros(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, reading("1970-01-01"))
 
 
-def micros_between(earlier: Column, later: Column) -> Column:
-    """Microseconds from one reading to another."""
-    return epoch_micros(later) - epoch_micros(earlier)
-
-
 def add_millis(moment: Column, millis: Column) -> Column:
     """The reading so many milliseconds later."""
     return F.timestamp_add("MILLISECOND", millis, moment)

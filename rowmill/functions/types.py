@@ -72,8 +72,6 @@ def to_data_type(type_name: Column) -> Column:
 
 def precision_and_scale(data_type: Column) -> tuple[Column, Column]:
     """The two numbers in a resolved decimal type."""
-    numbers = F.btrim(data_type, F.lit("decimal()"))
-    return (
-        F.substring_index(numbers, ",", 1).try_cast("int"),
-        F.substring_index(numbers, ",", -1).try_cast("int"),
-    )
+    precision = F.substring_index(F.substring_index(data_type, ",", 1), "(", -1)
+    scale = F.substring_index(F.substring_index(data_type, ")", 1), ",", -1)
+    return precision.try_cast("int"), scale.try_cast("int")
