@@ -1,11 +1,12 @@
 """Row generation and typed streams on Spark.
 
 A *step* makes rows from three lists of text: column names, SQL type names and values. A bounded
-step makes a set number of identical rows, a continuous step one row per tick of its clock, and a fed
-step takes its rows from callers.
+step makes a set number of identical rows, a continuous step one row per tick of its clock, and a
+fed step takes its rows from callers.
 """
 
+from rowmill.operators.generate import numbered_rows
 from rowmill.schema import Schema, Template
 from rowmill.steps import ContinuousStep, FedStep, bounded_step
 
-__all__ = ["ContinuousStep", "FedStep", "Schema", "Template", "bounded_step"]
+__all__ = ["ContinuousStep", "FedStep", "Schema", "Template", "bounded_step", "numbered_rows"]

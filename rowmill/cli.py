@@ -43,7 +43,7 @@ def _add_arguments(command: argparse.ArgumentParser, plan: Callable[..., DataFra
             )
         elif parameter.annotation in (str, str | None):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default)
-    command.add_argument("--output", help="write the result to this new folder instead of showing it")
+    command.add_argument("--output", help="store the result in this new folder, not on screen")
 
 
 def _parser() -> argparse.ArgumentParser:

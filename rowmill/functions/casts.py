@@ -36,6 +36,14 @@ def _spelled(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A[\x00-\x20]*+(?:{pattern})[\x00-\x20]*+\z")
 
 
+def _only_if(number: Column, condition: Column) -> Column:
+    """A number, or null unless a condition on it holds.
+
+    As a sum, both uses of the number stand outside any branch, so Spark computes it just once.
+    """
+    return number + F.when(condition, 0)
+
+
 def _whole_part(text: Column) -> Column:
     before_point = F.substring_index(text, ".", 1).try_cast("bigint")
     return F.when(_spelled(text, _INTEGER), before_point).when(_spelled(text, _FRACTION_ONLY), 0)
@@ -43,7 +51,7 @@ def _whole_part(text: Column) -> Column:
 
 def _if_it_fits(whole: Column, bits: Column) -> Column:
     """The number, if all that lies above its lowest `bits - 1` bits is its sign."""
-    return F.when(F.call_function("shiftright", whole, bits - 1).isin(0, -1), whole)
+    return _only_if(whole, F.call_function("shiftright", whole, bits - 1).isin(0, -1))
 
 
 def to_integer(text: Column, data_type: str = "int") -> Column:
@@ -98,47 +106,48 @@ def lenient_cast(text: Column, data_type: str) -> Column:
     return {"boolean": to_boolean, "date": to_date, "timestamp": to_timestamp}[data_type](text)
 
 
-def _rounded_decimal(text: Column, data_type: Column) -> Column:
+def _any_integer(text: Column, data_type: Column) -> Column:
+    """`to_integer` as a bigint, for a width that differs from row to row."""
+    widths = F.map_from_arrays(F.lit(list(INTEGER_BITS)), F.lit(list(INTEGER_BITS.values())))
+    return _if_it_fits(F.when(data_type.endswith("int"), _whole_part(text)), widths[data_type])
+
+
+def _any_decimal(text: Column, data_type: Column) -> Column:
     """`to_decimal` as a double, for a precision and scale that differ from row to row.
 
     A cast needs a constant scale. So the scale is added to the number's exponent, the result is
     rounded to a whole decimal, and the exponent is taken off again; all of that is exact.
     """
-    precision, scale = precision_and_scale(data_type)
+    is_decimal = data_type.startswith("decimal")
+    precision, scale = precision_and_scale(F.when(is_decimal, data_type))
     e = F.lit("e")
     with_exponent = F.concat(F.replace(text, F.lit("E"), e), F.lit("e0"))
     exponent = F.split_part(with_exponent, e, F.lit(2)).try_cast("int").cast("bigint")
     digits = F.regexp_extract(text, r"[+\-.\d]+", 0)
     shifted = F.concat(digits, e, (exponent + scale).cast("string"))
-    units = shifted.try_cast(f"decimal({MAX_PRECISION},0)")
-    value = F.concat(units.cast("string"), e, (-scale).cast("string")).cast("double")
-    fits = F.length(F.abs(units).cast("string")) <= precision
-    return _exact_number(text, F.when(fits, value), F.lit(0.0))
+    rounded = shifted.try_cast(f"decimal({MAX_PRECISION},0)").cast("string")
+    units = F.when(is_decimal, _exact_number(text, rounded, F.lit("0")))
+    value = F.concat(units, e, (-scale).cast("string")).cast("double")
+    return _only_if(value, F.length(F.replace(units, F.lit("-"))) <= precision)
 
 
 def typed_values(text: Column, data_type: Column) -> dict[str, Column]:
-    """Convert text to a type that is itself a column; the result fills one of `VALUE_COLUMNS`.
-
-    The five expressions end up in one generated method. Keep them lean: beyond 8000 bytes the JVM
-    stops compiling that method, and it runs several times slower.
-    """
-    bits = F.create_map(*(F.lit(item) for entry in INTEGER_BITS.items() for item in entry))[data_type]
+    """Convert text to a type that is itself a column; the result fills one of `VALUE_COLUMNS`."""
+    floating = F.when(data_type == "double", to_floating(text)).when(
+        data_type == "float", to_floating(text, "float").cast("double")
+    )
+    midnight = to_instant(to_date(text).cast("timestamp_ntz"))
+    time = F.when(data_type == "timestamp", to_timestamp(text)).when(data_type == "date", midnight)
     return {
         "text_value": F.when(data_type.isin(*TEXT_TYPES), text),
-        "long_value": F.when(data_type.endswith("int"), _if_it_fits(_whole_part(text), bits)),
-        "double_value": F.when(data_type == "double", to_floating(text))
-        .when(data_type == "float", to_floating(text, "float").cast("double"))
-        .when(data_type.startswith("decimal"), _rounded_decimal(text, data_type)),
+        "long_value": _any_integer(text, data_type),
+        "double_value": F.coalesce(_any_decimal(text, data_type), floating),
         "boolean_value": F.when(data_type == "boolean", to_boolean(text)),
-        "time_value": F.when(data_type == "timestamp", to_timestamp(text)).when(
-            data_type == "date", to_instant(to_date(text).cast("timestamp_ntz"))
-        ),
+        "time_value": time,
     }
 
 
 def conversion_fails(text: Column, data_type: Column) -> Column:
     """Whether there is a text and a type, and yet `typed_values` gives nothing but nulls."""
-    fails = text.isNotNull() & data_type.isNotNull()
-    for value in typed_values(text, data_type).values():
-        fails &= value.isNull()
-    return fails
+    filled = (value.isNotNull().cast("int") for value in typed_values(text, data_type).values())
+    return (sum(filled) == 0) & text.isNotNull() & data_type.isNotNull()

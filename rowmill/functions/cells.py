@@ -8,29 +8,57 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from rowmill.functions.names import quoted
+
 # Everything up to the next JSON number outside a string, and then that number.
 _UP_TO_JSON_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
 )
+_MAY_BE_RESPELLED = r"\d[.eE]|-0"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ELLIPSIS = "..."
 
 
-def pair_by_position(names: Column, texts: Column) -> Column:
-    """Pair two lists up to the end of the shorter one, as a map in the order of `names`.
+def as_texts(columns: Sequence[str]) -> Column:
+    """Typed columns as one list of texts that read back as the same values; null stays null."""
+    return F.array(*(F.col(quoted(name)).cast("string") for name in columns))
+
+
+def names_are_plain(names: Column) -> Column:
+    """Whether a list of names has neither a null nor a repeated entry."""
+    return F.array_size(_distinct_names(names)) == F.array_size(names)
+
+
+def _distinct_names(names: Column) -> Column:
+    return F.array_except(names, F.array(F.lit(None).cast("string")))
+
+
+def paired_lists(
+    names: Column, texts: Column, plain: Column | None = None
+) -> tuple[Column, Column]:
+    """Pair two lists up to the end of the shorter one, and return the names and texts that remain.
 
     Pairs with a null name are dropped. A repeated name keeps its first place and takes the last
-    text it was paired with.
+    text it was paired with. Where many rows share their names, pass `names_are_plain` of these as
+    `plain`, so that it is not worked out for every row.
     """
+    plain = names_are_plain(names) if plain is None else plain
     n_pairs = F.least(F.array_size(names), F.array_size(texts))
     paired = F.slice(names, 1, n_pairs)
-    keys = F.array_except(paired, F.array(F.lit(None).cast("string")))
+    kept = _distinct_names(paired)
     last_texts = F.transform(
-        keys, lambda key: texts[n_pairs - F.array_position(F.reverse(paired), key)]
+        kept, lambda name: texts[n_pairs - F.array_position(F.reverse(paired), name)]
+    )
+    return (
+        F.when(plain, paired).otherwise(kept),
+        F.when(plain, F.slice(texts, 1, n_pairs)).otherwise(last_texts),
     )
-    all_kept = F.array_size(keys) == n_pairs
-    return F.map_from_arrays(keys, F.when(all_kept, F.slice(texts, 1, n_pairs)).otherwise(last_texts))
+
+
+def pair_by_position(names: Column, texts: Column) -> Column:
+    """`paired_lists` as a map, in the order of `names`."""
+    return F.map_from_arrays(*paired_lists(names, texts))
 
 
 def json_members(json_text: Column, names: Sequence[str]) -> Column:
@@ -41,11 +69,12 @@ def json_members(json_text: Column, names: Sequence[str]) -> Column:
     """
     # Unquoted, the parser would respell 12345678.9 as 1.23456789E7, which is no integer text.
     numbers_quoted = F.regexp_replace(json_text, _UP_TO_JSON_NUMBER, '$1"$2"')
+    protected = F.when(json_text.rlike(_MAY_BE_RESPELLED), numbers_quoted).otherwise(json_text)
     # The parser stops after one value; inside a list, it has to get past what follows the object.
-    listed = F.concat(F.lit("["), numbers_quoted, F.lit(",{}]"))
+    listed = F.concat(F.lit("["), protected, F.lit(",{}]"))
     members = StructType([StructField(name, StringType()) for name in names])
     parsed = F.from_json(listed, ArrayType(members), _STRICT_JSON)
-    return F.when(F.array_size(parsed) == 2, parsed[0])
+    return F.get(parsed, F.when(F.array_size(parsed) == 2, 0))
 
 
 def shortened(text: Column, width: int) -> Column:

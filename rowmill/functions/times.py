@@ -15,6 +15,16 @@ from rowmill.functions.numbers import div
 # The previous time that a step's very first row shows.
 NO_PREVIOUS_TIME = "null"
 
+# Lengths of time in microseconds.
+_TENTH = 100_000
+_SECOND = 10 * _TENTH
+_MINUTE = 60 * _SECOND
+_HOUR = 60 * _MINUTE
+_DAY = 24 * _HOUR
+
+# Looking a padded field up is several times faster than formatting it.
+_TWO_DIGITS = " ".join(f"{number:02}" for number in range(100))
+
 # The exact shape of `yyyy/MM/dd HH:mm:ss.S`.
 _TIME_TEXT = r"\A(?!0000)\d{4}/\d\d/\d\d \d\d:\d\d:\d\d\.\d\z"
 
@@ -57,10 +67,17 @@ def to_reading(instant: Column) -> Column:
 def time_text(moment: Column, zone: str = "UTC") -> Column:
     """A reading on the wall clock of `zone`, as `yyyy/MM/dd HH:mm:ss.S` cut to tenths."""
     if zone != "UTC":
-        moment = F.convert_timezone(F.lit("UTC"), F.lit(zone), moment)
-    # The cast writes no fraction for whole seconds; the padding is cut off again otherwise.
-    padded = F.concat(moment.cast("string"), F.lit(".0"))
-    return F.replace(F.substring(padded, 1, len("yyyy-MM-dd HH:mm:ss.S")), F.lit("-"), F.lit("/"))
+        moment = to_reading(F.from_utc_timestamp(to_instant(moment), zone))
+    year, in_day = F.year(moment), F.pmod(epoch_micros(moment), _DAY)
+    fields = (
+        *(div(year, 100), year % 100, F.month(moment), F.day(moment)),
+        *(div(in_day, unit) % 60 for unit in (_HOUR, _MINUTE, _SECOND)),
+    )
+    two_digits = F.split(F.lit(_TWO_DIGITS), " ")
+    cc, yy, month, day, hour, minute, second = (F.get(two_digits, field) for field in fields)
+    tenth = (div(in_day, _TENTH) % 10).cast("string")
+    pieces = (cc, yy, "/", month, "/", day, " ", hour, ":", minute, ":", second, ".", tenth)
+    return F.concat(*map(F.lit, pieces))
 
 
 def previous_time_text(moment: Column, zone: str = "UTC") -> Column:

@@ -11,8 +11,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowmill.functions.names import ascii_lower
-
 TEXT_TYPES = ("string", "binary")
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 MAX_PRECISION = 38
@@ -53,21 +51,30 @@ def data_type_of(type_name: str | None) -> str | None:
     return _MAIN_NAMES.get(name)
 
 
-def to_data_type(type_name: Column) -> Column:
-    """`data_type_of` for a column of type names."""
-    name = ascii_lower(F.replace(type_name, F.lit(" ")))
-    main_names = F.str_to_map(F.lit(",".join(map(":".join, _MAIN_NAMES.items()))))
-    decimal = rf"\A{_DECIMAL}\z"
+def _decimal_type(name: Column) -> Column:
+    """The resolved type of a name that is spelled like a decimal."""
+    written = (F.nullif(F.regexp_extract(name, _DECIMAL, group), F.lit("")) for group in (1, 2))
     precision, scale = (
-        F.coalesce(F.regexp_extract(name, decimal, group).try_cast("int"), F.lit(default))
-        for group, default in ((1, DEFAULT_PRECISION), (2, 0))
-    )
-    is_decimal = name.rlike(decimal) & precision.between(1, MAX_PRECISION) & (scale <= precision)
-    return F.coalesce(
-        main_names[name],
-        F.when(name.rlike(rf"\A{_SIZED_TEXT}\z"), "string"),
-        F.when(is_decimal, F.format_string("decimal(%d,%d)", precision, scale)),
+        F.coalesce(digits.cast("int"), F.lit(default))
+        for digits, default in zip(written, (DEFAULT_PRECISION, 0))
     )
+    data_type = F.concat(F.lit("decimal("), precision, F.lit(","), scale, F.lit(")"))
+    return F.when(precision.between(F.greatest(scale, F.lit(1)), MAX_PRECISION), data_type)
+
+
+def to_data_types(type_names: Column) -> Column:
+    """`data_type_of` for each entry in a column of lists."""
+    main_names = F.str_to_map(F.lit(",".join(map(":".join, _MAIN_NAMES.items()))))
+
+    def resolved(name: Column) -> Column:
+        return F.coalesce(
+            main_names[name],
+            F.when(name.rlike(rf"\A{_SIZED_TEXT}\z"), "string"),
+            F.when(name.rlike(rf"\A{_DECIMAL}\z"), _decimal_type(name)),
+        )
+
+    folded = F.transform(type_names, lambda name: F.lower(F.replace(name, F.lit(" "))))
+    return F.transform(folded, resolved)
 
 
 def precision_and_scale(data_type: Column) -> tuple[Column, Column]:

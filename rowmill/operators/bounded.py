@@ -31,26 +31,42 @@ def typed_bounded_rows(steps: DataFrame) -> DataFrame:
     return bounded_rows(type_templates(steps.where(has_mode(BOUNDED))), "typed_columns")
 
 
+def _first_runs(steps: DataFrame) -> DataFrame:
+    return steps.where(has_mode(BOUNDED)).withColumn("rerun_id", F.lit(None).cast("bigint"))
+
+
+def _runs_in_force(steps: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per bounded step, the values and limit of its latest request, or else of its definition."""
+    run = F.struct("rerun_id", "column_values", "row_limit")
+    latest = greatest_row(requests, by=["requested_at", "rerun_id"], per=["step_id"])
+    return (
+        _first_runs(steps)
+        .select("step_id", run.alias("defined"))
+        .join(latest.select("step_id", run.alias("requested")), "step_id", "left")
+        .withColumn("run", F.coalesce("requested", "defined"))
+        .select("step_id", "run.*")
+    )
+
+
 def store_first_run(table: BucketedTable, steps: DataFrame) -> None:
     """Fill a table of `RERUN_TABLE_SCHEMA` with the rows that the bounded steps define."""
-    templates = steps.where(has_mode(BOUNDED)).withColumn("rerun_id", F.lit(None).cast("bigint"))
-    table.overwrite(bounded_rows(templates, "rerun_id"))
+    table.overwrite(bounded_rows(_first_runs(steps), "rerun_id"))
 
 
 def apply_reruns(table: BucketedTable, steps: DataFrame, requests: DataFrame) -> None:
     """Replace the rows of each bounded step by those its latest request asks for.
 
-    Only the buckets of steps that change are rewritten, and all of them take effect together.
-    Requests whose outcome is stored already cost nothing, so the whole log can be applied anew.
+    Steps defined since the first run get their rows as well. Only the buckets of steps that change
+    are rewritten, and all of them take effect together. Requests whose outcome is stored already
+    cause no write, so the whole log can be applied anew.
     """
-    latest = greatest_row(requests, by=["requested_at", "rerun_id"], per=["step_id"])
-    stored_runs = table.read().groupBy("step_id").agg(F.struct(F.max("rerun_id").alias("id")).alias("run"))
-    is_stored = F.when(row_limit() == 0, F.isnull("run")).otherwise(
-        F.col("run.id").eqNullSafe(F.col("rerun_id"))
+    stored_run = F.struct(F.max("rerun_id").alias("rerun_id")).alias("stored")
+    is_stored = F.when(F.isnull("stored"), row_limit() == 0).otherwise(
+        F.col("stored.rerun_id").eqNullSafe(F.col("rerun_id"))
     )
     pending = (
-        latest.join(steps.where(has_mode(BOUNDED)), "step_id", "left_semi")
-        .join(stored_runs, "step_id", "left")
+        _runs_in_force(steps, requests)
+        .join(table.read().groupBy("step_id").agg(stored_run), "step_id", "left")
         .where(~is_stored)
         .persist()
     )

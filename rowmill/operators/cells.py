@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.casts import VALUE_COLUMNS, typed_values
-from rowmill.functions.cells import pair_by_position
+from rowmill.functions.cells import names_are_plain, pair_by_position, paired_lists
 from rowmill.functions.types import TEXT_TYPES
 from rowmill.operators.definitions import accepted, field_names, template_values, with_schemas
 from rowmill.operators.skew import lookup
@@ -30,33 +30,38 @@ def given_or_default_values() -> Column:
     return F.coalesce("row_values", "column_values")
 
 
-def named_values() -> Column:
-    """The cells of an added row that is joined to its step."""
-    return pair_by_position(F.col("column_names"), given_or_default_values())
+def naming_columns() -> list[Column]:
+    """What `named_values` needs of a step's definition."""
+    plain = names_are_plain(F.col("column_names"))
+    return [F.col("column_names"), F.col("column_values"), plain.alias("names_are_plain")]
+
+
+def named_values() -> tuple[Column, Column]:
+    """The names and texts of an added row that is joined to its step's `naming_columns`."""
+    return paired_lists(F.col("column_names"), given_or_default_values(), F.col("names_are_plain"))
 
 
 def name_values(added_rows: DataFrame, steps: DataFrame) -> DataFrame:
-    """Add `cells` to the added rows of all defined steps."""
-    joined = lookup(added_rows, steps.select("step_id", "column_names", "column_values"))
-    return joined.select(*added_rows.columns, named_values().alias("cells"))
+    """Add the lists `cell_names` and `cell_values` to the added rows of all defined steps."""
+    names, texts = named_values()
+    joined = lookup(added_rows, steps.select("step_id", *naming_columns()))
+    return joined.select(*added_rows.columns, names.alias("cell_names"), texts.alias("cell_values"))
 
 
 def cell_texts(rows: DataFrame, steps: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per input row and supported column of its step, with the `text` from `cells`."""
-    supported = F.map_filter("declared", lambda _, data_type: data_type.isNotNull())
-    schemas = with_schemas(steps).select("step_id", supported.alias("declared"))
     text = F.col("cells")[F.col("column_name")]
     return (
-        lookup(rows, schemas)
+        lookup(rows, with_schemas(steps).select("step_id", "declared"))
         .select(*keep, "cells", F.explode("declared").alias("column_name", "data_type"))
+        .where(F.isnotnull("data_type"))
         .select(*keep, "column_name", "data_type", text.alias("text"))
     )
 
 
-def type_cells(rows: DataFrame, steps: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """`cell_texts` with each text converted to its column's type."""
-    values = typed_values(F.col("text"), F.col("data_type"))
-    return cell_texts(rows, steps, keep).withColumns(values).drop("text")
+def convert_texts(cells: DataFrame) -> DataFrame:
+    """Replace each cell's `text` by the `VALUE_COLUMNS`, filled according to its `data_type`."""
+    return cells.withColumns(typed_values(F.col("text"), F.col("data_type"))).drop("text")
 
 
 def type_templates(steps: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ DEFAULT_RUN_SECONDS = 60
 
 def ticks_within(micros: Column) -> Column:
     """How many ticks fall into a span that begins with one and does not include its end."""
-    return F.when(micros > 0, div(div(micros - 1, 1000), F.col("delay_ms")) + 1).when(micros <= 0, 0)
+    last_millisecond = div(micros - 1, 1000)
+    return F.when(micros <= 0, 0).otherwise(div(last_millisecond, F.col("delay_ms")) + 1)
 
 
 def tick_values() -> Column:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.casts import conversion_fails
-from rowmill.functions.cells import pair_by_position
+from rowmill.functions.cells import pair_by_position, paired_lists
 from rowmill.functions.names import ascii_lower, to_view_name
-from rowmill.functions.types import to_data_type
+from rowmill.functions.types import to_data_types
 from rowmill.operators.skew import lookup
 
 BOUNDED, CONTINUOUS, FED = "bounded", "continuous", "fed"
@@ -49,13 +49,19 @@ def template_values() -> Column:
     return time_pair_first(no_text, no_text, "column_values")
 
 
+def _with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, even if rows are then filtered by it.
+
+    Spark would push such a filter down with its own copy of the expression; a generator stops it.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def with_schemas(steps: DataFrame) -> DataFrame:
-    """Add `declared`: each step's columns in order, mapped to their types (null if unsupported)."""
+    """Add `declared`: a step's columns in order, mapped to their types (null if unsupported)."""
     type_names = time_pair_first(F.lit("string"), F.lit("string"), "column_types")
-    as_written = pair_by_position(field_names(), type_names)
-    return steps.withColumn(
-        "declared", F.transform_values(as_written, lambda _, type_name: to_data_type(type_name))
-    )
+    names, as_written = paired_lists(field_names(), type_names)
+    return _with_costly(steps, "declared", F.map_from_arrays(names, to_data_types(as_written)))
 
 
 def refusal() -> Column:
@@ -103,14 +109,15 @@ def faults(steps: DataFrame) -> DataFrame:
 
 def value_faults(steps: DataFrame) -> DataFrame:
     """The template texts that do not convert to their column's type."""
-    return (
+    texts = (
         with_schemas(steps)
         .withColumn("cells", pair_by_position(field_names(), template_values()))
         .select("step_id", "cells", F.explode("declared").alias("column_name", "data_type"))
         .withColumn("raw_text", F.col("cells")[F.col("column_name")])
-        .where(conversion_fails(F.col("raw_text"), F.col("data_type")))
         .drop("cells")
     )
+    fails = conversion_fails(F.col("raw_text"), F.col("data_type"))
+    return _with_costly(texts, "fails", fails).where("fails").drop("fails")
 
 
 def view_owners(steps: DataFrame) -> DataFrame:

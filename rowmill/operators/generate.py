@@ -8,17 +8,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowmill.functions.numbers import div
 from rowmill.schema import Template
 from rowmill.settings import BLOCK_ROWS, task_count
 
-_CONSTANT_ROWS_PER_TASK = 50_000_000
+_NUMBERS_PER_TASK = 50_000_000
+
+
+def numbered_rows(spark: SparkSession, limit: int) -> DataFrame:
+    """`row_no` from 1 to `limit`, to compute values from; no row if the limit is below 1."""
+    limit = max(limit, 0)
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(limit / _NUMBERS_PER_TASK))
+    return spark.range(1, limit + 1, numPartitions=n_tasks).toDF("row_no")
 
 
 def constant_rows(spark: SparkSession, template: Template, limit: int) -> DataFrame:
     """`limit` identical typed rows; none if the limit is below 1."""
-    limit = max(limit, 0)
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(limit / _CONSTANT_ROWS_PER_TASK))
-    return spark.range(0, limit, numPartitions=n_tasks).select(*template.constants())
+    return numbered_rows(spark, limit).select(*template.constants())
+
+
+def _cut(ranges: DataFrame, length: Column) -> DataFrame:
+    """Cut each row's range from `_first` to `_last` into ranges of at most `length` numbers."""
+    last = F.col("_first") + F.least(F.col("_length") - 1, F.col("_last") - F.col("_first"))
+    return (
+        ranges.withColumn("_length", length)
+        .withColumn("_first", F.explode(F.sequence("_first", "_last", "_length")))
+        .withColumn("_last", last)
+    )
 
 
 def repeat(
@@ -32,23 +48,19 @@ def repeat(
 ) -> DataFrame:
     """Emit each row `count` times, numbered from `first` on in a new column named `index`.
 
-    A null count, or one below 1, gives no rows. Each template is cut into blocks and only the
-    blocks are shuffled, so a huge count is shared by many tasks and no generated row is moved.
-    `sort_by` orders each task's output at the price of sorting its blocks. Without `spread`,
-    nothing is shuffled, which suits counts that are known to be small.
+    A null count, or one below 1, gives no rows. A large count is cut into one share per task and
+    only the shares are shuffled, so no generated row is moved. A task counts its shares out block
+    by block, so no list grows with the count. `sort_by` orders each task's output at the price of
+    sorting its shares. Without `spread`, nothing is shuffled, which suits small counts.
     """
     spark = templates.sparkSession
-    block_rows = BLOCK_ROWS.of(spark)
-    first = F.lit(first).cast("bigint")
-    blocks = (
-        templates.where(count > 0)
-        .withColumn("_last", first + (count - 1))
-        .withColumn("_start", F.explode(F.sequence(first, "_last", F.lit(block_rows))))
-    )
+    block_rows, first = F.lit(BLOCK_ROWS.of(spark)), F.lit(first).cast("bigint")
+    shares = templates.where(count > 0).withColumns({"_first": first, "_last": first + (count - 1)})
     if spread:
-        # The number is given, or the tasks would be merged for how small the blocks still are.
-        blocks = blocks.repartition(task_count(spark))
+        n_tasks = task_count(spark)
+        # The number is given, or the tasks would be merged for how small the shares still are.
+        shares = _cut(shares, F.greatest(block_rows, div(count, n_tasks) + 1)).repartition(n_tasks)
     if sort_by:
-        blocks = blocks.sortWithinPartitions(*sort_by)
-    numbers = F.sequence("_start", F.least(F.col("_start") + (block_rows - 1), "_last"))
-    return blocks.withColumn(index, F.explode(numbers)).drop("_start", "_last")
+        shares = shares.sortWithinPartitions(*sort_by)
+    numbers = F.explode(F.sequence("_first", "_last"))
+    return _cut(shares, block_rows).withColumn(index, numbers).drop("_first", "_last", "_length")

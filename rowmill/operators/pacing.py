@@ -1,15 +1,15 @@
-"""How regular ticks are: the gaps between them, and how far out of order they arrive."""
+"""How regular ticks are: the gaps between them, and how late and out of order they arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.numbers import div
 from rowmill.functions.times import epoch_micros, micros_between
 from rowmill.operators.definitions import can_tick
-from rowmill.operators.runs import STOP
-from rowmill.operators.timeline import Timeline, last_before, max_before
+from rowmill.operators.runs import DRAIN, STOP
+from rowmill.operators.timeline import Timeline, last_before, max_before, sum_before
 from rowmill.operators.timepairs import ARRIVAL_ORDER, TIME_ORDER, with_reading
 
 _QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
@@ -22,7 +22,7 @@ def _delays(steps: DataFrame) -> DataFrame:
 
 
 def measure_pacing(ticks: DataFrame, commands: DataFrame, steps: DataFrame) -> DataFrame:
-    """Per step, the gaps between its ticks against its delay; gaps that hold a stop are left out."""
+    """Per step, the gaps between its ticks against its delay, without those that hold a stop."""
     readings = with_reading(ticks).select("step_id", "ticked_at", F.lit(False), "tick_id")
     stops = commands.where(F.col("command") == STOP).select(
         "step_id", "issued_at", F.lit(True), "command_id"
@@ -87,3 +87,35 @@ def measure_lateness(ticks: DataFrame) -> DataFrame:
         F.max(behind).alias("max_behind_us"),
         F.count_if(~same_previous).alias("n_other_previous"),
     )
+
+
+def measure_drains(commands: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Per drain command: the ticks made by then that had not arrived, and the wait for the last.
+
+    A tick is two events, one that adds it to the pending ticks and one that takes it away. A
+    running sum over these replaces a join of every command with all ticks of its step.
+    """
+
+    def event(at: str, row_id: str, change: int) -> Column:
+        return F.struct(F.col(at).alias("at"), F.col(row_id).alias("id"), F.lit(change).alias("by"))
+
+    on_its_way = F.array(event("ticked_at", "tick_id", 1), event("arrived_at", "tick_id", -1))
+    delayed = ticks.where(F.col("ticked_at") < F.col("arrived_at"))
+    drains = commands.where(F.col("command") == DRAIN).select(
+        "step_id", F.inline(F.array(event("issued_at", "command_id", 0)))
+    )
+    events = (
+        delayed.select("step_id", "arrived_at", F.inline(on_its_way))
+        .unionByName(drains, allowMissingColumns=True)
+        .withColumn("is_drain", F.col("by") == 0)
+    )
+    pending = Timeline.of(events, ["at", "is_drain", "id"]).scan(
+        n_pending=sum_before(F.col("by")), last_arrival=max_before(F.col("arrived_at"))
+    )
+    return pending.rows.where("is_drain").select(
+        F.col("id").alias("command_id"),
+        "step_id",
+        F.col("at").alias("issued_at"),
+        "n_pending",
+        micros_between(F.col("at"), F.greatest("at", "last_arrival")).alias("wait_us"),
+    )

@@ -61,7 +61,7 @@ def conversion_failures(raw_rows: DataFrame, steps: DataFrame) -> DataFrame:
 def stray_keys(raw_rows: DataFrame, steps: DataFrame) -> DataFrame:
     """Per step, the keys of `cells` that it does not name, and when they were seen."""
     names = steps.select("step_id", F.explode(field_names()).alias("cell_key"))
-    keys = raw_rows.select("step_id", "emitted_at", F.explode(F.map_keys("cells")).alias("cell_key"))
+    keys = raw_rows.withColumn("cell_key", F.explode(F.map_keys("cells")))
     seen = keys.groupBy("step_id", "cell_key").agg(
         F.count("*").alias("n_rows"),
         F.min("emitted_at").alias("first_seen"),

@@ -14,7 +14,7 @@ from rowmill.operators.clock import DEFAULT_RUN_SECONDS, ticks_within, unroll_sp
 from rowmill.operators.definitions import CONTINUOUS, can_tick, has_mode
 from rowmill.operators.timeline import Timeline, last_before, sum_before
 
-START, STOP = "start", "stop"
+START, STOP, DRAIN = "start", "stop", "drain"
 
 
 def _switches(commands: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def count_ticks_per_run(commands: DataFrame, ticks: DataFrame, steps: DataFrame)
     )
     events = _switches(commands).unionByName(readings, allowMissingColumns=True)
     # A command takes effect before a tick of the same moment.
-    timeline = Timeline.of(events.withColumn("is_tick", F.isnull("starts")), ["at", "is_tick", "id"])
+    order = ["at", "is_tick", "id"]
+    timeline = Timeline.of(events.withColumn("is_tick", F.isnull("starts")), order)
     delays = steps.where(has_mode(CONTINUOUS)).select("step_id", "delay_ms")
     return (
         _within_runs(timeline.join(delays))

@@ -1,61 +1,49 @@
 """Finding the keys that are too big for one task, and joining without putting them into one.
 
-Hot keys are found in a sample. The sample decides only how work is shared out, never a result, and
-its size depends on `MAX_SLICES` rather than on the data. Looking costs a count and, unless the whole
-input fits into one slice, a scan of the key columns; both run when the operator is called.
+Hot keys are found in a sample, which decides only how work is shared out and never a result.
+Looking costs one scan of the key columns, and runs when the operator is called.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from rowmill.settings import SLICE_ROWS
+from rowmill.settings import SLICE_ROWS, task_count
 
-# Slices grow beyond `SLICE_ROWS` once an input would need more than this many.
+# The bound on what is collected and broadcast about hot keys: this many fixed-width entries, a few
+# megabytes. A key that is not among so many heaviest holds at most that share of the input.
 MAX_SLICES = 65_536
 _SAMPLED_PER_SLICE = 20
 
 
-class SliceSample(NamedTuple):
-    """A uniform sample in which `per_slice` rows stand for one task's share of the input."""
-
-    rows: DataFrame
-    per_slice: int
-
-
-def sample_slices(rows: DataFrame) -> SliceSample | None:
-    """Sample an input for splitting, or return None if one task can take all of it."""
-    n_rows = rows.count()
-    slice_rows = max(SLICE_ROWS.of(rows.sparkSession), math.ceil(n_rows / MAX_SLICES))
-    if n_rows <= slice_rows:
-        return None
+def slice_sample(rows: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
+    """A uniform sample, and how many of its rows stand for a slice of `slice_rows`."""
     per_slice = min(_SAMPLED_PER_SLICE, slice_rows)
-    return SliceSample(rows.sample(per_slice / slice_rows, seed=0), per_slice)
+    return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 
-def pinned(hot_keys: DataFrame) -> DataFrame | None:
-    """Fix what a sample says about hot keys, so that all stages and retried tasks see the same.
-
-    `hot_keys` has at most one fixed-width entry per slice, a few megabytes in all, which is what
-    makes it safe to collect and broadcast. Returns None if there is no hot key.
-    """
-    table = hot_keys.toArrow()
-    if table.num_rows == 0:
-        return None
-    return F.broadcast(hot_keys.sparkSession.createDataFrame(table, hot_keys.schema))
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> pa.Table:
+    """The `_key_hash` of each key that fills more than one slice, with its `_n_slices`."""
+    sample, per_slice = slice_sample(rows.select(*on), SLICE_ROWS.of(rows.sparkSession))
+    return (
+        sample.groupBy(F.xxhash64(*on).alias("_key_hash"))
+        .agg(F.ceil(F.count("*") / per_slice).alias("_n_slices"))
+        .where(F.col("_n_slices") > 1)
+        .orderBy(F.desc("_n_slices"))
+        .limit(MAX_SLICES)
+        .toArrow()
+    )
 
 
-def _hot_keys(key_hashes: DataFrame) -> DataFrame | None:
-    sample = sample_slices(key_hashes)
-    if sample is None:
-        return None
-    n_parts = F.ceil(F.count("*") / sample.per_slice).cast("int").alias("_n_parts")
-    return pinned(sample.rows.groupBy("_key_hash").agg(n_parts).where(F.col("_n_parts") > 1))
+def pinned(spark: SparkSession, findings: pa.Table) -> DataFrame:
+    """What was collected about hot keys as a broadcast table, the same for every retried task."""
+    schema = from_arrow_schema(findings.schema, prefer_timestamp_ntz=True)
+    return F.broadcast(spark.createDataFrame(findings, schema))
 
 
 def lookup(
@@ -67,17 +55,17 @@ def lookup(
     size: Spark broadcasts it only if it is below the session's threshold. Adaptive execution alone
     would not do, as it leaves a skewed join as it is when an aggregate on the same key follows.
     """
-    key_hash = F.xxhash64(*on)
-    hot_keys = _hot_keys(rows.select(key_hash.alias("_key_hash")))
-    if hot_keys is None:
+    spark, found = rows.sparkSession, hot_keys(rows, on)
+    if found.num_rows == 0:
         return rows.join(table, list(on), how)
+    hot = pinned(spark, found)
 
-    def salted(side, salt):
-        marked = side.join(hot_keys, key_hash == F.col("_key_hash"), "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_n_parts")
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(*on) == F.col("_key_hash"), "left")
+        return marked.withColumn("_salt", salt).drop(*hot.columns)
 
-    n_parts = F.coalesce("_n_parts", F.lit(1))
+    n_salts = F.least(F.coalesce("_n_slices", F.lit(1)), F.lit(task_count(spark)))
     # The input partition parts even exact copies, and unlike a random salt it survives a retry.
-    rows = salted(rows, F.spark_partition_id() % n_parts)
-    table = salted(table, F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    rows = salted(rows, F.spark_partition_id() % n_salts)
+    table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return rows.join(table, [*on, "_salt"], how).drop("_salt")

@@ -8,14 +8,18 @@ before across the cuts. All other keys are a single slice.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowmill.operators.skew import pinned, sample_slices
+from rowmill.operators.skew import MAX_SLICES, hot_keys, pinned, slice_sample
+from rowmill.settings import SLICE_ROWS
 
+_HOT = "_hot"
 _SLICE = "_slice"
 _CUTS = "_cuts"
 
@@ -25,7 +29,7 @@ class Lookback:
     """A value folded over all rows that come strictly before the present one."""
 
     value: Column
-    fold: Callable[[Column], Column]
+    fold: Callable[[Column | str], Column]
     slice_total: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
@@ -71,25 +75,33 @@ class _Cuts:
 
     @staticmethod
     def find(log: DataFrame, key: str, order: Sequence[str]) -> _Cuts | None:
-        sample = sample_slices(log.select(key, *order))
-        if sample is None:
+        spark, found = log.sparkSession, hot_keys(log, [key])
+        if found.num_rows == 0:
             return None
+        # Slices grow once there would be too many, which bounds the sample and the cuts.
+        growth = math.ceil(sum(found["_n_slices"].to_pylist()) / MAX_SLICES)
+        sample, per_slice = slice_sample(log.select(key, *order), growth * SLICE_ROWS.of(spark))
         rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-        by_key = pinned(
-            sample.rows.withColumn("_rank", rank)
-            .where(F.col("_rank") % sample.per_slice == 0)
+        by_key = (
+            sample.join(pinned(spark, found), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+            .withColumn("_rank", rank)
+            .where(F.col("_rank") % per_slice == 0)
             .groupBy(key)
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(_CUTS))
+            .toArrow()
         )
-        if by_key is None:
+        if not (cuts := by_key[_CUTS].to_pylist()):
             return None
         # A position that is cut twice belongs to a row whose copies alone fill a slice.
-        cut_twice = F.size(F.array_distinct(F.transform(_CUTS, lambda cut: F.xxhash64(cut)))) < F.size(_CUTS)
-        return _Cuts(by_key, *by_key.select(F.max(F.size(_CUTS)), F.bool_or(cut_twice)).first())
+        cut_twice = any(first == second for of_key in cuts for first, second in pairwise(of_key))
+        return _Cuts(pinned(spark, by_key), max(map(len, cuts)), cut_twice)
+
+    def _attach(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.join(self.by_key, key, "left").withColumn(_HOT, F.isnotnull(_CUTS))
 
     def assign(self, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         """Give each row its slice, the number of its key's cuts up to it, by binary search."""
-        rows = rows.join(self.by_key, key, "left").withColumn(_SLICE, F.lit(0))
+        rows = self._attach(rows, key).withColumn(_SLICE, F.lit(0))
         for bit in reversed(range(self.most_per_key.bit_length())):
             probe = F.col(_SLICE) + 2**bit
             passed = F.try_element_at(_CUTS, probe) <= F.struct(*order)
@@ -98,13 +110,12 @@ class _Cuts:
 
     def copy_per_slice(self, table: DataFrame, key: str) -> DataFrame:
         slices = F.sequence(F.lit(0), F.coalesce(F.array_size(_CUTS), F.lit(0)))
-        with_cuts = table.join(self.by_key, key, "left")
-        return with_cuts.withColumn(_SLICE, F.explode(slices)).drop(_CUTS)
+        return self._attach(table, key).withColumn(_SLICE, F.explode(slices)).drop(_CUTS)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """A log's rows in order within each key. Its joins and scans all share one shuffle."""
+    """A log's rows in order within each key. Its joins and scans share one partitioning."""
 
     _rows: DataFrame
     _key: str
@@ -130,11 +141,11 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(_HOT, _SLICE)
 
     @property
     def _partition(self) -> list[str]:
-        return [self._key, _SLICE] if self._cuts else [self._key]
+        return [self._key, _HOT, _SLICE] if self._cuts else [self._key]
 
     def _without_copies(self) -> Timeline:
         rows, identity = self._rows, [*self._partition, *self._order]
@@ -172,10 +183,10 @@ class Timeline:
         """One row per slice of a hot key, with each lookback over all slices before it."""
         position = F.struct(*self._order)
         totals = (
-            self._rows.join(self._cuts.by_key, self._key, "left_semi")
+            self._rows.where(_HOT)
             .groupBy(*self._partition)
             .agg(*(back.slice_total(position).alias(name) for name, back in lookbacks.items()))
         )
         earlier = _rows_before([self._key], [_SLICE])
-        folds = [back.fold(F.col(name)).over(earlier).alias(name) for name, back in lookbacks.items()]
+        folds = (back.fold(name).over(earlier).alias(name) for name, back in lookbacks.items())
         return totals.select(*self._partition, F.struct(*folds).alias("_carried"))

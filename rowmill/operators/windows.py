@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmill.functions.numbers import div
@@ -47,18 +47,29 @@ def count_per_refresh(
 def cut_into_batches(added_rows: DataFrame, size: int = FLUSH_ROWS) -> DataFrame:
     """Each step's rows in consecutive batches of `size`, with the first and last row of each."""
     timeline = Timeline.of(added_rows.drop("row_values"), ["added_at", "row_id"])
-    placed = timeline.scan(n_before=sum_before(F.col("n_copies"))).rows
+    placed = timeline.scan(start=sum_before(F.col("n_copies"))).rows
     # The copies of a row take the places from `start` up to `end`, and may span several batches.
-    start, end = F.col("n_before"), F.col("n_before") + F.col("n_copies")
-    n_batches = div(end - 1, size) - div(start, size) + 1
+    start, end = F.col("start"), F.col("end")
+    first_batch, last_batch = div(start, size) + 1, div(end - 1, size) + 1
+    stretches = (
+        placed.withColumn("end", start + F.col("n_copies"))
+        .groupBy("step_id", first_batch.alias("first_batch"), last_batch.alias("last_batch"))
+        .agg(F.min(start).alias("start"), F.max(end).alias("end"), *_ends("row_id", "row_id"))
+    )
     batch_end = F.col("batch_no") * size
+    n_rows = F.sum(F.least(end, batch_end) - F.greatest(start, batch_end - size))
     return (
-        repeat(placed, n_batches, "batch_no", div(start, size) + 1, spread=False)
+        repeat(stretches, last_batch - first_batch + 1, "batch_no", first_batch)
         .groupBy("step_id", "batch_no")
-        .agg(
-            F.sum(F.least(end, batch_end) - F.greatest(start, batch_end - size)).alias("n_rows"),
-            F.min_by("row_id", start).alias("first_row_id"),
-            F.max_by("row_id", start).alias("last_row_id"),
-            F.max("added_at").alias("flushed_at"),
-        )
+        .agg(n_rows.alias("n_rows"), *_ends("first_row_id", "last_row_id"))
+        .withColumnRenamed("added_at", "flushed_at")
     )
+
+
+def _ends(first_id: str, last_id: str) -> list[Column]:
+    """The ids at both ends of a group of consecutive rows, and the time of the last."""
+    return [
+        F.min_by(first_id, "start").alias("first_row_id"),
+        F.max_by(last_id, "start").alias("last_row_id"),
+        F.max("added_at").alias("added_at"),
+    ]

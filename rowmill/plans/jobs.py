@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.operators import bounded
-from rowmill.operators.cells import list_typed_cells, type_cells
+from rowmill.operators.cells import list_typed_cells
 from rowmill.operators.clock import DEFAULT_RUN_SECONDS, ticks_from_setup
 from rowmill.operators.definitions import (
     BOUNDED,
@@ -20,12 +20,11 @@ from rowmill.operators.definitions import (
     with_schemas,
 )
 from rowmill.operators.runs import ticks_from_commands
-from rowmill.operators.timepairs import ARRIVAL_ORDER
 from rowmill.sources.folders import work_folder
 from rowmill.sources.inputs import read_input, read_inputs, stream_input
 from rowmill.sources.tables import BucketedTable, save
 from rowmill.streaming.fed import DefaultFirstStream, FedStepStream
-from rowmill.streaming.replay import Replay
+from rowmill.streaming.replay import replayed_ticks
 from rowmill.streaming.timepairs import ContinuousStepStream
 
 
@@ -64,7 +63,7 @@ def continuous_steps_job(
     folder = work_folder(spark, name, work_dir)
     steps = read_input(spark, data_dir, "step_defs").where(has_mode(CONTINUOUS))
     save(refused(steps), folder / "refused")
-    replay = Replay(read_input(spark, data_dir, "clock_ticks"), ARRIVAL_ORDER, folder)
+    replay = replayed_ticks(data_dir, name, folder)
     stream = ContinuousStepStream(replay.rows, steps, name, folder)
     replay.through(stream)
     return list_typed_cells(stream.table.read(), keep=["tick_id", "step_id", "position"])
@@ -81,11 +80,12 @@ def _feed_steps(spark: SparkSession, data_dir: str, work_dir: str | None) -> Fed
 
 def fed_steps_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream added value lists into their fed steps, and read them back in each step's types."""
-    stored = _feed_steps(spark, data_dir, work_dir).accepted_rows()
-    return type_cells(stored, read_input(spark, data_dir, "step_defs"), keep=["row_id", "step_id"])
+    return _feed_steps(spark, data_dir, work_dir).typed_cells()
 
 
-def fed_rows_set_aside(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def fed_rows_set_aside(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """List the added rows that `fed_steps_job` did not accept, with the reason, to resend them."""
     return _feed_steps(spark, data_dir, work_dir).rows_set_aside()
 
@@ -112,7 +112,7 @@ def timed_run_job(
     Continuous steps run for `seconds`; bounded steps without a limit make `row_count` rows.
     """
     if type(seconds) is not int or type(row_count) is not int:
-        raise TypeError(f"seconds and row_count must be integers, not {seconds!r} and {row_count!r}")
+        raise TypeError(f"seconds and row_count must be integers: {seconds!r}, {row_count!r}")
     steps = read_input(spark, data_dir, "step_defs").where(has_mode(BOUNDED, CONTINUOUS))
     copies = bounded.bounded_rows(accepted(steps.where(has_mode(BOUNDED))), default_limit=row_count)
     ticks = ticks_from_setup(accepted(steps.where(can_tick())), seconds)

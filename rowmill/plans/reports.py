@@ -41,7 +41,7 @@ def undeclared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bounded_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each bounded step delivered exactly its limit of rows, all equal to its template."""
+    """Check that each bounded step delivered its limit of rows, all equal to its template."""
     return quality.deliveries(*read_inputs(spark, data_dir, "raw_rows", "step_defs"))
 
 

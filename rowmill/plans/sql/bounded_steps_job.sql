@@ -6,6 +6,6 @@ WITH texts AS (
     WHERE step_mode = 'bounded'
 )
 SELECT
-    step_id, unnest(generate_series(1, coalesce(row_limit, 1000))) AS row_no, column_name, data_type,
-    text_value, long_value, double_value, boolean_value, time_value
+    step_id, unnest(generate_series(1, coalesce(row_limit, 1000))) AS row_no,
+    column_name, data_type, text_value, long_value, double_value, boolean_value, time_value
 FROM {{parts/typed_values: texts}}

@@ -1,5 +1,9 @@
 WITH tick_rows AS (
-    SELECT tick_id, step_id, {{parts/step_names}} AS names, [cur_time, prev_time] || column_values AS row
+    SELECT
+        tick_id,
+        step_id,
+        {{parts/step_names}} AS names,
+        [cur_time, prev_time] || column_values AS row
     FROM {{previous_time_stream}} JOIN step_defs USING (step_id)
     WHERE step_mode = 'continuous'
 ),

@@ -6,7 +6,11 @@ WITH lists AS (
     FROM step_defs
 ),
 pairs AS (
-    SELECT step_id, place, names[place] AS column_name, lower(replace(types[place], ' ', '')) AS written
+    SELECT
+        step_id,
+        place,
+        names[place] AS column_name,
+        lower(replace(types[place], ' ', '')) AS written
     FROM lists, unnest(range(1, least(len(names), len(types)) + 1)) AS places(place)
 ),
 written_types AS (

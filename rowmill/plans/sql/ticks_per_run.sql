@@ -7,8 +7,10 @@ SELECT
     step_id,
     run_no,
     count(*) FILTER (ticked_at >= started_at AND (ticked_at < stopped_at) IS NOT false) AS n_ticks,
-    if(delay_ms > 0, ceil((epoch_us(stopped_at) - epoch_us(started_at)) / (delay_ms * 1e3)), NULL)::BIGINT
-        AS expected_ticks,
-    count(*) FILTER (ticked_at >= stopped_at AND (ticked_at < next_start) IS NOT false) AS n_after_stop
+    CASE WHEN delay_ms > 0 THEN
+        ceil((epoch_us(stopped_at) - epoch_us(started_at)) / (delay_ms * 1e3))::BIGINT
+    END AS expected_ticks,
+    count(*) FILTER (ticked_at >= stopped_at AND (ticked_at < next_start) IS NOT false)
+        AS n_after_stop
 FROM runs LEFT JOIN {{parts/read_ticks}} USING (step_id)
 GROUP BY step_id, run_no, delay_ms, started_at, stopped_at

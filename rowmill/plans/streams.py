@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.functions.times import reading
-from rowmill.operators.timepairs import ARRIVAL_ORDER
 from rowmill.operators.views import publish
 from rowmill.plans.reports import GREATEST_QTY
 from rowmill.schema import Schema
@@ -20,7 +20,7 @@ from rowmill.sources.folders import work_folder
 from rowmill.sources.inputs import read_input, stream_input
 from rowmill.sources.landing import Landing
 from rowmill.sources.tables import AppendTable
-from rowmill.streaming.replay import Replay
+from rowmill.streaming.replay import replayed_ticks
 from rowmill.streaming.streams import CallbackStream, TableStream, drain_together
 from rowmill.streaming.timepairs import TimePairStream
 from rowmill.streaming.upserts import GreatestRowStream, RowTotals
@@ -63,7 +63,8 @@ def argmax_row_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Keep a table of each step's raw row with the greatest `qty` while rows stream in."""
     name = "argmax_row_stream"
     columns = Schema.of({"label": "String", "qty": "Int"}).by_name(F.col("cells"))
-    typed = stream_input(spark, data_dir, "raw_rows").select("step_id", "raw_id", "emitted_at", *columns)
+    raw_rows = stream_input(spark, data_dir, "raw_rows")
+    typed = raw_rows.select("step_id", "raw_id", "emitted_at", *columns)
     stream = GreatestRowStream(typed, GREATEST_QTY, name, work_folder(spark, name, work_dir))
     stream.drain()
     return stream.table.read()
@@ -97,20 +98,24 @@ def window_counts_closed_stream(
     """Append each step's five-second tick counts once they are final, and forget those windows."""
     name = "window_counts_closed_stream"
     folder = work_folder(spark, name, work_dir)
-    replay = Replay(read_input(spark, data_dir, "clock_ticks"), ARRIVAL_ORDER, folder)
+    replay = replayed_ticks(data_dir, name, folder)
     stream = TableStream(closed_window_counts(replay.rows), name, folder)
     replay.through(stream)
     return stream.snapshot()
 
 
 def _time_pairs(
-    spark: SparkSession, data_dir: str, work_dir: str | None, name: str, idle_limit: timedelta | None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None,
+    name: str,
+    idle_limit: timedelta | None,
 ) -> DataFrame:
     folder = work_folder(spark, name, work_dir)
-    replay = Replay(read_input(spark, data_dir, "clock_ticks"), ARRIVAL_ORDER, folder)
+    replay = replayed_ticks(data_dir, name, folder)
     stream = TimePairStream(replay.rows, name, folder, idle_limit)
     replay.through(stream)
-    return stream.table.read()
+    return stream.table.read().drop("arrived_at")
 
 
 def previous_time_stream(
@@ -123,7 +128,7 @@ def previous_time_stream(
 def previous_time_expiring_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Like `previous_time_stream`, but steps idle for over an hour are forgotten to bound the state."""
+    """Give streamed ticks their previous time, and forget steps that idle for over an hour."""
     return _time_pairs(spark, data_dir, work_dir, "previous_time_expiring_stream", IDLE_LIMIT)
 
 
@@ -156,15 +161,16 @@ def stream_snapshots(
     name = "stream_snapshots"
     folder = work_folder(spark, name, work_dir)
     added_rows = read_input(spark, data_dir, "added_rows")
-    load_no = sum(((F.col("added_at") >= reading(cut)).cast("int") for cut in load_cuts), F.lit(1))
+    before_cuts = (F.col("added_at") < reading(cut) for cut in load_cuts)
+    is_loaded = [F.lit(False), *before_cuts, F.lit(True)]
     landing = Landing(folder / "landing", added_rows.schema)
     snapshots = AppendTable(folder / "snapshots", _SNAPSHOT_SCHEMA)
     stream = TableStream(landing.stream(), name, folder)
     stream.start()
     try:
-        for number in range(1, len(load_cuts) + 2):
+        for number, (was_loaded, now_loaded) in enumerate(pairwise(is_loaded), start=1):
             if len(landing.loads()) < number:
-                landing.land(added_rows.where(load_no == number))
+                landing.land(added_rows.where(now_loaded & ~was_loaded))
             stream.drain()
             counts = (
                 stream.snapshot()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.functions.times import time_text
-from rowmill.operators.pacing import gap_quantiles, measure_lateness, measure_pacing
+from rowmill.operators.pacing import gap_quantiles, measure_drains, measure_lateness, measure_pacing
 from rowmill.operators.polling import newest_rows, visible_ticks
 from rowmill.operators.runs import count_ticks_per_run, find_runs
 from rowmill.operators.timepairs import add_time_pairs, audit_chains, read_time_pairs
@@ -25,7 +25,8 @@ def previous_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each tick's time as readers in UTC, Tokyo and New York see it on their wall clocks."""
-    texts = (time_text(F.col("ticked_at"), zone).alias(name) for name, zone in _READER_ZONES.items())
+    ticked_at = F.col("ticked_at")
+    texts = (time_text(ticked_at, zone).alias(name) for name, zone in _READER_ZONES.items())
     return read_input(spark, data_dir, "clock_ticks").select("tick_id", *texts)
 
 
@@ -35,7 +36,7 @@ def time_pair_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each continuous step's time pairs form one chain, to reveal lost rows and resets."""
+    """Check that each continuous step's time pairs form one chain, with no lost row or reset."""
     return audit_chains(*read_inputs(spark, data_dir, "raw_rows", "step_defs"))
 
 
@@ -46,7 +47,8 @@ def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each continuous step's real period, pauses aside, with the delay it was given."""
-    return measure_pacing(*read_inputs(spark, data_dir, "clock_ticks", "step_commands", "step_defs"))
+    tables = read_inputs(spark, data_dir, "clock_ticks", "step_commands", "step_defs")
+    return measure_pacing(*tables)
 
 
 def tick_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,11 @@ def ticks_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_ticks_per_run(*tables)
 
 
+def drain_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each drain command how many ticks were still on their way, and how long it waits."""
+    return measure_drains(*read_inputs(spark, data_dir, "step_commands", "clock_ticks"))
+
+
 def window_progress_3s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each step's five-second counts grow for a reader refreshed every three seconds."""
     return count_per_refresh(read_input(spark, data_dir, "clock_ticks"))

@@ -59,9 +59,7 @@ def step_typed_views(
     )
 
 
-def step_sql(
-    spark: SparkSession, data_dir: str, step_id: int, sql: str | None = None
-) -> DataFrame:
+def step_sql(spark: SparkSession, data_dir: str, step_id: int, sql: str | None = None) -> DataFrame:
     """Open one step's view and answer SQL against it; without SQL, return its typed rows."""
     names = open_views(*read_inputs(spark, data_dir, "raw_rows", "step_defs"), [step_id])
     return spark.sql(sql or f"SELECT * FROM `{names[step_id]}`")

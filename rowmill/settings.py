@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -12,34 +13,35 @@ class Setting:
     """A positive integer that `--conf` or `spark.conf.set` can override."""
 
     key: str
-    default: int
+    default: Callable[[SparkSession], int]
 
     def of(self, spark: SparkSession) -> int:
-        value = int(spark.conf.get(self.key, str(self.default)))
+        value = int(spark.conf.get(self.key, None) or self.default(spark))
         if value < 1:
             raise ValueError(f"{self.key} must be positive, not {value}")
         return value
 
 
-# A key with more rows than this is split over several tasks in joins and ordered scans.
-SLICE_ROWS = Setting("spark.rowmill.sliceRows", 200_000)
+def _core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
-# One template's copies are made in blocks of this many rows, each block in a task of its own.
-BLOCK_ROWS = Setting("spark.rowmill.blockRows", 50_000)
 
-# A micro-batch takes input files up to this total size, and at least one file.
-BATCH_BYTES = Setting("spark.rowmill.batchBytes", 256 * 2**30)
+def task_count(spark: SparkSession) -> int:
+    """How many tasks share work whose size Spark cannot tell from its input."""
+    return max(_core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-# A stored log is replayed in arrival order in loads of about this many rows.
-LOAD_ROWS = Setting("spark.rowmill.loadRows", 5_000_000_000)
 
+# A key with more rows than this is split over several tasks in joins and ordered scans.
+SLICE_ROWS = Setting("spark.rowmill.sliceRows", lambda _: 200_000)
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks share work whose size Spark cannot tell from its input."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+# A task makes one template's copies in blocks of this many rows; more are shared among tasks.
+BLOCK_ROWS = Setting("spark.rowmill.blockRows", lambda _: 50_000)
 
+# A micro-batch takes input files up to this total size, and at least one file.
+BATCH_BYTES = Setting("spark.rowmill.batchBytes", lambda spark: task_count(spark) * 128 * 2**20)
+
+# A stored log is replayed in arrival order in loads of about this many rows.
+LOAD_ROWS = Setting("spark.rowmill.loadRows", lambda spark: task_count(spark) * 1_000_000)
 
-def bucket_count(spark: SparkSession) -> int:
-    """How many buckets a new table of steps gets: one per core, unless it is set."""
-    return Setting("spark.rowmill.stepBuckets", spark.sparkContext.defaultParallelism).of(spark)
+# A new table that is updated in place gets this many buckets of steps.
+STEP_BUCKETS = Setting("spark.rowmill.stepBuckets", _core_count)

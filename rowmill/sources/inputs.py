@@ -41,9 +41,15 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The files of one input table, present and future, as a stream in batches of bounded size."""
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, *, all_at_once: bool = False
+) -> DataFrame:
+    """The files of one input table, present and future, as a stream.
+
+    Its batches are of bounded size, unless each is to take all pending files at once.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
+    if not all_at_once:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
     # A plain path must be a folder to be streamed; a glob may match a single file as well.
-    glob = f"{data_dir}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).parquet(glob)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

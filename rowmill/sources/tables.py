@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowmill.functions.names import quoted
-from rowmill.settings import bucket_count
+from rowmill.settings import STEP_BUCKETS
 from rowmill.sources.folders import Folder, StagedFolder
 
 _BUCKET = "step_bucket"
@@ -77,6 +77,10 @@ class AppendTable(StoredTable):
     def read(self) -> DataFrame:
         return self._scan(self.batches().values())
 
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The rows of all batches that precede this one."""
+        return self._scan(folder for n, folder in self.batches().items() if n < batch_id)
+
     def read_since(self, batch_id: int) -> DataFrame:
         """The rows of this batch and all later ones."""
         return self._scan(folder for n, folder in self.batches().items() if n >= batch_id)
@@ -141,7 +145,7 @@ class BucketedTable(_ReplaceableTable):
 
     def __init__(self, folder: Folder, schema: StructType | str) -> None:
         super().__init__(folder, schema)
-        self._n_buckets = min(folder.numbered("buckets"), default=bucket_count(folder.spark))
+        self._n_buckets = min(folder.numbered("buckets"), default=STEP_BUCKETS.of(folder.spark))
 
     def _bucket_of(self, step_id: Column) -> Column:
         return F.pmod(F.xxhash64(step_id.cast("bigint")), F.lit(self._n_buckets))
@@ -162,7 +166,9 @@ class BucketedTable(_ReplaceableTable):
         newest = self._newest_batches()
         return self._scan(self._batch(newest[n]) / f"{_BUCKET}={n}" for n in buckets if n in newest)
 
-    def _write_buckets(self, rows: DataFrame, buckets: Collection[int], batch_id: int | None) -> None:
+    def _write_buckets(
+        self, rows: DataFrame, buckets: Collection[int], batch_id: int | None
+    ) -> None:
         (self.folder / f"buckets={self._n_buckets}").create()
         # Rebalancing gathers each bucket into few files, but splits a hot one over many tasks.
         clustered = (
@@ -187,7 +193,10 @@ class BucketedTable(_ReplaceableTable):
         self._write_buckets(rows, range(self._n_buckets), batch_id)
 
     def rewrite(
-        self, steps: DataFrame, change: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+        self,
+        steps: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
     ) -> None:
         """Replace the buckets of the `step_id` values in `steps` by `change` of their rows."""
         touched: Collection[int] = range(self._n_buckets)

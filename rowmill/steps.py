@@ -6,30 +6,41 @@ To run a whole table of step definitions at once, see `rowmill.plans.jobs`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmill.functions.names import quoted, view_name
+from rowmill.functions.cells import as_texts
+from rowmill.functions.names import view_name
 from rowmill.operators.generate import constant_rows
 from rowmill.operators.views import publish
 from rowmill.schema import Schema, Template
-from rowmill.sources.folders import work_folder
+from rowmill.sources.folders import Folder, work_folder
 from rowmill.sources.landing import Landing
 from rowmill.streaming.live import LiveTicker
 from rowmill.streaming.streams import TableStream
 
+Texts = Sequence[str | None]
+
+_ROW_VALUES = "row_values array<string>"
+
+
+def _value_lists(spark: SparkSession, rows: Iterable[Texts]) -> DataFrame:
+    lists = pa.array([list(texts) for texts in rows], pa.list_(pa.string()))
+    return spark.createDataFrame(pa.table({"row_values": lists}), _ROW_VALUES).coalesce(1)
+
+
+def _step_folder(spark: SparkSession, step_name: str, work_dir: str | None) -> Folder:
+    return work_folder(spark, f"step-{view_name(step_name)}", work_dir)
+
 
 def bounded_step(spark: SparkSession, step_name: str, template: Template, limit: int) -> DataFrame:
     """`limit` identical rows. They are made when they are read, so there is nothing to store."""
     return publish(constant_rows(spark, template, limit), step_name)
 
 
-def _one_list(spark: SparkSession, texts: Sequence[str | None], column: str) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.lit(list(texts)).cast("array<string>").alias(column))
-
-
 class FedStep(TableStream):
     """A step whose rows the caller adds. They are readable once the stream has taken them up.
 
@@ -39,20 +50,21 @@ class FedStep(TableStream):
     def __init__(
         self, spark: SparkSession, step_name: str, template: Template, work_dir: str | None = None
     ) -> None:
-        folder = work_folder(spark, f"step-{view_name(step_name)}", work_dir)
+        folder = _step_folder(spark, step_name, work_dir)
         self.template = template
-        self._landing = Landing(folder / "landing", "row_values array<string>")
+        self._landing = Landing(folder / "landing", _ROW_VALUES)
         super().__init__(self._landing.stream(), step_name, folder)
 
-    def add_row(self, values: Sequence[str | None] | None = None) -> None:
-        """Add one row of texts, by default the template's. For many rows, use `add_rows`."""
-        texts = self.template.values if values is None else values
-        self._landing.land(_one_list(self._spark, texts, "row_values"))
+    def add_row(self, values: Texts | None = None) -> None:
+        """Add one row of texts, by default the template's. Every call writes a file."""
+        self.add_rows([self.template.values if values is None else values])
 
-    def add_rows(self, rows: DataFrame) -> None:
-        """Add a table of any size; its columns are matched to the template's by position."""
-        texts = (F.col(quoted(name)).cast("string") for name in rows.columns)
-        self._landing.land(rows.select(F.array(*texts).alias("row_values")))
+    def add_rows(self, rows: DataFrame | Iterable[Texts]) -> None:
+        """Add a table of any size, or some lists of texts; values meet columns by position."""
+        if isinstance(rows, DataFrame):
+            self._landing.land(rows.select(as_texts(rows.columns).alias("row_values")))
+        else:
+            self._landing.land(_value_lists(self._spark, rows))
 
     def rows(self) -> DataFrame:
         """The typed rows stored by now. This also brings the step's view up to date."""
@@ -61,10 +73,10 @@ class FedStep(TableStream):
 
 
 class ContinuousStep(LiveTicker):
-    """A step that makes a row every `delay_ms` while it runs: two times, then the template's values.
+    """A step that makes a row every `delay_ms` while it runs: two times, then its constants.
 
-    The times are those of this row and the one before, on the wall clock of the session's time zone.
-    A delay of 0 asks for the fastest pace, one row per millisecond.
+    The times are those of this row and the one before, on the wall clock of the session's time
+    zone. A delay of 0 asks for the fastest pace, one row per millisecond.
     """
 
     def __init__(
@@ -83,13 +95,15 @@ class ContinuousStep(LiveTicker):
             [cur_time_field, prev_time_field, *template.names],
             ["string", "string", *template.data_types],
         )
-        step = _one_list(spark, template.values, "column_values").withColumns(
-            {"step_id": F.lit(0), "delay_ms": F.lit(max(delay_ms, 1))}
+        step = _value_lists(spark, [template.values]).select(
+            F.lit(0).alias("step_id"),
+            F.lit(max(delay_ms, 1)).alias("delay_ms"),
+            F.col("row_values").alias("column_values"),
         )
-        folder = work_folder(spark, f"step-{view_name(step_name)}", work_dir)
-        super().__init__(step, step_name, folder, spark.conf.get("spark.sql.session.timeZone"))
+        zone = spark.conf.get("spark.sql.session.timeZone")
+        super().__init__(step, step_name, _step_folder(spark, step_name, work_dir), zone)
 
     def rows(self) -> DataFrame:
         """The typed rows stored by now. This also brings the step's view up to date."""
         columns = self.schema.by_position(F.col("row_values"))
-        return publish(self.table.read().select(*columns), self.name)
+        return publish(super().rows().select(*columns), self.name)

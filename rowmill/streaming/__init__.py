@@ -1 +1 @@
-"""Structured Streaming jobs that can be stopped and started again without losing or doubling rows."""
+"""Structured Streaming jobs that stop and resume without losing or doubling rows."""

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.casts import to_integer
-from rowmill.operators.cells import given_or_default_values, named_values
+from rowmill.operators.cells import (
+    convert_texts,
+    given_or_default_values,
+    named_values,
+    naming_columns,
+)
 from rowmill.operators.definitions import FED, has_mode, refusal, with_schemas
 from rowmill.operators.skew import lookup
 from rowmill.sources.folders import Folder
@@ -16,41 +21,59 @@ from rowmill.streaming.streams import CallbackStream
 
 
 class FedStepStream(CallbackStream):
-    """Stores each added row with its values named, or sets it aside unchanged with the reason.
+    """Stores each added row as `cells`, or sets it aside unchanged with the `reason`.
 
-    The reason is `unknown_step`, `not_a_fed_step`, or why the step is refused.
+    A stored cell holds its column's name and type beside its text, so reading needs no join. The
+    reason is `unknown_step`, `not_a_fed_step`, or why the step is refused.
     """
 
-    _SCHEMA = f"{SCHEMAS['added_rows']}, cells map<string,string>, reason string, accepted boolean"
+    _SCHEMA = (
+        f"{SCHEMAS['added_rows']}, "
+        "cells array<struct<column_name: string, data_type: string, text: string>>, "
+        "reason string, accepted boolean"
+    )
 
     def __init__(self, added_rows: DataFrame, steps: DataFrame, name: str, folder: Folder) -> None:
         self.table = AppendTable(folder / "rows", self._SCHEMA, partition_by=["accepted"])
-        reason = F.when(has_mode(FED), refusal()).otherwise("not_a_fed_step")
-        self._steps = with_schemas(steps).select(
-            "step_id", "column_names", "column_values", reason.alias("reason")
-        )
+        reason = F.when(has_mode(FED), refusal()).otherwise("not_a_fed_step").alias("reason")
+        self._steps = with_schemas(steps).select("step_id", *naming_columns(), "declared", reason)
         super().__init__(added_rows, self._take, name, folder)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        reason = F.when(F.isnull("column_names"), "unknown_step").otherwise(F.col("reason"))
+        reason = F.when(F.isnull("declared"), "unknown_step").otherwise(F.col("reason"))
+        # Declared columns and named values both follow the order in which names first appear.
+        _, texts = named_values()
+        cells = F.arrays_zip(
+            F.map_keys("declared").alias("column_name"),
+            F.map_values("declared").alias("data_type"),
+            F.slice(texts, 1, F.size("declared")).alias("text"),
+        )
         sorted_out = (
             lookup(batch, self._steps, how="left")
             .withColumn("reason", reason)
             .withColumn("accepted", F.isnull("reason"))
-            .withColumn("cells", F.when(F.col("accepted"), named_values()))
+            .withColumn("cells", F.when(F.col("accepted"), cells))
             .withColumn("row_values", F.when(~F.col("accepted"), F.col("row_values")))
         )
         self.table.append(sorted_out, batch_id)
 
+    def typed_cells(self) -> DataFrame:
+        """One row per accepted row and declared column, with the text converted."""
+        accepted = self.table.read().where("accepted")
+        return convert_texts(accepted.select("row_id", "step_id", F.inline("cells")))
+
     def accepted_rows(self) -> DataFrame:
-        return self.table.read().where("accepted").select("row_id", "step_id", "added_at", "cells")
+        """The accepted rows with `cells` as a map of texts, ready for `open_views`."""
+        cells = F.map_from_arrays("cells.column_name", "cells.text").alias("cells")
+        return self.table.read().where("accepted").select("row_id", "step_id", "added_at", cells)
 
     def rows_set_aside(self) -> DataFrame:
+        """The rows that were not accepted, as they came, with the reason."""
         return self.table.read().where(~F.col("accepted")).drop("cells", "accepted")
 
 
 class DefaultFirstStream(CallbackStream):
-    """Stores one default row for each fed step, with no id and no time, and then its added rows."""
+    """Stores one default row for each fed step, with no id or time, and then its added rows."""
 
     def __init__(self, added_rows: DataFrame, steps: DataFrame, name: str, folder: Folder) -> None:
         self.table = AppendTable(folder / "rows", SCHEMAS["added_rows"])
@@ -82,11 +105,13 @@ class DefaultFirstStream(CallbackStream):
 
         Ties go to the later row. The default row's null time makes it the earliest.
         """
-        scored = self.table.read().withColumn("max_score", to_integer(F.get("row_values", score_index)))
+        score = to_integer(F.get("row_values", score_index))
         candidate = F.struct("max_score", "added_at", "row_id", "row_values")
         best = F.max(F.when(F.isnotnull("max_score"), candidate))
         return (
-            scored.groupBy("step_id")
+            self.table.read()
+            .withColumn("max_score", score)
+            .groupBy("step_id")
             .agg(F.count("*").alias("n_rows"), best.alias("best"))
             .select("step_id", "n_rows", "best.max_score", "best.row_id", "best.row_values")
         )

@@ -30,7 +30,9 @@ BEAT_INTERVAL = "500 milliseconds"
 POLL_SECONDS = 1.0
 
 _LAST_TICK = "step_id bigint, tick_no bigint, ticked_at timestamp_ntz"
-_ROWS = f"{_LAST_TICK}, delay_ms bigint, cur_time string, prev_time string, row_values array<string>"
+_ROWS = (
+    f"{_LAST_TICK}, delay_ms bigint, cur_time string, prev_time string, row_values array<string>"
+)
 _PACE = "delay_ms bigint, column_values array<string>"
 
 _log = logging.getLogger(__name__)
@@ -77,6 +79,10 @@ class LiveTicker:
     def is_running(self) -> bool:
         return self._stream.is_active
 
+    def rows(self) -> DataFrame:
+        """The rows stored by now."""
+        return self.table.read()
+
     def start(self, seconds: float | None = None) -> None:
         """Let every step make a row now and one per delay, for `seconds` or until `stop`.
 
@@ -113,7 +119,7 @@ class LiveTicker:
         self.start(seconds)
         try:
             while not self.wait(POLL_SECONDS):
-                reader(self.table.read())
+                reader(self.rows())
         finally:
             self.stop()
 
@@ -139,14 +145,17 @@ class LiveTicker:
         if run is None or run.finished.is_set() or self.table.has_batch(batch_id):
             return
         elapsed = run.elapsed()
-        self.table.append(self._rows_due(run, elapsed), batch_id)
+        spans = self._spans_due(run, elapsed)
+        if not spans.select("step_id").isEmpty():
+            self.table.append(unroll_spans(spans, self._zone, spread=False), batch_id)
         run.stored = elapsed
         if elapsed >= run.length:
             run.finished.set()
             # Stopping waits for this very batch, so it has to be done from outside.
             threading.Thread(target=self._stream.stop).start()
 
-    def _rows_due(self, run: _Run, elapsed: int) -> DataFrame:
+    @staticmethod
+    def _spans_due(run: _Run, elapsed: int) -> DataFrame:
         started_at, delay = from_epoch_micros(F.lit(run.started_at)), F.col("delay_ms")
         n_made = F.col("n_made")
         last_made_at = add_millis(started_at, (n_made - 1) * delay)
@@ -159,4 +168,4 @@ class LiveTicker:
             (ticks_within(F.lit(elapsed)) - n_made).alias("n_ticks"),
             F.when(n_made > 0, last_made_at).otherwise(F.col("ticked_at")).alias("last_before"),
         )
-        return unroll_spans(spans, self._zone, spread=False)
+        return spans.where(F.col("n_ticks") > 0)

@@ -1,4 +1,4 @@
-"""Replaying a stored log, whose files are in no particular order, as a stream that is in order."""
+"""Replaying a stored log, whose files are in no particular order, as a stream in time order."""
 
 from __future__ import annotations
 
@@ -8,58 +8,70 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.functions.times import epoch_micros
+from rowmill.functions.times import epoch_micros, from_epoch_micros
 from rowmill.settings import LOAD_ROWS
 from rowmill.sources.folders import Folder
+from rowmill.sources.inputs import stream_input
 from rowmill.sources.landing import Landing
-from rowmill.streaming.streams import Stream
+from rowmill.streaming.streams import CallbackStream, Stream
+
+_SAMPLED_PER_LOAD = 1000
 
 
 class Replay:
-    """A log as the stream `rows`, whose batches follow `order`: a time column, then an id."""
+    """Passes the stream `log` on as the stream `rows`, in loads that follow the column `time`.
+
+    Each batch of `log` is put in order by itself, so a batch should hold all pending files. A file
+    is read once: a later replay in the same folder passes on the rows of new files only.
+    """
 
-    def __init__(self, log: DataFrame, order: Sequence[str], folder: Folder) -> None:
-        self._log = log
-        self._order = order
-        self._folder = folder
+    def __init__(self, log: DataFrame, time: str, name: str, folder: Folder) -> None:
+        self._time = F.col(time)
+        self._waiting = folder / "waiting"
+        self._intake = CallbackStream(log, self._cut_into_loads, name, folder)
         self._landing = Landing(folder / "landing", log.schema)
         self.rows = self._landing.stream()
 
     def through(self, stream: Stream) -> None:
-        """Send the log through a stream that reads `rows`, from where an earlier replay ended.
+        """Send all that is pending through a stream that reads `rows`.
 
-        The log is cut into spans of time in one pass, without a shuffle. A file stream promises no
-        order among the files it finds, so the stream takes each span before the next one lands.
+        A file stream promises no order among the files it finds, so the stream takes each load
+        before the next one lands.
         """
-        log, time = self._not_landed(), epoch_micros(F.col(self._order[0]))
-        in_loads = log.withColumn("load", _rank_among(time, _load_limits(log, time)))
-        staged = self._folder.stage(in_loads, ["load"])
-        try:
-            loads = staged.numbered("load").values()
-            for load in loads:
-                self._landing.admit(load)
-                stream.drain()
-            if not loads:
-                stream.drain()
-        finally:
-            staged.remove()
-
-    def _not_landed(self) -> DataFrame:
-        if not (landed := self._landing.loads()):
-            return self._log
-        position = F.struct(*self._order)
-        last_load = self._folder.spark.read.schema(self._log.schema).parquet(landed[-1].path)
-        return self._log.where(position > last_load.select(F.max(position)).scalar())
-
-
-def _load_limits(log: DataFrame, time: Column) -> list[int]:
+        self._intake.drain()
+        batches = self._waiting.numbered("batch").values()
+        loads = [load for batch in batches for load in batch.numbered("load").values()]
+        for load in loads:
+            self._landing.admit(load)
+            stream.drain()
+        if not loads:
+            stream.drain()
+
+    def _cut_into_loads(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch with each span of time in a folder of its own; nothing is shuffled."""
+        target = self._waiting / f"batch={batch_id}"
+        if not target.exists():
+            load = _rank_among(self._time, _load_limits(batch, self._time))
+            self._waiting.stage(batch.withColumn("load", load), ["load"]).publish(target)
+
+
+def replayed_ticks(data_dir: str, name: str, folder: Folder) -> Replay:
+    """The clock ticks of a data folder in arrival order, for the job `name` working in `folder`."""
+    ticks = stream_input(folder.spark, data_dir, "clock_ticks", all_at_once=True)
+    return Replay(ticks, "arrived_at", f"{name}_replay", folder / "replay")
+
+
+def _load_limits(log: DataFrame, time: Column) -> list[Column]:
     """The times that cut a log into two or more loads of about equal size."""
-    n_loads = max(2, math.ceil(log.count() / LOAD_ROWS.of(log.sparkSession)))
+    n_rows = max(log.count(), 1)
+    n_loads = max(2, math.ceil(n_rows / LOAD_ROWS.of(log.sparkSession)))
+    sample = log.sample(min(1.0, n_loads * _SAMPLED_PER_LOAD / n_rows), seed=0)
     shares = [n / n_loads for n in range(1, n_loads)]
-    return log.select(F.percentile_approx(time, shares)).first()[0] or []
+    (limits,) = sample.select(F.percentile_approx(epoch_micros(time), shares)).first()
+    return [from_epoch_micros(F.lit(micros)) for micros in limits or ()]
 
 
-def _rank_among(value: Column, limits: Sequence[int], below: int = 0) -> Column:
+def _rank_among(value: Column, limits: Sequence[Column], below: int = 0) -> Column:
     """How many of the sorted limits lie under a value, as a balanced tree of comparisons."""
     if not limits:
         return F.lit(below)

@@ -13,26 +13,32 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.functions.times import epoch_micros, from_epoch_micros
 from rowmill.operators.cells import TYPED_COLUMNS, type_templates
 from rowmill.operators.clock import tick_values
 from rowmill.operators.definitions import CONTINUOUS, has_mode
 from rowmill.operators.extremes import greatest_row
-from rowmill.operators.timeline import Timeline, max_before
+from rowmill.operators.skew import lookup
+from rowmill.operators.timeline import Timeline, last_before
 from rowmill.operators.timepairs import ARRIVAL_ORDER, time_pair, with_reading
 from rowmill.sources.folders import Folder
 from rowmill.sources.tables import AppendTable, BucketedTable, save
 from rowmill.streaming.streams import CallbackStream
 
+_TICK = "tick_id bigint, step_id bigint, arrived_at timestamp_ntz"
+_CHAIN_ORDER = ("is_new", *ARRIVAL_ORDER)
+
 
 class TimePairStream(CallbackStream):
     """Appends each tick's time pair to `table`, and remembers each step's last tick in `memory`.
 
-    Batches must follow arrival order, so a tick that is not beyond its step's last one is a
-    repeated delivery and is skipped. With an `idle_limit`, measured in arrival time, a step that is
+    Within a batch, ticks are chained in arrival order. Rows are never revised, so a tick that is
+    delivered in a later batch than its turn continues the chain from where it stands. A tick that
+    is delivered again is skipped. With an `idle_limit`, measured in arrival time, a step that is
     silent for longer is forgotten and begins a new chain.
     """
 
-    _SCHEMA = "tick_id bigint, step_id bigint, cur_time string, prev_time string"
+    _SCHEMA = f"{_TICK}, cur_time string, prev_time string"
 
     def __init__(
         self, ticks: DataFrame, name: str, folder: Folder, idle_limit: timedelta | None = None
@@ -47,31 +53,46 @@ class TimePairStream(CallbackStream):
         # from the same memory, and its rows are recognised as stored.
         if self.memory.has_batch(batch_id):
             return
-        advance = partial(self._advance, batch, batch_id)
+        advance = partial(self._advance, self._not_stored(batch, batch_id), batch_id)
         if self._idle_limit is None:
             self.memory.rewrite(batch, advance, batch_id)
         else:
             self.memory.overwrite(self._without_idle(advance(self.memory.read())), batch_id)
 
+    def _not_stored(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The ticks that no earlier batch held.
+
+        A copy has the arrival time of its original, so only the stored rows that overlap the batch
+        in time are compared with it. When batches come in order there are none.
+        """
+        if batch_id == 0:
+            return batch
+        (earliest,) = batch.select(epoch_micros(F.min("arrived_at"))).first()
+        overlaps = F.col("arrived_at") >= from_epoch_micros(F.lit(earliest))
+        stored = self.table.read_before(batch_id).where(overlaps).select("tick_id")
+        return batch if stored.isEmpty() else lookup(batch, stored, ["tick_id"], "left_anti")
+
     def _advance(self, batch: DataFrame, batch_id: int, remembered: DataFrame) -> DataFrame:
         """Store a batch's rows and return the last ticks after it."""
         ticks = remembered.withColumn("is_new", F.lit(False)).unionByName(
             batch.withColumn("is_new", F.lit(True))
         )
-        self.table.append(self._rows(Timeline.of(ticks, ["is_new", *ARRIVAL_ORDER])), batch_id)
-        return greatest_row(ticks, by=ARRIVAL_ORDER, per=["step_id"])
+        self.table.append(self._rows(self._chained(ticks)).where("is_new"), batch_id)
+        return greatest_row(ticks, by=_CHAIN_ORDER, per=["step_id"])
 
-    def _rows(self, ticks: Timeline) -> DataFrame:
-        tick, before = F.struct(*ARRIVAL_ORDER, "ticked_at"), F.col("before")
-        previous_at = before["ticked_at"]
+    def _chained(self, ticks: DataFrame) -> Timeline:
+        previous_at = F.col("ticked_before")
         if self._idle_limit is not None:
-            silence = F.col("arrived_at") - before["arrived_at"]
+            silence = F.col("arrived_at") - F.col("arrived_before")
             previous_at = F.when(silence <= F.lit(self._idle_limit), previous_at)
-        return (
-            ticks.scan(before=max_before(tick))
-            .rows.where(F.col("is_new") & (before.isNull() | (tick > before)))
-            .withColumns(time_pair(F.col("ticked_at"), previous_at))
+        neighbours = Timeline.of(ticks, _CHAIN_ORDER).scan(
+            ticked_before=last_before(F.col("ticked_at")),
+            arrived_before=last_before(F.col("arrived_at")),
         )
+        return neighbours.with_columns(**time_pair(F.col("ticked_at"), previous_at))
+
+    def _rows(self, ticks: Timeline) -> DataFrame:
+        return ticks.rows
 
     def _without_idle(self, last_ticks: DataFrame) -> DataFrame:
         newest = last_ticks.select(F.max("arrived_at")).scalar()
@@ -81,7 +102,7 @@ class TimePairStream(CallbackStream):
 class ContinuousStepStream(TimePairStream):
     """Appends a whole typed row for each tick of a continuous step that can run."""
 
-    _SCHEMA = f"tick_id bigint, step_id bigint, row_values array<string>, typed_columns {TYPED_COLUMNS}"
+    _SCHEMA = f"{_TICK}, row_values array<string>, typed_columns {TYPED_COLUMNS}"
 
     def __init__(self, ticks: DataFrame, steps: DataFrame, name: str, folder: Folder) -> None:
         templates = type_templates(steps.where(has_mode(CONTINUOUS)))
@@ -90,4 +111,4 @@ class ContinuousStepStream(TimePairStream):
         super().__init__(ticks, name, folder)
 
     def _rows(self, ticks: Timeline) -> DataFrame:
-        return super()._rows(ticks.join(self._templates)).withColumn("row_values", tick_values())
+        return ticks.join(self._templates).rows.withColumn("row_values", tick_values())

@@ -27,7 +27,7 @@ def upsert(
 
 
 class GreatestRowStream(CallbackStream):
-    """Keeps each step's greatest row by the columns `by` in `table`, in whatever order rows come."""
+    """Keeps each step's greatest row by the columns `by` in `table`; rows may come in any order."""
 
     def __init__(self, rows: DataFrame, by: Sequence[str], name: str, folder: Folder) -> None:
         self.table = BucketedTable(folder / "rows", rows.schema)

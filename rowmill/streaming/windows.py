@@ -47,4 +47,5 @@ def closed_window_counts(ticks: DataFrame, lateness: str = ALLOWED_LATENESS) ->
     # Watermarks work on instants only.
     timed = punctual.withColumn("instant", to_instant(ticked_at)).withWatermark("instant", lateness)
     counts = count_per_window(timed, "instant", per=["step_id"])
-    return counts.withColumns({end: to_reading(F.col(end)) for end in ("window_start", "window_end")})
+    bounds = {name: to_reading(F.col(name)) for name in ("window_start", "window_end")}
+    return counts.withColumns(bounds)

@@ -18,36 +18,45 @@ NUMBER_TEXTS = [
     *("127", "128", "-128.9", "-129.0", "32768", "2147483647.9", "-2147483648.9", "2147483648.1"),
     *("9223372036854775807.5", "9223372036854775808", "-9223372036854775808", "0" * 30 + "1"),
     *("1_000", "1,000", "0x1F", "0x1p3", "1.2.3", "1.a", "12 3", "200L", "1d", "1.5F", "1e", "e5"),
-    *("NaN", "+NaN", "nand", "Infinity", "-inf", "+INF", "1e39", "1e400", "1e-50", "0e50", "16777217"),
-    *("0.005", "-0.005", "0.00499999999999999999", "99999999.994", "99999999.995", "12.345", "1.e1"),
+    *("NaN", "+NaN", "nand", "Infinity", "-inf", "+INF", "1e39", "1e400", "1e-50", "0e50"),
+    *("16777217", "0.005", "-0.005", "0.00499999999999999999", "99999999.994", "99999999.995"),
+    *("12.345", "1.e1"),
+]
+BOOLEAN_TEXTS = [
+    *("t", "TRUE", " yes ", "Y", "1", "f", "False", "n", "No\n", "0"),
+    *("on", "2", "1.0", "yeſ"),
 ]
-BOOLEAN_TEXTS = ["t", "TRUE", " yes ", "Y", "1", "f", "False", "n", "No\n", "0", "on", "2", "1.0", "yeſ"]
 TIME_TEXTS = [
-    *("2024", "2024-1", "2024-1-1", "2024-02-29", "2025-02-29", "2025-13-01", "0000-01-01", "1582-10-10"),
-    *(" 2025-06-15 ", "2025-06-15 noon", "2025-06-15T8", "2025-06-15 8:5", "2025-06 08:00", "20250615"),
-    *("2025-03-09 02:30:00", "2025-11-02 01:30:00.1234567", "2025-06-15 24:00:00", "2025/06/15", "12025"),
-    *("2025-10-26T01:30:00Z", "2025-10-26 02:30:00.5-05:00", "2025-06-15 08:30Z", "10:11:12", "+2025"),
+    *("2024", "2024-1", "2024-1-1", "2024-02-29", "2025-02-29", "2025-13-01", "0000-01-01"),
+    *("1582-10-10", " 2025-06-15 ", "2025-06-15 noon", "2025-06-15T8", "2025-06-15 8:5"),
+    *("2025-06 08:00", "20250615", "2025-03-09 02:30:00", "2025-11-02 01:30:00.1234567"),
+    *("2025-06-15 24:00:00", "2025/06/15", "12025", "2025-10-26T01:30:00Z"),
+    *("2025-10-26 02:30:00.5-05:00", "2025-06-15 08:30Z", "10:11:12", "+2025"),
     *("2025-06-15 08:30:00 UTC", "2025-06-15 08:30:60", "9999-12-31 23:59:59.999999", "0001-01-01"),
 ]
 PAIR_TEXTS = [
     *("null", "2025/03/09 02:30:00.0", "2025/03/09 02:30:00.1", "2025/02/30 10:00:00.0", None),
     *("2025/03/09 02:30:00", " 2025/03/09 02:30:00.0", "2025/03/09 02:30:00.0\n"),
 ]
-TEXTS = [*NUMBER_TEXTS, *BOOLEAN_TEXTS, *TIME_TEXTS, "crate", "Crate ", "🧮" * 20, "🧮" * 21, "9" * 20_000]
+OTHER_TEXTS = ["crate", "Crate ", "🧮" * 20, "🧮" * 21, "9" * 20_000]
+TEXTS = [*NUMBER_TEXTS, *BOOLEAN_TEXTS, *TIME_TEXTS, *OTHER_TEXTS]
 
 SUPPORTED_TYPES = [
-    *("String", "VarChar(40)", "char( 8 )", "Binary", "Byte", "SmallInt", " INT ", "Big Int", "Long"),
-    *("Real", "Double", "Boolean", "Date", "TimeStamp", "Dec", "Numeric(3)", "decimal(10, 2)"),
-    *("Decimal(38,38)", "Decimal(38,0)", "decimal(01,01)"),
+    *("String", "VarChar(40)", "char( 8 )", "Binary", "Byte", "SmallInt", " INT ", "Big Int"),
+    *("Long", "Real", "Double", "Boolean", "Date", "TimeStamp", "Dec", "Numeric(3)"),
+    *("decimal(10, 2)", "Decimal(38,38)", "Decimal(38,0)", "decimal(01,01)"),
+]
+UNSUPPORTED_TYPES = [
+    *(None, "", "VarChar", "array<int>"),
+    *("Decimal(39)", "Decimal(0)", "dec(2,3)", "int\n"),
 ]
-UNSUPPORTED_TYPES = [None, "", "VarChar", "array<int>", "Decimal(39)", "Decimal(0)", "dec(2,3)", "int\n"]
 
 _NAMES = [
     *("label", "qty", "amount", "price", "active", "due_on", "seen_at", "unit cost", "owner's.tag"),
     *("Label", "odd`name", "größe", "GRÖßE", "￿", "🧮", "", "now", "before"),
 ]
 _N_STEPS = 45
-# Moments around which rows cluster: a daylight saving gap and overlap in New York, and two midnights.
+# Rows cluster around a daylight saving gap and overlap in New York, and around two midnights.
 _MOMENTS = [
     datetime(2025, 3, 9, 2, 30),
     datetime(2025, 10, 28),
@@ -92,7 +101,8 @@ class OddTables:
 
     def _time(self, moments=_MOMENTS) -> datetime:
         micros = self._pick([0, 0, 0, -1, 9_000, 778_549])
-        return self._pick(moments) + timedelta(seconds=self._random.randint(-6, 6), microseconds=micros)
+        moment, seconds = self._pick(moments), self._random.randint(-6, 6)
+        return moment + timedelta(seconds=seconds, microseconds=micros)
 
     def _texts(self, count: int) -> list[str | None]:
         return self._random.choices(TEXTS, k=max(count, 0))
@@ -100,11 +110,12 @@ class OddTables:
     def _step(self, step_id: int) -> dict:
         mode = ["bounded", "fed", "continuous"][step_id % 3]
         if step_id <= 3:
-            names = _NAMES[:9]
-            types = ["String", "Int", "Double", "Dec(10,2)", "Boolean", "Date", "Timestamp", "Real", "Byte"]
-            return step(step_id, mode, column_names=names, column_types=types, column_values=self._texts(9))
+            types = "String Int Double Dec(10,2) Boolean Date Timestamp Real Byte".split()
+            names, values = _NAMES[: len(types)], self._texts(len(types))
+            return step(step_id, mode, column_names=names, column_types=types, column_values=values)
         width = self._pick([0, 2, 4, 6, 8])
-        types = self._random.choices(SUPPORTED_TYPES * 12 + UNSUPPORTED_TYPES, k=width + self._pick([0, 0, 1]))
+        n_types = width + self._pick([0, 0, 1])
+        types = self._random.choices(SUPPORTED_TYPES * 12 + UNSUPPORTED_TYPES, k=n_types)
         return step(
             step_id,
             self._pick([mode] * 20 + ["Bounded"]),
@@ -121,7 +132,7 @@ class OddTables:
         )
 
     def _added_row(self) -> tuple:
-        values = self._pick([None, ["tie", "200"], *(self._texts(count) for count in (0, 2, 9, 12))])
+        values = self._pick([None, ["tie", "200"], *map(self._texts, (0, 2, 9, 12))])
         return self._step_id(), self._time(), values
 
     def _raw_row(self) -> tuple:
@@ -131,7 +142,8 @@ class OddTables:
         known = self._steps[(step_id - 1) % _N_STEPS]
         template = dict(zip(known["column_names"], known["column_values"]))
         template = {name: text for name, text in reversed(template.items()) if name is not None}
-        return step_id, self._time(), self._pick([None, {}, template, template, drawn, drawn, drawn])
+        choices = [None, {}, template, template, drawn, drawn, drawn]
+        return step_id, self._time(), self._pick(choices)
 
     def _tick(self) -> tuple:
         arrived_at = self._time()
@@ -143,16 +155,19 @@ class OddTables:
         return self._step_id(), self._time(_MOMENTS[1:2]), command
 
     def _rerun(self) -> tuple:
-        return self._step_id(), self._pick(_MOMENTS), self._texts(2), self._pick([None, -1, 0, 3, 12])
+        limits = [None, -1, 0, 3, 12]
+        return self._step_id(), self._pick(_MOMENTS), self._texts(2), self._pick(limits)
 
     def _poll(self) -> tuple:
         wanted = self._pick([None, [], ["qty", None, "qty", "nowhere", "Label", ""]])
         return self._step_id(), self._time(), wanted
 
     def _part(self) -> tuple:
-        return self._pick(TEXTS[:20]), None, self._pick([None, -1, 0, 1, 11]), self._pick([None, 9.5])
+        name, size = self._pick(TEXTS[:20]), self._pick([None, -1, 0, 1, 11])
+        return name, None, size, self._pick([None, 9.5])
 
     def _event(self) -> tuple:
-        props = ['{"k": 87}', '{"k": " 7.9 ", "none": 3}', '{"K": 1}', '{"k": [1]}', '{"k": 1', "7", None]
+        objects = ['{"k": 87}', '{"k": " 7.9 ", "none": 3}', '{"K": 1}', '{"k": [1]}']
+        props = [*objects, '{"k": 1', "7", None]
         value = self._pick([None, 0.1 + 0.2, -0.0, 1e22, 5e-324, math.nan, -math.inf])
         return self._pick(["click", "12.7", "null", None]), value, self._pick(props)

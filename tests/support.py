@@ -101,7 +101,8 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -114,6 +115,6 @@ def assert_equals_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None
         assert actual.columns == expected.columns
         actual_types = [str(t).removesuffix(" WITH TIME ZONE") for t in actual.types]
         assert actual_types == [str(t) for t in expected.types]
-        surplus = connection.sql("FROM actual EXCEPT ALL FROM expected ORDER BY ALL LIMIT 3").fetchall()
-        missing = connection.sql("FROM expected EXCEPT ALL FROM actual ORDER BY ALL LIMIT 3").fetchall()
+        surplus = connection.sql("FROM actual EXCEPT ALL FROM expected LIMIT 3").fetchall()
+        missing = connection.sql("FROM expected EXCEPT ALL FROM actual LIMIT 3").fetchall()
         assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"

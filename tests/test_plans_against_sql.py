@@ -10,7 +10,7 @@ from rowmill.sources.inputs import SCHEMAS
 from tests.odd_tables import OddTables
 from tests.support import SPLIT_EVERYTHING, add_file, assert_equals_sql, settings
 
-UNUSUAL_SESSION = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": False}
+NEW_YORK = {"spark.sql.session.timeZone": "America/New_York"}
 
 
 @pytest.fixture(scope="module")
@@ -30,13 +30,13 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", stated_plans())
 def test_on_the_sample_tables_whatever_the_zone_and_ansi_mode(spark, sample_dir, name):
-    with settings(spark, UNUSUAL_SESSION):
+    with settings(spark, NEW_YORK | {"spark.sql.ansi.enabled": False}):
         assert_equals_sql(PLANS[name](spark, sample_dir), plain_sql(name), sample_dir)
 
 
 @pytest.mark.parametrize("name", stated_plans())
 def test_on_odd_tables_with_hot_steps_split_and_many_batches(spark, odd_dir, name):
-    with settings(spark, SPLIT_EVERYTHING | {"spark.sql.session.timeZone": "America/New_York"}):
+    with settings(spark, SPLIT_EVERYTHING | NEW_YORK):
         assert_equals_sql(PLANS[name](spark, odd_dir), plain_sql(name), odd_dir)
 
 
