@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -70,11 +71,14 @@ def json_members(json_text: Column, names: Sequence[str]) -> Column:
     # Unquoted, the parser would respell 12345678.9 as 1.23456789E7, which is no integer text.
     numbers_quoted = F.regexp_replace(json_text, _UP_TO_JSON_NUMBER, '$1"$2"')
     protected = F.when(json_text.rlike(_MAY_BE_RESPELLED), numbers_quoted).otherwise(json_text)
-    # The parser stops after one value; inside a list, it has to get past what follows the object.
-    listed = F.concat(F.lit("["), protected, F.lit(",{}]"))
+    # The parser ignores whatever follows a value. So the object is put into a list, and counts only
+    # if the parser gets from it straight to an end mark, which no text can hold by itself.
+    mark = F.xxhash64(json_text).cast("string")
+    before_mark = F.lit(f",{{{json.dumps(names[0])}:")
+    listed = F.concat(F.lit("["), protected, before_mark, mark, F.lit("}]"))
     members = StructType([StructField(name, StringType()) for name in names])
     parsed = F.from_json(listed, ArrayType(members), _STRICT_JSON)
-    return F.get(parsed, F.when(F.array_size(parsed) == 2, 0))
+    return F.get(parsed, F.when(F.get(parsed, 1)[names[0]] == mark, 0))
 
 
 def shortened(text: Column, width: int) -> Column:

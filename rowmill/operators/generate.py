@@ -50,8 +50,8 @@ def repeat(
 
     A null count, or one below 1, gives no rows. A large count is cut into one share per task and
     only the shares are shuffled, so no generated row is moved. A task counts its shares out block
-    by block, so no list grows with the count. `sort_by` orders each task's output at the price of
-    sorting its shares. Without `spread`, nothing is shuffled, which suits small counts.
+    by block, so its memory does not grow with the count. `sort_by` orders each task's output at no
+    further cost. Without `spread`, nothing is shuffled, which suits small counts.
     """
     spark = templates.sparkSession
     block_rows, first = F.lit(BLOCK_ROWS.of(spark)), F.lit(first).cast("bigint")
@@ -60,7 +60,8 @@ def repeat(
         n_tasks = task_count(spark)
         # The number is given, or the tasks would be merged for how small the shares still are.
         shares = _cut(shares, F.greatest(block_rows, div(count, n_tasks) + 1)).repartition(n_tasks)
-    if sort_by:
-        shares = shares.sortWithinPartitions(*sort_by)
+    # Generated code holds all that it makes from one input row in memory. The sort stands between
+    # the two generators, so that this is a block and not a whole share.
+    blocks = _cut(shares, block_rows).sortWithinPartitions(*sort_by, "_first")
     numbers = F.explode(F.sequence("_first", "_last"))
-    return _cut(shares, block_rows).withColumn(index, numbers).drop("_first", "_last", "_length")
+    return blocks.withColumn(index, numbers).drop("_first", "_last", "_length")

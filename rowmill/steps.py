@@ -67,7 +67,7 @@ class FedStep(TableStream):
             self._landing.land(_value_lists(self._spark, rows))
 
     def rows(self) -> DataFrame:
-        """The typed rows stored by now. This also brings the step's view up to date."""
+        """The typed rows stored by now, in any order. This also brings the view up to date."""
         columns = self.template.by_position(F.col("row_values"))
         return publish(self.snapshot().select(*columns), self.name)
 
@@ -104,6 +104,6 @@ class ContinuousStep(LiveTicker):
         super().__init__(step, step_name, _step_folder(spark, step_name, work_dir), zone)
 
     def rows(self) -> DataFrame:
-        """The typed rows stored by now. This also brings the step's view up to date."""
+        """The typed rows stored by now, oldest first. This also brings the view up to date."""
         columns = self.schema.by_position(F.col("row_values"))
-        return publish(super().rows().select(*columns), self.name)
+        return publish(super().rows().orderBy("tick_no").select(*columns), self.name)

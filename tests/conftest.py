@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rowmill.sources.folders import Folder
+from tests.odd_tables import OddTables
 from tests.support import SPLIT_EVERYTHING, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
+    """A local session that, like a cluster, tries a failed task again."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -32,6 +34,14 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """Small tables full of ties, copies, faulty definitions and unusual texts."""
+    data_dir = tmp_path_factory.mktemp("odd")
+    OddTables(seed=1).write(data_dir)
+    return str(data_dir)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "work"))

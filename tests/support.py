@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +74,11 @@ def step(step_id: int, mode: str, **overrides) -> dict:
     } | overrides
 
 
+def evaluate(spark: SparkSession, schema: str, rows: Sequence[tuple], value: Column) -> list:
+    """An expression's value for each of the given rows, in their order."""
+    return frame(spark, schema, rows).select(value.alias("value")).toArrow()["value"].to_pylist()
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """Rows as a multiset of tuples, with lists turned into tuples."""
     collected = rows.select(*columns).collect() if columns else rows.collect()
@@ -94,6 +101,19 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan, as `explain` prints it in its formatted mode."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of all rows that the busiest task of the last stage puts out."""
+    tasks = Counter(rows.select(F.spark_partition_id(), F.hash("*")).toArrow()[0].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in a folder."""
     connection = duckdb.connect()

@@ -7,19 +7,11 @@ import pytest
 from rowmill.cli import PLANS
 from rowmill.plans.sql import plain_sql, stated_plans
 from rowmill.sources.inputs import SCHEMAS
-from tests.odd_tables import OddTables
 from tests.support import SPLIT_EVERYTHING, add_file, assert_equals_sql, settings
 
 NEW_YORK = {"spark.sql.session.timeZone": "America/New_York"}
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    data_dir = tmp_path_factory.mktemp("odd")
-    OddTables(seed=1).write(data_dir)
-    return str(data_dir)
-
-
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     data_dir = tmp_path_factory.mktemp("empty")
