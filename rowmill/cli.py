@@ -24,6 +24,9 @@ from rowmill.plans import (
     views,
 )
 
+# Recording the Python call site of every expression would double the time it takes to build a plan.
+SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": False, "spark.ui.enabled": False}
+
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: plan
     for module in (jobs, live, streams, generation, definitions, conversions, reports, ticks, views)
@@ -61,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, output = arguments.pop("plan"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rowmill").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"rowmill {name}").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(f"rowmill {name}").config(map=SESSION_SETTINGS)
     result = PLANS[name](SparkSession.getActiveSession() or builder.getOrCreate(), **arguments)
     if output:
         result.write.parquet(output)

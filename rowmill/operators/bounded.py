@@ -72,7 +72,7 @@ def apply_reruns(table: BucketedTable, steps: DataFrame, requests: DataFrame) ->
     )
 
     def replaced(stored: DataFrame) -> DataFrame:
-        untouched = lookup(stored, pending.select("step_id"), how="left_anti")
+        untouched = lookup(stored, pending.select("step_id"), salt_by="row_no", how="left_anti")
         return untouched.unionByName(bounded_rows(pending, "rerun_id"))
 
     try:

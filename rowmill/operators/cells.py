@@ -20,8 +20,8 @@ from rowmill.operators.skew import lookup
 # A step's columns with its constants converted. Texts need no conversion and may differ from row
 # to row, so a text column only points at its place in the row's `row_values`.
 TYPED_COLUMNS = (
-    "array<struct<position: int, column_name: string, data_type: string, text_index: int, "
-    "long_value: bigint, double_value: double, boolean_value: boolean, time_value: timestamp>>"
+    "array<struct<column_name: string, data_type: string, text_index: int, long_value: bigint, "
+    "double_value: double, boolean_value: boolean, time_value: timestamp>>"
 )
 
 
@@ -44,18 +44,18 @@ def named_values() -> tuple[Column, Column]:
 def name_values(added_rows: DataFrame, steps: DataFrame) -> DataFrame:
     """Add the lists `cell_names` and `cell_values` to the added rows of all defined steps."""
     names, texts = named_values()
-    joined = lookup(added_rows, steps.select("step_id", *naming_columns()))
+    joined = lookup(added_rows, steps.select("step_id", *naming_columns()), salt_by="row_id")
     return joined.select(*added_rows.columns, names.alias("cell_names"), texts.alias("cell_values"))
 
 
-def cell_texts(rows: DataFrame, steps: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per input row and supported column of its step, with the `text` from `cells`."""
-    text = F.col("cells")[F.col("column_name")]
+def cell_texts(raw_rows: DataFrame, steps: DataFrame) -> DataFrame:
+    """One row per raw row and supported column of its step, with the `text` from `cells`."""
     return (
-        lookup(rows, with_schemas(steps).select("step_id", "declared"))
-        .select(*keep, "cells", F.explode("declared").alias("column_name", "data_type"))
+        lookup(raw_rows, with_schemas(steps).select("step_id", "declared"), salt_by="raw_id")
+        .select(*raw_rows.columns, F.explode("declared").alias("column_name", "data_type"))
         .where(F.isnotnull("data_type"))
-        .select(*keep, "column_name", "data_type", text.alias("text"))
+        .withColumn("text", F.col("cells")[F.col("column_name")])
+        .drop("cells")
     )
 
 
@@ -67,12 +67,11 @@ def convert_texts(cells: DataFrame) -> DataFrame:
 def type_templates(steps: DataFrame) -> DataFrame:
     """The steps that can run, with `typed_columns`, so that constants are converted just once."""
 
-    def typed_column(declared: Column, index: Column) -> Column:
+    def typed_column(declared: Column) -> Column:
         name, data_type = declared["key"], declared["value"]
         place = F.col("_places")[name]
         values = typed_values(F.get("_texts", place), data_type)
         return F.struct(
-            (index + 1).alias("position"),
             name.alias("column_name"),
             data_type.alias("data_type"),
             F.when(data_type.isin(*TEXT_TYPES), place).alias("text_index"),
@@ -90,9 +89,13 @@ def type_templates(steps: DataFrame) -> DataFrame:
 
 
 def list_typed_cells(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per cell of rows that hold `row_values` and `typed_columns`."""
+    """One row per cell of rows that hold `row_values` and `typed_columns`.
+
+    Besides columns of the rows, `keep` may name the cell's `position`, counted from 1.
+    """
     return (
-        rows.select("*", F.inline("typed_columns"))
+        rows.select("*", F.posexplode("typed_columns").alias("_index", "_cell"))
+        .select("*", "_cell.*", (F.col("_index") + 1).alias("position"))
         .withColumn("text_value", F.get("row_values", "text_index"))
         .select(*keep, "column_name", "data_type", *VALUE_COLUMNS)
     )

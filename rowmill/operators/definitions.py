@@ -12,6 +12,7 @@ from rowmill.functions.casts import conversion_fails
 from rowmill.functions.cells import pair_by_position, paired_lists
 from rowmill.functions.names import ascii_lower, to_view_name
 from rowmill.functions.types import to_data_types
+from rowmill.operators.barrier import computed_once
 from rowmill.operators.skew import lookup
 
 BOUNDED, CONTINUOUS, FED = "bounded", "continuous", "fed"
@@ -49,19 +50,12 @@ def template_values() -> Column:
     return time_pair_first(no_text, no_text, "column_values")
 
 
-def _with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row, even if rows are then filtered by it.
-
-    Spark would push such a filter down with its own copy of the expression; a generator stops it.
-    """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
-
-
 def with_schemas(steps: DataFrame) -> DataFrame:
     """Add `declared`: a step's columns in order, mapped to their types (null if unsupported)."""
     type_names = time_pair_first(F.lit("string"), F.lit("string"), "column_types")
     names, as_written = paired_lists(field_names(), type_names)
-    return _with_costly(steps, "declared", F.map_from_arrays(names, to_data_types(as_written)))
+    declared = F.map_from_arrays(names, to_data_types(as_written))
+    return computed_once(steps.withColumn("declared", declared), "declared")
 
 
 def refusal() -> Column:
@@ -114,10 +108,9 @@ def value_faults(steps: DataFrame) -> DataFrame:
         .withColumn("cells", pair_by_position(field_names(), template_values()))
         .select("step_id", "cells", F.explode("declared").alias("column_name", "data_type"))
         .withColumn("raw_text", F.col("cells")[F.col("column_name")])
-        .drop("cells")
+        .withColumn("fails", conversion_fails(F.col("raw_text"), F.col("data_type")))
     )
-    fails = conversion_fails(F.col("raw_text"), F.col("data_type"))
-    return _with_costly(texts, "fails", fails).where("fails").drop("fails")
+    return computed_once(texts, "fails").where("fails").drop("cells", "fails")
 
 
 def view_owners(steps: DataFrame) -> DataFrame:
@@ -128,6 +121,6 @@ def view_owners(steps: DataFrame) -> DataFrame:
     first_claim = F.min_by("step_id", F.struct("set_up_at", "step_id"))
     owners = claims.groupBy("flow_id", "claim").agg(first_claim.alias("owner_step_id"))
     clashes = F.col("owner_step_id") != F.col("step_id")
-    return lookup(claims, owners, ["flow_id", "claim"]).select(
+    return lookup(claims, owners, salt_by="step_id", on=["flow_id", "claim"]).select(
         "step_id", "flow_id", "view_name", "owner_step_id", clashes.alias("clashes")
     )

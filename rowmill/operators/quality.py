@@ -46,7 +46,7 @@ def conversion_failures(raw_rows: DataFrame, steps: DataFrame) -> DataFrame:
     """Per step and column, the numbers of missing and of unconvertible texts."""
     failure = F.when(F.col("failed"), F.struct("emitted_at", "raw_id", "text"))
     return (
-        cell_texts(raw_rows, steps, keep=["raw_id", "step_id", "emitted_at"])
+        cell_texts(raw_rows, steps)
         .withColumn("failed", conversion_fails(F.col("text"), F.col("data_type")))
         .groupBy("step_id", "column_name", "data_type")
         .agg(
@@ -80,7 +80,7 @@ def deliveries(raw_rows: DataFrame, steps: DataFrame) -> DataFrame:
     template = _sorted_entries(pair_by_position(F.col("column_names"), F.col("column_values")))
     differs = ~_sorted_entries(F.col("cells")).eqNullSafe(F.col("template"))
     delivered = (
-        lookup(raw_rows, bounded.select("step_id", template.alias("template")))
+        lookup(raw_rows, bounded.select("step_id", template.alias("template")), salt_by="raw_id")
         .select("step_id", "raw_id", differs.alias("differs"))
         .distinct()
         .groupBy("step_id")

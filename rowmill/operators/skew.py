@@ -47,13 +47,19 @@ def pinned(spark: SparkSession, findings: pa.Table) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str] = ("step_id",), how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    *,
+    salt_by: str,
+    on: Sequence[str] = ("step_id",),
+    how: str = "inner",
 ) -> DataFrame:
     """Join many rows to a table with one row per key; `how` is inner, left or left_anti.
 
-    A hot key's rows are salted and its table row is copied once per salt. The table may be of any
-    size: Spark broadcasts it only if it is below the session's threshold. Adaptive execution alone
-    would not do, as it leaves a skewed join as it is when an aggregate on the same key follows.
+    A hot key's rows are salted by their id, the column `salt_by`, and its table row is copied once
+    per salt. Adaptive execution alone would not do, as it leaves a skewed join as it is when an
+    aggregate on the same key follows. The table may be of any size: Spark broadcasts it only if it
+    is below the session's threshold.
     """
     spark, found = rows.sparkSession, hot_keys(rows, on)
     if found.num_rows == 0:
@@ -65,7 +71,7 @@ def lookup(
         return marked.withColumn("_salt", salt).drop(*hot.columns)
 
     n_salts = F.least(F.coalesce("_n_slices", F.lit(1)), F.lit(task_count(spark)))
-    # The input partition parts even exact copies, and unlike a random salt it survives a retry.
-    rows = salted(rows, F.spark_partition_id() % n_salts)
+    # The input partition parts the copies of one id. Unlike a random salt, both survive a retry.
+    rows = salted(rows, (F.pmod(F.xxhash64(salt_by), n_salts) + F.spark_partition_id()) % n_salts)
     table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return rows.join(table, [*on, "_salt"], how).drop("_salt")

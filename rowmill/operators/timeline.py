@@ -16,6 +16,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rowmill.operators.barrier import computed_once
 from rowmill.operators.skew import MAX_SLICES, hot_keys, pinned, slice_sample
 from rowmill.settings import SLICE_ROWS
 
@@ -106,7 +107,8 @@ class _Cuts:
             probe = F.col(_SLICE) + 2**bit
             passed = F.try_element_at(_CUTS, probe) <= F.struct(*order)
             rows = rows.withColumn(_SLICE, F.when(passed, probe).otherwise(F.col(_SLICE)))
-        return rows.drop(_CUTS)
+        # Written out as one expression, the search would triple in size with every step.
+        return computed_once(rows.drop(_CUTS), _SLICE)
 
     def copy_per_slice(self, table: DataFrame, key: str) -> DataFrame:
         slices = F.sequence(F.lit(0), F.coalesce(F.array_size(_CUTS), F.lit(0)))

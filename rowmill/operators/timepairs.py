@@ -53,7 +53,7 @@ def _cell(field: str) -> Column:
 
 def read_time_pairs(raw_rows: DataFrame, steps: DataFrame) -> DataFrame:
     """The two time cells of continuous steps' rows as readings, and the time between them."""
-    readings = lookup(raw_rows, _time_fields(steps)).select(
+    readings = lookup(raw_rows, _time_fields(steps), salt_by="raw_id").select(
         "raw_id",
         "step_id",
         parse_time_text(_cell("cur_time_field")).alias("cur_at"),

@@ -169,7 +169,7 @@ def stream_snapshots(
     stream.start()
     try:
         for number, (was_loaded, now_loaded) in enumerate(pairwise(is_loaded), start=1):
-            if len(landing.loads()) < number:
+            if landing.load_count() < number:
                 landing.land(added_rows.where(now_loaded & ~was_loaded))
             stream.drain()
             counts = (

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from rowmill.settings import BATCH_BYTES
 
@@ -41,6 +43,11 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader that takes every new file; by default Spark would skip those over a week old."""
+    return spark.readStream.schema(schema).option("maxFileAge", "100000d")
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, *, all_at_once: bool = False
 ) -> DataFrame:
@@ -48,7 +55,7 @@ def stream_input(
 
     Its batches are of bounded size, unless each is to take all pending files at once.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = file_stream(spark, SCHEMAS[name])
     if not all_at_once:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
     # A plain path must be a folder to be streamed; a glob may match a single file as well.

@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rowmill.sources.folders import Folder
+from rowmill.sources.inputs import file_stream
 
 
 class Landing:
-    """A folder of numbered loads. A load lands all at once, and no micro-batch splits one."""
+    """A folder of loads, which any number of callers may add to at the same time.
+
+    A load lands all at once, and no micro-batch splits one.
+    """
 
     def __init__(self, folder: Folder, schema: StructType | str) -> None:
         self._folder = folder.create()
         self._schema = schema
 
-    def loads(self) -> list[Folder]:
-        return list(self._folder.numbered("load").values())
+    def load_count(self) -> int:
+        return len(self._folder.numbered("load"))
 
     def stream(self) -> DataFrame:
-        reader = self._folder.spark.readStream.schema(self._schema)
+        reader = file_stream(self._folder.spark, self._schema)
         return reader.option("recursiveFileLookup", True).parquet(self._folder.path)
 
     def land(self, rows: DataFrame) -> None:
-        """Add rows as the next load."""
+        """Add rows as one load."""
         self.admit(self._folder.stage(rows))
 
     def admit(self, load: Folder) -> None:
-        """Add a folder of Parquet files as the next load."""
-        load.move_to(self._folder / f"load={len(self.loads())}")
+        """Add a folder of Parquet files as one load."""
+        load.move_to(self._folder / f"load={uuid.uuid4().int}")

@@ -49,7 +49,7 @@ class FedStepStream(CallbackStream):
             F.slice(texts, 1, F.size("declared")).alias("text"),
         )
         sorted_out = (
-            lookup(batch, self._steps, how="left")
+            lookup(batch, self._steps, salt_by="row_id", how="left")
             .withColumn("reason", reason)
             .withColumn("accepted", F.isnull("reason"))
             .withColumn("cells", F.when(F.col("accepted"), cells))
@@ -97,8 +97,8 @@ class DefaultFirstStream(CallbackStream):
         self.table.append(missing, min([0, *self.table.batches()]) - 1)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        fed = lookup(batch, self._defaults).withColumn("row_values", given_or_default_values())
-        self.table.append(fed, batch_id)
+        fed = lookup(batch, self._defaults, salt_by="row_id")
+        self.table.append(fed.withColumn("row_values", given_or_default_values()), batch_id)
 
     def best_rows(self, score_index: int = 1) -> DataFrame:
         """Per step, its row count and the row whose value at `score_index` is the greatest int.

@@ -8,7 +8,6 @@ splits a hot step over many tasks, and no row leaves the JVM.
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from rowmill.operators.skew import lookup
 from rowmill.operators.timeline import Timeline, last_before
 from rowmill.operators.timepairs import ARRIVAL_ORDER, time_pair, with_reading
 from rowmill.sources.folders import Folder
-from rowmill.sources.tables import AppendTable, BucketedTable, save
+from rowmill.sources.tables import AppendTable, SnapshotTable, save
 from rowmill.streaming.streams import CallbackStream
 
 _TICK = "tick_id bigint, step_id bigint, arrived_at timestamp_ntz"
@@ -44,7 +43,7 @@ class TimePairStream(CallbackStream):
         self, ticks: DataFrame, name: str, folder: Folder, idle_limit: timedelta | None = None
     ) -> None:
         self.table = AppendTable(folder / "rows", self._SCHEMA)
-        self.memory = BucketedTable(folder / "last_ticks", ticks.schema)
+        self.memory = SnapshotTable(folder / "last_ticks", ticks.schema)
         self._idle_limit = idle_limit
         super().__init__(with_reading(ticks), self._take, name, folder)
 
@@ -53,11 +52,11 @@ class TimePairStream(CallbackStream):
         # from the same memory, and its rows are recognised as stored.
         if self.memory.has_batch(batch_id):
             return
-        advance = partial(self._advance, self._not_stored(batch, batch_id), batch_id)
-        if self._idle_limit is None:
-            self.memory.rewrite(batch, advance, batch_id)
-        else:
-            self.memory.overwrite(self._without_idle(advance(self.memory.read())), batch_id)
+        remembered = self.memory.read().withColumn("is_new", F.lit(False))
+        new = self._not_stored(batch, batch_id).withColumn("is_new", F.lit(True))
+        ticks = remembered.unionByName(new)
+        self.table.append(self._rows(self._chained(ticks)).where("is_new"), batch_id)
+        self.memory.overwrite(self._to_remember(ticks), batch_id)
 
     def _not_stored(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The ticks that no earlier batch held.
@@ -70,15 +69,9 @@ class TimePairStream(CallbackStream):
         (earliest,) = batch.select(epoch_micros(F.min("arrived_at"))).first()
         overlaps = F.col("arrived_at") >= from_epoch_micros(F.lit(earliest))
         stored = self.table.read_before(batch_id).where(overlaps).select("tick_id")
-        return batch if stored.isEmpty() else lookup(batch, stored, ["tick_id"], "left_anti")
-
-    def _advance(self, batch: DataFrame, batch_id: int, remembered: DataFrame) -> DataFrame:
-        """Store a batch's rows and return the last ticks after it."""
-        ticks = remembered.withColumn("is_new", F.lit(False)).unionByName(
-            batch.withColumn("is_new", F.lit(True))
-        )
-        self.table.append(self._rows(self._chained(ticks)).where("is_new"), batch_id)
-        return greatest_row(ticks, by=_CHAIN_ORDER, per=["step_id"])
+        if stored.isEmpty():
+            return batch
+        return lookup(batch, stored, salt_by="tick_id", on=["tick_id"], how="left_anti")
 
     def _chained(self, ticks: DataFrame) -> Timeline:
         previous_at = F.col("ticked_before")
@@ -92,9 +85,13 @@ class TimePairStream(CallbackStream):
         return neighbours.with_columns(**time_pair(F.col("ticked_at"), previous_at))
 
     def _rows(self, ticks: Timeline) -> DataFrame:
+        """The rows to store for ticks that have their time pair."""
         return ticks.rows
 
-    def _without_idle(self, last_ticks: DataFrame) -> DataFrame:
+    def _to_remember(self, ticks: DataFrame) -> DataFrame:
+        last_ticks = greatest_row(ticks, by=_CHAIN_ORDER, per=["step_id"])
+        if self._idle_limit is None:
+            return last_ticks
         newest = last_ticks.select(F.max("arrived_at")).scalar()
         return last_ticks.where(newest - F.col("arrived_at") <= F.lit(self._idle_limit))
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rowmill.cli import SESSION_SETTINGS
 from rowmill.sources.folders import Folder
 from tests.odd_tables import OddTables
 from tests.support import SPLIT_EVERYTHING, settings
@@ -20,7 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

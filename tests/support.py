@@ -48,12 +48,13 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple | dict]) -> Dat
     return spark.createDataFrame(arrow_table(ddl, rows), ddl)
 
 
-def add_file(data_dir: Path, table: str, rows: Sequence[tuple | dict]) -> None:
+def add_file(data_dir: Path, table: str, rows: Sequence[tuple | dict]) -> Path:
     """Add one more file to an input table."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
     pq.write_table(arrow_table(SCHEMAS[table], rows), file)
+    return file
 
 
 def step(step_id: int, mode: str, **overrides) -> dict:

@@ -77,11 +77,16 @@ def test_a_timeline_equals_a_plain_window_without_its_one_big_task(log):
 def test_a_lookup_equals_a_plain_join_without_its_one_big_task(spark, log, how):
     first_known = 1 if how == "left_anti" else 0
     table = spark.range(first_known, 300).select(F.col("id").alias("step_id"), F.hash("id"))
-    joined, plain = lookup(log, table, how=how), log.join(table, "step_id", how)
+    joined, plain = lookup(log, table, salt_by="row_id", how=how), log.join(table, "step_id", how)
     assert bag(joined) == bag(plain)
     assert largest_share(joined) < 0.2 < 0.5 <= largest_share(plain)
 
 
+def test_a_hot_key_is_split_even_if_all_its_rows_are_read_by_one_task(spark):
+    log = spark.range(N_ROWS, numPartitions=1).withColumn("step_id", F.col("id") % 2)
+    assert largest_share(lookup(log, spark.range(2).toDF("step_id"), salt_by="id")) < 0.2
+
+
 def test_what_is_collected_stays_bounded_and_the_result_stays_whole(spark, log, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SLICES", 4)
     monkeypatch.setattr(timeline, "MAX_SLICES", 4)
@@ -90,6 +95,13 @@ def test_what_is_collected_stays_bounded_and_the_result_stays_whole(spark, log,
         assert bag(looked_back(log)) == bag(looked_back_plainly(log))
 
 
+def test_planning_stays_quick_with_tens_of_thousands_of_cuts(spark):
+    log = spark.range(40_000).withColumn("step_id", F.col("id") % 1)
+    with settings(spark, {"spark.rowmill.sliceRows": 1}):
+        scanned = Timeline.of(log, ["id"]).scan(n_before=sum_before(F.lit(1))).rows
+    assert scanned.where("n_before = id").count() == 40_000
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     log = spark.range(N_ROWS).select((F.col("id") % 2000).alias("step_id"))
     assert hot_keys(log, ["step_id"]).num_rows == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
 
@@ -49,6 +50,14 @@ def test_a_fed_step_resumes_with_its_stored_and_its_pending_rows(spark, tmp_path
     assert bag(second.rows()) == dict.fromkeys(expected, 1)
 
 
+def test_callers_may_add_rows_at_the_same_time(spark, tmp_path):
+    fed = FedStep(spark, "Fed Step", TEMPLATE, str(tmp_path))
+    with ThreadPoolExecutor(8) as callers:
+        list(callers.map(fed.add_row, ([None, str(n)] for n in range(24))))
+    fed.drain()
+    assert sorted(row.qty for row in fed.rows().collect()) == list(range(24))
+
+
 def test_two_continuous_steps_tick_side_by_side_on_the_local_clock(spark, tmp_path):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         fast = ContinuousStep(spark, "Fast", TEMPLATE, "now", "just now", 500, str(tmp_path))

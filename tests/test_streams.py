@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -74,6 +75,15 @@ def test_batches_are_of_bounded_size(spark, tmp_path, folder):
     assert sizes == {0: 1, 1: 1, 2: 1}
 
 
+def test_a_file_that_comes_late_is_taken_however_old_it_is(spark, tmp_path, folder):
+    add_file(tmp_path, "added_rows", [added(1)])
+    stream = TableStream(stream_input(spark, str(tmp_path), "added_rows"), "aged", folder)
+    stream.drain()
+    os.utime(add_file(tmp_path, "added_rows", [added(2)]), (0, 0))
+    stream.drain()
+    assert stream.snapshot().count() == 2
+
+
 def test_streams_are_independent_but_a_name_is_live_only_once(folder):
     feeds = {name: Feed(folder / name, "added_rows") for name in ("Step One", "Step Two")}
     one, two = (TableStream(feed.rows, name, folder / name) for name, feed in feeds.items())
