@@ -34,18 +34,28 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_HELP = {
+    "seconds": "how long continuous steps run (default %(default)s)",
+    "run_seconds": "how long each of the two runs lasts (default %(default)s)",
+    "pause_seconds": "how long the pause lasts (default %(default)s)",
+    "row_count": "the rows of a bounded step that has no limit (default %(default)s)",
+    "step_id": "the step whose view is opened",
+    "step_name": "the step name that the view's name is made from",
+    "sql": "the statement to answer",
+    "table_dir": "the folder of a job's stored rows",
+    "work_dir": "where tables and progress are kept; give the same folder again to resume",
+}
+
 
 def _add_arguments(command: argparse.ArgumentParser, plan: Callable[..., DataFrame]) -> None:
     command.add_argument("data_dir", help="the folder with the input tables")
-    for parameter in list(inspect.signature(plan, eval_str=True).parameters.values())[2:]:
-        if parameter.annotation is int and parameter.default is parameter.empty:
-            command.add_argument(parameter.name, type=int)
-        elif parameter.annotation is int:
-            command.add_argument(
-                parameter.name, type=int, nargs="?", default=parameter.default, help="%(default)s"
-            )
+    for name, parameter in list(inspect.signature(plan, eval_str=True).parameters.items())[2:]:
+        described = {"default": parameter.default, "help": _HELP.get(name)}
+        if parameter.annotation is int:
+            is_required = parameter.default is parameter.empty
+            command.add_argument(name, type=int, nargs=None if is_required else "?", **described)
         elif parameter.annotation in (str, str | None):
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default)
+            command.add_argument(f"--{name.replace('_', '-')}", **described)
     command.add_argument("--output", help="store the result in this new folder, not on screen")
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rowmill.functions.cells import pair_by_position
 from rowmill.functions.names import quoted, told_apart, view_name
@@ -65,10 +66,19 @@ def open_views(rows: DataFrame, steps: DataFrame, step_ids: Collection[int]) ->
     return names
 
 
-def _typed_rows(rows: DataFrame, view: Row) -> DataFrame:
-    own_rows = rows.where(F.col("step_id") == view.step_id)
+def _cells(rows: DataFrame, names: list[str | None]) -> Column:
+    """A map from column name to text, out of whichever form the table keeps its texts in."""
     if "cells" not in rows.columns:
-        names = F.lit(view.field_names).cast("array<string>")
-        own_rows = own_rows.withColumn("cells", pair_by_position(names, F.col("row_values")))
+        return pair_by_position(F.lit(names).cast("array<string>"), F.col("row_values"))
+    if isinstance(rows.schema["cells"].dataType, ArrayType):
+        return F.map_from_arrays("cells.column_name", "cells.text")
+    return F.col("cells")
+
+
+def _typed_rows(rows: DataFrame, view: Row) -> DataFrame:
     schema = Schema(told_apart(view.column_names), view.data_types)
-    return own_rows.select(*schema.convert([F.col("cells")[name] for name in view.column_names]))
+    return (
+        rows.where(F.col("step_id") == view.step_id)
+        .select(_cells(rows, view.field_names).alias("cells"))
+        .select(*schema.convert([F.col("cells")[name] for name in view.column_names]))
+    )

@@ -7,11 +7,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowmill.functions.names import quoted
 from rowmill.operators.definitions import accepted
 from rowmill.operators.extremes import greatest_row
 from rowmill.operators.views import describe_views, open_views, publish
 from rowmill.schema import Schema
+from rowmill.sources.folders import Folder
 from rowmill.sources.inputs import read_input, read_inputs
+from rowmill.sources.tables import open_table
 
 STOCK_STEP = "Stock rows"
 STOCK_SCHEMA = Schema.of({"label": "String", "qty": "Int", "price": "Decimal(10,2)"})
@@ -59,7 +62,21 @@ def step_typed_views(
     )
 
 
-def step_sql(spark: SparkSession, data_dir: str, step_id: int, sql: str | None = None) -> DataFrame:
-    """Open one step's view and answer SQL against it; without SQL, return its typed rows."""
-    names = open_views(*read_inputs(spark, data_dir, "raw_rows", "step_defs"), [step_id])
-    return spark.sql(sql or f"SELECT * FROM `{names[step_id]}`")
+def step_sql(
+    spark: SparkSession,
+    data_dir: str,
+    step_id: int,
+    sql: str | None = None,
+    table_dir: str | None = None,
+) -> DataFrame:
+    """Open one step's view and answer SQL against it; without SQL, return its typed rows.
+
+    The view shows the step's raw rows, or the rows that a job has stored in `table_dir`, which is
+    WORK_DIR/JOB/rows.
+    """
+    if table_dir is None:
+        rows = read_input(spark, data_dir, "raw_rows")
+    else:
+        rows = open_table(Folder(spark, table_dir)).read_step(step_id)
+    names = open_views(rows, read_input(spark, data_dir, "step_defs"), [step_id])
+    return spark.sql(sql) if sql else spark.table(quoted(names[step_id]))

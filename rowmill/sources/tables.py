@@ -1,7 +1,8 @@
 """Parquet tables that a failed or repeated write cannot damage.
 
-Every write goes to a hidden folder that is then renamed to `batch=N`. Readers see all of it or
-nothing, and a stream that is handed a batch again can tell that it has stored it already.
+Every write goes to a hidden folder that is then renamed to carry its batch id. Readers see all of
+it or nothing, and a stream that is handed a batch again can tell that it has stored it already.
+Folders named `batch=N` add up to a table, whereas a `version=N` supersedes those before it.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from rowmill.functions.names import quoted
 from rowmill.settings import STEP_BUCKETS
 from rowmill.sources.folders import Folder, StagedFolder
 
-_BUCKET = "step_bucket"
+_BATCH, _VERSION, _BUCKET, _BUCKET_COUNT = "batch", "version", "step_bucket", "buckets"
 
 
 class StoredTable(ABC):
     """A folder of numbered writes with one schema; without any, it is an empty table."""
 
+    _LABEL: str
+
     def __init__(self, folder: Folder, schema: StructType | str) -> None:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -32,17 +35,18 @@ class StoredTable(ABC):
         """The table as it is now. To see later writes, read it again."""
 
     def read_step(self, step_id: int) -> DataFrame:
+        """One step's rows as they are now."""
         return self.read().where(F.col("step_id") == step_id)
 
     def batches(self) -> dict[int, Folder]:
         """The finished writes, by rising batch id."""
-        return self.folder.numbered("batch")
+        return self.folder.numbered(self._LABEL)
 
     def next_batch_id(self) -> int:
         return max(self.batches(), default=-1) + 1
 
     def _batch(self, batch_id: int) -> Folder:
-        return self.folder / f"batch={batch_id}"
+        return self.folder / f"{self._LABEL}={batch_id}"
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(quoted, self.schema.names))
@@ -59,6 +63,8 @@ class StoredTable(ABC):
 class AppendTable(StoredTable):
     """A table that only grows. Its files are sorted by step, so reading one step skips the rest."""
 
+    _LABEL = _BATCH
+
     def __init__(
         self, folder: Folder, schema: StructType | str, partition_by: Sequence[str] = ()
     ) -> None:
@@ -86,90 +92,86 @@ class AppendTable(StoredTable):
         return self._scan(folder for n, folder in self.batches().items() if n >= batch_id)
 
 
-class _ReplaceableTable(StoredTable):
+class _VersionedTable(StoredTable):
     """A table in which a write supersedes earlier ones.
 
-    A superseded batch that this object wrote is removed one write later, when running reads have
+    A superseded version that this object wrote is removed one write later, when running reads have
     had time to end. Those of earlier runs are left on disk; `superseded` lists them.
     """
 
+    _LABEL = _VERSION
+
     def __init__(self, folder: Folder, schema: StructType | str) -> None:
         super().__init__(folder, schema)
         self._written: dict[int, StagedFolder] = {}
 
     @abstractmethod
-    def _batches_in_use(self) -> set[int]: ...
+    def _versions_in_use(self) -> set[int]:
+        """The batch ids of the versions that make up the table."""
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id < self.next_batch_id()
 
     def superseded(self) -> list[Folder]:
-        """The batch folders that are no longer part of the table."""
-        in_use = self._batches_in_use()
+        """The folders of the versions that are no longer part of the table."""
+        in_use = self._versions_in_use()
         return [folder for n, folder in self.batches().items() if n not in in_use]
 
     def _supersede(self, staged: StagedFolder, batch_id: int | None) -> None:
-        expired = self._written.keys() - self._batches_in_use()
+        expired = self._written.keys() - self._versions_in_use()
         batch_id = self.next_batch_id() if batch_id is None else batch_id
         self._written[batch_id] = staged.publish(self._batch(batch_id))
         for old_id in expired:
             self._written.pop(old_id).remove()
 
 
-class SnapshotTable(_ReplaceableTable):
+class SnapshotTable(_VersionedTable):
     """A table that is always written whole."""
 
-    def _batches_in_use(self) -> set[int]:
+    def _versions_in_use(self) -> set[int]:
         return set(list(self.batches())[-1:])
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._supersede(self.folder.stage(self._own_columns(rows)), batch_id)
 
     def read(self) -> DataFrame:
-        return self._scan(map(self._batch, self._batches_in_use()))
-
-
-def save(rows: DataFrame, folder: Folder) -> SnapshotTable:
-    """Make `rows` the whole content of the table in `folder`."""
-    table = SnapshotTable(folder, rows.schema)
-    table.overwrite(rows)
-    return table
+        return self._scan(map(self._batch, self._versions_in_use()))
 
 
-class BucketedTable(_ReplaceableTable):
+class BucketedTable(_VersionedTable):
     """A table in hash buckets of steps, where changing or reading a step touches one bucket only.
 
-    A bucket's rows are those in the newest batch that has a folder for it, even an empty one. The
-    number of buckets is fixed by the first write.
+    A bucket's rows are those in the newest version that has a folder for it, even an empty one.
+    The number of buckets is fixed by the first write.
     """
 
     def __init__(self, folder: Folder, schema: StructType | str) -> None:
         super().__init__(folder, schema)
-        self._n_buckets = min(folder.numbered("buckets"), default=STEP_BUCKETS.of(folder.spark))
+        self._n_buckets = min(folder.numbered(_BUCKET_COUNT), default=STEP_BUCKETS.of(folder.spark))
 
     def _bucket_of(self, step_id: Column) -> Column:
         return F.pmod(F.xxhash64(step_id.cast("bigint")), F.lit(self._n_buckets))
 
-    def _newest_batches(self) -> dict[int, int]:
-        """The batch that holds each bucket."""
+    def _newest_versions(self) -> dict[int, int]:
+        """The version that holds each bucket."""
         newest: dict[int, int] = {}
-        for batch_id, batch in reversed(self.batches().items()):
-            newest = dict.fromkeys(batch.numbered(_BUCKET), batch_id) | newest
+        for batch_id, version in reversed(self.batches().items()):
+            newest = dict.fromkeys(version.numbered(_BUCKET), batch_id) | newest
             if len(newest) == self._n_buckets:
                 break
         return newest
 
-    def _batches_in_use(self) -> set[int]:
-        return set(self._newest_batches().values())
+    def _versions_in_use(self) -> set[int]:
+        return set(self._newest_versions().values())
 
     def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
-        newest = self._newest_batches()
+        newest = self._newest_versions()
         return self._scan(self._batch(newest[n]) / f"{_BUCKET}={n}" for n in buckets if n in newest)
 
     def _write_buckets(
         self, rows: DataFrame, buckets: Collection[int], batch_id: int | None
     ) -> None:
-        (self.folder / f"buckets={self._n_buckets}").create()
+        (self.folder / f"{_BUCKET_COUNT}={self._n_buckets}").create()
         # Rebalancing gathers each bucket into few files, but splits a hot one over many tasks.
         clustered = (
             self._own_columns(rows)
@@ -205,3 +207,20 @@ class BucketedTable(_ReplaceableTable):
             touched = [bucket for (bucket,) in buckets.collect()]
         if touched:
             self._write_buckets(change(self._read_buckets(touched)), touched, batch_id)
+
+
+def save(rows: DataFrame, folder: Folder) -> SnapshotTable:
+    """Make `rows` the whole content of the table in `folder`."""
+    table = SnapshotTable(folder, rows.schema)
+    table.overwrite(rows)
+    return table
+
+
+def open_table(folder: Folder) -> StoredTable:
+    """The table that a job has stored in a folder, with its kind and schema told from its files."""
+    schema = folder.spark.read.parquet(folder.path).drop(_BATCH, _VERSION, _BUCKET).schema
+    if folder.numbered(_BUCKET_COUNT):
+        return BucketedTable(folder, schema)
+    if folder.numbered(_VERSION):
+        return SnapshotTable(folder, schema)
+    return AppendTable(folder, schema)

@@ -62,11 +62,6 @@ class FedStepStream(CallbackStream):
         accepted = self.table.read().where("accepted")
         return convert_texts(accepted.select("row_id", "step_id", F.inline("cells")))
 
-    def accepted_rows(self) -> DataFrame:
-        """The accepted rows with `cells` as a map of texts, ready for `open_views`."""
-        cells = F.map_from_arrays("cells.column_name", "cells.text").alias("cells")
-        return self.table.read().where("accepted").select("row_id", "step_id", "added_at", cells)
-
     def rows_set_aside(self) -> DataFrame:
         """The rows that were not accepted, as they came, with the reason."""
         return self.table.read().where(~F.col("accepted")).drop("cells", "accepted")
@@ -81,7 +76,7 @@ class DefaultFirstStream(CallbackStream):
         super().__init__(added_rows, self._take, name, folder)
 
     def start(self, every: str | None = "0 seconds") -> None:
-        if not self.is_active:
+        if not self.is_running:
             self._store_missing_defaults()
         super().start(every)
 

@@ -77,7 +77,7 @@ class LiveTicker:
 
     @property
     def is_running(self) -> bool:
-        return self._stream.is_active
+        return self._stream.is_running
 
     def rows(self) -> DataFrame:
         """The rows stored by now."""

@@ -25,7 +25,7 @@ class Stream:
         self._query: StreamingQuery | None = None
 
     @property
-    def is_active(self) -> bool:
+    def is_running(self) -> bool:
         return self._query is not None and self._query.isActive
 
     def start(self, every: str | None = "0 seconds") -> None:
@@ -34,7 +34,7 @@ class Stream:
         Starting a running stream does nothing. Raises ValueError if another stream of the session
         is live under this name.
         """
-        if self.is_active:
+        if self.is_running:
             return
         if any(query.name == self.name for query in self._spark.streams.active):
             raise ValueError(f"a stream named {self.name} is running already")
@@ -43,7 +43,7 @@ class Stream:
 
     def drain(self) -> None:
         """Process all pending input. A stream that was not running is stopped again afterwards."""
-        if self.is_active:
+        if self.is_running:
             self._query.processAllAvailable()
         else:
             self.start(every=None)
@@ -53,7 +53,7 @@ class Stream:
         """Wait for the stream to stop and tell whether it has. Raises the error that ended it."""
         if self._query is not None:
             self._query.awaitTermination(seconds)
-        return not self.is_active
+        return not self.is_running
 
     def stop(self) -> None:
         """Stop the stream. What it stored stays readable."""

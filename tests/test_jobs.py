@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 import pytest
 
-from rowmill.operators.views import open_views
 from rowmill.plans import jobs
-from rowmill.sources.inputs import read_input, stream_input
-from rowmill.streaming.fed import FedStepStream
+from rowmill.plans.views import step_sql
+from rowmill.sources.tables import open_table
 from tests.support import NOON, add_file, at, bag, step
 
+CRATE = ("crate", 7)
+FIRST_TICK = ("2025/10/27 12:00:00.0", "null", *CRATE)
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -26,14 +26,14 @@ def run(spark, tmp_path):
         (jobs.continuous_steps_job, "continuous", {(3, "unsupported_type")}),
     ],
 )
-def test_refused_steps_are_listed_and_make_no_rows(spark, tmp_path, run, job, mode, expected):
+def test_refused_steps_are_listed_and_make_no_rows(folder, tmp_path, run, job, mode, expected):
     faulty = [step(2, mode, column_names=[]), step(3, mode, column_types=["Int", "map<int,int>"])]
     add_file(tmp_path, "step_defs", [step(1, mode), *faulty])
     add_file(tmp_path, "clock_ticks", [(n, n, NOON, NOON) for n in (1, 2, 3)])
 
     with_rows = {row.step_id for row in run(job).collect()}
 
-    listed = spark.read.parquet(str(tmp_path / "work" / job.__name__ / "refused"))
+    listed = open_table(folder / job.__name__ / "refused").read()
     assert bag(listed, "step_id", "reason").keys() == expected
     assert with_rows == {1, 2, 3} - {step_id for step_id, _ in expected}
 
@@ -68,17 +68,35 @@ def test_a_step_defined_between_two_runs_gets_its_one_default_row(tmp_path, run)
     ]
 
 
-def test_the_stored_rows_of_a_fed_step_open_as_its_typed_view(spark, tmp_path, folder):
-    add_file(tmp_path, "step_defs", [step(1, "fed", column_types=["String", "Dec(3,1)"])])
-    add_file(tmp_path, "added_rows", [(1, 1, NOON, None), (2, 1, NOON, ["box"]), (3, 9, NOON, [])])
-    steps = read_input(spark, str(tmp_path), "step_defs")
-    stream = FedStepStream(stream_input(spark, str(tmp_path), "added_rows"), steps, "fed", folder)
-    stream.drain()
-
-    open_views(stream.accepted_rows(), steps, [1])
-
-    assert bag(spark.table("Step_1")) == {("crate", Decimal("7.0")): 1, ("box", None): 1}
-    assert bag(stream.rows_set_aside()) == {(3, 9, NOON, (), "unknown_step"): 1}
+@pytest.mark.parametrize(
+    ("job", "step_id", "expected"),
+    [
+        (jobs.bounded_steps_job, 1, {CRATE: 2}),
+        (jobs.bounded_rerun_job, 1, {("again", 8): 1}),
+        (jobs.fed_steps_job, 2, {CRATE: 1, ("box", None): 1}),
+        (jobs.fed_max_row_job, 2, {CRATE: 2, ("box", None): 1}),
+        (jobs.continuous_steps_job, 3, {FIRST_TICK: 1}),
+        (jobs.timed_run_job, 3, {FIRST_TICK: 1}),
+        (jobs.pause_resume_job, 3, {FIRST_TICK: 1}),
+    ],
+)
+def test_after_two_runs_another_session_reads_a_steps_rows_once(
+    spark, tmp_path, run, job, step_id, expected
+):
+    steps = [step(1, "bounded"), step(2, "fed"), step(3, "continuous", delay_ms=60_000)]
+    add_file(tmp_path, "step_defs", [*steps, step(4, "bounded")])
+    add_file(tmp_path, "step_reruns", [(1, 1, NOON, ["again", "8"], 1)])
+    add_file(tmp_path, "added_rows", [(1, 2, NOON, None), (2, 2, NOON, ["box"]), (3, 9, NOON, [])])
+    add_file(tmp_path, "clock_ticks", [(1, 3, NOON, NOON)])
+    add_file(tmp_path, "step_commands", [(1, 3, NOON, "start")])
+    run(job)
+    run(job)
+
+    table_dir = str(tmp_path / "work" / job.__name__ / "rows")
+    rows = step_sql(spark.newSession(), str(tmp_path), step_id, table_dir=table_dir)
+
+    assert rows.dtypes[-2:] == [("label", "string"), ("qty", "int")]
+    assert bag(rows) == expected
 
 
 def test_a_timed_run_follows_its_arguments(spark, tmp_path):

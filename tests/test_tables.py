@@ -58,7 +58,7 @@ def test_only_versions_of_the_same_run_are_cleared_away(folder, rows):
     for version in (1, 2, 3):
         table.overwrite(rows((version, "this run")))
     assert list(table.batches()) == [0, 2, 3]
-    assert table.superseded() == [folder / "batch=0", folder / "batch=2"]
+    assert table.superseded() == [folder / "version=0", folder / "version=2"]
 
 
 def test_changing_a_step_rewrites_only_its_bucket(spark, folder, rows):
