@@ -69,13 +69,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _new_session(plan_name: str) -> SparkSession:
+    builder = SparkSession.builder.appName(f"rowmill {plan_name}")
+    spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    # On one machine, Spark's 200 partitions would only multiply files and state stores.
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     name, output = arguments.pop("plan"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rowmill").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"rowmill {name}").config(map=SESSION_SETTINGS)
-    result = PLANS[name](SparkSession.getActiveSession() or builder.getOrCreate(), **arguments)
+    result = PLANS[name](SparkSession.getActiveSession() or _new_session(name), **arguments)
     if output:
         result.write.parquet(output)
     else:

@@ -16,10 +16,19 @@ from rowmill.operators.definitions import FED, has_mode, refusal, with_schemas
 from rowmill.operators.skew import lookup
 from rowmill.sources.folders import Folder
 from rowmill.sources.inputs import SCHEMAS
-from rowmill.sources.tables import AppendTable
+from rowmill.sources.tables import AppendTable, save
 from rowmill.streaming.streams import CallbackStream
 
 
+def _checked_steps(steps: DataFrame) -> DataFrame:
+    """What every batch is joined to: fed steps with their schemas, others with just a reason."""
+    fed = with_schemas(steps.where(has_mode(FED))).select(
+        "step_id", *naming_columns(), "declared", refusal().alias("reason")
+    )
+    others = steps.where(~has_mode(FED)).select("step_id", F.lit("not_a_fed_step").alias("reason"))
+    return fed.unionByName(others, allowMissingColumns=True)
+
+
 class FedStepStream(CallbackStream):
     """Stores each added row as `cells`, or sets it aside unchanged with the `reason`.
 
@@ -35,12 +44,11 @@ class FedStepStream(CallbackStream):
 
     def __init__(self, added_rows: DataFrame, steps: DataFrame, name: str, folder: Folder) -> None:
         self.table = AppendTable(folder / "rows", self._SCHEMA, partition_by=["accepted"])
-        reason = F.when(has_mode(FED), refusal()).otherwise("not_a_fed_step").alias("reason")
-        self._steps = with_schemas(steps).select("step_id", *naming_columns(), "declared", reason)
+        self._steps = save(_checked_steps(steps), folder / "steps").read()
         super().__init__(added_rows, self._take, name, folder)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        reason = F.when(F.isnull("declared"), "unknown_step").otherwise(F.col("reason"))
+        reason = F.coalesce("reason", F.when(F.isnull("declared"), "unknown_step"))
         # Declared columns and named values both follow the order in which names first appear.
         _, texts = named_values()
         cells = F.arrays_zip(
