@@ -69,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _new_session(plan_name: str) -> SparkSession:
+def new_session(plan_name: str) -> SparkSession:
     builder = SparkSession.builder.appName(f"rowmill {plan_name}")
     spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
     context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
@@ -84,7 +84,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, output = arguments.pop("plan"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rowmill").setLevel(logging.INFO)
-    result = PLANS[name](SparkSession.getActiveSession() or _new_session(name), **arguments)
+    result = PLANS[name](SparkSession.getActiveSession() or new_session(name), **arguments)
     if output:
         result.write.parquet(output)
     else:

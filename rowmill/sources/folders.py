@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -69,20 +68,17 @@ class StagedFolder(Folder):
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a shared folder, or pass a work_dir")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowmill-"))
-    return context.getCheckpointDir()
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
 
 
 def work_folder(spark: SparkSession, job: str, work_dir: str | None = None) -> Folder:
     """Where a job keeps its tables and its progress.
 
     Given the same `work_dir` again, a job resumes. Without one it starts afresh, in a new folder
-    under `spark.checkpoint.dir`.
+    under `spark.checkpoint.dir` or, where that is not set, in the warehouse.
     """
     return Folder(spark, work_dir or f"{_shared_root(spark)}/rowmill-{uuid.uuid4().hex}") / job
