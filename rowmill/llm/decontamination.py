@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -23,6 +24,7 @@ from rowmill.llm.support.frames import bound, document_key, text_or_empty, with_
 from rowmill.llm.support.scratch import Scratch
 from rowmill.llm.support.units import Span, merged, without_spans
 from rowmill.llm.support.words import Words, folding, window_hashes
+from rowmill.operators.barrier import computed_once
 
 _FOLDING = folding(rb"[0-9a-z\x80-\xff]")
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -156,23 +158,25 @@ def _scanned(
 
     def hits(windows: Broadcast, earlier: Column) -> Column:
         arguments = text_or_empty("text"), earlier
-        found = batched(lambda *arrays: windows.value.scan(*arrays), _HITS, *arguments)
-        return bound(found, lambda once: _summary(once, min_share))
+        return batched(lambda *arrays: windows.value.scan(*arrays), _HITS, *arguments)
+
+    def summary(earlier: Column) -> Column:
+        return bound(hits(broadcast(last_block), earlier), lambda once: _summary(once, min_share))
 
     *other_blocks, last_block = blocks
     if not other_blocks:
-        return with_fields(docs, hits(broadcast(last_block), nothing))
+        return with_fields(docs, summary(nothing))
     with Scratch(spark, "decontamination") as scratch:
-        keyed, found = docs.select(document_key().alias("doc"), "text"), None
+        found = []
         for block in other_blocks:
             windows = broadcast(block)
-            scanned = with_fields(keyed, hits(windows, nothing)).drop("text")
-            stored = scratch.store(scanned.where(F.size(F.col(name)["word_spans"]) > 0))
-            found = stored if found is None else found.union(stored)
+            scanned = docs.select(document_key().alias("doc"), hits(windows, nothing).alias("hits"))
+            with_hits = computed_once(scanned, "hits").where(F.size("hits.word_spans") > 0)
+            found.append(scratch.store(with_hits))
             windows.destroy()
-        by_doc = scratch.keep(found.groupBy("doc").agg(F.collect_set(name).alias("hits")))
-    last = broadcast(last_block)
-    return with_lookup(docs, document_key(), by_doc, lambda row: hits(last, row["hits"]))
+        by_doc = reduce(DataFrame.union, found).groupBy("doc")
+        earlier = scratch.keep(by_doc.agg(F.collect_set("hits").alias("hits")))
+    return with_lookup(docs, document_key(), earlier, lambda row: summary(row["hits"]))
 
 
 def mark_contamination(

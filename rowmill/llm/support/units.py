@@ -21,7 +21,7 @@ SEPARATORS = {
     "paragraph": re.compile(r"(\n\s*\n)"),
     "line": re.compile(r"(\n)"),
     # A line break, an East Asian end mark, or the blank after any other end mark.
-    "sentence": re.compile(r"([\n。！？ ](?<![^.!?] ))"),
+    "sentence": re.compile(r"([\n。！？ ](?:(?<! )|(?<=[.!?] )))"),
 }
 
 _REMOVED_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64()})

@@ -5,13 +5,13 @@ Everything here is a built-in expression.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.functions.names import ascii_lower
 from rowmill.llm.support.frames import text_or_empty, with_lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -20,13 +20,9 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#\s"'<>]+)"""
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def host_of(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased; else empty."""
-    return _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1))
+    return ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1))
 
 
 def path_of(url: Column) -> Column:
@@ -70,7 +66,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
     The weight is the number of pages with such a link. Pages without a host or html have none.
     """
     linked = F.regexp_extract_all(text_or_empty("html"), F.lit(_LINKED_HOST))
-    targets = F.array_distinct(F.transform(linked, _lower_ascii))
+    targets = F.array_distinct(F.transform(linked, ascii_lower))
     source = host_of(text_or_empty("url")).alias("source")
     return (
         pages.select(source, F.explode(targets).alias("target"))
