@@ -1,7 +1,10 @@
-"""Keeping the optimizer from copying a costly expression."""
+"""Keeping Spark from doing costly work twice."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,3 +16,12 @@ def computed_once(rows: DataFrame, column: str) -> DataFrame:
     join key that it traces back. It cannot see through a generator, which needs no shuffle.
     """
     return rows.withColumn(column, F.explode(F.array(column)))
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

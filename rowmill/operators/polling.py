@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.times import previous_time_text, time_text
+from rowmill.operators.skew import lookup
 from rowmill.operators.timeline import Timeline, last_before, sum_before
 from rowmill.operators.timepairs import with_reading
+from rowmill.settings import task_count
 
 
 def _merged(polls: DataFrame, log: DataFrame, time: str, row_id: str) -> Timeline:
@@ -45,19 +47,40 @@ def visible_ticks(polls: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
+def _with_cells(answers: DataFrame, raw_rows: DataFrame) -> DataFrame:
+    """Fetch the `cells` of each answer's `raw_id`. A row that answers many polls is salted."""
+    salt = F.pmod(F.xxhash64("poll_id"), F.lit(task_count(answers.sparkSession)))
+    salted = answers.withColumn("salt", salt)
+    wanted = salted.groupBy("raw_id").agg(F.collect_set("salt").alias("salts"))
+    cells = (
+        lookup(raw_rows.select("raw_id", "cells"), wanted, salt_by="raw_id", on=["raw_id"])
+        .dropDuplicates(["raw_id"])
+        .select("raw_id", F.explode("salts").alias("salt"), "cells")
+    )
+    return salted.join(cells, ["raw_id", "salt"], "left")
+
+
 def newest_rows(polls: DataFrame, raw_rows: DataFrame) -> DataFrame:
-    """Per poll, its step's newest row at that moment, cut down to the `wanted_columns`."""
-    row = F.when(~F.col("is_poll"), F.struct("id", "cells"))
-    answers = _merged(polls, raw_rows, "emitted_at", "raw_id").scan(newest=last_before(row)).rows
-    cells = F.col("newest.cells")
+    """Per poll, its step's newest row at that moment, cut down to the `wanted_columns`.
+
+    Only ids and times are put in order; cells are fetched for the rows that answer a poll.
+    """
+    row_id = F.when(~F.col("is_poll"), F.col("id"))
+    answers = (
+        _merged(polls, raw_rows.drop("cells"), "emitted_at", "raw_id")
+        .scan(raw_id=last_before(row_id))
+        .rows.where("is_poll")
+        .select(F.col("id").alias("poll_id"), "step_id", "raw_id", "wanted_columns")
+    )
+    cells = F.col("cells")
     names = F.coalesce("wanted_columns", F.sort_array(F.map_keys(cells)), F.array())
     return (
-        answers.where("is_poll")
-        .withColumn("cell_names", F.when(F.isnotnull("newest"), names))
+        _with_cells(answers, raw_rows)
+        .withColumn("cell_names", F.when(F.isnotnull("raw_id"), names))
         .select(
-            F.col("id").alias("poll_id"),
+            "poll_id",
             "step_id",
-            F.col("newest.id").alias("raw_id"),
+            "raw_id",
             "cell_names",
             F.transform("cell_names", lambda name: cells[name]).alias("cell_values"),
         )

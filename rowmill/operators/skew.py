@@ -21,18 +21,28 @@ MAX_SLICES = 65_536
 _SAMPLED_PER_SLICE = 20
 
 
-def slice_sample(rows: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
-    """A uniform sample, and how many of its rows stand for a slice of `slice_rows`."""
+def slice_sample(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A uniform sample, and how many of its rows stand for one slice."""
+    slice_rows = SLICE_ROWS.of(rows.sparkSession)
     per_slice = min(_SAMPLED_PER_SLICE, slice_rows)
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> pa.Table:
-    """The `_key_hash` of each key that fills more than one slice, with its `_n_slices`."""
-    sample, per_slice = slice_sample(rows.select(*on), SLICE_ROWS.of(rows.sparkSession))
+def hot_keys(
+    sample: DataFrame, per_slice: int, on: Sequence[str], row_id: Sequence[str] = ()
+) -> pa.Table:
+    """The `_key_hash` of each key that fills more than one slice, with its `_n_slices`.
+
+    `_has_copies` tells whether rows with one `row_id` fill a slice by themselves.
+    """
     return (
-        sample.groupBy(F.xxhash64(*on).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / per_slice).alias("_n_slices"))
+        sample.groupBy(F.xxhash64(*on).alias("_key_hash"), *row_id)
+        .agg(F.count("*").alias("_n"))
+        .groupBy("_key_hash")
+        .agg(
+            F.ceil(F.sum("_n") / per_slice).alias("_n_slices"),
+            (F.max("_n") > per_slice).alias("_has_copies"),
+        )
         .where(F.col("_n_slices") > 1)
         .orderBy(F.desc("_n_slices"))
         .limit(MAX_SLICES)
@@ -40,6 +50,12 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> pa.Table:
     )
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's broadcast threshold."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def pinned(spark: SparkSession, findings: pa.Table) -> DataFrame:
     """What was collected about hot keys as a broadcast table, the same for every retried task."""
     schema = from_arrow_schema(findings.schema, prefer_timestamp_ntz=True)
@@ -58,12 +74,15 @@ def lookup(
 
     A hot key's rows are salted by their id, the column `salt_by`, and its table row is copied once
     per salt. Adaptive execution alone would not do, as it leaves a skewed join as it is when an
-    aggregate on the same key follows. The table may be of any size: Spark broadcasts it only if it
-    is below the session's threshold.
+    aggregate on the same key follows. The table may be of any size. If it is small enough for Spark
+    to broadcast it, nothing is shuffled and no hot keys are looked for.
     """
-    spark, found = rows.sparkSession, hot_keys(rows, on)
+    spark, plain = rows.sparkSession, rows.join(table, list(on), how)
+    if _will_be_broadcast(table):
+        return plain
+    found = hot_keys(*slice_sample(rows.select(*dict.fromkeys([*on, salt_by]))), on, [salt_by])
     if found.num_rows == 0:
-        return rows.join(table, list(on), how)
+        return plain
     hot = pinned(spark, found)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -71,7 +90,10 @@ def lookup(
         return marked.withColumn("_salt", salt).drop(*hot.columns)
 
     n_salts = F.least(F.coalesce("_n_slices", F.lit(1)), F.lit(task_count(spark)))
-    # The input partition parts the copies of one id. Unlike a random salt, both survive a retry.
-    rows = salted(rows, (F.pmod(F.xxhash64(salt_by), n_salts) + F.spark_partition_id()) % n_salts)
+    salt = F.pmod(F.xxhash64(salt_by), n_salts)
+    if any(found["_has_copies"].to_pylist()):
+        # Only their input partition parts the copies of a row. It survives a retry, but is the
+        # last resort, because Spark pushes no filter past it.
+        salt = (salt + F.spark_partition_id()) % n_salts
     table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return rows.join(table, [*on, "_salt"], how).drop("_salt")
+    return salted(rows, salt).join(table, [*on, "_salt"], how).drop("_salt")

@@ -16,9 +16,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowmill.operators.barrier import computed_once
+from rowmill.operators.barrier import computed_once, persisted
 from rowmill.operators.skew import MAX_SLICES, hot_keys, pinned, slice_sample
-from rowmill.settings import SLICE_ROWS
 
 _HOT = "_hot"
 _SLICE = "_slice"
@@ -61,6 +60,18 @@ def sum_before(value: Column) -> Lookback:
     )
 
 
+def _shuffled_once(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Repartition by columns that are never null, so that all later uses share one shuffle.
+
+    Spark reuses a shuffle only if its uses push the same filters and projections into it. Behind a
+    generator that takes all other columns, they can push nothing but the test for null keys.
+    """
+    others = [name for name in rows.columns if name not in by]
+    for name in by:
+        rows = rows.where(F.isnotnull(name))
+    return rows.repartition(*by).select(*by, F.inline(F.array(F.struct(*others))))
+
+
 def _rows_before(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     window = Window.partitionBy(*partition).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -76,12 +87,20 @@ class _Cuts:
 
     @staticmethod
     def find(log: DataFrame, key: str, order: Sequence[str]) -> _Cuts | None:
-        spark, found = log.sparkSession, hot_keys(log, [key])
+        sample, per_slice = slice_sample(log.select(key, *order))
+        with persisted(sample):
+            return _Cuts._in_sample(sample, per_slice, key, order)
+
+    @staticmethod
+    def _in_sample(
+        sample: DataFrame, per_slice: int, key: str, order: Sequence[str]
+    ) -> _Cuts | None:
+        spark, found = sample.sparkSession, hot_keys(sample, per_slice, [key])
         if found.num_rows == 0:
             return None
         # Slices grow once there would be too many, which bounds the sample and the cuts.
         growth = math.ceil(sum(found["_n_slices"].to_pylist()) / MAX_SLICES)
-        sample, per_slice = slice_sample(log.select(key, *order), growth * SLICE_ROWS.of(spark))
+        sample = sample.sample(1 / growth, seed=1)
         rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
         by_key = (
             sample.join(pinned(spark, found), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
@@ -112,7 +131,7 @@ class _Cuts:
 
     def copy_per_slice(self, table: DataFrame, key: str) -> DataFrame:
         slices = F.sequence(F.lit(0), F.coalesce(F.array_size(_CUTS), F.lit(0)))
-        return self._attach(table, key).withColumn(_SLICE, F.explode(slices)).drop(_CUTS)
+        return self._attach(table, key).withColumn(_SLICE, F.explode(slices)).drop(_CUTS, _HOT)
 
 
 @dataclass(frozen=True)
@@ -145,15 +164,22 @@ class Timeline:
     def rows(self) -> DataFrame:
         return self._rows.drop(_HOT, _SLICE)
 
+    @property
+    def has_heavy_copies(self) -> bool:
+        """Whether the copies of some row were enough to fill a slice."""
+        return self._cuts is not None and self._cuts.has_heavy_copies
+
     @property
     def _partition(self) -> list[str]:
-        return [self._key, _HOT, _SLICE] if self._cuts else [self._key]
+        return [self._key, _SLICE] if self._cuts else [self._key]
 
     def _without_copies(self) -> Timeline:
         rows, identity = self._rows, [*self._partition, *self._order]
         # No cut parts copies. A heavy group of them needs a shuffle of its own, combined map-side.
-        if not (self._cuts and self._cuts.has_heavy_copies):
+        if not self._cuts:
             rows = rows.repartition(*self._partition)
+        elif not self.has_heavy_copies:
+            rows = _shuffled_once(rows, self._partition)
         others = [F.first(name).alias(name) for name in rows.columns if name not in identity]
         distinct = rows.groupBy(*identity).agg(F.count("*").alias("n_copies"), *others)
         return replace(self, _rows=distinct)

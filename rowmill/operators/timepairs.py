@@ -66,10 +66,16 @@ def read_time_pairs(raw_rows: DataFrame, steps: DataFrame) -> DataFrame:
 def audit_chains(raw_rows: DataFrame, steps: DataFrame) -> DataFrame:
     """Per continuous step, how many of its rows start a chain, continue one or break it."""
     order = ["emitted_at", "raw_id"]
+    pairs = lookup(raw_rows, _time_fields(steps), salt_by="raw_id").select(
+        "step_id",
+        *order,
+        _cell("cur_time_field").alias("cur_time"),
+        _cell("prev_time_field").alias("prev_time"),
+    )
     # In a struct, a missing text is a value too and does not let an older row show through.
-    own = F.struct(_cell("cur_time_field").alias("cur_time"))
-    chain = Timeline.of(raw_rows, order).join(_time_fields(steps)).scan(before=last_before(own))
-    claimed, link = _cell("prev_time_field"), F.col("link")
+    own = F.struct("cur_time")
+    chain = Timeline.of(pairs, order, shaped_like=raw_rows).scan(before=last_before(own))
+    claimed, link = F.col("prev_time"), F.col("link")
     verdict = (
         F.when(claimed == NO_PREVIOUS_TIME, "start")
         .when(claimed == F.col("before.cur_time"), "linked")

@@ -109,21 +109,30 @@ def plan_text(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Compute the rows, and return the tree of the plan that adaptive execution ended with."""
+    rows.collect()
+    return plan_text(rows).partition("== Initial Plan ==")[0]
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of all rows that the busiest task of the last stage puts out."""
     tasks = Counter(rows.select(F.spark_partition_id(), F.hash("*")).toArrow()[0].to_pylist())
     return max(tasks.values()) / tasks.total()
 
 
+def rows_outside(rows: DataFrame, files: Sequence[str]) -> int:
+    """How many rows of a stored table lie in other files than these."""
+    return rows.sparkSession.read.parquet(*set(rows.inputFiles()) - set(files)).count()
+
+
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in a folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

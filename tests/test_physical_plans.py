@@ -9,7 +9,7 @@ import pytest
 
 from rowmill.cli import PLANS
 from rowmill.plans import conversions, definitions, generation, reports, ticks
-from tests.support import plan_text
+from tests.support import final_plan, plan_text, settings
 
 BATCH_MODULES = (conversions, definitions, generation, reports, ticks)
 BATCH_PLANS = [name for name, plan in PLANS.items() if inspect.getmodule(plan) in BATCH_MODULES]
@@ -57,3 +57,39 @@ def test_a_preview_is_cut_short_before_its_shuffle(spark, sample_dir):
 
 def test_schemas_are_resolved_once(spark, sample_dir):
     assert plan_text(definitions.template_value_faults(spark, sample_dir)).count("lower(") == 1
+
+
+@pytest.fixture
+def hot_steps_split(spark):
+    values = {"spark.rowmill.sliceRows": 20, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, values):
+        yield
+
+
+def test_a_filter_on_a_step_passes_a_salted_join(spark, sample_dir, hot_steps_split):
+    plan = plan_text(conversions.typed_cells(spark, sample_dir).where("step_id = 7"))
+    assert "_salt" in plan
+    assert re.search(r"raw_rows.parquet\]\nPushedFilters: .*EqualTo\(step_id,7\)", plan)
+
+
+@pytest.mark.parametrize("name", ["tick_chain_audit", "poll_latest_row"])
+def test_no_cells_enter_the_ordered_shuffle(spark, sample_dir, hot_steps_split, name):
+    plan = plan_text(PLANS[name](spark, sample_dir))
+    ordered = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning\(.*_slice", plan)
+    assert ordered and not any("cells" in columns for columns in ordered)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_scans"),
+    [
+        ("previous_time", 1),
+        ("poll_snapshots", 2),
+        ("ticks_per_run", 4),
+        ("flush_batches", 1),
+        ("late_tick_report", 1),
+    ],
+)
+def test_a_log_with_hot_steps_is_scanned_once(spark, sample_dir, hot_steps_split, name, n_scans):
+    plan = final_plan(PLANS[name](spark, sample_dir))
+    assert "ReusedExchange" in plan
+    assert plan.count("Scan parquet") <= n_scans

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmill.operators import skew, timeline
-from rowmill.operators.skew import hot_keys, lookup
+from rowmill.operators.skew import hot_keys, lookup, slice_sample
 from rowmill.operators.timeline import Timeline, last_before, max_before, sum_before
 from tests.support import bag, largest_share, settings
 
@@ -91,7 +91,7 @@ def test_what_is_collected_stays_bounded_and_the_result_stays_whole(spark, log,
     monkeypatch.setattr(skew, "MAX_SLICES", 4)
     monkeypatch.setattr(timeline, "MAX_SLICES", 4)
     with settings(spark, {"spark.rowmill.sliceRows": 5}):
-        assert hot_keys(log, ["step_id"]).num_rows == 4
+        assert hot_keys(*slice_sample(log), ["step_id"]).num_rows == 4
         assert bag(looked_back(log)) == bag(looked_back_plainly(log))
 
 
@@ -102,11 +102,17 @@ def test_planning_stays_quick_with_tens_of_thousands_of_cuts(spark):
     assert scanned.where("n_before = id").count() == 40_000
 
 
+def test_no_hot_keys_are_looked_for_if_the_table_is_broadcast(spark, log, monkeypatch):
+    monkeypatch.setattr(skew, "hot_keys", None)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert lookup(log, spark.range(1).toDF("step_id"), salt_by="row_id").count() == N_ROWS // 2
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     log = spark.range(N_ROWS).select((F.col("id") % 2000).alias("step_id"))
-    assert hot_keys(log, ["step_id"]).num_rows == 0
+    assert hot_keys(*slice_sample(log), ["step_id"]).num_rows == 0
 
 
 def test_a_setting_must_be_positive(spark):
     with settings(spark, {"spark.rowmill.sliceRows": 0}), pytest.raises(ValueError, match="not 0"):
-        hot_keys(spark.range(1), ["id"])
+        slice_sample(spark.range(1))
