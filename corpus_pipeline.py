@@ -2,8 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder. All but the last return
-the columns of `documents`; any others are dropped. An empty table gives an empty table.
+Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder. All but the last
+return the columns of `documents`; any others are dropped. An empty table gives an empty table.
 """
 
 from __future__ import annotations
