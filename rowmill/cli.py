@@ -35,7 +35,7 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
 }
 
 _HELP = {
-    "seconds": "how long continuous steps run (default %(default)s)",
+    "seconds": "how long the steps or the stream keep running (default %(default)s)",
     "run_seconds": "how long each of the two runs lasts (default %(default)s)",
     "pause_seconds": "how long the pause lasts (default %(default)s)",
     "row_count": "the rows of a bounded step that has no limit (default %(default)s)",

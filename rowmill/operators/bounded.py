@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.operators.barrier import persisted
 from rowmill.operators.cells import type_templates
 from rowmill.operators.definitions import BOUNDED, DEFAULT_ROW_LIMIT, has_mode, row_limit
 from rowmill.operators.extremes import greatest_row
 from rowmill.operators.generate import repeat
 from rowmill.operators.skew import lookup
+from rowmill.sources.folders import Folder
 from rowmill.sources.tables import BucketedTable
 
-RERUN_TABLE_SCHEMA = "step_id bigint, row_no bigint, rerun_id bigint, row_values array<string>"
-
 
 def bounded_rows(
     templates: DataFrame, *extra: str, default_limit: int = DEFAULT_ROW_LIMIT
@@ -48,34 +50,43 @@ def _runs_in_force(steps: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def store_first_run(table: BucketedTable, steps: DataFrame) -> None:
-    """Fill a table of `RERUN_TABLE_SCHEMA` with the rows that the bounded steps define."""
-    table.overwrite(bounded_rows(_first_runs(steps), "rerun_id"))
-
-
-def apply_reruns(table: BucketedTable, steps: DataFrame, requests: DataFrame) -> None:
-    """Replace the rows of each bounded step by those its latest request asks for.
+class RerunTable:
+    """The `rows` of bounded steps, and beside them one row per step that says which run they are.
 
-    Steps defined since the first run get their rows as well. Only the buckets of steps that change
-    are rewritten, and all of them take effect together. Requests whose outcome is stored already
-    cause no write, so the whole log can be applied anew.
+    The rows are always written first. If the note about their run is then lost, the same run is
+    merely stored again.
     """
-    stored_run = F.struct(F.max("rerun_id").alias("rerun_id")).alias("stored")
-    is_stored = F.when(F.isnull("stored"), row_limit() == 0).otherwise(
-        F.col("stored.rerun_id").eqNullSafe(F.col("rerun_id"))
-    )
-    pending = (
-        _runs_in_force(steps, requests)
-        .join(table.read().groupBy("step_id").agg(stored_run), "step_id", "left")
-        .where(~is_stored)
-        .persist()
-    )
-
-    def replaced(stored: DataFrame) -> DataFrame:
-        untouched = lookup(stored, pending.select("step_id"), salt_by="row_no", how="left_anti")
-        return untouched.unionByName(bounded_rows(pending, "rerun_id"))
 
-    try:
-        table.rewrite(pending, replaced)
-    finally:
-        pending.unpersist()
+    _ROWS = "step_id bigint, row_no bigint, rerun_id bigint, row_values array<string>"
+
+    def __init__(self, folder: Folder) -> None:
+        self.rows = BucketedTable(folder / "rows", self._ROWS)
+        self._runs = BucketedTable(folder / "runs", "step_id bigint, rerun_id bigint")
+
+    def store_first_run(self, steps: DataFrame) -> None:
+        """Store the rows that the bounded steps define, unless the table has been filled before."""
+        if not self._runs.versions():
+            self.rows.overwrite(bounded_rows(_first_runs(steps), "rerun_id"))
+            self._runs.overwrite(_first_runs(steps))
+
+    def apply(self, steps: DataFrame, requests: DataFrame) -> None:
+        """Replace the rows of each bounded step by those its latest request asks for.
+
+        Steps defined since the first run get their rows as well. Only the buckets of steps that
+        change are read and rewritten, and all of them take effect together. Requests whose outcome
+        is stored already cause no write, so the whole log can be applied anew.
+        """
+        stored_runs = self._runs.read().select("step_id", F.struct("rerun_id").alias("stored"))
+        pending = (
+            _runs_in_force(steps, requests)
+            .join(stored_runs, "step_id", "left")
+            .where(~F.col("stored").eqNullSafe(F.struct("rerun_id")))
+        )
+
+        def replacing(new: DataFrame, salt_by: str) -> Callable[[DataFrame], DataFrame]:
+            changed = pending.select("step_id")
+            return lambda old: lookup(old, changed, salt_by=salt_by, how="left_anti").union(new)
+
+        with persisted(pending):
+            self.rows.rewrite(pending, replacing(bounded_rows(pending, "rerun_id"), "row_no"))
+            self._runs.rewrite(pending, replacing(pending["step_id", "rerun_id"], "step_id"))

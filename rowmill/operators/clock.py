@@ -24,7 +24,7 @@ def tick_values() -> Column:
     return F.concat(F.array("cur_time", "prev_time"), F.col("column_values"))
 
 
-def unroll_spans(spans: DataFrame, zone: str = "UTC", spread: bool = True) -> DataFrame:
+def unroll_spans(spans: DataFrame) -> DataFrame:
     """Turn spans of steady ticking into rows with `tick_no`, the time pair and `row_values`.
 
     A span has `n_ticks` ticks, `delay_ms` apart. The first is at `first_at` and has the number
@@ -37,10 +37,10 @@ def unroll_spans(spans: DataFrame, zone: str = "UTC", spread: bool = True) -> Da
         add_millis(first_at, (in_span - 1) * delay)
     )
     return (
-        repeat(spans, F.col("n_ticks"), "tick_no", first_no, sort_by=["step_id"], spread=spread)
+        repeat(spans, F.col("n_ticks"), "tick_no", first_no, sort_by=["step_id"])
         .withColumn("ticked_at", add_millis(first_at, in_span * delay))
-        .withColumn("cur_time", time_text(F.col("ticked_at"), zone))
-        .withColumn("prev_time", previous_time_text(previous_at, zone))
+        .withColumn("cur_time", time_text(F.col("ticked_at")))
+        .withColumn("prev_time", previous_time_text(previous_at))
         .withColumn("row_values", tick_values())
     )
 

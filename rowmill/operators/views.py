@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from rowmill.functions.cells import pair_by_position
-from rowmill.functions.names import quoted, told_apart, view_name
+from rowmill.functions.names import ascii_lower, quoted, told_apart, view_name
+from rowmill.operators.cells import convert_texts
 from rowmill.operators.definitions import field_names, refusal, view_owners, with_schemas
+from rowmill.operators.skew import lookup
 from rowmill.schema import Schema
+from rowmill.sources.tables import StoredTable
+
+# With a view's name appended, the session setting that holds the id of the step that opened it.
+_OWNER = "spark.rowmill.viewOwner."
 
 
 def publish(rows: DataFrame, step_name: str) -> DataFrame:
@@ -21,49 +27,96 @@ def publish(rows: DataFrame, step_name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def _unique_names(steps: DataFrame) -> DataFrame:
+    name, number = F.col("view_name"), F.col("step_id").cast("string")
+    wishes = (
+        view_owners(steps)
+        .withColumn("is_own", ~F.col("clashes") & (name != ""))
+        .withColumn("numbered", F.concat_ws("_", name, F.translate(number, "-", "_")))
+        .withColumn("wish", ascii_lower(F.when(F.col("is_own"), name).otherwise(F.col("numbered"))))
+    )
+    # A wish is one step's own name or ends in a step's id, so at most three steps share it.
+    is_free = F.count("*").over(Window.partitionBy("flow_id", "wish")) == 1
+    fallback = F.when(is_free, F.col("numbered")).otherwise(F.concat_ws("#", name, number))
+    chosen = F.when(F.col("is_own"), name).otherwise(fallback)
+    return wishes.select("step_id", chosen.alias("view_name"))
+
+
 def describe_views(steps: DataFrame) -> DataFrame:
-    """Each step's view: its name, columns and types, and the `refusal` that rules it out, if any.
+    """Each step's view: its name, its `declared` columns, and the `refusal` that rules it out.
 
-    A step whose view name is empty, or taken within its flow, gets its id appended.
+    Names are unique within a flow. A step whose name is empty or taken gets its id appended, as in
+    `load_2`, and if that is taken too, as in `load#2`, which no step can claim by itself.
     """
-    numbered = F.concat_ws("_", "view_name", F.translate(F.col("step_id").cast("string"), "-", "_"))
-    unusable = F.col("clashes") | (F.col("view_name") == "")
-    names = view_owners(steps).select(
-        "step_id", F.when(unusable, numbered).otherwise(F.col("view_name")).alias("view_name")
-    )
     return (
         with_schemas(steps)
-        .join(names, "step_id")
+        .join(_unique_names(steps), "step_id")
         .select(
             "step_id",
             "flow_id",
             "view_name",
-            F.map_keys("declared").alias("column_names"),
-            F.map_values("declared").alias("data_types"),
+            "declared",
             field_names().alias("field_names"),
             refusal().alias("refusal"),
         )
     )
 
 
+def view_cells(raw_rows: DataFrame, steps: DataFrame) -> DataFrame:
+    """What the views of all usable steps show, as one row per cell with its `position` from 1."""
+    views = describe_views(steps).where(F.isnull("refusal")).drop("field_names", "refusal")
+    columns = F.posexplode("declared").alias("position", "column_name", "data_type")
+    texts = (
+        lookup(raw_rows, views, salt_by="raw_id")
+        .select("flow_id", "view_name", "step_id", "raw_id", columns, "cells")
+        .withColumn("position", F.col("position") + 1)
+        .withColumn("text", F.col("cells")[F.col("column_name")])
+    )
+    return convert_texts(texts.drop("cells"))
+
+
 def open_views(rows: DataFrame, steps: DataFrame, step_ids: Collection[int]) -> dict[int, str]:
     """Publish the rows of the given steps as typed views, and return the view name of each.
 
     `rows` is any table of many steps with their texts in `cells` or in `row_values`. Nothing is
     copied: a view is a filter on `step_id`, which reaches the files, and a projection. Raises
-    ValueError for an unknown or refused step, and for steps of different flows that share a name.
+    ValueError for an unknown or refused step, and if a step of another flow has the same view open.
     """
-    views = describe_views(steps).where(F.col("step_id").isin(list(step_ids))).collect()
-    names = {view.step_id: view.view_name for view in views}
-    if unknown := set(step_ids) - names.keys():
+    views = _claim_views(rows.sparkSession, steps, step_ids)
+    for view in views:
+        _publisher(rows, view)(rows)
+    return {view.step_id: view.view_name for view in views}
+
+
+def open_live_views(
+    table: StoredTable, steps: DataFrame, step_ids: Collection[int]
+) -> dict[int, str]:
+    """`open_views` on a table that is being written: new SQL always sees all its rows so far."""
+    views = _claim_views(table.folder.spark, steps, step_ids)
+    for view in views:
+        table.watch(_publisher(table.read(), view))
+    return {view.step_id: view.view_name for view in views}
+
+
+def _claim_views(spark: SparkSession, steps: DataFrame, step_ids: Collection[int]) -> list[Row]:
+    if not step_ids:
+        return []
+    described = describe_views(steps).where(F.col("step_id").isin(list(step_ids)))
+    views = described.withColumn("declared", F.map_entries("declared")).collect()
+    if unknown := set(step_ids) - {view.step_id for view in views}:
         raise ValueError(f"steps without a definition: {sorted(unknown)}")
     if refusals := {view.step_id: view.refusal for view in views if view.refusal}:
         raise ValueError(f"refused steps: {refusals}")
-    if len({name.lower() for name in names.values()}) < len(names):
-        raise ValueError(f"one session cannot hold all of these views: {names}")
-    for view in views:
-        publish(_typed_rows(rows, view), view.view_name)
-    return names
+    claims = {view.view_name.lower(): str(view.step_id) for view in views}
+    if len(claims) < len(views):
+        raise ValueError(f"one session cannot hold all the views of steps {sorted(step_ids)}")
+    for name, step_id in claims.items():
+        owner = spark.conf.get(_OWNER + name, step_id)
+        if owner != step_id and spark.catalog.tableExists(quoted(name)):
+            raise ValueError(f"the view {name} belongs to step {owner}; drop it first")
+    for name, step_id in claims.items():
+        spark.conf.set(_OWNER + name, step_id)
+    return views
 
 
 def _cells(rows: DataFrame, names: list[str | None]) -> Column:
@@ -75,10 +128,14 @@ def _cells(rows: DataFrame, names: list[str | None]) -> Column:
     return F.col("cells")
 
 
-def _typed_rows(rows: DataFrame, view: Row) -> DataFrame:
-    schema = Schema(told_apart(view.column_names), view.data_types)
-    return (
-        rows.where(F.col("step_id") == view.step_id)
-        .select(_cells(rows, view.field_names).alias("cells"))
-        .select(*schema.convert([F.col("cells")[name] for name in view.column_names]))
-    )
+def _publisher(like: DataFrame, view: Row) -> Callable[[DataFrame], None]:
+    """What points a step's view at its share of any rows with the columns of `like`."""
+    names, data_types = zip(*view.declared)
+    cells = _cells(like, view.field_names).alias("cells")
+    typed = Schema(told_apart(names), data_types).convert([F.col("cells")[name] for name in names])
+
+    def point_at(rows: DataFrame) -> None:
+        own = rows.where(F.col("step_id") == view.step_id).select(cells).select(*typed)
+        own.createOrReplaceTempView(quoted(view.view_name))
+
+    return point_at

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ from rowmill.operators.definitions import (
 from rowmill.operators.runs import ticks_from_commands
 from rowmill.sources.folders import work_folder
 from rowmill.sources.inputs import read_input, read_inputs, stream_input
-from rowmill.sources.tables import BucketedTable, save
-from rowmill.streaming.fed import DefaultFirstStream, FedStepStream
+from rowmill.sources.tables import save
+from rowmill.streaming.fed import DefaultFirstStream, FedStepStream, LiveFedSteps, unacceptable_rows
 from rowmill.streaming.replay import replayed_ticks
 from rowmill.streaming.timepairs import ContinuousStepStream
 
@@ -44,15 +46,14 @@ def bounded_rerun_job(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Run bounded steps again: each one's latest request replaces its stored rows and no others."""
     folder = work_folder(spark, "bounded_rerun_job", work_dir)
     steps, requests = read_inputs(spark, data_dir, "step_defs", "step_reruns")
-    table = BucketedTable(folder / "rows", bounded.RERUN_TABLE_SCHEMA)
-    if not table.batches():
-        bounded.store_first_run(table, steps)
-    bounded.apply_reruns(table, steps, requests)
-    return table.read()
+    table = bounded.RerunTable(folder)
+    table.store_first_run(steps)
+    table.apply(steps, requests)
+    return table.rows.read()
 
 
 def continuous_steps_job(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: int = 0
 ) -> DataFrame:
     """Run every continuous step from its streamed ticks, and list the cells of its typed rows.
 
@@ -65,38 +66,70 @@ def continuous_steps_job(
     save(refused(steps), folder / "refused")
     replay = replayed_ticks(data_dir, name, folder)
     stream = ContinuousStepStream(replay.rows, steps, name, folder)
-    replay.through(stream)
+    replay.through(stream, seconds)
     return list_typed_cells(stream.table.read(), keep=["tick_id", "step_id", "position"])
 
 
-def _feed_steps(spark: SparkSession, data_dir: str, work_dir: str | None) -> FedStepStream:
+def _fed_stream(spark: SparkSession, data_dir: str, work_dir: str | None) -> FedStepStream:
     name = "fed_steps_job"
     added_rows = stream_input(spark, data_dir, "added_rows")
     steps = read_input(spark, data_dir, "step_defs")
-    stream = FedStepStream(added_rows, steps, name, work_folder(spark, name, work_dir))
-    stream.drain()
-    return stream
+    return FedStepStream(added_rows, steps, name, work_folder(spark, name, work_dir))
 
 
-def fed_steps_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def fed_steps_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: int = 0
+) -> DataFrame:
     """Stream added value lists into their fed steps, and read them back in each step's types."""
-    return _feed_steps(spark, data_dir, work_dir).typed_cells()
+    stream = _fed_stream(spark, data_dir, work_dir)
+    stream.run(seconds)
+    return stream.typed_cells()
 
 
 def fed_rows_set_aside(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """List the added rows that `fed_steps_job` did not accept, with the reason, to resend them."""
-    return _feed_steps(spark, data_dir, work_dir).rows_set_aside()
+    """List the added rows that `fed_steps_job` did not accept, with the reason, to resend them.
+
+    With the job's `work_dir`, these are the rows it has set aside and not accepted since. Without
+    one, they are those that a fresh run would set aside, and nothing is stored.
+    """
+    if work_dir is None:
+        return unacceptable_rows(*read_inputs(spark, data_dir, "added_rows", "step_defs"))
+    stream = _fed_stream(spark, data_dir, work_dir)
+    stream.drain()
+    return stream.rows_set_aside()
 
 
-def fed_max_row_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def live_fed_steps_job(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    seconds: int = 0,
+    step_ids: Collection[int] = (),
+) -> DataFrame:
+    """Leave all fed steps running, and store added rows numbered in the order of their calls.
+
+    The job takes up the pending rows, and then those added within `seconds`. From the start, the
+    views of `step_ids` show their steps' typed rows so far. To run until stopped, or to wait for
+    rows in between, use `LiveFedSteps`.
+    """
+    name = "live_fed_steps_job"
+    steps = LiveFedSteps(data_dir, name, work_folder(spark, name, work_dir))
+    steps.open_views(step_ids)
+    steps.run(seconds)
+    return steps.table.read()
+
+
+def fed_max_row_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: int = 0
+) -> DataFrame:
     """Feed each step its default row and its added rows, and report the largest second value."""
     name = "fed_max_row_job"
     added_rows = stream_input(spark, data_dir, "added_rows")
     steps = read_input(spark, data_dir, "step_defs")
     stream = DefaultFirstStream(added_rows, steps, name, work_folder(spark, name, work_dir))
-    stream.drain()
+    stream.run(seconds)
     return stream.best_rows()
 
 

@@ -1,13 +1,13 @@
 """Streaming jobs. Each processes its pending input, stops, and returns what it has stored.
 
-Run one again with the same `work_dir` and it takes up only the input that is new.
+Run one again with the same `work_dir` and it takes up only the input that is new. With `seconds`, a
+job stays up for that long after the pending input, and takes up files as they are added.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +16,12 @@ from rowmill.functions.times import reading
 from rowmill.operators.views import publish
 from rowmill.plans.reports import GREATEST_QTY
 from rowmill.schema import Schema
-from rowmill.sources.folders import work_folder
-from rowmill.sources.inputs import read_input, stream_input
-from rowmill.sources.landing import Landing
+from rowmill.sources.folders import Folder, work_folder
+from rowmill.sources.inputs import stream_input
 from rowmill.sources.tables import AppendTable
-from rowmill.streaming.replay import replayed_ticks
-from rowmill.streaming.streams import CallbackStream, TableStream, drain_together
-from rowmill.streaming.timepairs import TimePairStream
+from rowmill.streaming.replay import by_column, first_cut_at, replay_input, replayed_ticks
+from rowmill.streaming.streams import CallbackStream, TableStream, run_together
+from rowmill.streaming.timepairs import LandedTickStream, TimePairStream
 from rowmill.streaming.upserts import GreatestRowStream, RowTotals
 from rowmill.streaming.windows import WindowCountStream, closed_window_counts
 
@@ -35,110 +34,125 @@ _SNAPSHOT_SCHEMA = "snapshot_no int, step_id bigint, n_rows bigint, last_added_a
 
 
 def typed_projection_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: int = 0
 ) -> DataFrame:
     """Append streamed raw rows to a named table that readers see through a declared schema."""
     name = "typed_projection_stream"
     raw_rows = stream_input(spark, data_dir, "raw_rows")
     stream = TableStream(raw_rows, name, work_folder(spark, name, work_dir))
-    stream.drain()
+    stream.run(seconds)
     schema = Schema.of({"label": "String", "qty": "Int", "amount": "Double"})
     typed = stream.snapshot().select("raw_id", "step_id", *schema.by_name(F.col("cells")))
     return publish(typed, name)
 
 
 def latest_row_upsert_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: int = 0
 ) -> DataFrame:
     """Keep a table of each step's last added row; a late or repeated row never displaces it."""
     name = "latest_row_upsert_stream"
     added_rows = stream_input(spark, data_dir, "added_rows")
     folder = work_folder(spark, name, work_dir)
     stream = GreatestRowStream(added_rows, ["added_at", "row_id"], name, folder)
-    stream.drain()
+    stream.run(seconds)
     return stream.table.read().select("step_id", "row_id", "added_at", "row_values")
 
 
-def argmax_row_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def argmax_row_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: int = 0
+) -> DataFrame:
     """Keep a table of each step's raw row with the greatest `qty` while rows stream in."""
     name = "argmax_row_stream"
     columns = Schema.of({"label": "String", "qty": "Int"}).by_name(F.col("cells"))
     raw_rows = stream_input(spark, data_dir, "raw_rows")
     typed = raw_rows.select("step_id", "raw_id", "emitted_at", *columns)
     stream = GreatestRowStream(typed, GREATEST_QTY, name, work_folder(spark, name, work_dir))
-    stream.drain()
+    stream.run(seconds)
     return stream.table.read()
 
 
 def row_counts_callback_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: int = 0
 ) -> DataFrame:
     """Hand each batch of added rows to a callback that keeps running totals per step."""
     name = "row_counts_callback_stream"
     folder = work_folder(spark, name, work_dir)
     totals = RowTotals(folder / "totals")
-    CallbackStream(stream_input(spark, data_dir, "added_rows"), totals, name, folder).drain()
+    CallbackStream(stream_input(spark, data_dir, "added_rows"), totals, name, folder).run(seconds)
     return totals.table.read()
 
 
 def window_counts_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: int = 0
 ) -> DataFrame:
     """Keep the complete table of added rows per five-second window, over all steps."""
     name = "window_counts_stream"
     added_rows = stream_input(spark, data_dir, "added_rows")
     stream = WindowCountStream(added_rows, "added_at", name, work_folder(spark, name, work_dir))
-    stream.drain()
+    stream.run(seconds)
     return stream.table.read()
 
 
 def window_counts_closed_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: int = 0
 ) -> DataFrame:
     """Append each step's five-second tick counts once they are final, and forget those windows."""
     name = "window_counts_closed_stream"
     folder = work_folder(spark, name, work_dir)
     replay = replayed_ticks(data_dir, name, folder)
     stream = TableStream(closed_window_counts(replay.rows), name, folder)
-    replay.through(stream)
+    replay.through(stream, seconds)
     return stream.snapshot()
 
 
 def _time_pairs(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None,
-    name: str,
-    idle_limit: timedelta | None,
+    data_dir: str, name: str, folder: Folder, seconds: int, idle_limit: timedelta | None = None
 ) -> DataFrame:
-    folder = work_folder(spark, name, work_dir)
     replay = replayed_ticks(data_dir, name, folder)
     stream = TimePairStream(replay.rows, name, folder, idle_limit)
-    replay.through(stream)
+    replay.through(stream, seconds)
     return stream.table.read().drop("arrived_at")
 
 
 def previous_time_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: int = 0
 ) -> DataFrame:
     """Give each streamed tick the time of its step's tick that arrived just before."""
-    return _time_pairs(spark, data_dir, work_dir, "previous_time_stream", idle_limit=None)
+    name = "previous_time_stream"
+    return _time_pairs(data_dir, name, work_folder(spark, name, work_dir), seconds)
 
 
 def previous_time_expiring_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: int = 0
 ) -> DataFrame:
     """Give streamed ticks their previous time, and forget steps that idle for over an hour."""
-    return _time_pairs(spark, data_dir, work_dir, "previous_time_expiring_stream", IDLE_LIMIT)
+    name = "previous_time_expiring_stream"
+    return _time_pairs(data_dir, name, work_folder(spark, name, work_dir), seconds, IDLE_LIMIT)
+
+
+def ticks_out_of_turn(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: int = 0
+) -> DataFrame:
+    """Chain ticks load after load, and mark those that land after later arrivals were stored."""
+    name = "ticks_out_of_turn"
+    folder = work_folder(spark, name, work_dir)
+    replay = replay_input(data_dir, "landed_ticks", by_column("load_no"), name, folder)
+    stream = LandedTickStream(replay.rows, name, folder)
+    replay.through(stream, seconds)
+    return stream.table.read().select(
+        "step_id", "tick_id", "load_no", "cur_time", "prev_time", "out_of_turn"
+    )
 
 
-def parallel_streams(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def parallel_streams(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: int = 0
+) -> DataFrame:
     """Stream three logs side by side, each into its own table, and count what each one stored."""
     folder = work_folder(spark, "parallel_streams", work_dir)
     streams = [
         TableStream(stream_input(spark, data_dir, log), log, folder / log) for log in _LOG_TIMES
     ]
-    drain_together(streams)
+    run_together(streams, seconds)
     summaries = (
         stream.snapshot()
         .groupBy(F.lit(stream.name).alias("stream_name"), "step_id")
@@ -156,28 +170,33 @@ def stream_snapshots(
 ) -> DataFrame:
     """Feed a live stream load by load, and count each step's rows in a snapshot after every load.
 
-    `load_cuts` are the rising times at which one load of added rows ends and the next begins.
+    `load_cuts` are the rising times at which one load of added rows ends and the next begins. Rows
+    that a later run in the same `work_dir` finds are one further load, with a further snapshot.
     """
     name = "stream_snapshots"
     folder = work_folder(spark, name, work_dir)
-    added_rows = read_input(spark, data_dir, "added_rows")
-    before_cuts = (F.col("added_at") < reading(cut) for cut in load_cuts)
-    is_loaded = [F.lit(False), *before_cuts, F.lit(True)]
-    landing = Landing(folder / "landing", added_rows.schema)
+    cut = first_cut_at("added_at", list(map(reading, load_cuts)))
+    replay = replay_input(data_dir, "added_rows", cut, name, folder)
     snapshots = AppendTable(folder / "snapshots", _SNAPSHOT_SCHEMA)
-    stream = TableStream(landing.stream(), name, folder)
-    stream.start()
-    try:
-        for number, (was_loaded, now_loaded) in enumerate(pairwise(is_loaded), start=1):
-            if landing.load_count() < number:
-                landing.land(added_rows.where(now_loaded & ~was_loaded))
-            stream.drain()
+    stream = TableStream(replay.rows, name, folder)
+
+    def take_snapshot() -> None:
+        if number := replay.landing.load_count():
             counts = (
                 stream.snapshot()
                 .groupBy(F.lit(number).alias("snapshot_no"), "step_id")
                 .agg(F.count("*").alias("n_rows"), F.max("added_at").alias("last_added_at"))
             )
             snapshots.append(counts, number)
+
+    replay.intake.drain()
+    stream.start()
+    try:
+        # An earlier run may have died between landing a load and counting it.
+        stream.drain()
+        take_snapshot()
+        while replay.land_next(stream):
+            take_snapshot()
     finally:
         stream.stop()
     return snapshots.read()

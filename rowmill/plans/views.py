@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.functions.names import quoted
-from rowmill.operators.definitions import accepted
-from rowmill.operators.extremes import greatest_row
-from rowmill.operators.views import describe_views, open_views, publish
+from rowmill.operators.views import open_views, publish, view_cells
 from rowmill.schema import Schema
 from rowmill.sources.folders import Folder
 from rowmill.sources.inputs import read_input, read_inputs
@@ -39,27 +37,16 @@ def step_view_sql(
 
 
 def step_typed_views(
-    spark: SparkSession, data_dir: str, step_ids: Collection[int] | None = None
+    spark: SparkSession, data_dir: str, step_ids: Collection[int] = ()
 ) -> DataFrame:
-    """Open steps' raw rows as views in their own columns and types, and list every step's view.
+    """Type the raw rows of every usable step as its view shows them, and open the views asked for.
 
-    The views of `step_ids`, by default that of the step with the most rows, are then ready for
-    `spark.sql`. The result tells for all steps what their view is called, what it holds and whether
-    it is open; a session could not hold a view for each of millions of steps.
+    The result holds all views' rows, cell by cell under the view's name. The views of `step_ids`
+    are also ready for `spark.sql`; a session could not hold one for each of millions of steps.
     """
     raw_rows, steps = read_inputs(spark, data_dir, "raw_rows", "step_defs")
-    counts = raw_rows.groupBy("step_id").agg(F.count("*").alias("n_rows"))
-    if step_ids is None:
-        usable = counts.join(accepted(steps), "step_id", "left_semi")
-        step_ids = [step.step_id for step in greatest_row(usable, by=["n_rows", "step_id"]).take(1)]
-    opened = open_views(raw_rows, steps, step_ids)
-    return (
-        describe_views(steps)
-        .drop("field_names")
-        .join(counts, "step_id", "left")
-        .fillna(0, ["n_rows"])
-        .withColumn("is_open", F.col("step_id").isin(list(opened)))
-    )
+    open_views(raw_rows, steps, step_ids)
+    return view_cells(raw_rows, steps)
 
 
 def step_sql(

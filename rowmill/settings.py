@@ -43,5 +43,8 @@ BATCH_BYTES = Setting("spark.rowmill.batchBytes", lambda spark: task_count(spark
 # A stored log is replayed in arrival order in loads of about this many rows.
 LOAD_ROWS = Setting("spark.rowmill.loadRows", lambda spark: task_count(spark) * 1_000_000)
 
-# A new table that is updated in place gets this many buckets of steps.
-STEP_BUCKETS = Setting("spark.rowmill.stepBuckets", _core_count)
+# A table that is updated in place has at least this many buckets of steps.
+STEP_BUCKETS = Setting("spark.rowmill.stepBuckets", lambda _: 1)
+
+# What a reader has opened stays readable for this long after a later write has superseded it.
+RETAIN_SECONDS = Setting("spark.rowmill.retainSeconds", lambda _: 600)

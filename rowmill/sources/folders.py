@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The last part of a path in a listing such as `{hdfs:/rows/batch=0,hdfs:/rows/batch=1}`.
+_LABELLED_NAME = re.compile(r"/(\w+=[\w-]+)(?=,\w[\w+.-]*:/|\}\Z)")
+
+
+@cache
+def _java_class(jvm, name: str):
+    """Looking a class up takes a call to the JVM for each part of its name."""
+    return attrgetter(name)(jvm)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -19,8 +31,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def _java(self, name: str):
+        return _java_class(self.spark._jvm, name)
+
     def _locate(self):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        location = self._java("org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def exists(self) -> bool:
@@ -32,15 +47,27 @@ class Folder:
         file_system.mkdirs(location)
         return self
 
-    def numbered(self, label: str) -> dict[int, Folder]:
-        """The subfolders named `label=N`, by rising N."""
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        file_system, location = self._locate()
+        return file_system.getContentSummary(location).getLength()
+
+    def labelled(self) -> list[str]:
+        """The names of the form `label=value` in the folder."""
         file_system, location = self._locate()
         if not file_system.exists(location):
-            return {}
-        names = (status.getPath().getName() for status in file_system.listStatus(location))
-        prefix = f"{label}="
-        numbers = sorted(int(name[len(prefix) :]) for name in names if name.startswith(prefix))
-        return {number: self / f"{prefix}{number}" for number in numbers}
+            return []
+        # As one text, a listing takes one call to the JVM instead of three for each entry.
+        entries = file_system.listStatus(location)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return _LABELLED_NAME.findall(listing)
+
+    def numbered(self, label: str) -> dict[int, Folder]:
+        """The subfolders named `label=N`, by rising N."""
+        names = (name.split("=") for name in self.labelled())
+        numbers = sorted(int(number) for own_label, number in names if own_label == label)
+        return {number: self / f"{label}={number}" for number in numbers}
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder, so that all its files appear at `target` at once."""

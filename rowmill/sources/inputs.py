@@ -25,6 +25,10 @@ SCHEMAS = {
     "clock_ticks": (
         "tick_id bigint, step_id bigint, ticked_at timestamp_ntz, arrived_at timestamp_ntz"
     ),
+    "landed_ticks": (
+        "landing_id bigint, load_no int, tick_id bigint, step_id bigint, "
+        "ticked_at timestamp_ntz, arrived_at timestamp_ntz"
+    ),
     "polls": (
         "poll_id bigint, step_id bigint, polled_at timestamp_ntz, wanted_columns array<string>"
     ),
@@ -43,9 +47,12 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+def file_stream(
+    spark: SparkSession, schema: StructType | str, all_at_once: bool
+) -> DataStreamReader:
     """A reader that takes every new file; by default Spark would skip those over a week old."""
-    return spark.readStream.schema(schema).option("maxFileAge", "100000d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "100000d")
+    return reader if all_at_once else reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
 
 
 def stream_input(
@@ -55,8 +62,6 @@ def stream_input(
 
     Its batches are of bounded size, unless each is to take all pending files at once.
     """
-    reader = file_stream(spark, SCHEMAS[name])
-    if not all_at_once:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
+    reader = file_stream(spark, SCHEMAS[name], all_at_once)
     # A plain path must be a folder to be streamed; a glob may match a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

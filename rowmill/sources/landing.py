@@ -12,10 +12,7 @@ from rowmill.sources.inputs import file_stream
 
 
 class Landing:
-    """A folder of loads, which any number of callers may add to at the same time.
-
-    A load lands all at once, and no micro-batch splits one.
-    """
+    """A folder of loads, which any number of callers may add to at the same time."""
 
     def __init__(self, folder: Folder, schema: StructType | str) -> None:
         self._folder = folder.create()
@@ -24,8 +21,9 @@ class Landing:
     def load_count(self) -> int:
         return len(self._folder.numbered("load"))
 
-    def stream(self) -> DataFrame:
-        reader = file_stream(self._folder.spark, self._schema)
+    def stream(self, *, whole_loads: bool = False) -> DataFrame:
+        """The rows in batches of bounded size, or else in batches that never split a load."""
+        reader = file_stream(self._folder.spark, self._schema, all_at_once=whole_loads)
         return reader.option("recursiveFileLookup", True).parquet(self._folder.path)
 
     def land(self, rows: DataFrame) -> None:

@@ -7,192 +7,302 @@ Folders named `batch=N` add up to a table, whereas a `version=N` supersedes thos
 
 from __future__ import annotations
 
+import math
+import re
+import threading
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rowmill.functions.names import quoted
-from rowmill.settings import STEP_BUCKETS
+from rowmill.settings import BATCH_BYTES, RETAIN_SECONDS, STEP_BUCKETS
 from rowmill.sources.folders import Folder, StagedFolder
 
 _BATCH, _VERSION, _BUCKET, _BUCKET_COUNT = "batch", "version", "step_bucket", "buckets"
+_BATCH_ID = "_batch_id"
+_BATCH_NAME = re.compile(rf"{_BATCH}=(-?\d+)(?:_(\d+))?")
+
+# Small batches are merged in aligned runs of these lengths.
+_MERGED_RUNS = (16**4, 16**3, 16**2, 16)
+# The bound on the bucket numbers that are collected.
+_MAX_BUCKETS = 65_536
 
 
 class StoredTable(ABC):
-    """A folder of numbered writes with one schema; without any, it is an empty table."""
+    """A folder of numbered writes with one schema; without any, it is an empty table.
 
-    _LABEL: str
+    A write that is no longer part of the table stays on disk for `spark.rowmill.retainSeconds`, so
+    that what `read` has returned keeps working. After that it is removed, if this object made it.
+    """
 
     def __init__(self, folder: Folder, schema: StructType | str) -> None:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._lock = threading.RLock()
+        self._watchers: list[Callable[[DataFrame], object]] = []
+        # The folders that this object wrote, each with the time at which it was superseded.
+        self._own: dict[StagedFolder, float] = {}
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """The table as it is now. To see later writes, read it again."""
+        """The table as it is now. To see later writes, read it again or `watch` it."""
+
+    @abstractmethod
+    def next_batch_id(self) -> int:
+        """The id that follows those of all finished writes."""
+
+    @abstractmethod
+    def superseded(self) -> list[Folder]:
+        """The folders that are no longer part of the table, those of earlier runs included."""
 
     def read_step(self, step_id: int) -> DataFrame:
         """One step's rows as they are now."""
         return self.read().where(F.col("step_id") == step_id)
 
-    def batches(self) -> dict[int, Folder]:
-        """The finished writes, by rising batch id."""
-        return self.folder.numbered(self._LABEL)
-
-    def next_batch_id(self) -> int:
-        return max(self.batches(), default=-1) + 1
-
-    def _batch(self, batch_id: int) -> Folder:
-        return self.folder / f"{self._LABEL}={batch_id}"
+    def watch(self, watcher: Callable[[DataFrame], object]) -> None:
+        """Hand the table to `watcher` now, and again after every write through this object."""
+        with self._lock:
+            watcher(self.read())
+            self._watchers.append(watcher)
+
+    def clean_up(self, retain_seconds: float | None = None) -> None:
+        """Remove what this object wrote, if it has been superseded for at least so long."""
+        if retain_seconds is None:
+            retain_seconds = RETAIN_SECONDS.of(self.folder.spark)
+        with self._lock:
+            superseded, now = {folder.path for folder in self.superseded()}, time.monotonic()
+            for folder in [own for own in self._own if own.path in superseded]:
+                self._own[folder] = min(self._own[folder], now)
+                if now - self._own[folder] >= retain_seconds:
+                    folder.remove()
+                    del self._own[folder]
+
+    def _publish(self, staged: StagedFolder, name: str) -> None:
+        with self._lock:
+            self._own[staged.publish(self.folder / name)] = math.inf
+            if self._watchers:
+                rows = self.read()
+                for watcher in self._watchers:
+                    watcher(rows)
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(quoted, self.schema.names))
 
-    def _scan(self, folders: Iterable[Folder]) -> DataFrame:
+    def _scan(self, folders: Iterable[Folder], *extra: StructField) -> DataFrame:
         spark, paths = self.folder.spark, [folder.path for folder in folders]
+        schema = StructType([*self.schema, *extra])
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return spark.range(0).select(*nulls).limit(0)
-        reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return self._own_columns(reader.parquet(*paths))
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
+class _Run(NamedTuple):
+    """A folder that holds the batches from `first` to `last`."""
+
+    first: int
+    last: int
+    folder: Folder
 
 
 class AppendTable(StoredTable):
     """A table that only grows. Its files are sorted by step, so reading one step skips the rest."""
 
-    _LABEL = _BATCH
+    def _all_runs(self) -> list[_Run]:
+        return [
+            _Run(int(ids[1]), int(ids[2] or ids[1]), self.folder / name)
+            for name in self.folder.labelled()
+            if (ids := _BATCH_NAME.fullmatch(name))
+        ]
 
-    def __init__(
-        self, folder: Folder, schema: StructType | str, partition_by: Sequence[str] = ()
-    ) -> None:
-        super().__init__(folder, schema)
-        self._partition_by = partition_by
+    def _runs(self) -> list[_Run]:
+        """The folders that make up the table, by rising batch id."""
+        in_use: list[_Run] = []
+        for run in sorted(self._all_runs(), key=lambda run: (run.first, -run.last)):
+            if not in_use or run.first > in_use[-1].last:
+                in_use.append(run)
+        return in_use
+
+    def _with_batch_ids(self, runs: Iterable[_Run]) -> DataFrame:
+        return self._scan((run.folder for run in runs), StructField(_BATCH_ID, LongType()))
+
+    def superseded(self) -> list[Folder]:
+        every_run, in_use = self._all_runs(), set(self._runs())
+        return [run.folder for run in every_run if run not in in_use]
+
+    def first_batch_id(self) -> int:
+        return min((run.first for run in self._all_runs()), default=0)
+
+    def next_batch_id(self) -> int:
+        return max((run.last for run in self._all_runs()), default=-1) + 1
 
     def has_batch(self, batch_id: int) -> bool:
-        return self._batch(batch_id).exists()
+        return any(run.first <= batch_id <= run.last for run in self._all_runs())
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, *, compact: bool = True) -> None:
         """Store a batch, unless one with this id is stored already."""
         if not self.has_batch(batch_id):
-            by_step = self._own_columns(rows).sortWithinPartitions(*self._partition_by, "step_id")
-            self.folder.stage(by_step, self._partition_by).publish(self._batch(batch_id))
+            numbered = self._own_columns(rows).withColumn(_BATCH_ID, F.lit(batch_id).cast("bigint"))
+            self._write(numbered, f"{_BATCH}={batch_id}")
+        if compact:
+            self.compact()
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        by_step = rows.sortWithinPartitions("step_id") if "step_id" in rows.columns else rows
+        self._publish(self.folder.stage(by_step), name)
+
+    def compact(self) -> None:
+        """Merge the latest finished run of batches, if it is no larger than a batch may be.
+
+        Done after every batch, this leaves a reader a few dozen folders however many there were.
+        """
+        runs = [run for run in self._runs() if run.first >= 0]
+        for length in _MERGED_RUNS:
+            finished = [run for run in runs if run.last // length < (runs[-1].last + 1) // length]
+            group = [run for run in finished if run.first // length == finished[-1].last // length]
+            if len(group) < 2:
+                continue
+            if sum(run.folder.size() for run in group) <= BATCH_BYTES.of(self.folder.spark):
+                merged = self._with_batch_ids(group).hint("rebalance")
+                self._write(merged, f"{_BATCH}={group[0].first}_{group[-1].last}")
+                self.clean_up()
+                return
 
     def read(self) -> DataFrame:
-        return self._scan(self.batches().values())
+        return self._scan(run.folder for run in self._runs())
 
     def read_before(self, batch_id: int) -> DataFrame:
         """The rows of all batches that precede this one."""
-        return self._scan(folder for n, folder in self.batches().items() if n < batch_id)
+        rows = self._with_batch_ids(run for run in self._runs() if run.first < batch_id)
+        return rows.where(F.col(_BATCH_ID) < batch_id).drop(_BATCH_ID)
 
     def read_since(self, batch_id: int) -> DataFrame:
         """The rows of this batch and all later ones."""
-        return self._scan(folder for n, folder in self.batches().items() if n >= batch_id)
+        rows = self._with_batch_ids(run for run in self._runs() if run.last >= batch_id)
+        return rows.where(F.col(_BATCH_ID) >= batch_id).drop(_BATCH_ID)
 
 
 class _VersionedTable(StoredTable):
-    """A table in which a write supersedes earlier ones.
-
-    A superseded version that this object wrote is removed one write later, when running reads have
-    had time to end. Those of earlier runs are left on disk; `superseded` lists them.
-    """
+    """A table in which a write supersedes earlier ones."""
 
-    _LABEL = _VERSION
+    @abstractmethod
+    def _versions_in_use(self) -> set[Folder]:
+        """The versions that make up the table."""
 
-    def __init__(self, folder: Folder, schema: StructType | str) -> None:
-        super().__init__(folder, schema)
-        self._written: dict[int, StagedFolder] = {}
+    def versions(self) -> dict[int, Folder]:
+        """The finished writes, by rising batch id."""
+        return self.folder.numbered(_VERSION)
 
-    @abstractmethod
-    def _versions_in_use(self) -> set[int]:
-        """The batch ids of the versions that make up the table."""
+    def next_batch_id(self) -> int:
+        return max(self.versions(), default=-1) + 1
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id < self.next_batch_id()
 
     def superseded(self) -> list[Folder]:
-        """The folders of the versions that are no longer part of the table."""
-        in_use = self._versions_in_use()
-        return [folder for n, folder in self.batches().items() if n not in in_use]
+        versions, in_use = self.versions(), self._versions_in_use()
+        return [folder for folder in versions.values() if folder not in in_use]
 
     def _supersede(self, staged: StagedFolder, batch_id: int | None) -> None:
-        expired = self._written.keys() - self._versions_in_use()
         batch_id = self.next_batch_id() if batch_id is None else batch_id
-        self._written[batch_id] = staged.publish(self._batch(batch_id))
-        for old_id in expired:
-            self._written.pop(old_id).remove()
+        self._publish(staged, f"{_VERSION}={batch_id}")
+        self.clean_up()
 
 
 class SnapshotTable(_VersionedTable):
     """A table that is always written whole."""
 
-    def _versions_in_use(self) -> set[int]:
-        return set(list(self.batches())[-1:])
+    def _versions_in_use(self) -> set[Folder]:
+        return set(list(self.versions().values())[-1:])
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._supersede(self.folder.stage(self._own_columns(rows)), batch_id)
 
     def read(self) -> DataFrame:
-        return self._scan(map(self._batch, self._versions_in_use()))
+        return self._scan(self._versions_in_use())
+
+
+def _bucket_of(step_id: Column, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(step_id.cast("bigint")), F.lit(n_buckets))
 
 
 class BucketedTable(_VersionedTable):
     """A table in hash buckets of steps, where changing or reading a step touches one bucket only.
 
     A bucket's rows are those in the newest version that has a folder for it, even an empty one.
-    The number of buckets is fixed by the first write.
+    Buckets grow in number and in size with the square root of the rows: 40 for 100,000 rows, 4,000
+    for a billion. A table that has outgrown its buckets is dealt out anew by its next change.
     """
 
     def __init__(self, folder: Folder, schema: StructType | str) -> None:
         super().__init__(folder, schema)
-        self._n_buckets = min(folder.numbered(_BUCKET_COUNT), default=STEP_BUCKETS.of(folder.spark))
-
-    def _bucket_of(self, step_id: Column) -> Column:
-        return F.pmod(F.xxhash64(step_id.cast("bigint")), F.lit(self._n_buckets))
-
-    def _newest_versions(self) -> dict[int, int]:
-        """The version that holds each bucket."""
-        newest: dict[int, int] = {}
-        for batch_id, version in reversed(self.batches().items()):
-            newest = dict.fromkeys(version.numbered(_BUCKET), batch_id) | newest
-            if len(newest) == self._n_buckets:
-                break
-        return newest
-
-    def _versions_in_use(self) -> set[int]:
-        return set(self._newest_versions().values())
-
-    def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
-        newest = self._newest_versions()
-        return self._scan(self._batch(newest[n]) / f"{_BUCKET}={n}" for n in buckets if n in newest)
+        self._buckets_in: dict[Folder, Collection[int]] = {}
+
+    def _buckets_for(self, n_rows: float) -> int:
+        by_size = math.ceil(math.sqrt(n_rows) / 8)
+        return min(max(STEP_BUCKETS.of(self.folder.spark), by_size), _MAX_BUCKETS)
+
+    def _holders(self) -> dict[int, Folder]:
+        """The version that holds each of the buckets; there are none before the first write."""
+        holders: dict[int, Folder] = {}
+        versions = list(self.versions().values())
+        n_buckets = min(versions[-1].numbered(_BUCKET_COUNT)) if versions else 0
+        while len(holders) < n_buckets:
+            version = versions.pop()
+            if version not in self._buckets_in:
+                self._buckets_in[version] = list(version.numbered(_BUCKET))
+            for bucket in self._buckets_in[version]:
+                holders.setdefault(bucket, version)
+        return holders
+
+    def _versions_in_use(self) -> set[Folder]:
+        in_use = set(self._holders().values())
+        self._buckets_in = {version: self._buckets_in[version] for version in in_use}
+        return in_use
+
+    def _read_buckets(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        holders = self._holders()
+        chosen = holders if buckets is None else buckets
+        return self._scan(holders[bucket] / f"{_BUCKET}={bucket}" for bucket in chosen)
 
     def _write_buckets(
-        self, rows: DataFrame, buckets: Collection[int], batch_id: int | None
+        self, rows: DataFrame, buckets: Iterable[int], n_buckets: int, batch_id: int | None
     ) -> None:
-        (self.folder / f"{_BUCKET_COUNT}={self._n_buckets}").create()
         # Rebalancing gathers each bucket into few files, but splits a hot one over many tasks.
         clustered = (
             self._own_columns(rows)
-            .withColumn(_BUCKET, self._bucket_of(F.col("step_id")))
+            .withColumn(_BUCKET, _bucket_of(F.col("step_id"), n_buckets))
             .hint("rebalance", _BUCKET)
             .sortWithinPartitions(_BUCKET, "step_id")
         )
         staged = self.folder.stage(clustered, [_BUCKET])
+        (staged / f"{_BUCKET_COUNT}={n_buckets}").create()
         for emptied in set(buckets) - staged.numbered(_BUCKET).keys():
             (staged / f"{_BUCKET}={emptied}").create()
         self._supersede(staged, batch_id)
 
     def read(self) -> DataFrame:
-        return self._read_buckets(range(self._n_buckets))
+        return self._read_buckets()
 
     def read_step(self, step_id: int) -> DataFrame:
-        bucket = self.folder.spark.range(1).select(self._bucket_of(F.lit(step_id))).first()[0]
-        return self._read_buckets([bucket]).where(F.col("step_id") == step_id)
+        step = self.folder.spark.range(1).select(F.lit(step_id).alias("step_id"))
+        return self._read_buckets(self._buckets_of(step)).where(F.col("step_id") == step_id)
+
+    def _buckets_of(self, steps: DataFrame) -> list[int]:
+        if not (n_buckets := len(self._holders())):
+            return []
+        buckets = steps.select(_bucket_of(F.col("step_id"), n_buckets)).distinct()
+        return [bucket for (bucket,) in buckets.collect()]
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._write_buckets(rows, range(self._n_buckets), batch_id)
+        """Replace the whole table. The rows are counted first, to choose the number of buckets."""
+        n_buckets = self._buckets_for(rows.count())
+        self._write_buckets(rows, range(n_buckets), n_buckets, batch_id)
 
     def rewrite(
         self,
@@ -200,13 +310,19 @@ class BucketedTable(_VersionedTable):
         change: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Replace the buckets of the `step_id` values in `steps` by `change` of their rows."""
-        touched: Collection[int] = range(self._n_buckets)
-        if self.batches():
-            buckets = steps.select(self._bucket_of(F.col("step_id"))).distinct()
-            touched = [bucket for (bucket,) in buckets.collect()]
-        if touched:
-            self._write_buckets(change(self._read_buckets(touched)), touched, batch_id)
+        """Replace the buckets of the `step_id` values in `steps` by `change` of their rows.
+
+        `change` is called at most once, and must pass the rows of other steps on as they are.
+        """
+        if not (n_buckets := len(self._holders())):
+            self.overwrite(change(self.read()), batch_id)
+        elif touched := self._buckets_of(steps):
+            stored = self._read_buckets(touched)
+            # A hot step inflates the estimate, so the whole table is counted before it is redealt.
+            if self._buckets_for(stored.count() * n_buckets / len(touched)) >= 3 * n_buckets:
+                if (needed := self._buckets_for(self.read().count())) >= 3 * n_buckets:
+                    stored, touched, n_buckets = self.read(), range(needed), needed
+            self._write_buckets(change(stored), touched, n_buckets, batch_id)
 
 
 def save(rows: DataFrame, folder: Folder) -> SnapshotTable:
@@ -218,9 +334,10 @@ def save(rows: DataFrame, folder: Folder) -> SnapshotTable:
 
 def open_table(folder: Folder) -> StoredTable:
     """The table that a job has stored in a folder, with its kind and schema told from its files."""
-    schema = folder.spark.read.parquet(folder.path).drop(_BATCH, _VERSION, _BUCKET).schema
-    if folder.numbered(_BUCKET_COUNT):
+    files = folder.spark.read.option("recursiveFileLookup", True).parquet(folder.path)
+    schema, versions = files.drop(_BATCH_ID).schema, folder.numbered(_VERSION)
+    if not versions:
+        return AppendTable(folder, schema)
+    if versions[max(versions)].numbered(_BUCKET_COUNT):
         return BucketedTable(folder, schema)
-    if folder.numbered(_VERSION):
-        return SnapshotTable(folder, schema)
-    return AppendTable(folder, schema)
+    return SnapshotTable(folder, schema)

@@ -1,6 +1,8 @@
 """Single steps, declared in code, whose rows come back with ordinary typed columns.
 
-Each step is also a view of the session, under its name with unusual characters replaced by `_`.
+From the moment it is set up, each step is also a view of the session, under its name with unusual
+characters replaced by `_`. New SQL on that name sees all rows stored by then.
+
 To run a whole table of step definitions at once, see `rowmill.plans.jobs`.
 """
 
@@ -9,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.functions.cells import as_texts
@@ -19,12 +21,14 @@ from rowmill.operators.views import publish
 from rowmill.schema import Schema, Template
 from rowmill.sources.folders import Folder, work_folder
 from rowmill.sources.landing import Landing
+from rowmill.sources.tables import AppendTable
 from rowmill.streaming.live import LiveTicker
-from rowmill.streaming.streams import TableStream
+from rowmill.streaming.streams import CallbackStream
 
 Texts = Sequence[str | None]
 
 _ROW_VALUES = "row_values array<string>"
+_ADDED_ROWS = f"{_ROW_VALUES}, call_no bigint, place bigint"
 
 
 def _value_lists(spark: SparkSession, rows: Iterable[Texts]) -> DataFrame:
@@ -41,10 +45,15 @@ def bounded_step(spark: SparkSession, step_name: str, template: Template, limit:
     return publish(constant_rows(spark, template, limit), step_name)
 
 
-class FedStep(TableStream):
+def _typed(rows: DataFrame, columns: list[Column], order: Column, name: str | None) -> DataFrame:
+    return rows.select(*columns, *([order.alias(name)] if name else []))
+
+
+class FedStep(CallbackStream):
     """A step whose rows the caller adds. They are readable once the stream has taken them up.
 
-    Call `drain` after adding rows, or `start` the step to have them taken up as they come.
+    Call `drain` after adding rows, or `start` the step to have them taken up as they come. Either
+    way they are stored in batches of bounded size.
     """
 
     def __init__(
@@ -52,8 +61,11 @@ class FedStep(TableStream):
     ) -> None:
         folder = _step_folder(spark, step_name, work_dir)
         self.template = template
-        self._landing = Landing(folder / "landing", _ROW_VALUES)
-        super().__init__(self._landing.stream(), step_name, folder)
+        self.table = AppendTable(folder / "rows", _ADDED_ROWS)
+        self._landing = Landing(folder / "landing", _ADDED_ROWS)
+        self._columns = template.by_position(F.col("row_values"))
+        super().__init__(self._landing.stream(), self.table.append, step_name, folder)
+        self.table.watch(lambda stored: publish(stored.select(*self._columns), self.name))
 
     def add_row(self, values: Texts | None = None) -> None:
         """Add one row of texts, by default the template's. Every call writes a file."""
@@ -62,14 +74,19 @@ class FedStep(TableStream):
     def add_rows(self, rows: DataFrame | Iterable[Texts]) -> None:
         """Add a table of any size, or some lists of texts; values meet columns by position."""
         if isinstance(rows, DataFrame):
-            self._landing.land(rows.select(as_texts(rows.columns).alias("row_values")))
+            texts = rows.select(as_texts(rows.columns).alias("row_values"))
         else:
-            self._landing.land(_value_lists(self._spark, rows))
+            texts = _value_lists(self._spark, rows)
+        call_no = F.lit(self._landing.load_count()).cast("bigint")
+        place = F.monotonically_increasing_id()
+        self._landing.land(texts.withColumns({"call_no": call_no, "place": place}))
 
-    def rows(self) -> DataFrame:
-        """The typed rows stored by now, in any order. This also brings the view up to date."""
-        columns = self.template.by_position(F.col("row_values"))
-        return publish(self.snapshot().select(*columns), self.name)
+    def rows(self, order_column: str | None = None) -> DataFrame:
+        """The typed rows stored by now, in any order.
+
+        `order_column` names a further column that sorts the rows as they were added.
+        """
+        return _typed(self.table.read(), self._columns, F.struct("call_no", "place"), order_column)
 
 
 class ContinuousStep(LiveTicker):
@@ -102,8 +119,12 @@ class ContinuousStep(LiveTicker):
         )
         zone = spark.conf.get("spark.sql.session.timeZone")
         super().__init__(step, step_name, _step_folder(spark, step_name, work_dir), zone)
+        self._columns = self.schema.by_position(F.col("row_values"))
+        self.table.watch(lambda stored: publish(stored.select(*self._columns), self.name))
+
+    def rows(self, order_column: str | None = None) -> DataFrame:
+        """The typed rows stored by now, in any order.
 
-    def rows(self) -> DataFrame:
-        """The typed rows stored by now, oldest first. This also brings the view up to date."""
-        columns = self.schema.by_position(F.col("row_values"))
-        return publish(super().rows().orderBy("tick_no").select(*columns), self.name)
+        `order_column` names a further column that numbers the rows from 0 as they were made.
+        """
+        return _typed(self.table.read(), self._columns, F.col("tick_no"), order_column)

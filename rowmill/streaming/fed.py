@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.casts import to_integer
+from rowmill.operators.barrier import persisted
 from rowmill.operators.cells import (
     convert_texts,
     given_or_default_values,
     named_values,
     naming_columns,
 )
-from rowmill.operators.definitions import FED, has_mode, refusal, with_schemas
+from rowmill.operators.definitions import FED, accepted, has_mode, refusal, with_schemas
+from rowmill.operators.generate import repeat
 from rowmill.operators.skew import lookup
+from rowmill.operators.timeline import Timeline, sum_before
+from rowmill.operators.views import open_live_views
 from rowmill.sources.folders import Folder
-from rowmill.sources.inputs import SCHEMAS
-from rowmill.sources.tables import AppendTable, save
+from rowmill.sources.inputs import SCHEMAS, read_input
+from rowmill.sources.tables import AppendTable, BucketedTable, save
+from rowmill.streaming.replay import in_order_of, replay_input
 from rowmill.streaming.streams import CallbackStream
 
 
@@ -29,26 +36,42 @@ def _checked_steps(steps: DataFrame) -> DataFrame:
     return fed.unionByName(others, allowMissingColumns=True)
 
 
+def _with_reasons(added_rows: DataFrame, checked_steps: DataFrame) -> DataFrame:
+    """Added rows with their step's columns; `reason` is null exactly for those it accepts."""
+    known = checked_steps.withColumn("is_known", F.lit(True))
+    reason = F.when(F.col("is_known"), F.col("reason")).otherwise("unknown_step")
+    return lookup(added_rows, known, salt_by="row_id", how="left").withColumn("reason", reason)
+
+
+def _rejects(added_rows: DataFrame, checked_steps: DataFrame) -> DataFrame:
+    judged = _with_reasons(added_rows, checked_steps.select("step_id", "reason"))
+    return judged.where(F.isnotnull("reason")).select(*added_rows.columns, "reason")
+
+
+def unacceptable_rows(added_rows: DataFrame, steps: DataFrame) -> DataFrame:
+    """The rows that a `FedStepStream` would set aside, found without storing anything."""
+    return _rejects(added_rows, _checked_steps(steps))
+
+
 class FedStepStream(CallbackStream):
-    """Stores each added row as `cells`, or sets it aside unchanged with the `reason`.
+    """Stores each added row in `table` as `cells`, or sets it aside unchanged with the `reason`.
 
     A stored cell holds its column's name and type beside its text, so reading needs no join. The
     reason is `unknown_step`, `not_a_fed_step`, or why the step is refused.
     """
 
     _SCHEMA = (
-        f"{SCHEMAS['added_rows']}, "
-        "cells array<struct<column_name: string, data_type: string, text: string>>, "
-        "reason string, accepted boolean"
+        "row_id bigint, step_id bigint, added_at timestamp_ntz, "
+        "cells array<struct<column_name: string, data_type: string, text: string>>"
     )
 
     def __init__(self, added_rows: DataFrame, steps: DataFrame, name: str, folder: Folder) -> None:
-        self.table = AppendTable(folder / "rows", self._SCHEMA, partition_by=["accepted"])
+        self.table = AppendTable(folder / "rows", self._SCHEMA)
+        self._aside = AppendTable(folder / "set_aside", f"{SCHEMAS['added_rows']}, reason string")
         self._steps = save(_checked_steps(steps), folder / "steps").read()
         super().__init__(added_rows, self._take, name, folder)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        reason = F.coalesce("reason", F.when(F.isnull("declared"), "unknown_step"))
         # Declared columns and named values both follow the order in which names first appear.
         _, texts = named_values()
         cells = F.arrays_zip(
@@ -56,23 +79,101 @@ class FedStepStream(CallbackStream):
             F.map_values("declared").alias("data_type"),
             F.slice(texts, 1, F.size("declared")).alias("text"),
         )
-        sorted_out = (
-            lookup(batch, self._steps, salt_by="row_id", how="left")
-            .withColumn("reason", reason)
-            .withColumn("accepted", F.isnull("reason"))
-            .withColumn("cells", F.when(F.col("accepted"), cells))
-            .withColumn("row_values", F.when(~F.col("accepted"), F.col("row_values")))
-        )
-        self.table.append(sorted_out, batch_id)
+        taken = lookup(batch, self._steps.where(F.isnull("reason")), salt_by="row_id")
+        self._aside.append(_rejects(batch, self._steps), batch_id)
+        self.table.append(taken.withColumn("cells", cells), batch_id)
 
     def typed_cells(self) -> DataFrame:
         """One row per accepted row and declared column, with the text converted."""
-        accepted = self.table.read().where("accepted")
-        return convert_texts(accepted.select("row_id", "step_id", F.inline("cells")))
+        return convert_texts(self.table.read().select("row_id", "step_id", F.inline("cells")))
 
     def rows_set_aside(self) -> DataFrame:
-        """The rows that were not accepted, as they came, with the reason."""
-        return self.table.read().where(~F.col("accepted")).drop("cells", "accepted")
+        """The rows that were set aside and have not been accepted since, with the reason."""
+        aside, accepted_ids = self._aside.read(), self.table.read().select("row_id").distinct()
+        return lookup(aside, accepted_ids, salt_by="row_id", on=["row_id"], how="left_anti")
+
+
+class NumberingStream(CallbackStream):
+    """Appends the rows of usable fed steps to `table`, numbered per step from 1 in `row_no`.
+
+    A batch is numbered in order of `added_at` and `row_id`, behind all earlier batches, and becomes
+    visible at once. A reader therefore always sees a step's rows from 1 to some number.
+    """
+
+    _SCHEMA = (
+        "step_id bigint, row_no bigint, row_id bigint, added_at timestamp_ntz, "
+        "row_values array<string>"
+    )
+
+    def __init__(self, added_rows: DataFrame, steps: DataFrame, name: str, folder: Folder) -> None:
+        self.table = AppendTable(folder / "rows", self._SCHEMA)
+        self._counts = BucketedTable(folder / "row_counts", "step_id bigint, n_rows bigint")
+        defaults = accepted(steps.where(has_mode(FED))).select("step_id", "column_values")
+        self._defaults = save(defaults, folder / "steps").read()
+        super().__init__(added_rows, self._take, name, folder)
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        new_counts = batch.groupBy("step_id").count().join(self._defaults, "step_id")
+
+        # Rows are stored before the counts move on, so a batch that failed in between is redone
+        # from the same counts, and its rows are recognised as stored.
+        def store_and_count(old_counts: DataFrame) -> DataFrame:
+            steps = new_counts.drop("count").join(old_counts, "step_id", "left")
+            self.table.append(self._numbered(batch, steps), batch_id)
+            stored = self.table.read_since(batch_id).select("step_id", "row_no")
+            return old_counts.union(stored).groupBy("step_id").agg(F.max("n_rows").alias("n_rows"))
+
+        if not self._counts.has_batch(batch_id):
+            with persisted(new_counts):
+                self._counts.rewrite(new_counts, store_and_count, batch_id)
+
+    @staticmethod
+    def _numbered(batch: DataFrame, steps: DataFrame) -> DataFrame:
+        timeline = Timeline.of(batch, ["added_at", "row_id"])
+        placed = timeline.scan(n_before=sum_before(F.col("n_copies"))).join(steps).rows
+        first_no = F.zeroifnull("n_rows") + F.col("n_before") + 1
+        filled = placed.withColumn("row_values", given_or_default_values()).drop("column_values")
+        spread = timeline.has_heavy_copies
+        return repeat(filled, F.col("n_copies"), "row_no", first_no, spread=spread)
+
+
+class LiveFedSteps:
+    """All usable fed steps of a data folder, left running while files join its `added_rows`.
+
+    The rows pending at one time are numbered in order of `added_at` and `row_id`, in loads of
+    bounded size. All progress is in `folder`, so that another object on it numbers on.
+    """
+
+    def __init__(self, data_dir: str, name: str, folder: Folder) -> None:
+        self._steps = read_input(folder.spark, data_dir, "step_defs")
+        self._replay = replay_input(data_dir, "added_rows", in_order_of("added_at"), name, folder)
+        self._stream = NumberingStream(self._replay.rows, self._steps, name, folder)
+        self.table = self._stream.table
+
+    def open_views(self, step_ids: Collection[int]) -> dict[int, str]:
+        """Make these steps' names live views of their typed rows, and return the names."""
+        return open_live_views(self.table, self._steps, step_ids)
+
+    def start(self) -> None:
+        """Take rows up as they are added, until `stop`. Starting running steps does nothing."""
+        if not self._replay.intake.is_running:
+            self._replay.follow(self._stream)
+
+    def drain(self) -> None:
+        """Wait until all rows added so far are stored. Running steps keep running."""
+        if self._replay.intake.is_running:
+            self._replay.intake.drain()
+        else:
+            self.run()
+
+    def run(self, seconds: float | None = 0) -> None:
+        """Store the pending rows, go on for so many seconds or with None for good, and stop."""
+        self._replay.through(self._stream, seconds)
+
+    def stop(self) -> None:
+        """Stop taking rows up. The table and the views stay readable."""
+        self._replay.stop()
+        self._stream.stop()
 
 
 class DefaultFirstStream(CallbackStream):
@@ -97,7 +198,7 @@ class DefaultFirstStream(CallbackStream):
             F.col("column_values").alias("row_values"),
         )
         # The stream numbers its batches upwards from 0; default rows count downwards from -1.
-        self.table.append(missing, min([0, *self.table.batches()]) - 1)
+        self.table.append(missing, min(self.table.first_batch_id(), 0) - 1)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         fed = lookup(batch, self._defaults, salt_by="row_id")

@@ -1,9 +1,12 @@
 """Continuous steps that tick on the real clock.
 
 All steps share one stream, whose micro-batches are a heartbeat. At each beat the clock is read, and
-every step makes the rows that have fallen due since the beat before. As with Spark's rate source, a
-row shows the moment at which it fell due, so a step keeps its pace even if its delay is shorter
-than a micro-batch. A beat is one pass over the steps, without a join or a shuffle.
+every step makes the rows that have fallen due since the beat before, all showing that reading. A
+beat makes up for one second at most. If the machine stalls or cannot keep up, the steps therefore
+tick more slowly, and their time pairs show the gap.
+
+A beat is one pass over the cached steps on all cores, without a join or a shuffle. No state is
+written for it: a step's last tick follows by arithmetic from the readings of the recent beats.
 """
 
 from __future__ import annotations
@@ -13,14 +16,15 @@ import math
 import threading
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from concurrent.futures import Future, ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowmill.functions.times import add_millis, from_epoch_micros
-from rowmill.operators.clock import DEFAULT_RUN_SECONDS, ticks_within, unroll_spans
+from rowmill.functions.numbers import div
+from rowmill.functions.times import NO_PREVIOUS_TIME, from_epoch_micros, time_text
+from rowmill.operators.clock import DEFAULT_RUN_SECONDS, tick_values
 from rowmill.operators.extremes import greatest_row
 from rowmill.sources.folders import Folder
 from rowmill.sources.tables import AppendTable, SnapshotTable
@@ -29,11 +33,19 @@ from rowmill.streaming.streams import CallbackStream
 BEAT_INTERVAL = "500 milliseconds"
 POLL_SECONDS = 1.0
 
+# Steps are paced in slots of running time, which stands still for what a late beat has missed.
+_SLOT_MS = 100
+_MAX_SLOTS_PER_BEAT = 10
+# After so many slots the steps' last ticks are saved, and the readings of those slots forgotten.
+SLOTS_PER_SCHEDULE = 600
+
 _LAST_TICK = "step_id bigint, tick_no bigint, ticked_at timestamp_ntz"
 _ROWS = (
     f"{_LAST_TICK}, delay_ms bigint, cur_time string, prev_time string, row_values array<string>"
 )
 _PACE = "delay_ms bigint, column_values array<string>"
+# `due_ms` is the running time from the schedule's first slot to the step's next tick.
+_SCHEDULE = f"{_LAST_TICK}, {_PACE}, due_ms bigint"
 
 _log = logging.getLogger(__name__)
 
@@ -43,19 +55,84 @@ def log_row_count(rows: DataFrame) -> None:
     _log.info("%d rows so far", rows.count())
 
 
-@dataclass
-class _Run:
-    """The time from one start to its stop, in microseconds since that start."""
+class _RunClock:
+    """The time from one start to its stop. `readings` holds the real time of each recent slot."""
+
+    def __init__(self, seconds: float | None) -> None:
+        self.readings: list[int] = []
+        self._length = math.inf if seconds is None else seconds
+        self._is_stopped = False
+        self._began: float | None = None
+        self._slots_passed = self._reading = 0
+
+    def stop(self) -> None:
+        self._is_stopped = True
+
+    @property
+    def is_over(self) -> bool:
+        """Whether the time is up. A run of any length above zero gets its first beat."""
+        if self._began is None:
+            return self._length <= 0
+        return self._is_stopped or time.monotonic() - self._began >= self._length
+
+    def advance(self) -> None:
+        """Read the clock for the slots that have begun. Readings never fall, even if it does."""
+        now = time.monotonic()
+        self._began = now if self._began is None else self._began
+        self._reading = max(self._reading, time.time_ns() // 1000)
+        slots_passed = int(min(now - self._began, self._length) * 1000) // _SLOT_MS + 1
+        n_new = min(slots_passed - self._slots_passed, _MAX_SLOTS_PER_BEAT)
+        self.readings += [self._reading] * n_new
+        self._slots_passed = slots_passed
+
 
-    schedule: DataFrame
-    length: float
-    stored: int = 0
-    started_at: int = field(default_factory=lambda: time.time_ns() // 1000)
-    finished: threading.Event = field(default_factory=threading.Event)
+def _ticks_in(n_slots: Column) -> Column:
+    """How many ticks of a step fall due up to the beginning of the last of so many slots."""
+    overdue = (n_slots - 1) * _SLOT_MS - F.col("due_ms")
+    return F.when(overdue < 0, 0).otherwise(div(overdue, F.col("delay_ms")) + 1)
 
-    def elapsed(self) -> int:
-        """The time run so far; it never shrinks, even if the clock is set back."""
-        return max(self.stored, min(time.time_ns() // 1000 - self.started_at, self.length))
+
+def _with_readings(schedule: DataFrame, readings: list[int], n_old_slots: int) -> DataFrame:
+    listed = F.split(F.lit(" ".join(map(str, readings))), " ").cast("array<bigint>")
+    return schedule.withColumns({"readings": listed, "n_old_slots": F.lit(n_old_slots)})
+
+
+def _after_old_slots() -> dict[str, Column]:
+    """A step's last tick and the next one due, once the first `n_old_slots` have passed."""
+    n_made, delay = F.zeroifnull(_ticks_in(F.col("n_old_slots"))), F.col("delay_ms")
+    last_slot = div(F.col("due_ms") + (n_made - 1) * delay + (_SLOT_MS - 1), _SLOT_MS)
+    last_reading = from_epoch_micros(F.get("readings", last_slot.cast("int")))
+    return {
+        "tick_no": F.coalesce("tick_no", F.lit(-1)) + n_made,
+        "ticked_at": F.when(n_made > 0, last_reading).otherwise(F.col("ticked_at")),
+        "due_ms": F.col("due_ms") - F.col("n_old_slots") * _SLOT_MS + n_made * delay,
+    }
+
+
+def _row_maker(zone: str) -> Callable[[DataFrame], DataFrame]:
+    """What turns steps `_with_readings` into the rows of the new slots; built once per ticker."""
+    last_no, last_at, now = F.col("tick_no"), F.col("ticked_at"), F.col("now")
+    n_new = _ticks_in(F.size("readings") - F.col("n_old_slots"))
+    caught_up = _after_old_slots() | {"now": from_epoch_micros(F.element_at("readings", -1))}
+    once_per_step = {
+        "cur_time": time_text(now, zone),
+        "prev_time": F.coalesce(time_text(last_at, zone), F.lit(NO_PREVIOUS_TIME)),
+    }
+    nth = F.explode(F.sequence(F.lit(1), n_new))
+    per_row = {
+        "tick_no": last_no + F.col("nth"),
+        "ticked_at": now,
+        "prev_time": F.when(F.col("nth") == 1, F.col("prev_time")).otherwise(F.col("cur_time")),
+    }
+    is_due, row_values = n_new > 0, tick_values()
+    return lambda steps: (
+        steps.withColumns(caught_up)
+        .where(is_due)
+        .withColumns(once_per_step)
+        .withColumn("nth", nth)
+        .withColumns(per_row)
+        .withColumn("row_values", row_values)
+    )
 
 
 class LiveTicker:
@@ -67,10 +144,13 @@ class LiveTicker:
 
     def __init__(self, steps: DataFrame, name: str, folder: Folder, zone: str = "UTC") -> None:
         self.table = AppendTable(folder / "rows", _ROWS)
-        self._schedule = SnapshotTable(folder / "schedule", f"{_LAST_TICK}, {_PACE}")
+        self._saved = SnapshotTable(folder / "schedule", _SCHEDULE)
         self._steps = steps.to(StructType.fromDDL(f"step_id bigint, {_PACE}"))
-        self._zone = zone
-        self._run: _Run | None = None
+        self._make_rows = _row_maker(zone)
+        self._clock = _RunClock(0)
+        self._schedule: DataFrame | None = None
+        self._compactor = ThreadPoolExecutor(1)
+        self._compaction: Future | None = None
         beats = folder.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         self._stream = CallbackStream(beats, self._beat, name, folder)
         self.name = self._stream.name
@@ -88,22 +168,14 @@ class LiveTicker:
 
         Starting a running ticker does nothing.
         """
-        if self.is_running:
-            return
-        self._run = None
-        # The stream goes first: while it holds the name, no second ticker can touch the schedule.
-        self._stream.start(every=BEAT_INTERVAL)
-        try:
-            length = math.inf if seconds is None else int(seconds * 1_000_000)
-            self._run = _Run(self._renew_schedule(), length)
-        except BaseException:
-            self._stream.stop()
-            raise
+        if not self.is_running:
+            self._use_schedule(None)
+            self._clock = _RunClock(seconds)
+            self._stream.start(every=BEAT_INTERVAL)
 
     def stop(self) -> None:
-        """Pause now. The rows that fell due up to this moment are stored first."""
-        if self._run is not None:
-            self._run.length = self._run.elapsed()
+        """Pause as soon as the beat that is under way has stored its rows."""
+        self._clock.stop()
         self.wait()
 
     def wait(self, seconds: float | None = None) -> bool:
@@ -123,49 +195,62 @@ class LiveTicker:
         finally:
             self.stop()
 
-    def _renew_schedule(self) -> DataFrame:
-        """The steps to run, each with its last tick from before this run.
+    def _use_schedule(self, schedule: DataFrame | None) -> None:
+        """Cache the steps for the coming beats, shared among all cores."""
+        if self._schedule is not None:
+            self._schedule.unpersist()
+        self._schedule = None
+        if schedule is not None:
+            n_cores = schedule.sparkSession.sparkContext.defaultParallelism
+            shared = schedule.repartition(max(schedule.limit(n_cores).count(), 1), "step_id")
+            self._schedule = shared.sortWithinPartitions("step_id").persist()
+            self._schedule.count()
 
-        A schedule is filed under the first batch that it does not cover, so that renewing it reads
-        only the rows made since. It remembers steps that sit this run out as well.
+    def _first_schedule(self) -> DataFrame:
+        """The steps with their last ticks from before this run, and all due at once.
+
+        Only the rows made since the last saved schedule are read. Steps that sit this run out are
+        carried along without a delay.
         """
-        covered = max(self._schedule.batches(), default=0)
         last_tick = ["step_id", "tick_no", "ticked_at"]
-        ticks = self._schedule.read().select(last_tick)
-        ticks = ticks.union(self.table.read_since(covered).select(last_tick))
+        since = self.table.read_since(max(self._saved.versions(), default=0))
+        ticks = self._saved.read().select(last_tick).union(since.select(last_tick))
         last_ticks = greatest_row(ticks, by=["tick_no"], per=["step_id"])
         schedule = self._steps.join(last_ticks, "step_id", "full")
-        if (batch_id := self.table.next_batch_id()) > covered:
-            self._schedule.overwrite(schedule, batch_id)
-            schedule = self._schedule.read()
-        return schedule.where(F.isnotnull("delay_ms"))
+        return schedule.withColumn("due_ms", F.lit(0).cast("bigint"))
+
+    def _renew_schedule(self, schedule: DataFrame, batch_id: int) -> None:
+        """File a schedule under the first batch that it does not cover, and go on from it."""
+        self._saved.overwrite(schedule, batch_id)
+        self._use_schedule(self._saved.read())
+        self._clock.readings.clear()
 
     def _beat(self, _: DataFrame, batch_id: int) -> None:
-        run = self._run
-        if run is None or run.finished.is_set() or self.table.has_batch(batch_id):
+        clock = self._clock
+        if self.table.has_batch(batch_id) or self._saved.has_batch(batch_id):
             return
-        elapsed = run.elapsed()
-        spans = self._spans_due(run, elapsed)
-        if not spans.select("step_id").isEmpty():
-            self.table.append(unroll_spans(spans, self._zone, spread=False), batch_id)
-        run.stored = elapsed
-        if elapsed >= run.length:
-            run.finished.set()
+        if not clock.is_over:
+            if self._schedule is None:
+                self._renew_schedule(self._first_schedule(), batch_id)
+            elif len(clock.readings) >= SLOTS_PER_SCHEDULE:
+                passed = _with_readings(self._schedule, clock.readings, len(clock.readings))
+                self._renew_schedule(passed.withColumns(_after_old_slots()), batch_id)
+            n_old_slots = len(clock.readings)
+            clock.advance()
+            if len(clock.readings) > n_old_slots:
+                rows = self._make_rows(_with_readings(self._schedule, clock.readings, n_old_slots))
+                self.table.append(rows, batch_id, compact=False)
+                self._compact_aside()
+        if clock.is_over:
+            self._use_schedule(None)
             # Stopping waits for this very batch, so it has to be done from outside.
             threading.Thread(target=self._stream.stop).start()
 
-    @staticmethod
-    def _spans_due(run: _Run, elapsed: int) -> DataFrame:
-        started_at, delay = from_epoch_micros(F.lit(run.started_at)), F.col("delay_ms")
-        n_made = F.col("n_made")
-        last_made_at = add_millis(started_at, (n_made - 1) * delay)
-        spans = run.schedule.withColumn("n_made", ticks_within(F.lit(run.stored))).select(
-            "step_id",
-            "delay_ms",
-            "column_values",
-            add_millis(started_at, n_made * delay).alias("first_at"),
-            (F.zeroifnull(F.col("tick_no") + 1) + n_made).alias("first_no"),
-            (ticks_within(F.lit(elapsed)) - n_made).alias("n_ticks"),
-            F.when(n_made > 0, last_made_at).otherwise(F.col("ticked_at")).alias("last_before"),
-        )
-        return spans.where(F.col("n_ticks") > 0)
+    def _compact_aside(self) -> None:
+        """Merge old batches without holding the beat up. A failure ends the run one beat later."""
+        if self._compaction is not None:
+            if not self._compaction.done():
+                return
+            finished, self._compaction = self._compaction, None
+            finished.result()
+        self._compaction = self._compactor.submit(self.table.compact)

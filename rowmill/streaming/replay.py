@@ -1,9 +1,9 @@
-"""Replaying a stored log, whose files are in no particular order, as a stream in time order."""
+"""Replaying a stored log, whose files are in no particular order, as a stream of ordered loads."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,50 +15,125 @@ from rowmill.sources.inputs import stream_input
 from rowmill.sources.landing import Landing
 from rowmill.streaming.streams import CallbackStream, Stream
 
+# Given a batch and its id: the number of each row's load, and the loads to make even if empty.
+Cut = Callable[[DataFrame, int], tuple[Column, Sequence[int]]]
+
 _SAMPLED_PER_LOAD = 1000
 
 
 class Replay:
-    """Passes the stream `log` on as the stream `rows`, in loads that follow the column `time`.
+    """Passes the stream `log` on as the stream `rows`, in the loads that `cut` assigns.
 
     Each batch of `log` is put in order by itself, so a batch should hold all pending files. A file
-    is read once: a later replay in the same folder passes on the rows of new files only.
+    is read once: a later replay in the same folder passes on the rows of new files only. A file
+    stream promises no order among the files it finds, so a load lands only when the stream that
+    reads `rows` has taken the one before.
     """
 
-    def __init__(self, log: DataFrame, time: str, name: str, folder: Folder) -> None:
-        self._time = F.col(time)
+    def __init__(self, log: DataFrame, cut: Cut, name: str, folder: Folder) -> None:
+        self._cut = cut
         self._waiting = folder / "waiting"
-        self._intake = CallbackStream(log, self._cut_into_loads, name, folder)
-        self._landing = Landing(folder / "landing", log.schema)
-        self.rows = self._landing.stream()
+        self._follower: Stream | None = None
+        self.intake = CallbackStream(log, self._take, name, folder)
+        self.landing = Landing(folder / "landing", log.schema)
+        self.rows = self.landing.stream(whole_loads=True)
 
-    def through(self, stream: Stream) -> None:
-        """Send all that is pending through a stream that reads `rows`.
+    def through(self, stream: Stream, seconds: float | None = 0) -> None:
+        """Send all that is pending through a stream, then follow the log as `Stream.run` does.
 
-        A file stream promises no order among the files it finds, so the stream takes each load
-        before the next one lands.
+        The stream is stopped and resumed once, after the first load, and stays up for the others.
         """
-        self._intake.drain()
-        batches = self._waiting.numbered("batch").values()
-        loads = [load for batch in batches for load in batch.numbered("load").values()]
-        for load in loads:
-            self._landing.admit(load)
+        self.intake.drain()
+        try:
+            self.land_next(stream)
+            while self._loads():
+                stream.start()
+                self.land_next(stream)
+            if seconds != 0:
+                self.follow(stream)
+                self.intake.wait(seconds)
+        finally:
+            self.stop()
+            stream.stop()
+
+    def land_next(self, stream: Stream) -> bool:
+        """Let the stream take up the next waiting load, and tell whether there was one."""
+        loads = self._loads()
+        # A load that landed just before a crash must not share a batch with its successor.
+        if not loads or (self.landing.load_count() and not stream.is_running):
             stream.drain()
-        if not loads:
+        if loads:
+            self.landing.admit(loads[0])
             stream.drain()
-
-    def _cut_into_loads(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch with each span of time in a folder of its own; nothing is shuffled."""
+        return bool(loads)
+
+    def follow(self, stream: Stream) -> None:
+        """Start the stream, and send the log's files through it as they come, until `stop`."""
+        stream.start()
+        stream.drain()
+        while self.land_next(stream):
+            pass
+        self._follower = stream
+        self.intake.start()
+
+    def stop(self) -> None:
+        self._follower = None
+        self.intake.stop()
+
+    def _loads(self) -> list[Folder]:
+        """The loads that wait, in order. They are in the latest batches only."""
+        loads: list[Folder] = []
+        for batch in reversed(self._waiting.numbered("batch").values()):
+            if not (waiting := list(batch.numbered("load").values())):
+                break
+            loads = waiting + loads
+        return loads
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch with each load in a folder of its own; nothing is shuffled."""
         target = self._waiting / f"batch={batch_id}"
         if not target.exists():
-            load = _rank_among(self._time, _load_limits(batch, self._time))
-            self._waiting.stage(batch.withColumn("load", load), ["load"]).publish(target)
+            load, required = self._cut(batch, batch_id)
+            staged = self._waiting.stage(batch.withColumn("load", load), ["load"])
+            for number in required:
+                (staged / f"load={number}").create()
+            if staged.numbered("load"):
+                staged.publish(target)
+            else:
+                staged.remove()
+        while (follower := self._follower) and self.land_next(follower):
+            pass
+
+
+def replay_input(data_dir: str, table: str, cut: Cut, name: str, folder: Folder) -> Replay:
+    """An input table of a data folder, for the job `name` working in `folder`."""
+    log = stream_input(folder.spark, data_dir, table, all_at_once=True)
+    return Replay(log, cut, f"{name}_replay", folder / "replay")
 
 
 def replayed_ticks(data_dir: str, name: str, folder: Folder) -> Replay:
-    """The clock ticks of a data folder in arrival order, for the job `name` working in `folder`."""
-    ticks = stream_input(folder.spark, data_dir, "clock_ticks", all_at_once=True)
-    return Replay(ticks, "arrived_at", f"{name}_replay", folder / "replay")
+    """The clock ticks of a data folder in arrival order."""
+    return replay_input(data_dir, "clock_ticks", in_order_of("arrived_at"), name, folder)
+
+
+def by_column(number: str) -> Cut:
+    """Loads that the rows name themselves."""
+    return lambda batch, batch_id: (F.col(number), ())
+
+
+def in_order_of(time: str) -> Cut:
+    """Loads of bounded size that follow a time column."""
+    return lambda batch, batch_id: (_rank_among(F.col(time), _load_limits(batch, F.col(time))), ())
+
+
+def first_cut_at(time: str, starts: Sequence[Column]) -> Cut:
+    """A load before and one from each of some rising times. What comes later is a load each."""
+
+    def cut(batch: DataFrame, batch_id: int) -> tuple[Column, Sequence[int]]:
+        begun = [(F.col(time) >= start).cast("int") for start in starts if batch_id == 0]
+        return sum(begun, F.lit(0)), range(len(begun) + 1)
+
+    return cut
 
 
 def _load_limits(log: DataFrame, time: Column) -> list[Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -49,6 +50,19 @@ class Stream:
             self.start(every=None)
             self.wait()
 
+    def run(self, seconds: float | None = 0) -> None:
+        """Process all pending input, go on taking new input for so many seconds, and stop.
+
+        With None, go on until the stream is stopped or the caller is interrupted.
+        """
+        self.drain()
+        if seconds != 0:
+            self.start()
+            try:
+                self.wait(seconds)
+            finally:
+                self.stop()
+
     def wait(self, seconds: float | None = None) -> bool:
         """Wait for the stream to stop and tell whether it has. Raises the error that ended it."""
         if self._query is not None:
@@ -82,8 +96,8 @@ class TableStream(Stream):
         return self._spark.read.schema(self._schema).parquet(self._table.path)
 
 
-def drain_together(streams: Iterable[Stream]) -> None:
-    """Run streams side by side until each has processed its pending input.
+def run_together(streams: Iterable[Stream], seconds: float = 0) -> None:
+    """`Stream.run` for several streams side by side.
 
     If one of them cannot start or fails, none is left running.
     """
@@ -94,6 +108,11 @@ def drain_together(streams: Iterable[Stream]) -> None:
             started.append(stream)
         for stream in started:
             stream.wait()
+            if seconds:
+                stream.start()
+        deadline = time.monotonic() + seconds
+        for stream in started:
+            stream.wait(max(deadline - time.monotonic(), 0.001))
     finally:
         for stream in started:
             stream.stop()

@@ -1,27 +1,29 @@
 """Time pairs for streamed ticks: each tick gets the time of its step's tick that arrived before.
 
 Spark's keyed state would hand all of a step's ticks in a batch to one task. Here the state is a
-table of each step's last tick instead. A batch is put behind those ticks on a `Timeline`, which
-splits a hot step over many tasks, and no row leaves the JVM.
+table of each step's last tick instead, of which a batch touches only the buckets of its own steps.
+The batch is put behind those ticks on a `Timeline`, which splits a hot step over many tasks, and no
+row leaves the JVM.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.times import epoch_micros, from_epoch_micros
+from rowmill.operators.barrier import persisted
 from rowmill.operators.cells import TYPED_COLUMNS, type_templates
 from rowmill.operators.clock import tick_values
 from rowmill.operators.definitions import CONTINUOUS, has_mode
 from rowmill.operators.extremes import greatest_row
 from rowmill.operators.skew import lookup
-from rowmill.operators.timeline import Timeline, last_before
+from rowmill.operators.timeline import Timeline, last_before, max_before
 from rowmill.operators.timepairs import ARRIVAL_ORDER, time_pair, with_reading
 from rowmill.sources.folders import Folder
-from rowmill.sources.tables import AppendTable, SnapshotTable, save
+from rowmill.sources.tables import AppendTable, BucketedTable, save
 from rowmill.streaming.streams import CallbackStream
 
 _TICK = "tick_id bigint, step_id bigint, arrived_at timestamp_ntz"
@@ -38,47 +40,65 @@ class TimePairStream(CallbackStream):
     """
 
     _SCHEMA = f"{_TICK}, cur_time string, prev_time string"
+    _MEMORY = f"{_TICK}, ticked_at timestamp_ntz"
 
     def __init__(
         self, ticks: DataFrame, name: str, folder: Folder, idle_limit: timedelta | None = None
     ) -> None:
         self.table = AppendTable(folder / "rows", self._SCHEMA)
-        self.memory = SnapshotTable(folder / "last_ticks", ticks.schema)
+        self.memory = BucketedTable(folder / "last_ticks", self._MEMORY)
         self._idle_limit = idle_limit
         super().__init__(with_reading(ticks), self._take, name, folder)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        # Rows are stored before the memory moves on, so a batch that failed in between is redone
-        # from the same memory, and its rows are recognised as stored.
         if self.memory.has_batch(batch_id):
             return
-        remembered = self.memory.read().withColumn("is_new", F.lit(False))
-        new = self._not_stored(batch, batch_id).withColumn("is_new", F.lit(True))
-        ticks = remembered.unionByName(new)
-        self.table.append(self._rows(self._chained(ticks)).where("is_new"), batch_id)
-        self.memory.overwrite(self._to_remember(ticks), batch_id)
+        with persisted(batch):
+            arrival = epoch_micros(F.col("arrived_at"))
+            span = batch.select(F.min(arrival), F.max(arrival)).first()
+            if span[0] is not None:
+                earliest, newest = (from_epoch_micros(F.lit(micros)) for micros in span)
+                self._chain_on(self._not_stored(batch, batch_id, earliest), batch_id, newest)
+
+    def _chain_on(self, new: DataFrame, batch_id: int, newest: Column) -> None:
+        last_ticks, is_idle = self._last_ticks(new), F.lit(False)
+        changing = ticking = last_ticks.select("step_id")
+        if self._idle_limit is not None:
+            is_idle = F.col("arrived_at") < newest - F.lit(self._idle_limit)
+            changing = ticking.union(self.memory.read().where(is_idle).select("step_id"))
 
-    def _not_stored(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        # Rows are stored before the memory moves on, so a batch that failed in between is redone
+        # from the same memory, and its rows are recognised as stored.
+        def store_and_remember(stored: DataFrame) -> DataFrame:
+            stored, is_new = stored.withColumn("is_new", F.lit(False)), {"is_new": F.lit(True)}
+            ticks = stored.join(ticking, "step_id", "left_semi").unionByName(
+                new.withColumns(is_new), allowMissingColumns=True
+            )
+            self.table.append(self._rows(self._chained(ticks)).where("is_new"), batch_id)
+            candidates = stored.unionByName(last_ticks.withColumns(is_new))
+            return self._merged(candidates).where(~is_idle)
+
+        with persisted(last_ticks):
+            self.memory.rewrite(changing, store_and_remember, batch_id)
+
+    def _not_stored(self, batch: DataFrame, batch_id: int, earliest: Column) -> DataFrame:
         """The ticks that no earlier batch held.
 
         A copy has the arrival time of its original, so only the stored rows that overlap the batch
         in time are compared with it. When batches come in order there are none.
         """
-        if batch_id == 0:
-            return batch
-        (earliest,) = batch.select(epoch_micros(F.min("arrived_at"))).first()
-        overlaps = F.col("arrived_at") >= from_epoch_micros(F.lit(earliest))
-        stored = self.table.read_before(batch_id).where(overlaps).select("tick_id")
+        stored = self.table.read_before(batch_id).where(F.col("arrived_at") >= earliest)
         if stored.isEmpty():
             return batch
-        return lookup(batch, stored, salt_by="tick_id", on=["tick_id"], how="left_anti")
+        ids = stored.select("tick_id")
+        return lookup(batch, ids, salt_by="tick_id", on=["tick_id"], how="left_anti")
 
     def _chained(self, ticks: DataFrame) -> Timeline:
         previous_at = F.col("ticked_before")
         if self._idle_limit is not None:
             silence = F.col("arrived_at") - F.col("arrived_before")
             previous_at = F.when(silence <= F.lit(self._idle_limit), previous_at)
-        neighbours = Timeline.of(ticks, _CHAIN_ORDER).scan(
+        neighbours = Timeline.of(ticks, _CHAIN_ORDER, shaped_like=ticks.where("is_new")).scan(
             ticked_before=last_before(F.col("ticked_at")),
             arrived_before=last_before(F.col("arrived_at")),
         )
@@ -88,12 +108,13 @@ class TimePairStream(CallbackStream):
         """The rows to store for ticks that have their time pair."""
         return ticks.rows
 
-    def _to_remember(self, ticks: DataFrame) -> DataFrame:
-        last_ticks = greatest_row(ticks, by=_CHAIN_ORDER, per=["step_id"])
-        if self._idle_limit is None:
-            return last_ticks
-        newest = last_ticks.select(F.max("arrived_at")).scalar()
-        return last_ticks.where(newest - F.col("arrived_at") <= F.lit(self._idle_limit))
+    def _last_ticks(self, new: DataFrame) -> DataFrame:
+        """What a batch adds to the memory: one row per step."""
+        return greatest_row(new.select(self.memory.schema.names), by=ARRIVAL_ORDER, per=["step_id"])
+
+    def _merged(self, candidates: DataFrame) -> DataFrame:
+        """The memory of each step, from its old row and its new one."""
+        return greatest_row(candidates, by=["is_new"], per=["step_id"])
 
 
 class ContinuousStepStream(TimePairStream):
@@ -109,3 +130,47 @@ class ContinuousStepStream(TimePairStream):
 
     def _rows(self, ticks: Timeline) -> DataFrame:
         return ticks.join(self._templates).rows.withColumn("row_values", tick_values())
+
+
+class LandedTickStream(TimePairStream):
+    """Chains ticks that come one load per batch, where the loads overlap in time.
+
+    Of the landings of a step's tick only the first counts. It is `out_of_turn` if a tick of its
+    step from an earlier load arrived after it.
+    """
+
+    _SCHEMA = f"{_TICK}, load_no int, cur_time string, prev_time string, out_of_turn boolean"
+    _MEMORY = f"{TimePairStream._MEMORY}, newest_arrival timestamp_ntz"
+
+    def _not_stored(self, batch: DataFrame, batch_id: int, earliest: Column) -> DataFrame:
+        # A tick may land again with other times, so all stored ids are compared.
+        identity = ["step_id", "tick_id"]
+        first_landing = F.min(F.struct("arrived_at", "landing_id", "ticked_at", "load_no"))
+        return (
+            batch.groupBy(identity)
+            .agg(first_landing.alias("first"))
+            .join(self.table.read_before(batch_id), identity, "left_anti")
+            .select(*identity, "first.arrived_at", "first.ticked_at", "first.load_no")
+        )
+
+    def _chain_on(self, new: DataFrame, batch_id: int, newest: Column) -> None:
+        with persisted(new):
+            super()._chain_on(new, batch_id, newest)
+
+    def _rows(self, ticks: Timeline) -> DataFrame:
+        rows = ticks.scan(newest_before=max_before(F.col("newest_arrival"))).rows
+        is_overtaken = F.col("newest_before") > F.col("arrived_at")
+        return rows.withColumn("out_of_turn", F.coalesce(is_overtaken, F.lit(False)))
+
+    def _last_ticks(self, new: DataFrame) -> DataFrame:
+        columns = {"is_new": F.lit(True), "newest_arrival": F.col("arrived_at")}
+        return self._merged(new.withColumns(columns))
+
+    def _merged(self, candidates: DataFrame) -> DataFrame:
+        last = F.max(F.struct(*_CHAIN_ORDER, "ticked_at")).alias("last")
+        return (
+            candidates.groupBy("step_id")
+            .agg(last, F.max("newest_arrival").alias("newest_arrival"))
+            .select("step_id", "last.*", "newest_arrival")
+            .drop("is_new")
+        )

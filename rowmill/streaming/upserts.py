@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.operators.barrier import persisted
 from rowmill.operators.extremes import greatest_row
 from rowmill.sources.folders import Folder
 from rowmill.sources.tables import BucketedTable
@@ -23,7 +24,8 @@ def upsert(
 ) -> None:
     """Fold a batch into a table once; `merge` turns any rows into one row per step."""
     if not table.has_batch(batch_id):
-        table.rewrite(rows, lambda stored: merge(stored.unionByName(rows)), batch_id)
+        with persisted(merge(rows)) as news:
+            table.rewrite(news, lambda stored: merge(stored.unionByName(news)), batch_id)
 
 
 class GreatestRowStream(CallbackStream):

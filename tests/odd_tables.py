@@ -92,6 +92,7 @@ class OddTables:
             self._random.shuffle(rows)
             add_file(data_dir, name, rows[::2])
             add_file(data_dir, name, rows[1::2])
+        add_file(data_dir, "landed_ticks", self._rows(500, self._landing))
 
     def _rows(self, count: int, draw) -> list[tuple]:
         return [(row_id, *draw()) for row_id in range(-5, count - 5)]
@@ -150,6 +151,9 @@ class OddTables:
         lag = timedelta(seconds=self._pick([0, 0, 0.01, 2, -3, 3599.999999, 3600]))
         return self._step_id(), self._pick([None, *[arrived_at - lag] * 9]), arrived_at
 
+    def _landing(self) -> tuple:
+        return self._pick([-1, 2, 10]), self._random.randint(1, 60), *self._tick()
+
     def _command(self) -> tuple:
         command = self._pick(["start", "start", "stop", "stop", "drain", "Stop"])
         return self._step_id(), self._time(_MOMENTS[1:2]), command

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from rowmill.plans import jobs
+from rowmill.plans import jobs, streams
 from rowmill.plans.views import step_sql
 from rowmill.sources.tables import open_table
-from tests.support import NOON, add_file, at, bag, step
+from tests.support import NOON, add_file, at, bag, rows_outside, step
 
 CRATE = ("crate", 7)
 FIRST_TICK = ("2025/10/27 12:00:00.0", "null", *CRATE)
@@ -57,6 +57,61 @@ def test_later_requests_replace_empty_or_fill_a_step_and_leave_the_rest(tmp_path
     ]
 
 
+def test_one_request_rewrites_a_small_share_of_many_steps(tmp_path, run):
+    add_file(tmp_path, "step_defs", [step(n, "bounded", row_limit=1) for n in range(100_000)])
+    add_file(tmp_path, "step_reruns", [])
+    files_before = run(jobs.bounded_rerun_job).inputFiles()
+    add_file(tmp_path, "step_reruns", [(1, 7, NOON, ["again"], 2)])
+    rows = run(jobs.bounded_rerun_job)
+    assert rows.count() == 100_001
+    assert 0 < rows_outside(rows, files_before) < 3_000
+
+
+def test_a_row_set_aside_shows_in_no_view_and_leaves_the_list_once_accepted(spark, tmp_path, run):
+    too_early, never = (1, 2, NOON, ["box", "1"]), (2, 3, NOON, None)
+    add_file(tmp_path, "step_defs", [step(1, "fed")])
+    add_file(tmp_path, "added_rows", [too_early, never])
+    assert bag(run(jobs.fed_rows_set_aside), "reason") == {("unknown_step",): 2}
+
+    add_file(tmp_path, "step_defs", [step(2, "fed")])
+    table_dir = str(tmp_path / "work" / "fed_steps_job" / "rows")
+    assert step_sql(spark, str(tmp_path), 2, table_dir=table_dir).collect() == []
+
+    add_file(tmp_path, "added_rows", [too_early])
+    assert run(jobs.fed_rows_set_aside).collect() == [(*never, "unknown_step")]
+    assert step_sql(spark, str(tmp_path), 2, table_dir=table_dir).collect() == [("box", 1)]
+
+
+def test_a_file_added_after_the_three_loads_gets_a_fourth_snapshot(tmp_path, run):
+    add_file(tmp_path, "added_rows", [(1, 1, NOON, None)])
+    first = sorted(run(streams.stream_snapshots).collect())
+    assert first == [(number, 1, 1, NOON) for number in (1, 2, 3)]
+    assert sorted(run(streams.stream_snapshots).collect()) == first
+    add_file(tmp_path, "added_rows", [(2, 1, at(1), None)])
+    assert sorted(run(streams.stream_snapshots).collect()) == [*first, (4, 1, 2, at(1))]
+
+
+def test_a_held_back_tick_continues_the_chain_after_a_restart_and_is_marked(tmp_path, run):
+    def landing(landing_id: int, load_no: int, tick_id: int, seconds: float) -> tuple:
+        return landing_id, load_no, tick_id, 1, at(tick_id), at(seconds)
+
+    add_file(tmp_path, "landed_ticks", [landing(1, 1, 1, 10), landing(2, 1, 4, 40)])
+    run(streams.ticks_out_of_turn)
+    landed_again, tied = landing(3, 2, 1, 99), landing(6, 3, 5, 40)
+    held_back = [landing(4, 2, 2, 20), landing(5, 3, 3, 30)]
+    add_file(tmp_path, "landed_ticks", [landed_again, tied, *held_back])
+
+    rows = sorted(run(streams.ticks_out_of_turn).collect())
+
+    assert [(row.load_no, row.prev_time[-4:], row.out_of_turn) for row in rows] == [
+        (1, "null", False),
+        (2, "04.0", True),
+        (3, "02.0", True),
+        (1, "01.0", False),
+        (3, "03.0", False),
+    ]
+
+
 def test_a_step_defined_between_two_runs_gets_its_one_default_row(tmp_path, run):
     add_file(tmp_path, "step_defs", [step(1, "fed")])
     add_file(tmp_path, "added_rows", [(10, 1, NOON, ["tie", "7.9"])])
@@ -74,6 +129,7 @@ def test_a_step_defined_between_two_runs_gets_its_one_default_row(tmp_path, run)
         (jobs.bounded_steps_job, 1, {CRATE: 2}),
         (jobs.bounded_rerun_job, 1, {("again", 8): 1}),
         (jobs.fed_steps_job, 2, {CRATE: 1, ("box", None): 1}),
+        (jobs.live_fed_steps_job, 2, {CRATE: 1, ("box", None): 1}),
         (jobs.fed_max_row_job, 2, {CRATE: 2, ("box", None): 1}),
         (jobs.continuous_steps_job, 3, {FIRST_TICK: 1}),
         (jobs.timed_run_job, 3, {FIRST_TICK: 1}),

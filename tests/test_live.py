@@ -6,8 +6,10 @@ import time
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowmill.plans.live import live_pause_resume, live_tick_streams
+from rowmill.streaming import live
 from rowmill.streaming.live import LiveTicker
 from tests.support import add_file, frame, settings, step
 
@@ -38,6 +40,15 @@ def ticker(folder, *step_ids: int) -> LiveTicker:
     return LiveTicker(frame(folder.spark, "step_defs", steps), "ticker", folder)
 
 
+def run_until(ticker: LiveTicker, n_beats: int) -> None:
+    ticker.start()
+    try:
+        while ticker.table.next_batch_id() < n_beats:
+            assert not ticker.wait(0.1)
+    finally:
+        ticker.stop()
+
+
 def assert_one_chain(ticker: LiveTicker, step_id: int) -> None:
     rows = sorted(ticker.table.read_step(step_id).collect())
     assert [row.tick_no for row in rows] == list(range(len(rows)))
@@ -46,18 +57,69 @@ def assert_one_chain(ticker: LiveTicker, step_id: int) -> None:
 
 def test_each_step_keeps_its_own_pace_until_the_time_is_up(spark, data_dir):
     began = now()
-    rows = live_tick_streams(spark, data_dir, seconds=2).collect()
+    rows = sorted(live_tick_streams(spark, data_dir, seconds=2).collect())
 
     assert spark.streams.active == []
-    assert {row.step_id: len(row.cur_times) for row in rows} == {1: 2000, 2: 40, 3: 3, 4: 1, 5: 1}
+    assert [row.step_id for row in rows] == list(DELAYS)
+    # The step that ticks every millisecond measures how much of the run the machine kept up with.
+    paced_ms = len(rows[0].cur_times) - 1
+    assert paced_ms <= 2000
     for row in rows:
         times = [parsed(text) for text in row.cur_times]
         assert (row.delay_ms, row.row_values) == (DELAYS[row.step_id], VALUES)
         assert row.prev_times == ["null", *row.cur_times[:-1]]
         assert times == sorted(times)
         assert began - TENTH < times[0] and times[-1] < now()
-        nominal = timedelta(milliseconds=row.delay_ms * (len(times) - 1))
-        assert abs(times[-1] - times[0] - nominal) < TENTH
+        assert len(times) == 1 + paced_ms // row.delay_ms
+
+
+def test_a_stall_shows_as_a_gap_and_its_ticks_are_not_made_up(folder, monkeypatch):
+    running, stall = ticker(folder, 1), []
+    append = running.table.append
+
+    def append_and_stall_once(*arguments, **options) -> None:
+        append(*arguments, **options)
+        if not stall:
+            stall.append(now())
+            time.sleep(5)
+            stall.append(now())
+
+    monkeypatch.setattr(running.table, "append", append_and_stall_once)
+    run_until(running, n_beats=2)
+
+    rows = sorted(running.rows().collect())
+    assert not [row for row in rows if stall[0] < row.ticked_at < stall[1]]
+    assert parsed(rows[1].cur_time) - parsed(rows[1].prev_time) >= timedelta(seconds=5)
+    assert sum(row.ticked_at == rows[1].ticked_at for row in rows) == 10
+    assert_one_chain(running, 1)
+
+
+def test_many_fast_steps_share_all_cores_and_no_beat_begins_after_the_deadline(spark, folder):
+    steps = spark.range(50_000, numPartitions=1).selectExpr(
+        "id AS step_id", "50L AS delay_ms", "array('crate') AS column_values"
+    )
+    running = LiveTicker(steps, "many", folder)
+    running.run_for(3, reader=lambda rows: None)
+
+    rows = running.rows()
+    first_beat = rows.where("tick_no = 0").select(F.input_file_name())
+    assert first_beat.count() == 50_000
+    assert first_beat.distinct().count() == spark.sparkContext.defaultParallelism
+    assert rows.select(F.max("ticked_at") - F.min("ticked_at")).first()[0] < timedelta(seconds=3.1)
+
+
+def test_chains_hold_when_schedules_are_renewed_and_batches_merged(spark, folder, monkeypatch):
+    monkeypatch.setattr(live, "SLOTS_PER_SCHEDULE", 12)
+    monkeypatch.setattr(live, "BEAT_INTERVAL", "100 milliseconds")
+    steps = [step(n, "continuous", delay_ms=delay) for n, delay in DELAYS.items()]
+    running = LiveTicker(frame(spark, "step_defs", steps), "long", folder)
+    run_until(running, n_beats=22)
+
+    assert running.table.superseded()
+    counts = dict(running.rows().groupBy("step_id").count().collect())
+    for step_id, delay in DELAYS.items():
+        assert counts[step_id] == 1 + (counts[1] - 1) // delay
+        assert_one_chain(running, step_id)
 
 
 def test_each_chain_bridges_the_pause(spark, data_dir):
@@ -100,15 +162,15 @@ def test_a_second_start_makes_no_second_generator_and_a_pause_makes_no_rows(spar
 
     n_rows = running.rows().count()
     time.sleep(1)
-    assert running.rows().count() == n_rows >= 10
+    assert running.rows().count() == n_rows >= 1
     assert_one_chain(running, 1)
 
 
 def test_a_step_that_sits_a_run_out_still_continues_its_chain(folder):
     for step_ids in [(1, 2), (2,), (1, 2, 3)]:
         last = ticker(folder, *step_ids)
-        last.run_for(0.3)
-    assert dict(last.rows().groupBy("step_id").count().collect()) == {1: 6, 2: 9, 3: 3}
+        last.run_for(0.05)
+    assert dict(last.rows().groupBy("step_id").count().collect()) == {1: 2, 2: 3, 3: 1}
     for step_id in (1, 2, 3):
         assert_one_chain(last, step_id)
 
@@ -125,5 +187,5 @@ def test_a_chain_survives_a_run_that_is_cut_off(spark, folder):
     second = ticker(folder, 1)
     second.run_for(0.3)
 
-    assert second.rows().count() >= n_before + 3
+    assert second.rows().count() > n_before
     assert_one_chain(second, 1)

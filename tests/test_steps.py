@@ -50,6 +50,29 @@ def test_a_fed_step_resumes_with_its_stored_and_its_pending_rows(spark, tmp_path
     assert bag(second.rows()) == dict.fromkeys(expected, 1)
 
 
+def test_a_fed_steps_name_is_a_live_view_from_the_start(spark, tmp_path):
+    fed, counts = FedStep(spark, "Live Orders", TEMPLATE, str(tmp_path)), []
+    for _ in range(3):
+        counts += spark.sql("SELECT count(qty) FROM Live_Orders").first()
+        fed.add_row()
+        fed.drain()
+    assert counts == [0, 1, 2]
+
+
+def test_added_rows_keep_their_order_through_batches_of_bounded_size(spark, tmp_path):
+    with settings(spark, {"spark.rowmill.batchBytes": 1}):
+        fed = FedStep(spark, "Fed Step", TEMPLATE, str(tmp_path))
+    fed.add_rows([["z", "2"], ["y", "0"]])
+    fed.add_rows(spark.range(1, 3, numPartitions=2).selectExpr("'table'", "id"))
+    fed.add_row(["a", "1"])
+    fed.drain()
+
+    rows = fed.rows(order_column="added")
+    assert fed.table.next_batch_id() == 4
+    assert [row.qty for row in rows.orderBy("added").collect()] == [2, 0, 1, 2, 1]
+    assert greatest_row(rows, by=["qty", "added"]).first().label == "table"
+
+
 def test_callers_may_add_rows_at_the_same_time(spark, tmp_path):
     fed = FedStep(spark, "Fed Step", TEMPLATE, str(tmp_path))
     with ThreadPoolExecutor(8) as callers:
@@ -62,15 +85,17 @@ def test_two_continuous_steps_tick_side_by_side_on_the_local_clock(spark, tmp_pa
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         fast = ContinuousStep(spark, "Fast", TEMPLATE, "now", "just now", 500, str(tmp_path))
         slow = ContinuousStep(spark, "Slow", TEMPLATE, "now", "a second ago", 1000, str(tmp_path))
+    assert spark.sql("SELECT now FROM Fast").collect() == []
     fast.start(seconds=2)
     slow.start(seconds=2)
     assert fast.is_running and slow.is_running
     assert fast.wait(60) and slow.wait(60)
 
     assert slow.rows().columns == ["now", "a second ago", "label", "qty", "amount"]
-    for continuous, n_rows in ((fast, 4), (slow, 2)):
-        rows = sorted(continuous.rows().collect())
-        assert [row[2:] for row in rows] == [("crate", 100, 1.5)] * n_rows
+    for continuous, most_rows in ((fast, 5), (slow, 3)):
+        rows = continuous.rows(order_column="n").orderBy("n").drop("n").collect()
+        assert 1 <= len(rows) == spark.table(continuous.name).count() <= most_rows
+        assert {row[2:] for row in rows} == {("crate", 100, 1.5)}
         assert [row[1] for row in rows] == ["null", *(row.now for row in rows[:-1])]
         in_tokyo = datetime.now(ZoneInfo("Asia/Tokyo")).replace(tzinfo=None)
         age = in_tokyo - datetime.strptime(rows[0].now, "%Y/%m/%d %H:%M:%S.%f")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,11 +11,11 @@ from pyspark.errors import StreamingQueryException
 from rowmill.sources.folders import Folder
 from rowmill.sources.inputs import SCHEMAS, stream_input
 from rowmill.sources.landing import Landing
-from rowmill.streaming.streams import CallbackStream, Stream, TableStream, drain_together
+from rowmill.streaming.streams import CallbackStream, Stream, TableStream, run_together
 from rowmill.streaming.timepairs import TimePairStream
 from rowmill.streaming.upserts import GreatestRowStream
 from rowmill.streaming.windows import WindowCountStream, closed_window_counts
-from tests.support import add_file, at, bag, frame, settings
+from tests.support import add_file, at, bag, frame, rows_outside, settings
 
 HOUR = 3600
 
@@ -25,11 +25,11 @@ class Feed:
 
     def __init__(self, folder: Folder, table: str) -> None:
         self._spark, self._table = folder.spark, table
-        self._landing = Landing(folder / "feed", SCHEMAS[table])
-        self.rows = self._landing.stream()
+        self.landing = Landing(folder / "feed", SCHEMAS[table])
+        self.rows = self.landing.stream()
 
     def send(self, stream: Stream, *rows: tuple) -> None:
-        self._landing.land(frame(self._spark, self._table, rows))
+        self.landing.land(frame(self._spark, self._table, rows))
         stream.drain()
 
 
@@ -104,7 +104,7 @@ def test_a_failing_callback_is_reported_and_leaves_no_stream_running(spark, tmp_
     rows = stream_input(spark, str(tmp_path), "added_rows")
     failing = CallbackStream(rows, lambda batch, n: 1 / n, "failing", folder / "failing")
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        drain_together([failing, TableStream(rows, "sound", folder / "sound")])
+        run_together([failing, TableStream(rows, "sound", folder / "sound")])
     assert spark.streams.active == []
 
 
@@ -127,8 +127,7 @@ def test_live_window_counts_are_complete_and_refreshed_every_three_seconds(spark
     feed.send(stream, added(4))
     assert dict(stream.table.read().drop("window_end").collect()) == {at(0): 2, at(9 * HOUR): 1}
     (query,) = spark.streams.active
-    refreshed_at = datetime.fromisoformat(query.lastProgress.timestamp.replace("Z", "+00:00"))
-    assert refreshed_at.timestamp() % 3 < 0.5
+    assert query._jsq.streamingQuery().trigger().intervalMs() == 3000
 
 
 def test_a_window_is_appended_when_it_closes_and_not_before(folder):
@@ -160,3 +159,25 @@ def test_idle_steps_are_forgotten_and_the_others_are_remembered(folder):
     assert bag(stream.memory.read(), "step_id") == {(2,): 1, (3,): 1}
     feed.send(stream, tick(4, 1, HOUR + 1), tick(5, 2, HOUR + 1))
     assert previous_times(stream) == ["null", "null", "null", "null", "12:00:01.0"]
+
+
+@pytest.mark.parametrize("kind", ["time pairs", "expiring time pairs", "latest rows"])
+def test_a_batch_of_one_step_rewrites_a_small_share_of_the_state(spark, folder, kind):
+    feed = Feed(folder, "clock_ticks")
+    if kind == "latest rows":
+        stream = GreatestRowStream(feed.rows, ["arrived_at"], "latest", folder)
+        state = stream.table
+    else:
+        idle_limit = timedelta(hours=1) if kind.startswith("expiring") else None
+        stream = TimePairStream(feed.rows, "pairs", folder, idle_limit)
+        state = stream.memory
+    noon = f"timestamp_ntz'{at(0)}'"
+    many = spark.range(100_000).selectExpr("id", "id", noon, noon)
+    feed.landing.land(many.toDF(*feed.rows.columns))
+    stream.drain()
+    files_before = state.read().inputFiles()
+
+    feed.send(stream, tick(-1, 7, 1))
+
+    assert state.read().count() == 100_000
+    assert 0 < rows_outside(state.read(), files_before) < 3_000

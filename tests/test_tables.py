@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowmill.sources.folders import work_folder
-from rowmill.sources.tables import AppendTable, BucketedTable, SnapshotTable
+from rowmill.sources.tables import AppendTable, BucketedTable, SnapshotTable, open_table
 from tests.support import bag, frame, plan_text, settings
 
 SCHEMA = "step_id bigint, label string"
@@ -52,13 +53,67 @@ def test_a_failed_write_changes_nothing_and_the_next_one_succeeds(folder, rows,
     assert bag(table.read()) == {(2, "new"): 1}
 
 
-def test_only_versions_of_the_same_run_are_cleared_away(folder, rows):
+@pytest.mark.parametrize("kind", [SnapshotTable, BucketedTable])
+def test_what_a_reader_has_opened_survives_later_writes(folder, rows, kind):
+    table = kind(folder, SCHEMA)
+    table.overwrite(rows((1, "opened")))
+    opened = table.read()
+    for _ in range(3):
+        table.overwrite(rows((1, "later")))
+    assert bag(opened) == {(1, "opened"): 1}
+
+
+def test_only_versions_of_the_same_run_are_cleared_away(spark, folder, rows):
     SnapshotTable(folder, SCHEMA).overwrite(rows((0, "earlier run")))
     table = SnapshotTable(folder, SCHEMA)
-    for version in (1, 2, 3):
+    for version in (1, 2):
         table.overwrite(rows((version, "this run")))
-    assert list(table.batches()) == [0, 2, 3]
+    time.sleep(1)
+    with settings(spark, {"spark.rowmill.retainSeconds": 1}):
+        table.overwrite(rows((3, "this run")))
+    assert list(table.versions()) == [0, 2, 3]
     assert table.superseded() == [folder / "version=0", folder / "version=2"]
+    table.clean_up(retain_seconds=0)
+    assert list(table.versions()) == [0, 3]
+
+
+def test_small_batches_are_merged_and_keep_their_numbers(folder, rows):
+    table, batch_ids = AppendTable(folder, SCHEMA), [0, 1, 15, 16, 40, 255, 256, 300, 1999, 2000]
+    for batch_id in batch_ids:
+        table.append(rows((batch_id, "kept")), batch_id)
+        if batch_id == 1:
+            opened = table.read()
+    table.append(rows((40, "handed over again")), 40)
+
+    assert opened.count() == 2
+    table.clean_up(retain_seconds=0)
+    assert set(folder.labelled()) == {"batch=0_255", "batch=256_300", "batch=1999", "batch=2000"}
+    assert bag(open_table(folder).read()) == {(n, "kept"): 1 for n in batch_ids}
+    assert (table.read_before(16).count(), table.read_since(300).count()) == (3, 3)
+
+
+def test_large_batches_are_left_as_they_are(spark, folder, rows):
+    table = AppendTable(folder, SCHEMA)
+    with settings(spark, {"spark.rowmill.batchBytes": 1}):
+        for batch_id in (0, 15):
+            table.append(rows((1, "large")), batch_id)
+    assert table.superseded() == []
+
+
+def test_a_folder_is_listed_whatever_its_path_holds(folder, rows):
+    table = AppendTable(folder / "run=7, of ä b", SCHEMA)
+    for batch_id in (0, 1):
+        table.append(rows((1, "a")), batch_id)
+    assert (table.next_batch_id(), table.read().count()) == (2, 2)
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, folder, rows):
+    table, many = BucketedTable(folder, SCHEMA), spark.range(1, 10_000).selectExpr("id", "'many'")
+    table.overwrite(rows((0, "first")))
+    table.rewrite(many.toDF("step_id", "label"), lambda stored: stored.union(many))
+    table.rewrite(rows((0, None)), lambda stored: stored)
+    assert (table.read().count(), len(table.read().inputFiles())) == (10_000, 13)
+    assert bag(open_table(folder).read_step(77)) == {(77, "many"): 1}
 
 
 def test_changing_a_step_rewrites_only_its_bucket(spark, folder, rows):
@@ -86,7 +141,8 @@ def test_an_emptied_bucket_stays_empty(folder, rows):
 def cluster_session(checkpoint_dir: str | None) -> SimpleNamespace:
     """Stands in for a session on a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={"spark.checkpoint.dir": checkpoint_dir}, sparkContext=context)
+    conf = {"spark.checkpoint.dir": checkpoint_dir, "spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    return SimpleNamespace(conf=conf, sparkContext=context)
 
 
 def test_each_run_gets_a_new_work_folder_in_the_shared_folder():
@@ -96,9 +152,8 @@ def test_each_run_gets_a_new_work_folder_in_the_shared_folder():
     assert first.startswith("hdfs:///shared/")
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        work_folder(cluster_session(None), "job")
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    assert work_folder(cluster_session(None), "job").path.startswith("hdfs:///warehouse/")
 
 
 def test_a_given_work_folder_is_used_as_it_is(spark, tmp_path):

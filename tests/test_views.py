@@ -8,10 +8,10 @@ import pytest
 
 from rowmill import Schema
 from rowmill.operators.clock import ticks_from_setup
-from rowmill.operators.views import open_views
+from rowmill.operators.views import describe_views, open_views
 from rowmill.plans.views import step_sql, step_typed_views, step_view_sql
 from rowmill.sources.inputs import read_input
-from tests.support import NOON, add_file, bag, plan_text, step
+from tests.support import NOON, add_file, bag, frame, plan_text, step
 
 ODD_COLUMNS = {
     "column_names": ["owner's.tag", "qty", None, "Qty", "odd`name", "qty"],
@@ -42,17 +42,48 @@ def data_dir(spark, tmp_path_factory):
     return str(path)
 
 
-def test_every_step_is_listed_and_the_busiest_usable_one_is_open(spark, data_dir):
-    listed = step_typed_views(spark, data_dir)
-    assert sorted(listed["step_id", "view_name", "refusal", "n_rows", "is_open"].collect()) == [
-        (1, "Stock_levels", None, 3, True),
-        (2, "stock_levels_2", None, 1, False),
-        (3, "_3", None, 0, False),
-        (4, "Step_4", "unsupported_type", 4, False),
-        (5, "STOCK_LEVELS", None, 0, False),
+def test_every_step_gets_a_name_or_a_refusal(spark, data_dir):
+    listed = describe_views(read_input(spark, data_dir, "step_defs"))
+    assert sorted(listed["step_id", "view_name", "refusal"].collect()) == [
+        (1, "Stock_levels", None),
+        (2, "stock_levels_2", None),
+        (3, "_3", None),
+        (4, "Step_4", "unsupported_type"),
+        (5, "STOCK_LEVELS", None),
     ]
 
 
+def test_the_rows_of_all_usable_steps_are_typed(spark, data_dir):
+    cells = step_typed_views(spark, data_dir)
+    assert bag(cells, "view_name") == {("Stock_levels",): 3 * 4, ("stock_levels_2",): 4}
+    assert bag(cells.where("column_name = 'qty'"), "raw_id", "position", "long_value") == {
+        (1, 2, 7): 2,
+        (2, 2, None): 1,
+        (3, 4, 5): 1,
+    }
+
+
+def test_a_fallback_name_never_takes_another_steps_view(spark):
+    names = {1: "Load", 2: "load", 3: "load 2"}
+    steps = frame(spark, "step_defs", [step(n, "fed", step_name=name) for n, name in names.items()])
+    rows = frame(spark, "raw_rows", [(n, n, NOON, {"qty": str(n)}) for n in names])
+    opened = open_views(rows, steps, [1, 3]) | open_views(rows, steps, [2])
+    assert opened == {1: "Load", 2: "load#2", 3: "load_2"}
+    for step_id, name in opened.items():
+        assert spark.sql(f"SELECT qty FROM `{name}`").collect() == [(step_id,)]
+
+
+def test_a_view_that_another_flows_step_holds_is_not_replaced(spark, data_dir):
+    session = spark.newSession()
+    step_typed_views(session, data_dir, [1])
+    with pytest.raises(ValueError, match="belongs to step 1"):
+        step_typed_views(session, data_dir, [5])
+    assert session.table("Stock_levels").count() == 3
+    session.catalog.dropTempView("Stock_levels")
+    step_typed_views(session, data_dir, [5])
+    assert session.table("Stock_levels").count() == 0
+
+
 def test_a_view_has_the_declared_columns_in_order_and_reads_only_its_step(spark, data_dir):
     step_typed_views(spark, data_dir, step_ids=[1, 2, 3])
     view = spark.table("Stock_levels")
