@@ -9,6 +9,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +28,20 @@ from rowmill.plans import (
 # Recording the Python call site of every expression would double the time it takes to build a plan.
 SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": False, "spark.ui.enabled": False}
 
-PLANS: dict[str, Callable[..., DataFrame]] = {
-    name: plan
-    for module in (jobs, live, streams, generation, definitions, conversions, reports, ticks, views)
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__ and not name.startswith("_")
-}
+Plans = dict[str, Callable[..., DataFrame]]
+
+
+def plans_in(*modules: ModuleType) -> Plans:
+    """The public functions that the modules define, by name."""
+    return {
+        name: plan
+        for module in modules
+        for name, plan in inspect.getmembers(module, inspect.isfunction)
+        if plan.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+PLANS = plans_in(jobs, live, streams, generation, definitions, conversions, reports, ticks, views)
 
 _HELP = {
     "seconds": "how long the steps or the stream keep running (default %(default)s)",
@@ -59,10 +68,10 @@ def _add_arguments(command: argparse.ArgumentParser, plan: Callable[..., DataFra
     command.add_argument("--output", help="store the result in this new folder, not on screen")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(plans: Plans) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowmill", description="Run a query or a job.")
     commands = parser.add_subparsers(dest="plan", metavar="PLAN", required=True)
-    for name, plan in PLANS.items():
+    for name, plan in plans.items():
         description = inspect.getdoc(plan)
         summary = description.splitlines()[0]
         _add_arguments(commands.add_parser(name, help=summary, description=description), plan)
@@ -79,12 +88,12 @@ def new_session(plan_name: str) -> SparkSession:
     return spark
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, plans: Plans = PLANS) -> None:
+    arguments = vars(_parser(plans).parse_args(argv))
     name, output = arguments.pop("plan"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rowmill").setLevel(logging.INFO)
-    result = PLANS[name](SparkSession.getActiveSession() or new_session(name), **arguments)
+    result = plans[name](SparkSession.getActiveSession() or new_session(name), **arguments)
     if output:
         result.write.parquet(output)
     else:
