@@ -9,6 +9,7 @@ from collections.abc import Hashable, Sequence
 import numpy as np
 
 Match = tuple[int, int]
+Block = tuple[int, int, int]
 
 _STRIP_ROWS = 128
 _FIRST_MARGIN = 16
@@ -108,3 +109,14 @@ class PatienceDiff:
                 starts = [(i, j), *((in_new + 1, in_old + 1) for in_new, in_old in anchors)]
                 stretches += zip(starts, [*anchors, (new_end, old_end)])
         return sorted(found)
+
+    def blocks(self, new: Sequence[Hashable]) -> list[Block]:
+        """The runs of matches that are unbroken on both sides, each as its first and its length."""
+        found: list[Block] = []
+        for i, j in self.matches(new):
+            first_new, first_old, n = found[-1] if found else (0, 0, 0)
+            if n and (i, j) == (first_new + n, first_old + n):
+                found[-1] = first_new, first_old, n + 1
+            else:
+                found.append((i, j, 1))
+        return found

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from rowmill.llm.alignment import PatienceDiff
+from rowmill.llm.alignment import Block, PatienceDiff
 from rowmill.llm.support.batches import each_row
 from rowmill.llm.support.frames import document_key, text_or_empty, with_totals
 from rowmill.llm.support.pairs import compared
@@ -19,6 +18,7 @@ from rowmill.llm.support.scratch import Scratch
 from rowmill.llm.support.units import unit_spans, without_units
 
 _OUTLINE = pa.struct({"hashes": pa.list_(pa.int64()), "lengths": pa.list_(pa.int32())})
+_BLOCKS = pa.list_(pa.struct(dict.fromkeys(["first", "partners_first", "n_lines"], pa.int32())))
 
 
 def _outline(text: str) -> tuple[list[int], list[int]]:
@@ -27,42 +27,48 @@ def _outline(text: str) -> tuple[list[int], list[int]]:
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_holders: int, scratch: Scratch) -> DataFrame:
-    """Each `doc` with the earlier documents to align it with: at most two for each of its lines."""
-    held = outlines.select("doc", F.explode(F.array_distinct("content.hashes")).alias("line"))
+    """The pairs to align, at most two for each line of a document.
+
+    The one with more lines is the `partner`, so that a pair costs what the shorter `doc` holds.
+    """
+    held = outlines.select(
+        F.struct("doc", F.size("content.hashes").alias("n_lines")).alias("holder"),
+        F.explode(F.array_distinct("content.hashes")).alias("line"),
+    )
     shared = scratch.store(
         with_totals(
             held,
             ["line"],
-            [F.min("doc").alias("first"), F.count("*").alias("n_holders")],
-            salt_by=["doc"],
+            [F.min("holder").alias("first"), F.count("*").alias("n_holders")],
+            salt_by=["holder"],
             having=F.col("n_holders") > 1,
         )
     )
-    previous = F.lag("doc").over(Window.partitionBy("line").orderBy("doc"))
+    previous = F.lag("holder").over(Window.partitionBy("line").orderBy("holder"))
     rare = shared.where(F.col("n_holders") <= rare_holders)
+    later, earlier = F.col("holder"), F.col("earlier")
+    is_shorter = later["n_lines"] <= earlier["n_lines"]
     return (
-        rare.select("doc", previous.alias("partner"))
-        .union(shared.select("doc", "first"))
-        .where("partner < doc")
+        rare.select(later, previous.alias("earlier"))
+        .union(shared.select(later, "first"))
+        .where(earlier < later)
+        .select(
+            F.when(is_shorter, later).otherwise(earlier)["doc"].alias("doc"),
+            F.when(is_shorter, earlier).otherwise(later)["doc"].alias("partner"),
+        )
         .distinct()
     )
 
 
-def _lines_copied_from(earlier: pa.Scalar, min_chars: int) -> Callable[[pa.Scalar], list[int]]:
-    diff = PatienceDiff(earlier["hashes"].values.to_numpy().tolist())
+def _blocks_shared_with(partner: pa.Scalar, min_chars: int) -> Callable[[pa.Scalar], list[Block]]:
+    diff = PatienceDiff(partner["hashes"].values.to_numpy().tolist())
 
-    def copied_lines(later: pa.Scalar) -> list[int]:
-        matches = diff.matches(later["hashes"].values.to_numpy().tolist())
-        lengths, copied = later["lengths"].values.to_numpy(), []
-        # Within a block, both places keep their distance from the number of the match.
-        shifts = (((new - n, old - n), new) for n, (new, old) in enumerate(matches))
-        for _, block in groupby(shifts, key=lambda shifted: shifted[0]):
-            lines = [line for _, line in block]
-            if lengths[lines[0] : lines[-1] + 1].sum() >= min_chars:
-                copied += lines
-        return copied
+    def shared_blocks(outline: pa.Scalar) -> list[Block]:
+        lengths = outline["lengths"].values.to_numpy()
+        blocks = diff.blocks(outline["hashes"].values.to_numpy().tolist())
+        return [(i, j, n) for i, j, n in blocks if lengths[i : i + n].sum() >= min_chars]
 
-    return copied_lines
+    return shared_blocks
 
 
 def remove_copied_blocks(
@@ -93,8 +99,13 @@ def remove_copied_blocks(
         outlines = docs.select(document_key().alias("doc"), outline.alias("content"))
         outlines = scratch.store(outlines.distinct())
         pairs = scratch.store(_overlapping_pairs(outlines, rare_holders, scratch))
-        against = partial(_lines_copied_from, min_chars=min_chars)
-        copied = compared(pairs, outlines, against, pa.list_(pa.int32())).select(
-            "doc", F.explode("result").alias("unit_no"), F.col("partner").alias("source")
+        against = partial(_blocks_shared_with, min_chars=min_chars)
+        blocks = compared(pairs, outlines, against, _BLOCKS).select("*", F.inline("result"))
+        is_later = F.col("doc") > F.col("partner")
+        first = F.when(is_later, F.col("first")).otherwise(F.col("partners_first"))
+        copied = blocks.select(
+            F.greatest("doc", "partner").alias("doc"),
+            F.explode(F.sequence(first, first + F.col("n_lines") - 1)).alias("unit_no"),
+            F.least("doc", "partner").alias("source"),
         )
         return without_units(docs, copied, scratch, "line")

@@ -92,6 +92,14 @@ def test_a_block_goes_however_many_documents_hold_it(spark):
     assert left_by(remove_copied_blocks, spark, texts) == expected
 
 
+@pytest.mark.parametrize("comes_first", [True, False])
+def test_a_huge_anthology_is_aligned_with_each_of_its_sources(spark, comes_first):
+    sources = [lines(*(f"line {k} of source number {n}" for k in range(20))) for n in range(3000)]
+    texts = [lines(*sources), *sources] if comes_first else [*sources, lines(*sources)]
+    expected = [texts[0], *[""] * 3000] if comes_first else [*sources, ""]
+    assert left_by(remove_copied_blocks, spark, texts) == expected
+
+
 def test_no_line_is_lost_from_the_corpus_and_ordered_copies_all_go(spark):
     draw, pool = random.Random(4), [prose(n, 8) for n in range(300)]
     documents = [sorted(draw.sample(pool, draw.randrange(9))) for _ in range(120)]
