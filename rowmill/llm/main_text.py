@@ -21,15 +21,15 @@ from rowmill.llm.support.frames import hash_fraction, text_or_empty, with_fields
 Weights = Mapping[str, float]
 
 _BLOCK_BREAK = "\n\n"
-_LEAST_WEIGHT, _GREATEST_PENALTY = 0.01, 6.0
+_LEAST_WEIGHT, _GREATEST_PENALTY = 0.001, 6.0
 
 # How often each kind of token is assumed to have been seen inside and outside an article before
 # any page is counted. This decides the weight of a kind that the labelled pages lack.
 _WORD_PRIORS = {
     markup.MARKED_TEXT: (100, 1),
     markup.PLAIN_TEXT: (100, 10),
-    markup.SIDE_TEXT: (5, 100),
-    markup.LINK_TEXT: (1, 100),
+    markup.SIDE_TEXT: (1, 1000),
+    markup.LINK_TEXT: (1, 1000),
 }
 _TAG_PRIORS = {
     **dict.fromkeys(markup.TEXT_TAGS, (10, 11)),
@@ -80,8 +80,8 @@ def learn_weights(
     """Learn a weight for each kind of token from a sample of at most `max_pages` rows of `html`.
 
     A page's label is its known main text in `label_column`, with blocks parted by blank lines.
-    Where that is null or not given, the page's own `<article>` or `<main>` element is its label. A
-    page with neither teaches nothing, and without any such page the weights are the defaults.
+    Where that is null or not given, the part that the page itself marks as its article is its label.
+    A page with neither teaches nothing, and without any such page the weights are the defaults.
 
     A word weighs the probability that its kind lies in the article. A tag costs the log odds that
     it does not, so `<p>` is nearly free while `<div>` may cost several words.

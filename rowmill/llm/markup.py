@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from html import unescape
 from typing import NamedTuple
 
@@ -26,19 +26,30 @@ _FURNITURE_TAGS = _names(
     "nav menu header footer aside form dialog button select label noscript template svg object"
 )
 _VOID_TAGS = _names("area base br col embed hr img input link meta source track wbr")
-_CLOSED_BY_SIBLING = _names("li dt dd tr th td option a")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _BLOCK_TAGS = TEXT_TAGS | LAYOUT_TAGS
 
+# Elements that the next of their kind closes, unless one of these parents has opened in between.
+_PARENTS = {
+    **dict.fromkeys(["tr", "th", "td"], ["table"]),
+    **dict.fromkeys(["dt", "dd"], ["dl"]),
+    "li": ["ul", "ol", "menu"],
+    "a": [],
+}
+
 # Words in classes, ids and roles that mark the parts of a page around its article.
 _FURNITURE_WORDS = _names(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer "
-    "contentinfo copyright sidebar aside complementary widget related share social notice cookie "
-    "cookies consent popup modal dialog newsletter subscribe signup ad ads advert adverts "
-    "advertisement sponsor sponsored promo comment comments reply replies"
+    "nav navbar navigation menu topbar toolbar breadcrumb breadcrumbs pagination pager header "
+    "masthead banner footer foot contentinfo copyright disclaimer sidebar side rail aside "
+    "complementary widget related recommended teaser share sharing social notice cookie cookies "
+    "consent gdpr popup modal dialog newsletter subscribe signup login ad ads advert adverts "
+    "advertisement advertising sponsor sponsored promo comment comments reply replies respond"
 )
-# First words of classes that describe an element rather than name it, as in `has-sidebar`.
+# Those that mark the article itself.
+_CONTENT_WORDS = _names("main content article post entry story")
+# Words of classes that describe an element rather than name it, as in `has-sidebar`.
 _MODIFIERS = _names("has with without no is tag category")
+_LEAST_MARKED_SHARE = 0.25
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -50,11 +61,14 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+\d*")
+# Eight digits are beyond Unicode already, and thousands would make `unescape` raise an error.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Besides the tags above, these are the kinds of token.
 FURNITURE, INLINE_TAG = "furniture", "inline"
 MARKED_TEXT, SIDE_TEXT, PLAIN_TEXT, LINK_TEXT = "marked text", "side text", "text", "link text"
+_CONTENT = "content"
 
 
 class Token(NamedTuple):
@@ -65,21 +79,32 @@ class Token(NamedTuple):
     n_words: int = 0
 
 
-def _is_furniture(name: str, attribute_text: str) -> bool:
+def _announced_part(name: str, attribute_text: str) -> str | None:
+    """Whether an element says that it is `FURNITURE` or `_CONTENT`."""
     if name in _FURNITURE_TAGS:
-        return True
+        return FURNITURE
     if not attribute_text or name in ("html", "body", "main"):
-        return False
+        return _CONTENT if name == "main" else None
     attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attribute_text)}
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return True
+        return FURNITURE
     # The id of a heading is usually made from its text, and says nothing about its part.
-    keys = ("class", "role") if name in _HEADINGS else ("class", "role", "id")
+    keys, named = ("class", "role") if name in _HEADINGS else ("class", "role", "id"), set()
     for label in " ".join(attributes.get(key, "") for key in keys).split():
         words = [word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(label)]
-        if not _FURNITURE_WORDS.isdisjoint(words) and _MODIFIERS.isdisjoint(words):
-            return True
-    return False
+        if _MODIFIERS.isdisjoint(words):
+            named.update(words)
+    if named & _FURNITURE_WORDS:
+        return FURNITURE
+    return _CONTENT if named & _CONTENT_WORDS else None
+
+
+class _Setting(NamedTuple):
+    """Where a block stands: in which `<article>`, if any, in named content, in the headline."""
+
+    article: int | None
+    in_content: bool
+    is_headline: bool
 
 
 class _Reader:
@@ -87,8 +112,9 @@ class _Reader:
 
     def __init__(self) -> None:
         self.tokens: list[Token] = []
-        self.marks: dict[int, int] = {}
+        self.settings: dict[int, _Setting] = {}
         self._path: list[str] = []
+        self._setting_at = [_Setting(None, False, False)]
         self._open: Counter[str] = Counter()
         self._furniture_depth: int | None = None
         self._pieces: list[str] = []
@@ -96,7 +122,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if self._furniture_depth is None:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)))
             if not text.isspace():
                 self._after_break = False
                 if not self._open["a"] or self._open["h1"]:
@@ -104,7 +130,7 @@ class _Reader:
 
     def end_block(self) -> None:
         if words := "".join(self._pieces).split():
-            self.marks[len(self.tokens)] = 2 if self._open["article"] else bool(self._open["main"])
+            self.settings[len(self.tokens)] = self._setting_at[-1]
             kind = PLAIN_TEXT if self._has_own_words else LINK_TEXT
             self.tokens.append(Token(kind, " ".join(words), len(words)))
         self._pieces, self._has_own_words = [], False
@@ -121,50 +147,77 @@ class _Reader:
 
     def _starts_the_content(self, name: str) -> bool:
         """Whether this tag shows that what was taken for furniture wraps the article."""
-        in_form = self._path[self._furniture_depth] == "form"
-        return name == "main" or (name == "h1" and (in_form or self._open["article"] > 0))
+        wrapper, in_article = self._path[self._furniture_depth], self._open["article"] > 0
+        if wrapper == "header" and name in _HEADINGS:
+            return in_article
+        return name == "main" or (name == "h1" and (in_article or wrapper == "form"))
 
     def open(self, name: str, attributes: str) -> None:
         if name in _BLOCK_TAGS and self._open["p"]:
             self.close("p")
-        if name in _CLOSED_BY_SIBLING and self._path[-1:] == [name]:
-            self.close(name)
+        if self._open[name] and name in _PARENTS:
+            if self._open[name] >= sum(self._open[parent] for parent in _PARENTS[name]):
+                self.close(name)
+        # A cell that holds blocks serves the layout, and is read as if they stood in a `<div>`.
+        if self._path[-1:] == ["td"] and name in TEXT_TAGS and name not in _PARENTS:
+            self.open("div", "")
         if name in _VOID_TAGS or (name != "a" and attributes.endswith("/")):
             self._add_tag(name)
             return
         if self._furniture_depth is not None and self._starts_the_content(name):
             self._furniture_depth = None
-        if self._furniture_depth is None and not self._open["pre"]:
-            if _is_furniture(name, attributes):
-                if name in _BLOCK_TAGS:
-                    self.end_block()
-                self.tokens.append(Token(FURNITURE))
-                self._furniture_depth = len(self._path)
+        # In code, a class such as `comment` is about colours.
+        is_heeded = self._furniture_depth is None and not self._open["pre"]
+        part = _announced_part(name, attributes) if is_heeded else None
+        if part == FURNITURE:
+            if name in _BLOCK_TAGS:
+                self.end_block()
+            self.tokens.append(Token(FURNITURE))
+            self._furniture_depth = len(self._path)
         self._add_tag(name)
         self._path.append(name)
         self._open[name] += 1
+        article, in_content, is_headline = self._setting_at[-1]
+        article = len(self.tokens) if name == "article" else article
+        inner = _Setting(article, in_content or part == _CONTENT, is_headline or name == "h1")
+        self._setting_at.append(inner)
 
     def close(self, name: str) -> None:
         self._add_tag(name)
-        n_left = self._open[name] - 1
-        while self._open[name] > max(n_left, 0):
-            self._open[self._path.pop()] -= 1
-        depth = self._furniture_depth
-        if depth is not None and len(self._path) <= depth:
-            self._furniture_depth = None
-            if len(self._path) < depth:
-                self._add_tag(name)
-
-
-def _by_zone(tokens: list[Token], marks: dict[int, int]) -> Iterator[Token]:
-    strongest = max(marks.values(), default=0)
-    for n, token in enumerate(tokens):
-        if strongest and marks.get(n) == strongest:
-            yield token._replace(kind=MARKED_TEXT)
-        elif strongest and token.kind == PLAIN_TEXT:
-            yield token._replace(kind=SIDE_TEXT)
-        else:
-            yield token
+        n_left = max(self._open[name] - 1, 0)
+        while self._open[name] > n_left:
+            closed = self._path.pop()
+            if closed != name:
+                self._add_tag(closed)
+            self._open[closed] -= 1
+            self._setting_at.pop()
+            if len(self._path) == self._furniture_depth:
+                self._furniture_depth = None
+                if closed != name:
+                    self._add_tag(name)
+
+
+def _marked_blocks(tokens: list[Token], settings: dict[int, _Setting]) -> set[int]:
+    """The places of the blocks that a page's own markup presents as its article."""
+
+    def n_words(places: Iterable[int]) -> int:
+        return sum(tokens[n].n_words for n in places if tokens[n].kind == PLAIN_TEXT)
+
+    headline = {n for n, setting in settings.items() if setting.is_headline}
+    articles: dict[int, set[int]] = defaultdict(set)
+    for n, setting in settings.items():
+        if setting.article is not None:
+            articles[setting.article].add(n)
+    by_size = sorted(articles.values(), key=n_words, reverse=True)
+    for article in by_size:
+        if article & headline and article - headline:
+            return article
+    # A mark on a small part of the page is more likely that of a teaser.
+    content = {n for n, setting in settings.items() if setting.in_content}
+    for marked in (*by_size[:1], content):
+        if marked and n_words(marked) >= _LEAST_MARKED_SHARE * n_words(settings):
+            return marked | headline
+    return set()
 
 
 def page_tokens(html: str) -> list[Token]:
@@ -174,9 +227,9 @@ def page_tokens(html: str) -> list[Token]:
     form or comment section that says what it is becomes a single `FURNITURE` token.
 
     In a block, references are decoded and white space is collapsed; one `<br>` is a space and two
-    end the block. If the page has an `<article>`, or else a `<main>`, blocks are `MARKED_TEXT`
-    inside that and `SIDE_TEXT` outside; if not, they are `PLAIN_TEXT`. Unmarked blocks of nothing
-    but links are `LINK_TEXT`.
+    end the block. If the page marks its article, by `<article>`, `<main>` or a class, blocks are
+    `MARKED_TEXT` inside that and `SIDE_TEXT` outside; if not, they are `PLAIN_TEXT`. Unmarked
+    blocks of nothing but links are `LINK_TEXT`.
     """
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(html):
@@ -191,4 +244,9 @@ def page_tokens(html: str) -> list[Token]:
     if position < len(html):
         reader.add_text(html[position:])
     reader.end_block()
-    return list(_by_zone(reader.tokens, reader.marks))
+    tokens = reader.tokens
+    if marked := _marked_blocks(tokens, reader.settings):
+        for n in reader.settings:
+            if n in marked or tokens[n].kind == PLAIN_TEXT:
+                tokens[n] = tokens[n]._replace(kind=MARKED_TEXT if n in marked else SIDE_TEXT)
+    return tokens

@@ -27,6 +27,8 @@ LAYOUTS = {
         <ol class="comment-list"><li>{NOISE}</ol><form><label>{NOISE}</label></form>""",
     "no hints": f"""<div><div>{MENU}</div></div><div><div>{{}}</div></div>
         <div>{MENU}</div><div><div>{SHORT_NOISE}</div></div>""",
+    "teasers": f"<article>{NOISE}</article><article>{{}}<article>{NOISE}</article></article>",
+    "named content": f"<table><tr><td>{NOISE}<td class='story-body'>{{}}<td>{SHORT_NOISE}</table>",
     "wrapped in a form": f"<form><div>{MENU}</div><div>{{}}</div></form>",
 }
 
@@ -78,6 +80,10 @@ def test_broken_markup_takes_linear_time(weights, piece):
     assert time.process_time() - began < 10
 
 
+def test_an_endless_character_reference_is_replaced(weights):
+    assert main_text(f"&#{'9' * 5000}; &#{'0' * 5000}65;", weights) == "\ufffd A"
+
+
 def test_odd_pages_have_a_defined_text(spark, weights):
     long = "word " * 300_000
     texts = {None: "", "": "", "<nav>menu": "", "bare  text": "bare text", f"<p>{long}": long[:-1]}
