@@ -2,4 +2,5 @@
 
 Unless it says otherwise, an operator returns every row that it is given, repeated ones included,
 with all its columns and the operator's own. An input column named like one of those is replaced.
+Bytes of a text that are not UTF-8 are read as U+FFFD.
 """

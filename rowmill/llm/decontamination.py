@@ -216,6 +216,6 @@ def cut_hit_spans(marked: DataFrame) -> DataFrame:
     def cut(text: str | None, spans: list[dict]) -> str | None:
         return text and without_spans(text, [(span["start"], span["end"]) for span in spans])
 
-    text, spans = F.col("text").cast("string"), F.col("hit_spans")
+    text, spans = text_or_empty("text"), F.col("hit_spans")
     shortened = each_row(cut, pa.string(), F.when(F.size(spans) > 0, text), spans)
-    return marked.withColumn("text", F.coalesce(shortened, text))
+    return marked.withColumn("text", F.coalesce(shortened, "text"))

@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from rowmill.llm.tokens import ByteBpe
+from rowmill.sources.folders import Folder
 
 COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
@@ -18,11 +19,23 @@ COLUMNS = {
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*COLUMNS[name])
 
 
+def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table for costly work on each row. A small one in too few files is dealt out first."""
+    rows, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) < n_cores:
+        if Folder(spark, f"{data_dir}/{name}.parquet").size() <= _ROW_GROUP_BYTES:
+            return rows.repartition(n_cores)
+    return rows
+
+
 def read_tokenizer(tokenizer_dir: str | None = None) -> ByteBpe:
     """The multilingual vocabulary in a folder, by default the one that `TOKENIZER_DIR` names."""
     return ByteBpe.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))

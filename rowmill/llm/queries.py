@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowmill.llm.copied_blocks import remove_copied_blocks
 from rowmill.llm.decontamination import mark_contamination
-from rowmill.llm.inputs import read_table, read_tokenizer
+from rowmill.llm.inputs import read_for_all_cores, read_table, read_tokenizer
 from rowmill.llm.language import identify_language, train_language_model
 from rowmill.llm.main_text import extract_main_text, learn_weights
 from rowmill.llm.near_duplicates import group_near_duplicates
@@ -50,7 +50,7 @@ FROM texts LEFT JOIN by_document h USING (id) WHERE NOT is_item
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_for_all_cores(spark, data_dir, "documents").select("doc_id", "text")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict, against references from the whole corpus."""
-    references = learn_references(read_table(spark, data_dir, "documents"))
+    references = learn_references(read_for_all_cores(spark, data_dir, "documents"))
     return judge_quality(_texts(spark, data_dir), references).drop("text")
 
 
@@ -80,7 +80,7 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third is held out of training, to measure accuracy."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_for_all_cores(spark, data_dir, "documents")
     docs = docs.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     model = train_language_model(docs.where(~F.col("held_out")))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
@@ -106,7 +106,7 @@ def without_copied_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, with weights learnt from pages that mark theirs."""
-    pages = read_table(spark, data_dir, "pages")
+    pages = read_for_all_cores(spark, data_dir, "pages")
     return extract_main_text(pages, learn_weights(pages)).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
     )

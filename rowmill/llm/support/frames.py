@@ -31,7 +31,8 @@ def id_of(key: Column) -> Column:
 
 
 def text_or_empty(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A column as text in which null is empty and bytes that are not UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
 def bound(values: Column | tuple[Column, ...], body: Callable[..., Column]) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.llm.support.batches import each_row
-from rowmill.llm.support.frames import bound, document_key, id_of, with_lookup
+from rowmill.llm.support.frames import bound, document_key, id_of, text_or_empty, with_lookup
 from rowmill.llm.support.scratch import Scratch
 
 Span = tuple[int, int]
@@ -113,12 +113,12 @@ def without_units(
         .groupBy("doc")
         .agg(F.collect_list(F.struct("unit_no", "source_id")).alias("repeats"))
     )
-    text = F.col("text").cast("string")
+    text = text_or_empty("text")
 
     def outcome(cut: Column) -> Column:
         n_removed = F.coalesce(F.length(text) - F.length(cut["text"]), F.lit(0))
         return F.struct(
-            F.coalesce(cut["text"], text).alias("text"),
+            F.coalesce(cut["text"], "text").alias("text"),
             cut["spans"].alias("removed_spans"),
             n_removed.cast("bigint").alias("n_removed_chars"),
         )

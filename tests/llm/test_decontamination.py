@@ -10,6 +10,7 @@ import pytest
 
 from rowmill.llm import decontamination
 from rowmill.llm.decontamination import cut_hit_spans, drop_contaminated, mark_contamination
+from rowmill.llm.inputs import read_table
 from rowmill.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
 from tests.llm.texts import in_order, numbered
 from tests.support import assert_equals_sql, frame, plan_text
@@ -78,6 +79,10 @@ def test_equal_hashes_alone_make_no_hit(monkeypatch):
 
 
 def test_the_sample_documents_are_scanned_without_a_shuffle(spark, sample_dir):
+    tables = (read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    assert "Exchange" not in plan_text(mark_contamination(*tables))
+
+
+def test_the_report_equals_its_sql(spark, sample_dir):
     result = benchmark_contamination(spark, sample_dir)
-    assert "Exchange" not in plan_text(result)
     assert_equals_sql(result, BENCHMARK_CONTAMINATION_SQL, sample_dir)

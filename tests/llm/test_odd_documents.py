@@ -1,4 +1,4 @@
-"""Every operator on documents with nulls, repeats, a very long text and clashing columns."""
+"""Every operator on documents with nulls, repeats, long or damaged texts and clashing columns."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ OPERATORS = {
     "near duplicates": (group_near_duplicates, "class_id", [1, 1, 1, 1, 2, 2, 4, 4]),
     "passages": (remove_repeated_passages, "n_removed_chars", [0, 0, 0, len(SHORT), 0, 0, 0, 0]),
     "blocks": (remove_copied_blocks, "n_removed_chars", [0, 0, 0, len(SHORT), 0, 0, 0, 0]),
-    "benchmark": (decontaminated, "n_hit", [0, 0, 40, 0, 0, 0, 0, 0]),
+    "benchmark": (decontaminated, "n_hit", [0, 0, 39, 0, 0, 0, 0, 0]),
     "quality": (
         lambda docs: judge_quality(docs, learn_references(docs)),
         "kept",
@@ -67,7 +67,10 @@ OPERATORS = {
 def test_every_row_gets_its_defined_result_and_keeps_its_other_columns(spark, name):
     operator, column, expected = OPERATORS[name]
     extras = (F.lit("mine").alias(extra) for extra in [*INNER_NAMES, column.upper()])
-    rows = operator(frame(spark, DOCUMENTS, ROWS).select("*", *extras)).collect()
+    # For the test, each full stop is corrupted to a byte that is not UTF-8.
+    corrupted = F.replace("text", F.lit("."), F.lit(b"\xff").cast("string"))
+    docs = frame(spark, DOCUMENTS, ROWS).withColumn("text", corrupted)
+    rows = operator(docs.select("*", *extras)).drop("text").collect()
     assert [row[column] for row in sorted(rows, key=lambda row: row.n_chars)] == expected
     assert {row[extra] for row in rows for extra in INNER_NAMES} == {"mine"}
 

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rowmill.llm.inputs import read_table
 from rowmill.llm.quality import jensen_shannon_distance, judge_quality, learn_references
 from rowmill.llm.queries import document_quality
 from tests.llm.texts import LANGUAGES, in_order, numbered, prose
@@ -87,9 +88,13 @@ def test_texts_that_stray_go_unless_they_are_too_short_to_tell(spark, references
     assert not any(row.base_failed for row in rows)
 
 
-def test_verdicts_agree_with_the_labels_and_need_neither_python_nor_a_shuffle(spark, sample_dir):
-    judged = document_quality(spark, sample_dir)
+def test_judging_needs_neither_python_nor_a_shuffle(spark, sample_dir, references):
+    judged = judge_quality(read_table(spark, sample_dir, "documents"), references)
     assert not re.search("Python|Arrow|Exchange", plan_text(judged))
+
+
+def test_verdicts_on_the_sample_documents_agree_with_their_labels(spark, sample_dir):
+    judged = document_quality(spark, sample_dir)
     rows = judged.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id").collect()
     decided = [row.kept == bool(row.quality) for row in rows if not row.base_failed]
     assert sum(decided) >= 0.95 * len(decided) > 0
