@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rowmill.cli import new_session
 from rowmill.llm.copied_blocks import remove_copied_blocks
 from rowmill.llm.decontamination import drop_contaminated, mark_contamination
-from rowmill.llm.inputs import COLUMNS, read_table, read_tokenizer
+from rowmill.llm.inputs import COLUMNS, read_for_all_cores, read_table, read_tokenizer
 from rowmill.llm.language import UNDETERMINED, identify_language, train_language_model
 from rowmill.llm.near_duplicates import drop_near_duplicates
 from rowmill.llm.support.scratch import Scratch
@@ -91,7 +91,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Only the last table, which the returned DataFrame reads, is left there.
     """
     *cleaning, (_, last_stage) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_for_all_cores(spark, sf_dir, "documents")
     with Scratch(spark, "corpus_pipeline") as scratch:
         for _, stage in cleaning:
             docs = scratch.store(stage(spark, docs, sf_dir))
