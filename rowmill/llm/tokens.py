@@ -119,7 +119,7 @@ class ByteBpe:
         """The ids of each of some non-null texts."""
         pieces, ends = [], [0]
         for text in texts.to_pylist():
-            pieces += self._pattern.findall(text)
+            pieces += self._pattern.findall(text, concurrent=False)
             ends.append(len(pieces))
         coded = pa.array(pieces, pa.string()).cast(pa.binary()).dictionary_encode()
         data, offsets = flat_bytes(self._resolve(coded.dictionary).take(coded.indices))
