@@ -25,8 +25,14 @@ from rowmill.plans import (
     views,
 )
 
-# Recording the Python call site of every expression would double the time it takes to build a plan.
-SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": False, "spark.ui.enabled": False}
+SESSION_SETTINGS = {
+    # Recording the Python call site of every expression would double the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    # These two let micro-batches, restarts and iterations reuse each other's generated code.
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    "spark.ui.enabled": False,
+}
 
 Plans = dict[str, Callable[..., DataFrame]]
 
