@@ -94,7 +94,9 @@ def _ticks_in(n_slots: Column) -> Column:
 
 def _with_readings(schedule: DataFrame, readings: list[int], n_old_slots: int) -> DataFrame:
     listed = F.split(F.lit(" ".join(map(str, readings))), " ").cast("array<bigint>")
-    return schedule.withColumns({"readings": listed, "n_old_slots": F.lit(n_old_slots)})
+    beat = F.struct(listed.alias("readings"), F.lit(n_old_slots).alias("n_old_slots"))
+    # Behind a generator these constants stay out of the generated code, which all beats then share.
+    return schedule.select("*", F.inline(F.array(beat)))
 
 
 def _after_old_slots() -> dict[str, Column]:
