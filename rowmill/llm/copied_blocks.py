@@ -12,13 +12,14 @@ from xxhash import xxh3_64_intdigest
 
 from rowmill.llm.alignment import Block, PatienceDiff
 from rowmill.llm.support.batches import each_row
-from rowmill.llm.support.frames import document_key, text_or_empty, with_totals
+from rowmill.llm.support.frames import document_key, id_of, text_or_empty, with_totals
 from rowmill.llm.support.pairs import compared
 from rowmill.llm.support.scratch import Scratch
-from rowmill.llm.support.units import unit_spans, without_units
+from rowmill.llm.support.units import SPAN_FIELDS, runs_to_cut, unit_spans, with_cuts
 
 _OUTLINE = pa.struct({"hashes": pa.list_(pa.int64()), "lengths": pa.list_(pa.int32())})
 _BLOCKS = pa.list_(pa.struct(dict.fromkeys(["first", "partners_first", "n_lines"], pa.int32())))
+_SPAN = pa.struct(SPAN_FIELDS | {"source_id": pa.int64()})
 
 
 def _outline(text: str) -> tuple[list[int], list[int]]:
@@ -71,6 +72,29 @@ def _blocks_shared_with(partner: pa.Scalar, min_chars: int) -> Callable[[pa.Scal
     return shared_blocks
 
 
+def _copied_lines(blocks: DataFrame) -> DataFrame:
+    """Each later `doc` of a block, with the `line_no` and `source_id` of all its `copied` lines."""
+    is_later = F.col("doc") > F.col("partner")
+    first = F.when(is_later, F.col("first")).otherwise(F.col("partners_first"))
+    return (
+        blocks.select(
+            F.greatest("doc", "partner").alias("doc"),
+            F.explode(F.sequence(first, first + F.col("n_lines") - 1)).alias("line_no"),
+            id_of(F.least("doc", "partner")).alias("source_id"),
+        )
+        .groupBy("doc", "line_no")
+        .agg(F.min("source_id").alias("source_id"))
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("line_no", "source_id")).alias("copied"))
+    )
+
+
+def _spans_of(text: str, found: dict) -> list[tuple]:
+    source_ids = {line["line_no"]: line["source_id"] for line in found["copied"]}
+    runs = runs_to_cut(text, "line", lambda line_no: line_no in source_ids)
+    return [(start, end, source_ids[first]) for start, end, first in runs]
+
+
 def remove_copied_blocks(
     docs: DataFrame, *, min_chars: int = 20, rare_holders: int = 50
 ) -> DataFrame:
@@ -101,11 +125,5 @@ def remove_copied_blocks(
         pairs = scratch.store(_overlapping_pairs(outlines, rare_holders, scratch))
         against = partial(_blocks_shared_with, min_chars=min_chars)
         blocks = compared(pairs, outlines, against, _BLOCKS).select("*", F.inline("result"))
-        is_later = F.col("doc") > F.col("partner")
-        first = F.when(is_later, F.col("first")).otherwise(F.col("partners_first"))
-        copied = blocks.select(
-            F.greatest("doc", "partner").alias("doc"),
-            F.explode(F.sequence(first, first + F.col("n_lines") - 1)).alias("unit_no"),
-            F.least("doc", "partner").alias("source"),
-        )
-        return without_units(docs, copied, scratch, "line")
+        copied = scratch.keep(_copied_lines(blocks))
+    return with_cuts(docs, copied, F.isnotnull, _spans_of, _SPAN)

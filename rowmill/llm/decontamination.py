@@ -22,13 +22,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 from rowmill.llm.support.batches import batched, each_row, numbered_runs
 from rowmill.llm.support.frames import bound, document_key, text_or_empty, with_fields, with_lookup
 from rowmill.llm.support.scratch import Scratch
-from rowmill.llm.support.units import Span, merged, without_spans
+from rowmill.llm.support.units import SPAN_FIELDS, Span, merged, without_spans
 from rowmill.llm.support.words import Words, folding, window_hashes
 from rowmill.operators.barrier import computed_once
 
 _FOLDING = folding(rb"[0-9a-z\x80-\xff]")
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_SPANS = pa.list_(pa.struct(SPAN_FIELDS))
 _HITS = pa.struct(
     {
         "n_words": pa.int64(),

@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rowmill.llm.support.batches import each_row
-from rowmill.llm.support.frames import document_key, text_or_empty, with_totals
+from rowmill.llm.support.frames import document_key, text_or_empty
 from rowmill.llm.support.scratch import Scratch
-from rowmill.llm.support.units import SEPARATORS, unit_spans, without_units
+from rowmill.llm.support.units import (
+    SEPARATORS,
+    SPAN_FIELDS,
+    Span,
+    runs_to_cut,
+    unit_spans,
+    with_cuts,
+)
 
 
 def _normalised(unit: str) -> bytes:
@@ -25,6 +32,21 @@ def _digests(text: str, unit: str) -> list[bytes]:
     return [xxh3_128_digest(_normalised(text[start:end])) for start, end in unit_spans(text, unit)]
 
 
+def _first_occurrences(docs: DataFrame, unit: str, rank_by: Sequence[Column | str]) -> DataFrame:
+    """Each `doc` in which some unit occurs first: the numbers of those, `kept`, and `n_units`."""
+    digests = each_row(partial(_digests, unit=unit), pa.list_(pa.binary()), text_or_empty("text"))
+    rank = F.struct(*rank_by) if rank_by else F.lit(0)
+    return (
+        docs.select(rank.alias("rank"), document_key().alias("doc"), digests.alias("digests"))
+        .withColumn("n_units", F.size("digests"))
+        .select("rank", "doc", "n_units", F.posexplode("digests").alias("unit_no", "digest"))
+        .groupBy("digest")
+        .agg(F.min(F.struct("rank", "doc", "unit_no", "n_units")).alias("first"))
+        .groupBy("first.doc", "first.n_units")
+        .agg(F.collect_list("first.unit_no").alias("kept"))
+    )
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     *,
@@ -44,35 +66,25 @@ def remove_repeated_passages(
     `min_chars` characters stays, and so does a part of a line of under `min_inline_chars`.
 
     `text` is replaced by what is left. `removed_spans` holds the `start` and `end` of each cut in
-    code points of the original text, with the `source_id` of the document that keeps its first
-    unit, and `n_removed_chars` their total length.
+    code points of the original text, and `n_removed_chars` their total length.
 
     Null and blank texts stay as they are. A null `doc_id` ranks last, and different texts under one
     id rank by a hash. Rows equal in id and text are one document, and all get its result.
 
-    Only 128-bit digests are grouped; the texts are shuffled once, to meet their cuts.
+    Only 128-bit digests are grouped, and each task sends on just its own first occurrence of one,
+    so it does not matter how often a unit recurs. The texts are shuffled once, to meet their cuts.
     """
     if unit not in SEPARATORS:
         raise ValueError(f"unit must be one of {sorted(SEPARATORS)}, not {unit!r}")
-    digests = each_row(partial(_digests, unit=unit), pa.list_(pa.binary()), text_or_empty("text"))
-    with Scratch(docs.sparkSession, "repeated_passages") as scratch:
-        occurrences = scratch.store(
-            docs.select(
-                (F.struct(*rank_by) if rank_by else F.lit(0)).alias("rank"),
-                document_key().alias("doc"),
-                F.col("text"),
-            ).select("rank", "doc", F.posexplode(digests).alias("unit_no", "digest"))
-        )
-        place = F.struct("rank", "doc", "unit_no")
-        repeats = (
-            with_totals(
-                occurrences,
-                ["digest"],
-                [F.min(place).alias("first"), F.count("*").alias("n")],
-                salt_by=["doc", "unit_no"],
-                having=F.col("n") > 1,
-            )
-            .where(F.struct("doc", "unit_no") != F.col("first").dropFields("rank"))
-            .select("doc", "unit_no", F.col("first.doc").alias("source"))
-        )
-        return without_units(docs, repeats, scratch, unit, min_chars, min_inline_chars)
+
+    def spans_of(text: str, found: dict | None) -> list[Span]:
+        kept = set(found["kept"] if found else ())
+        runs = runs_to_cut(text, unit, lambda n: n not in kept, min_chars, min_inline_chars)
+        return [(start, end) for start, end, _ in runs]
+
+    def has_repeats(found: Column) -> Column:
+        return found.isNull() | (F.size(found["kept"]) < found["n_units"])
+
+    scratch = Scratch(docs.sparkSession, "repeated_passages")
+    firsts = scratch.keep(_first_occurrences(docs, unit, rank_by))
+    return with_cuts(docs, firsts, has_repeats, spans_of, pa.struct(SPAN_FIELDS))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.llm.support.batches import each_row
-from rowmill.llm.support.frames import bound, document_key, id_of, text_or_empty, with_lookup
-from rowmill.llm.support.scratch import Scratch
+from rowmill.llm.support.frames import bound, document_key, text_or_empty, with_lookup
 
 Span = tuple[int, int]
 
@@ -24,8 +23,7 @@ SEPARATORS = {
     "sentence": re.compile(r"([\n。！？ ](?:(?<! )|(?<=[.!?] )))"),
 }
 
-_REMOVED_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64()})
-_CUT = pa.struct({"text": pa.string(), "spans": pa.list_(_REMOVED_SPAN)})
+SPAN_FIELDS = {"start": pa.int64(), "end": pa.int64()}
 
 
 def unit_spans(text: str, unit: str) -> list[Span]:
@@ -52,10 +50,13 @@ def without_spans(text: str, spans: Iterable[Sequence[int]]) -> str:
     return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
 
-def _runs_to_cut(
-    text: str, unit: str, unit_nos: Iterable[int], min_chars: int, min_inline_chars: int
+def runs_to_cut(
+    text: str, unit: str, goes: Callable[[int], bool], min_chars: int = 0, min_inline_chars: int = 0
 ) -> Iterator[tuple[int, int, int]]:
-    """The start, the end and the first unit of each run of these units that is long enough."""
+    """The start, the end and the first unit of each run of units whose number `goes`.
+
+    Runs of under `min_chars` characters stay, as do parts of a line of under `min_inline_chars`.
+    """
     units = unit_spans(text, unit)
 
     def n_chars(first: int, after: int) -> int:
@@ -69,7 +70,7 @@ def _runs_to_cut(
 
     pieces = (
         piece
-        for run in merged((n, n + 1) for n in unit_nos)
+        for run in merged((n, n + 1) for n in filter(goes, range(len(units))))
         for piece in by_line(*run)
         if all(map(breaks_before, piece)) or n_chars(*piece) >= min_inline_chars
     )
@@ -85,35 +86,24 @@ def _runs_to_cut(
             yield units[first][0], units[after][0], first
 
 
-def without_units(
+def with_cuts(
     docs: DataFrame,
-    repeats: DataFrame,
-    scratch: Scratch,
-    unit: str,
-    min_chars: int = 0,
-    min_inline_chars: int = 0,
+    findings: DataFrame,
+    is_affected: Callable[[Column], Column],
+    spans_of: Callable[[str, dict | None], list[tuple]],
+    span_type: pa.DataType,
 ) -> DataFrame:
-    """Cut from `docs` the `repeats`: rows of `doc`, `unit_no` and the `source` document.
+    """Cut spans out of `text`, and add them as `removed_spans` with their `n_removed_chars`.
 
-    Runs of under `min_chars` characters stay, as do parts of a line of under `min_inline_chars`.
-    Only texts with repeats pass through Python.
+    `findings` is a stored table with at most one row per `doc`. Both functions get a document's
+    row, or null. Only the texts that are affected pass through Python.
     """
-
-    def cut_text(text: str | None, found: list[dict] | None) -> tuple[str | None, list]:
-        if not found:
-            return None, []
-        source_ids = {repeat["unit_no"]: repeat["source_id"] for repeat in found}
-        runs = _runs_to_cut(text, unit, source_ids, min_chars, min_inline_chars)
-        spans = [(start, end, source_ids[first]) for start, end, first in runs]
-        return without_spans(text, spans) if spans else None, spans
-
-    by_doc = scratch.keep(
-        repeats.groupBy("doc", "unit_no")
-        .agg(F.min(id_of(F.col("source"))).alias("source_id"))
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("unit_no", "source_id")).alias("repeats"))
-    )
     text = text_or_empty("text")
+    cut_type = pa.struct({"text": pa.string(), "spans": pa.list_(span_type)})
+
+    def cut_text(whole: str | None, found: dict | None) -> tuple[str | None, list]:
+        spans = spans_of(whole, found) if whole else []
+        return without_spans(whole, spans) if spans else None, spans
 
     def outcome(cut: Column) -> Column:
         n_removed = F.coalesce(F.length(text) - F.length(cut["text"]), F.lit(0))
@@ -124,7 +114,7 @@ def without_units(
         )
 
     def fields(found: Column) -> Column:
-        affected = F.when(found.isNotNull(), text)
-        return bound(each_row(cut_text, _CUT, affected, found["repeats"]), outcome)
+        arguments = (F.when(is_affected(found), value) for value in (text, found.dropFields("doc")))
+        return bound(each_row(cut_text, cut_type, *arguments), outcome)
 
-    return with_lookup(docs, document_key(), by_doc, fields)
+    return with_lookup(docs, document_key(), findings, fields)

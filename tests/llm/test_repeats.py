@@ -53,10 +53,10 @@ def test_units_are_normalised_and_chance_repeats_are_spared(spark):
     assert left_by(remove_repeated_passages, spark, [*cases, None]) == [*expected, None]
 
 
-def test_spans_name_the_document_that_ranks_first(spark):
+def test_the_document_that_ranks_first_keeps_a_line(spark):
     docs = numbered(spark, [lines("own", A, "end"), A])
     rows = in_order(remove_repeated_passages(docs, rank_by=[-F.col("doc_id")]))
-    assert [row.removed_spans for row in rows] == [[(4, 4 + len(A) + 1, 1)], []]
+    assert [row.removed_spans for row in rows] == [[(4, 4 + len(A) + 1)], []]
 
 
 @pytest.mark.parametrize(
@@ -80,6 +80,11 @@ def test_aligned_blocks_go_from_the_later_document(spark):
     assert found == [*expected, "", None, ""]
 
 
+def test_a_cut_block_names_its_source(spark):
+    rows = in_order(remove_copied_blocks(numbered(spark, [B, A, lines("own", A, "end")])))
+    assert [row.removed_spans for row in rows] == [[], [], [(4, 4 + len(A) + 1, 1)]]
+
+
 def test_a_rare_line_leads_to_the_version_just_before(spark):
     one, two = "twelve chars", "also twelve."
     texts = [one, two, lines(one, two, "v1"), lines(one, two, "v2")]
