@@ -22,6 +22,7 @@ from rowmill.llm.support.units import (
     unit_spans,
     with_cuts,
 )
+from rowmill.operators.barrier import computed_once
 
 
 def _normalised(unit: str) -> bytes:
@@ -36,8 +37,9 @@ def _first_occurrences(docs: DataFrame, unit: str, rank_by: Sequence[Column | st
     """Each `doc` in which some unit occurs first: the numbers of those, `kept`, and `n_units`."""
     digests = each_row(partial(_digests, unit=unit), pa.list_(pa.binary()), text_or_empty("text"))
     rank = F.struct(*rank_by) if rank_by else F.lit(0)
+    hashed = docs.select(rank.alias("rank"), document_key().alias("doc"), digests.alias("digests"))
     return (
-        docs.select(rank.alias("rank"), document_key().alias("doc"), digests.alias("digests"))
+        computed_once(hashed, "digests")
         .withColumn("n_units", F.size("digests"))
         .select("rank", "doc", "n_units", F.posexplode("digests").alias("unit_no", "digest"))
         .groupBy("digest")

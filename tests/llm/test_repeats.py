@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowmill.llm.copied_blocks import remove_copied_blocks
-from rowmill.llm.repeated_passages import remove_repeated_passages
+from rowmill.llm.repeated_passages import _first_occurrences, remove_repeated_passages
 from rowmill.llm.support.units import without_spans
 from tests.llm.texts import in_order, numbered, prose
+from tests.support import plan_text
 
 A, B, C, D, E = (prose(name, 15, "zö") for name in "ABCDE")
 
@@ -67,6 +68,12 @@ def test_the_unit_decides_how_much_must_be_equal(spark, unit, left):
     assert left_by(remove_repeated_passages, spark, texts, unit=unit) == [texts[0], left]
 
 
+def test_units_are_hashed_once_and_combined_before_the_shuffle(spark):
+    plan = plan_text(_first_occurrences(numbered(spark, [A]), "line", ()))
+    assert plan.count(") ArrowEvalPython") == 1
+    assert "partial_min" in plan
+
+
 def test_aligned_blocks_go_from_the_later_document(spark):
     cases = {
         lines(A, "No.", B, C, D, D): None,
