@@ -80,7 +80,7 @@ def learn_weights(
     """Learn a weight for each kind of token from a sample of at most `max_pages` rows of `html`.
 
     A page's label is its known main text in `label_column`, with blocks parted by blank lines.
-    Where that is null or not given, the part that the page itself marks as its article is its label.
+    Where that is null or not given, the part that the page marks as its article is its label.
     A page with neither teaches nothing, and without any such page the weights are the defaults.
 
     A word weighs the probability that its kind lies in the article. A tag costs the log odds that
