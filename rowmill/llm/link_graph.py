@@ -6,6 +6,8 @@ Gyöngyi et al. 2004), and distrust flows against them from blocked seeds (Krish
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ _ROUNDS_PER_TABLE = 4
 
 def _transitions(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """The `share` of its score that a node passes to each `target`; a hub's rows are salted."""
+    has_weight = (F.col("weight") > 0) & (F.col("weight") < math.inf)
     links = scratch.store(
-        edges.where((F.col("source") != F.col("target")) & (F.col("weight") > 0))
+        edges.where((F.col("source") != F.col("target")) & has_weight)
         .groupBy("source", "target")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -41,32 +44,45 @@ def _transitions(edges: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _personalised_page_rank(
-    transitions: DataFrame, seeds: DataFrame, damping: float, n_rounds: int, scratch: Scratch
-) -> DataFrame:
-    """The `score` of each node: how much of a walk from the seeds ends there."""
-    n_seeds = F.count("*").alias("n_seeds")
-    restarts = with_totals(seeds, ["trusted"], [n_seeds], salt_by=["host"]).select(
-        *_NODE, ((1 - damping) / F.col("n_seeds")).alias("score")
-    )
+def _summed(rows: DataFrame, more: DataFrame) -> DataFrame:
+    by_node = rows.unionByName(more, allowMissingColumns=True).groupBy(*_NODE)
+    return by_node.agg(F.sum("score").alias("score"), F.max("n_salts").alias("n_salts"))
 
-    def summed(rows: DataFrame, more: DataFrame) -> DataFrame:
-        by_node = rows.unionByName(more, allowMissingColumns=True).groupBy(*_NODE)
-        return by_node.agg(F.sum("score").alias("score"), F.max("n_salts").alias("n_salts"))
 
-    scores = start = scratch.store(summed(restarts, transitions.select(*_NODE, "n_salts")))
+def _scaled(scores: DataFrame, factor: float) -> DataFrame:
+    return scores.withColumn("score", factor * F.col("score"))
+
+
+def _passed_on(scores: DataFrame, transitions: DataFrame) -> DataFrame:
+    """The `score` that each link brings to the node at its end."""
     each_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
-    for round_no in range(1, n_rounds + 1):
-        passed_on = (damping * F.col("score") * F.col("share")).alias("score")
-        received = (
-            scores.where(F.col("score") > 0)
-            .select(*_NODE, "score", each_salt)
-            .join(transitions, [*_NODE, "salt"])
-            .select("trusted", F.col("target").alias("host"), passed_on)
-        )
-        scores = summed(start, received)
-        if round_no % _ROUNDS_PER_TABLE == 0:
-            scores = scratch.store(scores)
+    brought = (F.col("score") * F.col("share")).alias("score")
+    return (
+        scores.where(F.col("score") > 0)
+        .select(*_NODE, "score", each_salt)
+        .join(transitions, [*_NODE, "salt"])
+        .select("trusted", F.col("target").alias("host"), brought)
+    )
+
+
+def _personalised_page_rank(
+    transitions: DataFrame, seeds: DataFrame, damping: float, tolerance: float, scratch: Scratch
+) -> DataFrame:
+    """The `score` of each node, by power iteration from that of the seeds.
+
+    The error starts at 2 at most, and every round shrinks it by `damping` or more. That limits the
+    rounds on any graph, and lets the change between two tables bound the error that is left.
+    """
+    scores = scratch.store(_summed(seeds, transitions.select(*_NODE, "n_salts")))
+    restarts, shrinkage = _scaled(scores, 1 - damping), damping**_ROUNDS_PER_TABLE
+    for _ in range(math.ceil(math.log(tolerance / 2, shrinkage))):
+        before = scores
+        for _ in range(_ROUNDS_PER_TABLE):
+            scores = _summed(restarts, _passed_on(_scaled(scores, damping), transitions))
+        scores = scratch.store(scores)
+        change = _summed(scores, _scaled(before, -1)).agg(F.sum(F.abs("score"))).first()[0] or 0
+        if change * shrinkage / (1 - shrinkage) <= tolerance:
+            break
     return scores
 
 
@@ -75,30 +91,33 @@ def host_reputation(
     seeds: DataFrame,
     *,
     damping: float = 0.85,
-    n_rounds: int = 20,
+    tolerance: float = 0.001,
     max_ratio: float = 3.0,
     min_distrust: float = 0.1,
 ) -> DataFrame:
     """A stored table of each `host` with its `trust`, its `distrust` and whether it is `blocked`.
 
     `edges` has a `source` host, a `target` host and a `weight`; `seeds` has a `host` and whether it
-    is `trusted` or, if false, blocked. Scores are personalised PageRank over walks of up to
-    `n_rounds` links. What reaches a host without onward links is not passed on.
+    is `trusted` or, if false, blocked. Both scores are personalised PageRank, with errors that add
+    up to at most `tolerance` over all hosts. What reaches a host without onward links stops there.
 
     A seed keeps its own verdict. Another host is blocked if its distrust is over `max_ratio` times
     its trust, and at least `min_distrust` times what a blocked seed starts with.
 
-    Self-links, rows with a null and weights that are not positive are ignored. Repeated edges add
-    up, and a host that is seeded both ways is blocked.
+    Self-links, rows with a null and weights that are not positive and finite are ignored. Repeated
+    edges add up, and a host that is seeded both ways is blocked.
     """
-    if not 0 < damping < 1:
-        raise ValueError(f"damping must be between 0 and 1, not {damping}")
+    if not (0 < damping < 1 and 0 < tolerance < 1):
+        raise ValueError(f"damping and tolerance must be between 0 and 1: {damping}, {tolerance}")
     with Scratch(edges.sparkSession, "host_reputation") as scratch:
         seeds = seeds.select(*_NODE).dropna()
         seeds = scratch.store(seeds.groupBy("host").agg(F.min("trusted").alias("trusted")))
         transitions = scratch.store(_transitions(edges, scratch))
-        scores = _personalised_page_rank(transitions, seeds, damping, n_rounds, scratch)
-        floor = min_distrust * (1 - damping) / max(seeds.where("NOT trusted").count(), 1)
+        counts = seeds.agg(F.count_if("trusted"), F.count_if(~F.col("trusted"))).first()
+        of_trusted, of_blocked = (1 / max(count, 1) for count in counts)
+        start = seeds.withColumn("score", F.when(seeds.trusted, of_trusted).otherwise(of_blocked))
+        scores = _personalised_page_rank(transitions, start, damping, tolerance, scratch)
+        floor = min_distrust * (1 - damping) * of_blocked
         is_suspect = (F.col("distrust") > max_ratio * F.col("trust")) & (F.col("distrust") >= floor)
         return scratch.keep(
             scores.groupBy("host")

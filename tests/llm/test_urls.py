@@ -50,39 +50,54 @@ def test_seeds_come_from_whole_host_rules_and_whole_words(spark):
     assert dict(seeds.collect()) == {"a.org": True, "free-pills.org": False, "m.bad.test": False}
 
 
-def test_scores_equal_a_matrix_iteration_even_when_hubs_are_split(spark):
-    draw, size = random.Random(9), 40
-    sources = [0] * 100 + draw.choices(range(size), k=100)
-    edges = [(source, draw.randrange(size), draw.randrange(4)) for source in sources]
+def errors_by_walk(spark, edges: list[tuple], size: int, **parameters) -> np.ndarray:
+    """How far trust from hosts 0 and 1, and distrust from host 2, are from the exact solution."""
     weights = np.zeros((size, size))
     for source, target, weight in edges:
         weights[source, target] += weight * (source != target)
 
     def page_rank(weights: np.ndarray, seeds: list[int]) -> np.ndarray:
-        scores = start = np.isin(np.arange(size), seeds) * 0.15 / len(seeds)
+        restarts = np.isin(np.arange(size), seeds) * 0.15 / len(seeds)
         shares = weights / np.maximum(weights.sum(1, keepdims=True), 1)
-        for _ in range(6):
-            scores = start + 0.85 * scores @ shares
-        return scores
+        return np.linalg.solve(np.eye(size) - 0.85 * shares.T, restarts)
 
     named = frame(spark, EDGES, [(str(source), str(target), n) for source, target, n in edges])
     seeds = frame(spark, SEEDS, [("0", True), ("1", True), ("2", False)])
+    found = np.zeros((2, size))
+    for row in host_reputation(named, seeds, **parameters).collect():
+        found[:, int(row.host)] = row.trust, row.distrust
+    return np.abs(found - [page_rank(weights, [0, 1]), page_rank(weights.T, [2])]).sum(axis=1)
+
+
+def test_scores_equal_the_exact_solution_even_when_hubs_are_split(spark):
+    draw, size = random.Random(9), 40
+    sources = [0] * 100 + draw.choices(range(size - 3), k=600)
+    edges = [(source, draw.randrange(size), draw.randrange(4)) for source in sources]
     with settings(spark, {"spark.rowmill.sliceRows": 5}):
-        found = np.zeros((2, size))
-        for row in host_reputation(named, seeds, n_rounds=6).collect():
-            found[:, int(row.host)] = row.trust, row.distrust
-    assert found == pytest.approx(np.array([page_rank(weights, [0, 1]), page_rank(weights.T, [2])]))
+        assert errors_by_walk(spark, edges, size, tolerance=1e-6).max() <= 1e-6
+
+
+def test_the_tolerance_holds_on_a_ring_where_scores_settle_most_slowly(spark):
+    ring = [(host, (host + 1) % 30, 1) for host in range(30)]
+    assert errors_by_walk(spark, ring, 30, tolerance=0.1).max() <= 0.1
+
+
+def test_weights_that_are_not_finite_are_ignored(spark):
+    weights = {"b": 2.0, "c": float("nan"), "d": float("inf")}
+    edges = frame(spark, EDGES.replace("int", "double"), [("a", *link) for link in weights.items()])
+    found = host_reputation(edges, frame(spark, SEEDS, [("a", True)]))
+    assert dict(found["host", "trust"].collect()) == pytest.approx({"a": 0.15, "b": 0.15 * 0.85})
 
 
 def test_hosts_that_lead_to_blocked_ones_are_blocked_but_not_their_victims(spark):
     links = ["good news", "news spam", "feeder farm", "farm spam", "farm spam", "spam victim"]
     edges = [(*link.split(), 1) for link in links] + [(None, "spam", 1), ("odd", "spam", None)]
     seeds = [("good", True), ("spam", False), ("spam", True), (None, False), ("odd", None)]
-    found = host_reputation(frame(spark, EDGES, edges), frame(spark, SEEDS, seeds), n_rounds=3)
+    found = host_reputation(frame(spark, EDGES, edges), frame(spark, SEEDS, seeds))
     assert {row.host for row in found.collect() if row.blocked} == {"spam", "farm", "feeder"}
 
 
 def test_without_pages_nothing_is_judged(spark):
     pages = frame(spark, "url string, html string", [])
-    reputation = host_reputation(host_edges(pages), seed_hosts(pages, []), n_rounds=1)
+    reputation = host_reputation(host_edges(pages), seed_hosts(pages, []))
     assert judge_urls(pages, [], reputation).collect() == []
