@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from array import array
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -12,55 +16,106 @@ from xxhash import xxh3_64_intdigest
 
 from rowmill.llm.alignment import Block, PatienceDiff
 from rowmill.llm.support.batches import each_row
-from rowmill.llm.support.frames import document_key, id_of, text_or_empty, with_totals
+from rowmill.llm.support.frames import document_key, id_of, text_or_empty
 from rowmill.llm.support.pairs import compared
 from rowmill.llm.support.scratch import Scratch
 from rowmill.llm.support.units import SPAN_FIELDS, runs_to_cut, unit_spans, with_cuts
+from rowmill.settings import task_count
 
 _OUTLINE = pa.struct({"hashes": pa.list_(pa.int64()), "lengths": pa.list_(pa.int32())})
+_SEEDS = pa.list_(pa.struct({"seed": pa.int64(), "line_nos": pa.list_(pa.int32())}))
 _BLOCKS = pa.list_(pa.struct(dict.fromkeys(["first", "partners_first", "n_lines"], pa.int32())))
 _SPAN = pa.struct(SPAN_FIELDS | {"source_id": pa.int64()})
 
+# Each pass looks so many times as far back among a seed's holders as the one before.
+_WIDENING = 16
+# The holders that one document has to try are shared among tasks in slices of this many.
+_SLICE_HOLDERS = 256
+
 
 def _outline(text: str) -> tuple[list[int], list[int]]:
     lines = [text[start:end].strip() for start, end in unit_spans(text, "line")]
     return [xxh3_64_intdigest(line.encode()) - 2**63 for line in lines], list(map(len, lines))
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_holders: int, scratch: Scratch) -> DataFrame:
-    """The pairs to align, at most two for each line of a document.
+def _seeds(hashes: list[int], lengths: list[int], min_chars: int) -> list[tuple[int, list[int]]]:
+    """The shortest runs of `min_chars` that begin or end at each line, hashed, with their lines.
 
-    The one with more lines is the `partner`, so that a pair costs what the shorter `doc` holds.
+    A block that is long enough to go is covered by the seeds inside it. So a line can only be cut
+    by a document that holds one of its seeds.
     """
-    held = outlines.select(
-        F.struct("doc", F.size("content.hashes").alias("n_lines")).alias("holder"),
-        F.explode(F.array_distinct("content.hashes")).alias("line"),
-    )
-    shared = scratch.store(
-        with_totals(
-            held,
-            ["line"],
-            [F.min("holder").alias("first"), F.count("*").alias("n_holders")],
-            salt_by=["holder"],
-            having=F.col("n_holders") > 1,
+    edges, line_nos = [0, *accumulate(lengths)], defaultdict(list)
+    for n, length in enumerate(lengths):
+        if length >= min_chars:
+            line_nos[hashes[n]].append(n)
+            continue
+        onward = n, bisect_left(edges, edges[n] + min_chars)
+        backward = bisect_right(edges, edges[n + 1] - min_chars) - 1, n + 1
+        for first, after in (onward, backward):
+            if first >= 0 and after <= len(hashes):
+                seed = xxh3_64_intdigest(array("q", hashes[first:after]).tobytes()) - 2**63
+                line_nos[seed] += (k for k in range(first, after) if lengths[k] < min_chars)
+    return [(seed, list(set(found))) for seed, found in line_nos.items()]
+
+
+def _ranked_holders(outlines: DataFrame, min_chars: int, scratch: Scratch) -> DataFrame:
+    """Each `holder` of a shared `seed`, with its `rank` from 0 among them and the `first` of them.
+
+    Holders are numbered within each `part`, a range of documents, and only counts are carried from
+    part to part. So no task gathers the holders of a frequent seed.
+    """
+    content = F.col("content.hashes"), F.col("content.lengths")
+    seeds = each_row(partial(_seeds, min_chars=min_chars), _SEEDS, *content)
+    holder = F.struct("doc", F.size("content.hashes").alias("n_lines")).alias("holder")
+    held = scratch.store(outlines.select("part", holder, F.inline(seeds)))
+    in_turn = Window.partitionBy("seed").orderBy("part")
+    all_parts = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = (
+        held.groupBy("seed", "part")
+        .agg(F.count("*").alias("n"), F.min("holder").alias("first"))
+        .select(
+            "seed",
+            "part",
+            (F.sum("n").over(in_turn) - F.col("n")).alias("n_before"),
+            F.sum("n").over(all_parts).alias("n_holders"),
+            F.first("first").over(all_parts).alias("first"),
         )
+        .where(F.col("n_holders") > 1)
     )
-    previous = F.lag("holder").over(Window.partitionBy("line").orderBy("holder"))
-    rare = shared.where(F.col("n_holders") <= rare_holders)
-    later, earlier = F.col("holder"), F.col("earlier")
-    is_shorter = later["n_lines"] <= earlier["n_lines"]
+    place = F.row_number().over(Window.partitionBy("seed", "part").orderBy("holder"))
+    return held.join(carried, ["seed", "part"]).select(
+        "seed", "holder", "line_nos", "first", (F.col("n_before") + place - 1).alias("rank")
+    )
+
+
+def _preceding(seekers: DataFrame, holders: DataFrame, tried: int, reach: int) -> DataFrame:
+    """Each seeking `holder` with those `earlier` by over `tried` and at most `reach` ranks."""
+    lowest, highest = F.greatest(F.col("rank") - reach, F.lit(0)), F.col("rank") - tried - 1
+    starts = F.sequence(lowest, highest, F.lit(_SLICE_HOLDERS))
+    slices = seekers.select("seed", "holder", "rank", F.explode(starts).alias("start"))
+    if reach - tried > 1:
+        slices = slices.repartition(task_count(seekers.sparkSession), *slices.columns).distinct()
+    ranks = F.sequence("start", F.least(F.col("start") + _SLICE_HOLDERS - 1, highest))
     return (
-        rare.select(later, previous.alias("earlier"))
-        .union(shared.select(later, "first"))
-        .where(earlier < later)
-        .select(
-            F.when(is_shorter, later).otherwise(earlier)["doc"].alias("doc"),
-            F.when(is_shorter, earlier).otherwise(later)["doc"].alias("partner"),
-        )
-        .distinct()
+        slices.select("seed", "holder", F.explode(ranks).alias("rank"))
+        .join(holders.select("seed", "rank", F.col("holder").alias("earlier")), ["seed", "rank"])
+        .select("holder", "earlier")
     )
 
 
+def _pairs(candidates: DataFrame) -> DataFrame:
+    """Each pair of a `holder` and an `earlier` one, once.
+
+    The one with more lines is the `partner`, so that a pair costs what the shorter `doc` holds.
+    """
+    later, earlier = F.col("holder"), F.col("earlier")
+    is_shorter = later["n_lines"] <= earlier["n_lines"]
+    return candidates.select(
+        F.when(is_shorter, later).otherwise(earlier)["doc"].alias("doc"),
+        F.when(is_shorter, earlier).otherwise(later)["doc"].alias("partner"),
+    ).distinct()
+
+
 def _blocks_shared_with(partner: pa.Scalar, min_chars: int) -> Callable[[pa.Scalar], list[Block]]:
     diff = PatienceDiff(partner["hashes"].values.to_numpy().tolist())
 
@@ -73,7 +128,7 @@ def _blocks_shared_with(partner: pa.Scalar, min_chars: int) -> Callable[[pa.Scal
 
 
 def _copied_lines(blocks: DataFrame) -> DataFrame:
-    """Each later `doc` of a block, with the `line_no` and `source_id` of all its `copied` lines."""
+    """Each `line_no` of a block in its later `doc`, with the `source_id` of the earlier one."""
     is_later = F.col("doc") > F.col("partner")
     first = F.when(is_later, F.col("first")).otherwise(F.col("partners_first"))
     return (
@@ -84,11 +139,32 @@ def _copied_lines(blocks: DataFrame) -> DataFrame:
         )
         .groupBy("doc", "line_no")
         .agg(F.min("source_id").alias("source_id"))
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("line_no", "source_id")).alias("copied"))
     )
 
 
+def _copied_in_passes(
+    outlines: DataFrame, min_chars: int, rare_holders: int, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The copied lines of each pass, until every line is cut or has no holder left to try."""
+    holders = scratch.store(_ranked_holders(outlines, min_chars, scratch))
+    contents, against = outlines.drop("part"), partial(_blocks_shared_with, min_chars=min_chars)
+    later, reach = holders.where(F.col("rank") > 0), 1
+    candidates = _preceding(later, holders, 0, reach).union(later.select("holder", "first"))
+    line_no = F.explode("line_nos").alias("line_no")
+    uncut = later.select("seed", "holder", "rank", "holder.doc", line_no)
+    while True:
+        pairs = scratch.store(_pairs(candidates))
+        blocks = compared(pairs, contents, against, _BLOCKS).select("*", F.inline("result"))
+        copied = scratch.store(_copied_lines(blocks))
+        yield copied
+        untried = uncut.where(F.col("rank") > reach)
+        uncut = scratch.store(untried.join(copied, ["doc", "line_no"], "left_anti"))
+        if uncut.isEmpty():
+            return
+        tried, reach = reach, max(reach * _WIDENING, rare_holders)
+        candidates = _preceding(uncut, holders, tried, reach)
+
+
 def _spans_of(text: str, found: dict) -> list[tuple]:
     source_ids = {line["line_no"]: line["source_id"] for line in found["copied"]}
     runs = runs_to_cut(text, "line", lambda line_no: line_no in source_ids)
@@ -100,10 +176,11 @@ def remove_copied_blocks(
 ) -> DataFrame:
     """Align documents that share lines, and delete their common blocks from the later one.
 
-    A rare line, which at most `rare_holders` documents hold, marks them as versions of one text.
-    Each is aligned with the version just before it and with the first. A more frequent line is not
-    ignored, but pairs its holders with the first one only. So pairs grow with the lines, never with
-    the square of a group, and a block is found however often it was copied.
+    The cuts are those of aligning every document with every earlier one. A document is aligned
+    with the first holder of each of its lines and with the one just before it. For a line that is
+    still uncut, it goes on to the `rare_holders` holders before it and then ever further back,
+    until the line is cut or no holder is left. A short line tries only holders with the same
+    neighbours. So only a line that aligns with few holders or none costs a pair for each of them.
 
     A block is a run of lines that follow each other in both documents, apart from blank lines and
     white space at line ends. It is deleted if it has `min_chars` characters. Later means a greater
@@ -121,9 +198,14 @@ def remove_copied_blocks(
     outline = each_row(_outline, _OUTLINE, text_or_empty("text"))
     with Scratch(docs.sparkSession, "copied_blocks") as scratch:
         outlines = docs.select(document_key().alias("doc"), outline.alias("content"))
-        outlines = scratch.store(outlines.distinct())
-        pairs = scratch.store(_overlapping_pairs(outlines, rare_holders, scratch))
-        against = partial(_blocks_shared_with, min_chars=min_chars)
-        blocks = compared(pairs, outlines, against, _BLOCKS).select("*", F.inline("result"))
-        copied = scratch.keep(_copied_lines(blocks))
+        in_ranges = outlines.distinct().repartitionByRange(task_count(docs.sparkSession), "doc")
+        outlines = scratch.store(in_ranges.withColumn("part", F.spark_partition_id()))
+        passes = _copied_in_passes(outlines, min_chars, rare_holders, scratch)
+        copied = scratch.keep(
+            reduce(DataFrame.union, passes)
+            .groupBy("doc", "line_no")
+            .agg(F.min("source_id").alias("source_id"))
+            .groupBy("doc")
+            .agg(F.collect_list(F.struct("line_no", "source_id")).alias("copied"))
+        )
     return with_cuts(docs, copied, F.isnotnull, _spans_of, _SPAN)

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rowmill.llm.alignment import PatienceDiff
 from rowmill.llm.copied_blocks import remove_copied_blocks
 from rowmill.llm.repeated_passages import _first_occurrences, remove_repeated_passages
 from rowmill.llm.support.units import without_spans
@@ -119,3 +120,39 @@ def test_no_line_is_lost_from_the_corpus_and_ordered_copies_all_go(spark):
     left = left_by(remove_copied_blocks, spark, texts, rare_holders=3)
     first_occurrences = dict.fromkeys(line for document in documents for line in document)
     assert [line for text in left for line in text.splitlines()] == list(first_occurrences)
+
+
+def left_by_all_pairs(documents: list[list[str]]) -> list[str]:
+    """The remaining texts if every document is aligned with every earlier one."""
+    diffs, left = [PatienceDiff(document) for document in documents], []
+    for n, later in enumerate(documents):
+        cut = set()
+        for earlier, diff in zip(documents[:n], diffs):
+            if len(later) <= len(earlier):
+                runs = [range(i, i + size) for i, _, size in diff.blocks(later)]
+            else:
+                runs = [range(j, j + size) for _, j, size in diffs[n].blocks(earlier)]
+            cut.update(*(run for run in runs if sum(len(later[k]) for k in run) >= 20))
+        left.append(lines(*(line for k, line in enumerate(later) if k not in cut)))
+    return left
+
+
+@pytest.mark.parametrize("n_holders", [50, 51, 2000])
+def test_a_block_goes_although_its_first_holder_has_another_order(spark, n_holders):
+    documents = [[A, B], *([f"head {n}", B, A, f"tail {n}"] for n in range(1, n_holders))]
+    left = left_by(remove_copied_blocks, spark, [lines(*document) for document in documents])
+    assert left[2:] == [lines(f"head {n}", f"tail {n}") for n in range(2, n_holders)]
+    assert left == left_by_all_pairs(documents)
+
+
+def test_the_only_holder_that_aligns_is_found_however_far_back(spark):
+    documents = [[A, B, C], [A], *[[A, B, C]] * 900, [B, C, A]]
+    left = left_by(remove_copied_blocks, spark, [lines(*document) for document in documents])
+    assert left == [lines(A, B, C), *[""] * 902]
+
+
+def test_shuffled_repeated_and_short_lines_are_cut_as_by_all_pairs(spark):
+    draw, pool = random.Random(5), [A, B, C, D, E] * 5 + [f"short {n}" for n in range(25)]
+    documents = [draw.choices(pool, k=draw.randrange(12)) for _ in range(200)]
+    texts = [lines(*document) for document in documents]
+    assert left_by(remove_copied_blocks, spark, texts) == left_by_all_pairs(documents)
