@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from rowmill.llm.alignment import Block, PatienceDiff
 from rowmill.llm.support.batches import each_row
-from rowmill.llm.support.frames import document_key, id_of, text_or_empty
+from rowmill.llm.support.frames import document_key, id_of, text_or_empty, with_totals
 from rowmill.llm.support.pairs import compared
 from rowmill.llm.support.scratch import Scratch
 from rowmill.llm.support.units import SPAN_FIELDS, runs_to_cut, unit_spans, with_cuts
@@ -38,6 +38,32 @@ def _outline(text: str) -> tuple[list[int], list[int]]:
     return [xxh3_64_intdigest(line.encode()) - 2**63 for line in lines], list(map(len, lines))
 
 
+def _with_boilerplate_in_full(outlines: DataFrame, min_chars: int, rare_holders: int) -> DataFrame:
+    """The outlines, in which a short line with over `rare_holders` holders counts `min_chars`."""
+    short = (
+        outlines.select("doc", F.posexplode(F.arrays_zip("content.hashes", "content.lengths")))
+        .where(F.col("col.lengths") < min_chars)
+        .groupBy("doc", F.col("col.hashes").alias("line"))
+        .agg(F.collect_list("pos").alias("line_nos"))
+    )
+    n_holders, is_frequent = F.count("*").alias("n_holders"), F.col("n_holders") > rare_holders
+    boilerplate = (
+        with_totals(short, ["line"], [n_holders], salt_by=["doc"], having=is_frequent)
+        .groupBy("doc")
+        .agg(F.flatten(F.collect_list("line_nos")).alias("line_nos"))
+    )
+
+    def raised(lengths: list[int], line_nos: list[int] | None) -> list[int]:
+        for line_no in line_nos or ():
+            lengths[line_no] = min_chars
+        return lengths
+
+    lengths = each_row(raised, pa.list_(pa.int32()), F.col("content.lengths"), F.col("line_nos"))
+    return outlines.join(boilerplate, "doc", "left").select(
+        "doc", F.col("content").withField("lengths", lengths).alias("content"), "part"
+    )
+
+
 def _seeds(hashes: list[int], lengths: list[int], min_chars: int) -> list[tuple[int, list[int]]]:
     """The shortest runs of `min_chars` that begin or end at each line, hashed, with their lines.
 
@@ -183,8 +209,9 @@ def remove_copied_blocks(
     neighbours. So only a line that aligns with few holders or none costs a pair for each of them.
 
     A block is a run of lines that follow each other in both documents, apart from blank lines and
-    white space at line ends. It is deleted if it has `min_chars` characters. Later means a greater
-    `doc_id`. The first holder of a line always keeps it, and repeats within a document stay.
+    white space at line ends. It is deleted if it has `min_chars` characters, or a line that more
+    than `rare_holders` documents hold: that is boilerplate, not a chance repeat. Later means a
+    greater `doc_id`. The first holder of a line always keeps it, and repeats within a text stay.
 
     `text` is replaced by what is left. `removed_spans` holds the `start` and `end` of each cut in
     code points of the original text, with the `source_id` of the document that its first line was
@@ -200,6 +227,7 @@ def remove_copied_blocks(
         outlines = docs.select(document_key().alias("doc"), outline.alias("content"))
         in_ranges = outlines.distinct().repartitionByRange(task_count(docs.sparkSession), "doc")
         outlines = scratch.store(in_ranges.withColumn("part", F.spark_partition_id()))
+        outlines = scratch.store(_with_boilerplate_in_full(outlines, min_chars, rare_holders))
         passes = _copied_in_passes(outlines, min_chars, rare_holders, scratch)
         copied = scratch.keep(
             reduce(DataFrame.union, passes)

@@ -156,3 +156,10 @@ def test_shuffled_repeated_and_short_lines_are_cut_as_by_all_pairs(spark):
     documents = [draw.choices(pool, k=draw.randrange(12)) for _ in range(200)]
     texts = [lines(*document) for document in documents]
     assert left_by(remove_copied_blocks, spark, texts) == left_by_all_pairs(documents)
+
+
+def test_a_short_line_goes_once_so_many_documents_hold_it_that_it_is_boilerplate(spark):
+    frequent = [lines(f"head {n}", "Share this", f"tail {n}") for n in range(51)]
+    rare = [lines("No.", f"middle {n}", "No.") for n in range(50)]
+    expected = [frequent[0], *(lines(f"head {n}", f"tail {n}") for n in range(1, 51)), *rare]
+    assert left_by(remove_copied_blocks, spark, frequent + rare) == expected
