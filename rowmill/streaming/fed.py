@@ -20,6 +20,7 @@ from rowmill.operators.generate import repeat
 from rowmill.operators.skew import lookup
 from rowmill.operators.timeline import Timeline, sum_before
 from rowmill.operators.views import open_live_views
+from rowmill.settings import SLICE_ROWS
 from rowmill.sources.folders import Folder
 from rowmill.sources.inputs import SCHEMAS, read_input
 from rowmill.sources.tables import AppendTable, BucketedTable, save
@@ -113,23 +114,32 @@ class NumberingStream(CallbackStream):
         super().__init__(added_rows, self._take, name, folder)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        new_counts = batch.groupBy("step_id").count().join(self._defaults, "step_id")
+        # Steps that are not usable are counted too, as their rows are put in order with the rest.
+        usable = self._defaults.withColumn("is_usable", F.lit(True))
+        arrived = batch.groupBy("step_id").count().join(usable, "step_id", "left")
+        new_counts = arrived.where("is_usable").drop("is_usable")
 
-        # Rows are stored before the counts move on, so a batch that failed in between is redone
-        # from the same counts, and its rows are recognised as stored.
+        # Rows are stored before the counts move on. A batch that failed in between is counted from
+        # the rows it stored, as other steps may be usable by now. For a new batch there are none.
         def store_and_count(old_counts: DataFrame) -> DataFrame:
-            steps = new_counts.drop("count").join(old_counts, "step_id", "left")
-            self.table.append(self._numbered(batch, steps), batch_id)
-            stored = self.table.read_since(batch_id).select("step_id", "row_no")
-            return old_counts.union(stored).groupBy("step_id").agg(F.max("n_rows").alias("n_rows"))
+            steps = new_counts.join(old_counts, "step_id", "left")
+            counts = old_counts.union(self.table.read_since(batch_id).select("step_id", "row_no"))
+            if not self.table.has_batch(batch_id):
+                last_no = F.zeroifnull("n_rows") + F.col("count")
+                counts = counts.union(steps.select("step_id", last_no))
+            (most_rows,) = arrived.select(F.zeroifnull(F.max("count"))).first()
+            self.table.append(self._numbered(batch, steps.drop("count"), most_rows), batch_id)
+            return counts.groupBy("step_id").agg(F.max("n_rows").alias("n_rows"))
 
         if not self._counts.has_batch(batch_id):
-            with persisted(new_counts):
+            with persisted(arrived):
                 self._counts.rewrite(new_counts, store_and_count, batch_id)
 
     @staticmethod
-    def _numbered(batch: DataFrame, steps: DataFrame) -> DataFrame:
-        timeline = Timeline.of(batch, ["added_at", "row_id"])
+    def _numbered(batch: DataFrame, steps: DataFrame, most_rows: int) -> DataFrame:
+        # If the step with the most rows fits in one slice, no scan for hot steps is needed.
+        may_be_hot = batch if most_rows > SLICE_ROWS.of(batch.sparkSession) else batch.limit(0)
+        timeline = Timeline.of(batch, ["added_at", "row_id"], shaped_like=may_be_hot)
         placed = timeline.scan(n_before=sum_before(F.col("n_copies"))).join(steps).rows
         first_no = F.zeroifnull("n_rows") + F.col("n_before") + 1
         filled = placed.withColumn("row_values", given_or_default_values()).drop("column_values")

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rowmill.cli import PLANS
-from rowmill.streaming.fed import LiveFedSteps
-from tests.support import add_file, at, step
+from rowmill.operators import timeline
+from rowmill.sources.folders import Folder
+from rowmill.sources.inputs import read_input, stream_input
+from rowmill.streaming.fed import LiveFedSteps, NumberingStream
+from tests.support import add_file, at, bag, settings, step
 
 
 def added(row_id: int, seconds: float, step_id: int = 1) -> tuple:
@@ -69,3 +75,64 @@ def test_a_job_with_run_seconds_takes_up_a_file_that_is_added_meanwhile(spark, d
         intake.stop()
         assert [row.row_id for row in job.result().collect()] == [8]
     assert spark.streams.active == []
+
+
+def number(data_dir, folder: Folder, rows: list[tuple]) -> Counter:
+    """Add rows as one batch, and return the step, number and id of all rows stored by then."""
+    add_file(data_dir, "added_rows", rows)
+    steps = read_input(folder.spark, str(data_dir), "step_defs")
+    log = stream_input(folder.spark, str(data_dir), "added_rows")
+    stream = NumberingStream(log, steps, "numbering", folder)
+    stream.drain()
+    return bag(stream.table.read(), "step_id", "row_no", "row_id")
+
+
+def test_counts_move_on_without_reading_stored_rows(data_dir, folder, monkeypatch):
+    stage, files_read = Folder.stage, []
+
+    def note_and_stage(target: Folder, rows, *options):
+        files_read.extend(rows.inputFiles())
+        return stage(target, rows, *options)
+
+    monkeypatch.setattr(Folder, "stage", note_and_stage)
+    number(data_dir, folder, [added(7, 0), added(7, 0)])
+    assert number(data_dir, folder, [added(8, 1)]) == Counter([(1, 1, 7), (1, 2, 7), (1, 3, 8)])
+    assert files_read and not any(f"{folder.path}/rows/" in file for file in files_read)
+
+
+@pytest.mark.parametrize(("step_id", "n_rows", "n_read"), [(1, 5, 0), (1, 6, 6), (99, 6, 6)])
+def test_a_batch_is_sampled_only_if_a_step_is_hot(data_dir, folder, step_id, n_rows, n_read):
+    with (
+        settings(folder.spark, {"spark.rowmill.sliceRows": 5}),
+        mock.patch.object(timeline, "slice_sample", wraps=timeline.slice_sample) as sample,
+    ):
+        number(data_dir, folder, [added(n, n, step_id) for n in range(n_rows)])
+    assert sample.call_args.args[0].count() == n_read
+
+
+def test_nulls_copies_and_empty_batches_leave_no_gap(data_dir, folder):
+    add_file(data_dir, "step_defs", [step(3, "fed")] * 2)
+    nulls = [(None, 1, at(1), None), (None, 1, at(1), None), (6, 1, None, []), (7, None, at(0), [])]
+    assert not number(data_dir, folder, [])
+    number(data_dir, folder, [*nulls, added(4, 0, step_id=2), added(5, 0, step_id=3)])
+    assert number(data_dir, folder, [added(8, 2), added(9, 2, step_id=3)]) == Counter(
+        [(1, 1, 6), (1, 2, None), (1, 3, None), (1, 4, 8)] + [(3, 1, 5), (3, 2, 9)] * 2
+    )
+
+
+def test_a_step_defined_after_a_crash_starts_at_one(data_dir, folder, monkeypatch):
+    move_to = Folder.move_to
+
+    def move_and_die(moved: Folder, target: Folder) -> None:
+        move_to(moved, target)
+        if target.path.endswith("rows/batch=0"):
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "move_to", move_and_die)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            number(data_dir, folder, [added(1, 0), added(2, 0, step_id=3)])
+
+    add_file(data_dir, "step_defs", [step(3, "fed")])
+    stored = number(data_dir, folder, [added(3, 1), added(4, 1, step_id=3)])
+    assert stored == Counter([(1, 1, 1), (1, 2, 3), (3, 1, 4)])
