document_quality: shuffle only the words that can be common

Symptom: Learning the language references shuffled 386 MB for 0.51 GB of documents, to keep 24 words per language.
Evidence: Every task sent its whole vocabulary (17.4M rows, 329 MB), and a second grouping moved 56 MB more.
Fix: Tally words by hash bucket in the scan that measures characters, then count only the words of the fullest buckets. The other buckets' totals prove the result exact; where they do not, that language is counted whole.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 663 -> 666 s, shuffle 0.31 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 134 -> 69 MB; at 6 GB of input CPU 5013 -> 4763 s, shuffle 2.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 73 -> 67 s, peak JVM execution memory of a task 235 -> 69 MB; with hot keys, at 0.6 GB of input CPU 395 -> 366 s, shuffle 0.14 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 84 -> 69 MB.

@@ -1,7 +1,7 @@
 """Judging texts by how far their characters and common words stray from those of any language.
 
-Everything here is a built-in expression. Learning the references takes two aggregations; judging a
-document needs nothing but its own row.
+Everything here is a built-in expression. Learning the references takes two passes, and a third over
+languages in which no words stand out; judging a document needs nothing but its own row.
 """
 
 from __future__ import annotations
@@ -13,14 +13,21 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rowmill.llm.support.frames import bound, text_or_empty, with_fields
+from rowmill.operators.skew import pinned
 
 # The bound on the references, which are collected and become a literal of the plan.
 MAX_LANGUAGES = 1000
 
+# A language's words are first counted in this many hash buckets, however large its vocabulary is.
+_WORD_BUCKETS = 4096
+# So many of the fullest buckets are searched per common word, as numbers and signs fill some too.
+_SEARCHED_PER_WORD = 4
+
 _CONTROL_SPACE = r"\x09-\x0D"
 _SYMBOLS = r"#*$%&|<>"
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
@@ -177,6 +184,101 @@ def _nearest(words: Column, classes: Column, references: Sequence[LanguageRefere
     return F.when(F.size(words) > 0, F.array_min(ranked)["found"])
 
 
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(_WORD_BUCKETS))
+
+
+def _tallies(rows: DataFrame) -> DataFrame:
+    """Per `lang`, the `count` of texts by `char_class` and `share`, and of words by `bucket`.
+
+    One scan gives both: each text lists a null for every character class, and then its words.
+    """
+    text, pos = F.col("text"), F.col("pos")
+    entries = F.concat(F.array_repeat(F.lit(None).cast("string"), _N_CLASSES), _words(text))
+    return (
+        rows.withColumn("shares", bound(_class_counts(text), _shares))
+        .select("lang", "shares", F.posexplode(entries).alias("pos", "word"))
+        .groupBy(
+            "lang",
+            F.when(pos < _N_CLASSES, pos).alias("char_class"),
+            # Rounding bounds the number of distinct values that the exact median has to keep.
+            F.round(F.get("shares", pos), 3).alias("share"),
+            F.when(pos >= _N_CLASSES, _bucket(F.col("word"))).alias("bucket"),
+        )
+        .count()
+    )
+
+
+def _language_summaries(rows: DataFrame, n_searched: int) -> DataFrame:
+    """Per `lang`: `n_words`, the `medians` of its character shares, and its `fullest` word buckets.
+
+    No word outside those `n_searched` buckets occurs more than `ceiling` times.
+    """
+    shares = (F.when(F.col("char_class") == n, F.col("share")) for n in range(_N_CLASSES))
+    bucket = F.when(F.isnotnull("bucket"), F.struct("count", "bucket"))
+    return (
+        _tallies(rows)
+        .groupBy("lang")
+        .agg(
+            F.zeroifnull(F.sum(bucket["count"])).alias("n_words"),
+            F.array(*(F.percentile(each, 0.5, F.col("count")) for each in shares)).alias("medians"),
+            F.sort_array(F.collect_list(bucket), asc=False).alias("ranked"),
+        )
+        .select(
+            "lang",
+            "n_words",
+            "medians",
+            F.slice("ranked.bucket", 1, n_searched).alias("fullest"),
+            F.zeroifnull(F.get("ranked.count", n_searched)).alias("ceiling"),
+        )
+    )
+
+
+def _most_frequent(words: DataFrame, n_common: int) -> dict[str, dict[str, int]]:
+    """Per `lang`, the counts of the most frequent values of `word` that consist of letters."""
+    # As a filter, the pattern would be tried on every occurrence instead of once for each word.
+    count = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.count("*"))
+    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    top = (
+        words.groupBy("lang", "word")
+        .agg(count.alias("n"))
+        .where(F.isnotnull("n"))
+        .withColumn("rank", F.row_number().over(by_count))
+        .where(F.col("rank") <= n_common)
+    )
+    counts: dict[str, dict[str, int]] = defaultdict(dict)
+    for row in top.collect():
+        counts[row.lang][row.word] = row.n
+    return counts
+
+
+def _common_words(
+    rows: DataFrame, summaries: Sequence[Row], n_common: int
+) -> dict[str, dict[str, int]]:
+    """The exact counts of each language's common words, without shuffling its whole vocabulary.
+
+    Only the words in its fullest buckets are counted. That settles it if enough of them beat the
+    `ceiling` of all other words. If not, all words of that language are counted.
+    """
+    words = rows.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    fullest = pa.Table.from_pylist(
+        [{"lang": each.lang, "bucket": bucket} for each in summaries for bucket in each.fullest],
+        pa.schema({"lang": pa.string(), "bucket": pa.int32()}),
+    )
+    candidates = words.withColumn("bucket", _bucket(F.col("word"))).join(
+        pinned(rows.sparkSession, fullest), ["lang", "bucket"], "left_semi"
+    )
+    common = _most_frequent(candidates, n_common)
+
+    def is_settled(summary: Row) -> bool:
+        n_above = sum(count > summary.ceiling for count in common[summary.lang].values())
+        return n_above == n_common or summary.ceiling == 0
+
+    if unsettled := [each.lang for each in summaries if not is_settled(each)]:
+        common |= _most_frequent(words.where(F.col("lang").isin(unsettled)), n_common)
+    return common
+
+
 def learn_references(
     docs: DataFrame, *, n_common_words: int = 24, min_reference_words: int = 1000
 ) -> list[LanguageReference]:
@@ -187,44 +289,21 @@ def learn_references(
     first. A null `lang` gets no reference, nor does a language of under `min_reference_words`
     words, which a few odd texts could shape.
     """
-    rows = docs.select(F.col("lang").cast("string"), text_or_empty("text").alias("text"))
-    rows = rows.where(F.col("lang").isNotNull())
-    # Rounding bounds the number of distinct values that the exact median has to keep.
-    share = F.round(F.col("col"), 3)
-    chars = (
-        rows.select("lang", F.posexplode(bound(_class_counts(F.col("text")), _shares)))
-        .groupBy("lang")
-        .agg(*(F.median(F.when(F.col("pos") == n, share)) for n in range(_N_CLASSES)))
-        .take(MAX_LANGUAGES + 1)
+    rows = docs.where(F.isnotnull("lang")).select(
+        text_or_empty("lang").alias("lang"), text_or_empty("text").alias("text")
     )
-    if len(chars) > MAX_LANGUAGES:
+    found = _language_summaries(rows, _SEARCHED_PER_WORD * n_common_words).take(MAX_LANGUAGES + 1)
+    if len(found) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-
-    # The empty word stands for all words, so it ranks first and brings the language's total along.
-    word = F.col("word")
-    counted_as = F.array_compact(F.array(F.lit(""), F.when(word.rlike(r"^[\p{L}\p{M}]+\z"), word)))
-    most_frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    top = (
-        rows.select("lang", F.explode(_words(F.col("text"))).alias("word"))
-        .groupBy("lang", "word")
-        .count()
-        .select("lang", F.explode(counted_as).alias("word"), "count")
-        .groupBy("lang", "word")
-        .agg(F.sum("count").alias("n"))
-        .withColumn("rank", F.row_number().over(most_frequent))
-        .where(F.col("rank") <= n_common_words + 1)
-    )
-    words: dict[str, dict[str, int]] = defaultdict(dict)
-    for row in top.collect():
-        words[row.lang][row.word] = row.n
+    summaries = sorted(each for each in found if each.n_words >= max(min_reference_words, 1))
+    words = _common_words(rows, summaries, n_common_words)
     return [
         LanguageReference(
             lang,
-            [median / (sum(by_class) or 1) for median in by_class],
+            [median / (sum(medians) or 1) for median in medians],
             {common: count / n_words for common, count in sorted(words[lang].items())},
         )
-        for lang, *by_class in sorted(chars)
-        if (n_words := words[lang].pop("", 0)) >= max(min_reference_words, 1)
+        for lang, n_words, medians, *_ in summaries
     ]
 
 

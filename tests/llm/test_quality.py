@@ -5,17 +5,23 @@ from __future__ import annotations
 import math
 import random
 import re
+import statistics
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from rowmill.llm import quality
 from rowmill.llm.inputs import read_table
 from rowmill.llm.quality import jensen_shannon_distance, judge_quality, learn_references
 from rowmill.llm.queries import document_quality
 from tests.llm.texts import LANGUAGES, in_order, numbered, prose
 from tests.support import evaluate, frame, plan_text
 
+# Words that are made up for the tests.
+RARE_WORDS = ["".join(letters) for letters in product("klmnopqrst", repeat=4)]
+
 
 def counted(text: str) -> tuple:
     words = re.findall(r"[^ \t-\r]+", text)
@@ -33,6 +39,12 @@ def counted(text: str) -> tuple:
     )
 
 
+def common_shares(texts: list[str | None], n_common: int) -> dict[str, float]:
+    counts = Counter(word for text in texts for word in (text or "").split())
+    ranked = sorted(filter(str.isalpha, counts), key=lambda word: (-counts[word], word))
+    return {word: counts[word] / counts.total() for word in ranked[:n_common]}
+
+
 @pytest.fixture(scope="module")
 def references(spark):
     rows = [(prose(n, 200, lang), lang) for n in range(20) for lang in LANGUAGES]
@@ -71,6 +83,54 @@ def test_references_hold_the_common_words_and_are_not_moved_by_junk(references):
     assert all(sum(each.char_shares[-2:]) > 0.99 for each in references)
 
 
+def test_rare_words_are_dropped_before_words_are_shuffled(spark, monkeypatch):
+    text = " ".join(RARE_WORDS + ["a", "be", "1", "be,"] * 50)
+    docs = frame(spark, "text string, lang string", [(text, "ka")])
+    collect, n_shuffled = type(docs).collect, []
+
+    def collect_and_note(rows):
+        collected = collect(rows)
+        n_shuffled.extend(re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_text(rows)))
+        return collected
+
+    monkeypatch.setattr(type(docs), "collect", collect_and_note)
+    (reference,) = learn_references(docs, n_common_words=2)
+    assert reference.word_shares == common_shares([text], 2)
+    assert 0 < sum(map(float, n_shuffled)) < len(RARE_WORDS) / 2
+
+
+@pytest.mark.parametrize("n_buckets", [16, 4096])
+def test_common_words_equal_a_full_count(spark, monkeypatch, n_buckets):
+    monkeypatch.setattr(quality, "_WORD_BUCKETS", n_buckets)
+    numbers = " ".join(map(str, range(100)))
+    texts = {
+        "copies and blanks": [prose(1, 300), prose(1, 300), prose(2, 300), None, "", " \n"],
+        "all tied": [" ".join(RARE_WORDS[:40])],
+        "flat": [" ".join(RARE_WORDS), "z z"],
+        "mostly numbers": [numbers] * 5 + ["b b a c d"],
+        "no letters": [numbers],
+        "one word": ["é é"],
+        "": ["a b b"],
+    }
+    rows = [(text, lang) for lang, own in texts.items() for text in own]
+    docs = frame(spark, "text string, lang string", [*rows, (None, "no words"), ("a a", None)])
+    learnt = learn_references(docs, n_common_words=3, min_reference_words=0)
+    expected = {lang: common_shares(own, 3) for lang, own in texts.items()}
+    assert {each.lang: each.word_shares for each in learnt} == expected
+    assert learn_references(docs.limit(0)) == []
+
+
+def test_character_shares_are_medians_over_all_texts_under_any_label(spark):
+    texts = ["aaa1"] * 3 + ["aa11", "a111", "1111", None, ""]
+    # A label that is not UTF-8, made up for the test.
+    docs = numbered(spark, texts).withColumn("lang", F.lit(b"k\xff").cast("string"))
+    (reference,) = learn_references(docs, min_reference_words=1)
+    digits = statistics.median(text.count("1") / len(text) for text in texts if text)
+    assert reference.char_shares == [0, digits, 0, 0, 0, 0, 0, 1 - digits]
+    (reference,) = learn_references(docs.withColumn("text", F.lit("a")), min_reference_words=1)
+    assert reference.word_shares == {"a": 1}
+
+
 def test_texts_that_stray_go_unless_they_are_too_short_to_tell(spark, references):
     clean = prose("clean", 400)
     rare_words = [word for word in clean.split() if len(word) > 2]
