@@ -18,6 +18,15 @@ def computed_once(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.explode(F.array(column)))
 
 
+def taken_whole(rows: DataFrame) -> DataFrame:
+    """The same rows, for a second use of a shuffle that needs only some of its rows or columns.
+
+    Spark otherwise pushes that use's filters and projections into the shuffle, and so computes it
+    and all that comes before it again.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. What a lost executor held is computed again."""

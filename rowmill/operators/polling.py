@@ -9,12 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.functions.numbers import div
 from rowmill.functions.times import previous_time_text, time_text
+from rowmill.operators.barrier import taken_whole
 from rowmill.operators.skew import lookup
 from rowmill.operators.timeline import Timeline, last_before, sum_before
 from rowmill.operators.timepairs import with_reading
 from rowmill.settings import task_count
 
+# So many consecutive polls of a step share one copy of the row that answers them.
+_POLLS_PER_COPY = 1000
+
 
 def _merged(polls: DataFrame, log: DataFrame, time: str, row_id: str) -> Timeline:
     """Polls and rows in one order, in which a poll follows the rows of its own moment."""
@@ -48,10 +53,17 @@ def visible_ticks(polls: DataFrame, ticks: DataFrame) -> DataFrame:
 
 
 def _with_cells(answers: DataFrame, raw_rows: DataFrame) -> DataFrame:
-    """Fetch the `cells` of each answer's `raw_id`. A row that answers many polls is salted."""
-    salt = F.pmod(F.xxhash64("poll_id"), F.lit(task_count(answers.sparkSession)))
-    salted = answers.withColumn("salt", salt)
-    wanted = salted.groupBy("raw_id").agg(F.collect_set("salt").alias("salts"))
+    """Fetch the `cells` of each answer's `raw_id`. A row that answers many polls is salted.
+
+    The polls that a row answers follow one another, so their `poll_no` tells how to share them out.
+    Those without an answer have no cells to copy and are spread evenly.
+    """
+    share = F.when(F.isnull("raw_id"), F.xxhash64("poll_id")).otherwise(
+        div(F.col("poll_no"), _POLLS_PER_COPY)
+    )
+    salt = F.pmod(share, F.lit(task_count(answers.sparkSession)))
+    salted = answers.withColumn("salt", salt).drop("poll_no").repartition("raw_id", "salt")
+    wanted = taken_whole(salted).groupBy("raw_id").agg(F.collect_set("salt").alias("salts"))
     cells = (
         lookup(raw_rows.select("raw_id", "cells"), wanted, salt_by="raw_id", on=["raw_id"])
         .dropDuplicates(["raw_id"])
@@ -68,9 +80,9 @@ def newest_rows(polls: DataFrame, raw_rows: DataFrame) -> DataFrame:
     row_id = F.when(~F.col("is_poll"), F.col("id"))
     answers = (
         _merged(polls, raw_rows.drop("cells"), "emitted_at", "raw_id")
-        .scan(raw_id=last_before(row_id))
+        .scan(raw_id=last_before(row_id), poll_no=sum_before(F.col("is_poll")))
         .rows.where("is_poll")
-        .select(F.col("id").alias("poll_id"), "step_id", "raw_id", "wanted_columns")
+        .select(F.col("id").alias("poll_id"), "step_id", "poll_no", "raw_id", "wanted_columns")
     )
     cells = F.col("cells")
     names = F.coalesce("wanted_columns", F.sort_array(F.map_keys(cells)), F.array())
