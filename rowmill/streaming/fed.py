@@ -122,14 +122,15 @@ class NumberingStream(CallbackStream):
         # Rows are stored before the counts move on. A batch that failed in between is counted from
         # the rows it stored, as other steps may be usable by now. For a new batch there are none.
         def store_and_count(old_counts: DataFrame) -> DataFrame:
-            steps = new_counts.join(old_counts, "step_id", "left")
-            counts = old_counts.union(self.table.read_since(batch_id).select("step_id", "row_no"))
-            if not self.table.has_batch(batch_id):
-                last_no = F.zeroifnull("n_rows") + F.col("count")
-                counts = counts.union(steps.select("step_id", last_no))
-            (most_rows,) = arrived.select(F.zeroifnull(F.max("count"))).first()
-            self.table.append(self._numbered(batch, steps.drop("count"), most_rows), batch_id)
-            return counts.groupBy("step_id").agg(F.max("n_rows").alias("n_rows"))
+            stored = old_counts.union(self.table.read_since(batch_id).select("step_id", "row_no"))
+            added = new_counts.limit(0) if self.table.has_batch(batch_id) else new_counts
+            steps = new_counts.drop("count").join(old_counts, "step_id", "left")
+            (most_rows,) = arrived.select("count").orderBy(F.desc("count")).first() or (0,)
+            self.table.append(self._numbered(batch, steps, most_rows), batch_id)
+            counts = stored.unionByName(added.select("step_id", "count"), allowMissingColumns=True)
+            # A step that is defined twice is listed twice, so its counts must not be summed.
+            last_no = F.zeroifnull(F.max("n_rows")) + F.zeroifnull(F.max("count"))
+            return counts.groupBy("step_id").agg(last_no.alias("n_rows"))
 
         if not self._counts.has_batch(batch_id):
             with persisted(arrived):

@@ -15,7 +15,7 @@ from rowmill.operators import timeline
 from rowmill.sources.folders import Folder
 from rowmill.sources.inputs import read_input, stream_input
 from rowmill.streaming.fed import LiveFedSteps, NumberingStream
-from tests.support import add_file, at, bag, settings, step
+from tests.support import add_file, at, bag, plan_text, settings, step
 
 
 def added(row_id: int, seconds: float, step_id: int = 1) -> tuple:
@@ -100,6 +100,29 @@ def test_counts_move_on_without_reading_stored_rows(data_dir, folder, monkeypatc
     assert files_read and not any(f"{folder.path}/rows/" in file for file in files_read)
 
 
+def test_counts_move_on_in_one_scan_of_the_old_counts(data_dir, folder, monkeypatch):
+    stage, plans = Folder.stage, {}
+
+    def note_and_stage(target: Folder, rows, *options):
+        plans[target.path] = plan_text(rows)
+        return stage(target, rows, *options)
+
+    number(data_dir, folder, [added(7, 0)])
+    monkeypatch.setattr(Folder, "stage", note_and_stage)
+    assert number(data_dir, folder, [added(8, 1)]) == Counter([(1, 1, 7), (1, 2, 8)])
+    plan = plans[(folder / "row_counts").path]
+    assert plan.count("ReadSchema: struct<step_id:bigint,n_rows:bigint>") == 1
+
+
+def test_counts_hold_for_idle_steps_null_ids_and_repeated_definitions(data_dir, folder):
+    add_file(data_dir, "step_defs", [step(3, "fed")] * 2)
+    number(data_dir, folder, [added(1, 0), added(1, 0), added(2, 0, step_id=3)])
+    number(data_dir, folder, [(None, 3, at(1), None), (4, None, at(1), [])])
+    assert number(data_dir, folder, [added(5, 2), added(6, 2, step_id=3)]) == Counter(
+        [(1, 1, 1), (1, 2, 1), (1, 3, 5)] + [(3, 1, 2), (3, 2, None), (3, 3, 6)] * 2
+    )
+
+
 @pytest.mark.parametrize(("step_id", "n_rows", "n_read"), [(1, 5, 0), (1, 6, 6), (99, 6, 6)])
 def test_a_batch_is_sampled_only_if_a_step_is_hot(data_dir, folder, step_id, n_rows, n_read):
     with (
